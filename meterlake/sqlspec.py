@@ -1,0 +1,23 @@
+"""DuckDB SQL that states what the ready-made queries return, for checking them against.
+
+Each statement lies in the ``sql`` folder of its query's package, under the query's name. It reads
+the standard tables by name, directly or through the shared views in ``views.sql``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+PACKAGE = Path(__file__).parent
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement that stands alone, with the shared views as common table expressions."""
+    views = (PACKAGE / "views.sql").read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{statement}\n)"
+
+
+def expected_sql() -> dict[str, str]:
+    """The statement for each query that has one, by the query's name."""
+    files = sorted(PACKAGE.glob("*/sql/*.sql"))
+    return {file.stem: with_shared_views(file.read_text(encoding="utf-8")) for file in files}
