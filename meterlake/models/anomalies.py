@@ -33,7 +33,7 @@ QUARTILE_RANGE = 1.349
 CIRCLES = (("measure", "wide", "close"), ("measure", "wide"), ("measure",))
 
 
-def score_anomalies(trips: DataFrame) -> DataFrame:
+def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
     """Add to every trip its deviations from its peers, an ``anomaly_score`` and its main cause.
 
     Each deviation is signed, in robust standard deviations, and null without a finite measure. The

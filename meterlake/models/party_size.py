@@ -18,7 +18,7 @@ HOLDOUT_EVERY_DAYS = 5
 PENALTY = 20.0
 
 
-def impute_passengers(trips: DataFrame) -> DataFrame:
+def passenger_count_imputation(trips: DataFrame) -> DataFrame:
     """Add ``expected_passengers`` to every trip, from its pickup zone, hour, weekday and vendor.
 
     ``role`` is 'unknown' without a credible count, 'test' on held-out days and otherwise 'train'.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -14,6 +15,7 @@ from meterlake.functions.trips import duration_minutes, is_plausible_ride, picku
 from meterlake.models.effects import fit_effects
 from meterlake.models.huber import fit_huber, linear_prediction
 from meterlake.operators.ordered import value_counts, weighted_mean
+from meterlake.period import Period
 from meterlake.sources.scratch import local_table, materialize
 
 METERED = ("trip_distance", "minutes")
@@ -91,6 +93,13 @@ def mix_adjusted_monthly_amount(trips: DataFrame) -> DataFrame:
     )
 
 
+def amount_prediction(trips: DataFrame, period: Period) -> DataFrame:
+    """The plausible rides of the period's last month, priced by a model of the months before."""
+    earlier = replace(period, last_month=period.last_month - 1).covers_pickup()
+    latest = replace(period, first_month=period.last_month).covers_pickup()
+    return predict_amounts(trips.where(earlier), trips.where(latest))
+
+
 def predict_amounts(training: DataFrame, scored: DataFrame) -> DataFrame:
     """Learn from the plausible rides of ``training`` what those of ``scored`` should cost.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, demand, party_size, prices, segments
@@ -32,18 +30,15 @@ def mix_adjusted_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame
 
 def amount_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ride of the period's last month should cost, learned from the months before."""
-    last = ANALYSIS_PERIOD.last_month
-    earlier = replace(ANALYSIS_PERIOD, last_month=last - 1).covers_pickup()
-    latest = replace(ANALYSIS_PERIOD, first_month=last).covers_pickup()
     trips = feed.trips(spark, data_dir, keep=prices.PREDICTION_INPUTS)
-    predicted = prices.predict_amounts(trips.where(earlier), trips.where(latest))
+    predicted = prices.amount_prediction(trips, ANALYSIS_PERIOD)
     return predicted.select(*RIDE_COLUMNS, "predicted_amount")
 
 
 def passenger_count_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected party size of every trip of the period."""
     trips = feed.period_trips(spark, data_dir, keep=["pulocationid"])
-    return party_size.impute_passengers(trips).select(
+    return party_size.passenger_count_imputation(trips).select(
         "pickup_datetime", "pulocationid", "passenger_count", "role", "expected_passengers"
     )
 
@@ -56,10 +51,10 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plausible ride of the period, labelled as one of five kinds."""
     trips = feed.period_trips(spark, data_dir, keep=["trip_distance"])
-    return segments.segment_trips(trips).select(*RIDE_COLUMNS, "segment")
+    return segments.trip_segments(trips).select(*RIDE_COLUMNS, "segment")
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip of the first load, scored by how far it lies from its peers."""
     trips = feed.trips(spark, data_dir, keep=["delivery_id", *anomalies.ANOMALY_INPUTS])
-    return anomalies.score_anomalies(trips.drop(*PARTITION_COLUMNS))
+    return anomalies.trip_anomaly_scores(trips.drop(*PARTITION_COLUMNS))

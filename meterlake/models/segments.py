@@ -27,7 +27,7 @@ SETTLED_ON_GRID = 1e-4
 SETTLED_ON_TRIPS = 5e-3
 
 
-def segment_trips(trips: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def trip_segments(trips: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """The plausible rides, each with its ``segment``, numbered from 1 by rising mean amount."""
     rides = trips.where(is_plausible_ride())
     logs = [F.log("total_amount"), F.log("trip_distance"), F.log(duration_minutes())]

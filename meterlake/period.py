@@ -23,6 +23,16 @@ class Period:
         if not 1 <= self.first_month <= self.last_month <= 12:
             raise ValueError(f"months {self.first_month} to {self.last_month} are not a period")
 
+    def __str__(self) -> str:
+        return f"{self.year}:{self.first_month}-{self.last_month}"
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read ``2023:1-5`` as January to May, ``2023:2`` as February and ``2023`` as the year."""
+        year, _, months = text.partition(":")
+        first, _, last = (months or "1-12").partition("-")
+        return cls(int(year), int(first), int(last or first))
+
     @property
     def start(self) -> date:
         """The first day of the period."""

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,12 +37,18 @@ def run_etl(
     write_dataset(trips, destination)
 
 
-def validate_and_quarantine(trips: DataFrame, clean: str, quarantine: str, period: Period) -> None:
+def validate_and_quarantine(
+    spark: SparkSession,
+    raw_folder: str,
+    clean: str,
+    quarantine: str,
+    period: Period,
+    names: Sequence[str] | None = None,
+) -> None:
     """Replace ``clean`` with the sound trips, and ``quarantine`` with the rest and their reason."""
-    spark = trips.sparkSession
-    require_outside(spark, clean, quarantine)
-    require_outside(spark, quarantine, clean)
-    judged = trips.withColumn("reason", rejection_reason(period))
+    require_outside(spark, clean, raw_folder, quarantine)
+    require_outside(spark, quarantine, raw_folder, clean)
+    judged = read_raw_trips(spark, raw_folder, names).withColumn("reason", rejection_reason(period))
     is_sound = F.col("reason").isNull()
     writes = [
         partial(write_dataset, judged.where(is_sound).drop("reason"), clean),

@@ -178,7 +178,9 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip as read back from the clean dataset or, with its reason, from the quarantine."""
     clean, quarantine = scratch_folder(spark, "clean"), scratch_folder(spark, "quarantine")
-    etl.validate_and_quarantine(feed.trips(spark, data_dir), clean, quarantine, ANALYSIS_PERIOD)
+    etl.validate_and_quarantine(
+        spark, data_dir, clean, quarantine, ANALYSIS_PERIOD, names=feed.FIRST_LOAD
+    )
     rejected = read_dataset(spark, quarantine, etl.QUARANTINED)
     return read_dataset(spark, clean).unionByName(rejected, allowMissingColumns=True)
 

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def load_with_deliveries(landing: Landing, destination: str) -> None:
     """Replace a dataset with all landed trips, each with the file and delivery it came in."""
-    write_dataset(landing.select(landing.parts).trips(), destination)
+    write_dataset(landing.all_trips(), destination)
 
 
 def replace_reissued_files(landing: Landing, destination: str) -> None:

@@ -9,7 +9,7 @@ from meterlake.quality import deliveries, raw_files, trips
 from meterlake.schema import CHARGES
 from meterlake.sources import feed
 from meterlake.sources.dataset import read_dataset, write_dataset
-from meterlake.sources.raw import find_layouts
+from meterlake.sources.raw import find_layouts, scan_layouts
 from meterlake.sources.scratch import scratch_folder
 
 
@@ -21,13 +21,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the text exports that type conversion turns into null."""
-    return raw_files.conversion_losses(feed.table(spark, data_dir, feed.TEXT))
+    return raw_files.conversion_losses(scan_layouts(spark, data_dir, [feed.TEXT]))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every column of every typed delivery."""
-    layouts = find_layouts(spark, data_dir, feed.TYPED)
-    return raw_files.column_profile([layout.scan(spark) for layout in layouts])
+    return raw_files.column_profile(scan_layouts(spark, data_dir, feed.TYPED))
 
 
 def stray_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

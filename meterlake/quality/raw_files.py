@@ -53,22 +53,13 @@ def schema_drift(spark: SparkSession, layouts: Sequence[Layout], expected: Struc
     )
 
 
-def conversion_losses(raw: DataFrame) -> DataFrame:
+def conversion_losses(layouts: Sequence[DataFrame]) -> DataFrame:
     """Per delivery and published column, the values that conversion keeps and turns into null.
 
     ``commonest_lost`` is the text that fails most often; ties go to the first in code point order.
     """
-    projected = project_columns(raw, keep=["delivery_id"])
-
-    def outcome(name: str, field: StructField) -> Column:
-        stored = F.col(name)
-        converted = convert(stored, projected.schema[name].dataType, field.dataType)
-        lost_text = F.when(converted.isNull(), stored.cast("string"))
-        return F.struct(stored.isNull().alias("is_null"), lost_text.alias("lost")).alias(name)
-
-    outcomes = [outcome(name, field) for name, field in PUBLISHED_FIELDS.items()]
-    stacked = projected.unpivot("delivery_id", outcomes, "column_name", "outcome")
-    counts = stacked.groupBy("delivery_id", "column_name", "outcome.is_null", "outcome.lost").count()
+    stacked = reduce(DataFrame.unionByName, map(_conversion_outcomes, layouts))
+    counts = stacked.groupBy(*stacked.columns).count()
 
     def values(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -111,6 +102,21 @@ def _filled_values(spark: SparkSession, layout: Layout) -> DataFrame:
     return by_file.unpivot("source_file", None, "column_name", "filled_values")
 
 
+def _conversion_outcomes(raw: DataFrame) -> DataFrame:
+    """One row per row and published column: whether it ``is_null``, and its text if ``lost``."""
+    projected = project_columns(raw, keep=["delivery_id"])
+
+    def outcome(name: str, field: StructField) -> Column:
+        stored = F.col(name)
+        converted = convert(stored, projected.schema[name].dataType, field.dataType)
+        lost_text = F.when(converted.isNull(), stored.cast("string"))
+        return F.struct(stored.isNull().alias("is_null"), lost_text.alias("lost")).alias(name)
+
+    outcomes = [outcome(name, field) for name, field in PUBLISHED_FIELDS.items()]
+    stacked = projected.unpivot("delivery_id", outcomes, "column_name", "outcome")
+    return stacked.select("delivery_id", "column_name", "outcome.*")
+
+
 def _comparable_values(raw: DataFrame) -> DataFrame:
     """One row per row and column, with the value as a ``number``, a ``whole`` or a ``text``."""
 

@@ -86,6 +86,10 @@ class Landing:
         files = [file for file in self.files if file.name in names]
         return Selection(chosen, group_by_layout(self.spark, files), self.has_log)
 
+    def all_trips(self) -> DataFrame:
+        """The trips of every part, whatever the log says about its delivery."""
+        return self.select(self.parts).trips()
+
 
 def open_landing(
     spark: SparkSession, folder: str, log: str | None = None, names: Sequence[str] | None = None

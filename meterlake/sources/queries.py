@@ -23,8 +23,8 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five published columns of the first load, with their values as stored."""
-    layouts = raw.find_layouts(spark, data_dir, feed.FIRST_LOAD)
-    return conform.union_by_name([conform.project_columns(each.scan(spark)) for each in layouts])
+    layouts = raw.scan_layouts(spark, data_dir, feed.FIRST_LOAD)
+    return conform.union_by_name([conform.project_columns(rows) for rows in layouts])
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:

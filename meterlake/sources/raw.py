@@ -7,11 +7,14 @@ number of layouts and not with the number of files.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -86,6 +89,16 @@ def find_layouts(
     return group_by_layout(spark, list_raw_files(spark, folder, names))
 
 
+def scan_layouts(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> list[DataFrame]:
+    """A folder's rows as stored, in one table for each layout. There must be at least one file."""
+    layouts = find_layouts(spark, folder, names)
+    if not layouts:
+        raise FileNotFoundError(f"{folder} holds no .parquet file")
+    return [layout.scan(spark) for layout in layouts]
+
+
 def read_raw_trips(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -103,7 +116,7 @@ def read_raw_zone(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """A raw folder as one table with all its columns, each in the widest type it is stored in."""
-    return union_by_name([layout.scan(spark) for layout in find_layouts(spark, folder, names)])
+    return union_by_name(scan_layouts(spark, folder, names))
 
 
 def describe_raw_files(
@@ -146,20 +159,21 @@ def _group_by_footer(spark: SparkSession, files: Sequence[Entry]) -> list[list[E
     A file that Arrow can't open forms a group of its own, which leaves the verdict to Spark.
     """
 
-    @F.udf("string")
-    def stored_columns(uri: str) -> str | None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
+    def columns_digest(uri: str) -> bytes | None:
         try:
             columns = pq.read_metadata(uri.removeprefix("file:").replace("s3a://", "s3://")).schema
         except (OSError, pa.ArrowException):
             return None
-        return repr([(c.path, c.physical_type, str(c.logical_type)) for c in columns])
+        described = repr([(c.path, c.physical_type, str(c.logical_type)) for c in columns])
+        return hashlib.sha256(described.encode()).digest()
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = pa.array(map(columns_digest, batch["uri"].to_pylist()), pa.binary())
+            yield pa.record_batch({"number": batch["number"], "digest": digests})
 
     paths = local_table(spark, enumerate(file.uri for file in files), "number int, uri string")
-    footers = paths.select("number", F.sha2(stored_columns("uri"), 256))
     groups = defaultdict(list)
-    for number, digest in footers.collect():
+    for number, digest in paths.mapInArrow(read_footers, "number int, digest binary").collect():
         groups[digest or number].append(files[number])
     return list(groups.values())

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from meterlake.sources import feed
-from meterlake.sqlspec import with_shared_views
+from meterlake.queries import with_shared_views
 
 
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
