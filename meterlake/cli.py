@@ -13,7 +13,7 @@ from meterlake.models import anomalies, demand, party_size, prices, segments
 from meterlake.period import ANALYSIS_PERIOD, Period
 from meterlake.plans import analysis, append, compaction, etl, ingest, reissue, summary
 from meterlake.quality import deliveries as delivery_checks
-from meterlake.quality import raw_files
+from meterlake.quality import profile, raw_files
 from meterlake.quality import trips as trip_checks
 from meterlake.reports import amounts, distributions, estimates, passengers, previews
 from meterlake.schema import CHARGES
@@ -166,7 +166,7 @@ def _backfill(spark, landing, processed, year, month, log):
 @command("merge")
 def _merge(spark, landing, processed, log):
     """Add the trips of overlapping deliveries that the dataset lacks."""
-    append.merge_unseen_trips(open_landing(spark, landing, log).all_trips(), processed)
+    append.merge_unseen_trips(open_landing(spark, landing, log).select().trips(), processed)
 
 
 @command("summary")
@@ -210,13 +210,14 @@ def _distinct_values(spark, raw_zone, folder, period):
 @command("check-schemas")
 def _check_schemas(spark, raw_zone, like):
     """Compare the columns of every raw file with those of one file."""
-    return raw_files.schema_drift(spark, raw.find_layouts(spark, raw_zone), spark.read.parquet(like).schema)
+    expected = spark.read.parquet(like).schema
+    return raw_files.schema_drift(spark, raw.find_layouts(spark, raw_zone), expected)
 
 
 @command("check-columns")
 def _check_columns(spark, raw_zone):
     """Profile every column of every delivery in a raw zone."""
-    return raw_files.column_profile(raw.scan_layouts(spark, raw_zone))
+    return profile.column_profile(raw.scan_layouts(spark, raw_zone))
 
 
 @command("check-conversion")
@@ -229,21 +230,22 @@ def _check_conversion(spark, raw_zone):
 def _check_strays(spark, landing, log):
     """Show the months that each landed file's trips belong to."""
     landed = open_landing(spark, landing, log)
-    return delivery_checks.stray_trips_by_file(landed.all_trips(), landed.log)
+    return delivery_checks.stray_trips_by_file(landed.select().trips(), landed.log)
 
 
 @command("check-reissues")
 def _check_reissues(spark, landing, log):
     """Show the trips that reissued files changed."""
     landed = open_landing(spark, landing, log)
-    return delivery_checks.reissue_diff(landed.all_trips(), landed.log)
+    return delivery_checks.reissue_diff(landed.select().trips(), landed.log)
 
 
 @command("check-published")
 def _check_published(spark, landing, processed, log):
     """Find the months that differ from the current files."""
     landed = open_landing(spark, landing, log)
-    return delivery_checks.reconcile(read_dataset(spark, processed), landed.all_trips(), landed.log)
+    published = read_dataset(spark, processed)
+    return delivery_checks.reconcile(published, landed.select().trips(), landed.log)
 
 
 @command("stream-trips")

@@ -30,9 +30,7 @@ from meterlake.functions.wallclock import from_micros
 INTEGER_TEXT = r"\A\s*+[+-]?\d++\s*+\z"
 DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-LENIENT_INTEGER_TEXT = (
-    r"\A\p{IsWhite_Space}*+([+-]?\p{Nd}[\p{Nd}_]*+)(?<!_)\p{IsWhite_Space}*+\z"
-)
+LENIENT_INTEGER_TEXT = r"\A\p{IsWhite_Space}*+([+-]?\p{Nd}[\p{Nd}_]*+)(?<!_)\p{IsWhite_Space}*+\z"
 
 
 def parse_int(text: Column) -> Column:

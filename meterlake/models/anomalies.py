@@ -2,19 +2,19 @@
 
 A $70 fare, a 0.4 mile ride and a pickup at the airport all pass fixed rules; together they are
 odd. So each measure is judged against trips that are alike in what explains it: the distance
-against the route, the duration against distance and hour, and the amount against all of the meter's
+against the route, the duration against distance and hour, and the amount against all the meter's
 inputs. Medians and quartiles keep the odd trips themselves from shaping what counts as ordinary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import finite
 from meterlake.functions.trips import duration_minutes, pickup_hour
+from meterlake.operators import ordered
 from meterlake.operators.lookup import Lookup
-from meterlake.sources.scratch import materialize
 
 ANOMALY_INPUTS = ("pulocationid", "dolocationid", "ratecodeid", "trip_distance")
 
@@ -23,33 +23,26 @@ RESOLUTION = 0.02
 BAND_WIDTH = 0.25
 LEAST_SPREAD = 0.1
 
-# With fewer close peers than this, a trip is judged against the next wider circle.
-MIN_PEERS = 10
-
 # The quartiles of normal data lie this many standard deviations apart.
 QUARTILE_RANGE = 1.349
 
-# From the closest peers of a trip to all trips.
+# The keys of a trip's circles of peers, from the closest to all trips.
 CIRCLES = (("measure", "wide", "close"), ("measure", "wide"), ("measure",))
 
+# A circle with fewer peers gives way to the next, which says less and so allows more spread.
+MIN_PEERS = 10
+SPREAD_PER_CIRCLE = 2.0
+
 
 def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
     """Add to every trip its deviations from its peers, an ``anomaly_score`` and its main cause.
 
     Each deviation is signed, in robust standard deviations, and null without a finite measure. The
-    score is their Euclidean length: about 1 for an ordinary trip, and rarely above 5 by chance.
+    score is their Euclidean length: 1 to 2 for an ordinary trip, and rarely above 5 by chance.
     """
-    distance, minutes = _log_scale(F.col("trip_distance")), _log_scale(duration_minutes())
-    distance_band, minutes_band = (F.floor(value / BAND_WIDTH) for value in (distance, minutes))
-    rate_and_time = F.xxhash64(F.col("ratecodeid").cast("double"), minutes_band)
-    comparisons = {
-        "distance": (distance, F.col("pulocationid"), F.col("dolocationid")),
-        "duration": (minutes, distance_band, pickup_hour()),
-        "amount": (_log_scale(F.col("total_amount")), distance_band, rate_and_time),
-    }
-    scored = trips.withColumns({name: _placed(*parts) for name, parts in comparisons.items()})
-
-    norms = _peer_norms(scored.unpivot([], list(comparisons), "measure", "placed"))
+    comparisons = _comparisons()
+    scored = trips.withColumns(comparisons)
+    norms = _closest_norms(_circle_norms(ordered.stack_measures(trips, comparisons)))
     deviation = (F.col("value") - F.col("centre")) / F.col("spread")
     for name in comparisons:
         of_measure = norms.part(F.col("measure") == name, "wide", "close", "centre", "spread")
@@ -63,42 +56,69 @@ def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
     return scored.withColumns({"anomaly_score": score, "oddest_measure": cause}).drop(*comparisons)
 
 
+def _comparisons() -> dict[str, Column]:
+    """For each measure, a trip's ``value`` and the ``wide`` and ``close`` keys of its peers."""
+
+    def placed(value: Column, wide: Column, close: Column) -> Column:
+        keys = wide.cast("long").alias("wide"), close.cast("long").alias("close")
+        return F.struct(value.alias("value"), *keys)
+
+    distance, minutes = _log_scale(F.col("trip_distance")), _log_scale(duration_minutes())
+    distance_band, minutes_band = (F.floor(value / BAND_WIDTH) for value in (distance, minutes))
+    origin, destination = F.col("pulocationid"), F.col("dolocationid")
+    # A ride that stays in its zone is more like other such rides than like those that leave it.
+    start = F.when(origin == destination, -1).when(origin != destination, origin)
+    rate_and_time = F.xxhash64(F.col("ratecodeid").cast("double"), minutes_band)
+    return {
+        "distance": placed(distance, start, destination),
+        "duration": placed(minutes, distance_band, pickup_hour()),
+        "amount": placed(_log_scale(F.col("total_amount")), distance_band, rate_and_time),
+    }
+
+
 def _log_scale(value: Column) -> Column:
     """A logarithm that also takes zero and negative values."""
     return F.signum(value) * F.log1p(F.abs(finite(value)))
 
 
-def _placed(value: Column, wide: Column, close: Column) -> Column:
-    return F.struct(value.alias("value"), wide.cast("long").alias("wide"), close.cast("long").alias("close"))
-
-
-def _peer_norms(stacked: DataFrame) -> Lookup:
-    """The ``centre`` and ``spread`` to judge by, for every circle of closest peers that occurs.
+def _circle_norms(stacked: DataFrame) -> Lookup:
+    """The ``peers``, ``centre`` and ``spread`` of every circle that occurs.
 
     Quartiles come from histograms. No double lies beyond step 36,000 on either side, which bounds
-    what ``percentile`` has to hold for a circle of any size.
+    the window of a circle however many trips it has.
     """
-    step = F.rint(F.col("placed.value") / RESOLUTION).alias("step")
-    histograms = (
-        stacked.where(F.col("placed.value").isNotNull())
-        .groupBy("measure", "placed.wide", "placed.close", step)
-        .count()
+    step = (F.rint(F.col("value.value") / RESOLUTION) * RESOLUTION).alias("value")
+    keys = F.col("column_name").alias("measure"), "value.wide", "value.close"
+    closest = stacked.groupBy(*keys, step).count().dropna(subset="value")
+    with_value = [(*own, "value") for own in CIRCLES]
+    histograms = closest.groupingSets(with_value, *with_value[0]).agg(
+        F.bit_count(F.grouping_id()).alias("circle"), F.sum("count").alias("count")
     )
-    quartiles, peers = F.percentile("step", [0.25, 0.5, 0.75], F.col("count")), F.sum("count")
-    spread = F.greatest((quartiles[2] - quartiles[0]) * RESOLUTION / QUARTILE_RANGE, F.lit(LEAST_SPREAD))
-    circles = materialize(
-        histograms.groupingSets(CIRCLES, *CIRCLES[0]).agg(
-            F.bit_count(F.grouping_id()).alias("circle"),
-            (peers >= MIN_PEERS).alias("is_enough"),
-            (quartiles[1] * RESOLUTION).alias("centre"),
-            spread.alias("spread"),
+
+    circle = Window.partitionBy("circle", *CIRCLES[0])
+    sums = {
+        "running_count": F.sum("count").over(circle.orderBy("value")),
+        "total_count": F.sum("count").over(circle),
+    }
+    lower, centre, upper = map(ordered.percentile, ordered.QUARTILES.values())
+    spread = F.greatest((upper - lower) / QUARTILE_RANGE, F.lit(LEAST_SPREAD))
+    return Lookup.of(
+        histograms.withColumns(sums)
+        .groupBy("circle", *CIRCLES[0])
+        .agg(
+            F.sum("count").alias("peers"),
+            centre.alias("centre"),
+            (spread * SPREAD_PER_CIRCLE ** F.col("circle")).alias("spread"),
         )
     )
-    wider = Lookup.of(circles.where(F.col("circle") > 0))
-    norms = circles.where(F.col("circle") == 0).drop("circle")
-    figures = ("centre", "spread", "is_enough")
+
+
+def _closest_norms(circles: Lookup) -> Lookup:
+    """For every closest circle, the figures of the first circle that has enough peers."""
+    figures, has_enough = ("peers", "centre", "spread"), F.col("peers") >= MIN_PEERS
+    chosen = {n: F.when(has_enough, F.col(n)).otherwise(F.col("wider")[n]) for n in figures}
+    norms = circles.table.where(F.col("circle") == 0).drop("circle")
     for number, keys in enumerate(CIRCLES[1:], start=1):
-        fallback = wider.part(F.col("circle") == number, *keys, F.struct(*figures).alias("wider"))
-        chosen = {n: F.when(F.col("is_enough"), F.col(n)).otherwise(F.col("wider")[n]) for n in figures}
-        norms = fallback.attach(norms, keys).withColumns(chosen).drop("wider")
+        wider = circles.part(F.col("circle") == number, *keys, F.struct(*figures).alias("wider"))
+        norms = wider.attach(norms, keys).withColumns(chosen).drop("wider")
     return Lookup.of(norms)

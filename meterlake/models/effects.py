@@ -33,7 +33,7 @@ OTHER_LEVEL = ("other_factor", "other_level")
 
 @dataclass(frozen=True)
 class Effects:
-    """A fitted model. ``levels`` has the ``rows``, ``total`` and ``effect`` of each factor's levels."""
+    """A fitted model. ``levels`` has the ``rows``, ``total`` and ``effect`` of every level."""
 
     factors: Mapping[str, Column]
     mean: float
@@ -79,7 +79,8 @@ def _normal_equations(rows: DataFrame, target: Column, factors: Mapping[str, Col
             for n in factors
         )
     )
-    margins = cells.groupingSets([*combinations(factors, 1), *combinations(factors, 2)], *factors).agg(
+    singles_and_pairs = [*combinations(factors, 1), *combinations(factors, 2)]
+    margins = cells.groupingSets(singles_and_pairs, *factors).agg(
         F.sum("rows").alias("rows"), F.sum("total").alias("total"), grouped.alias("grouped")
     )
     first, second = (F.get(F.array_compact("grouped"), n) for n in (0, 1))
@@ -137,9 +138,11 @@ def _solve_by_joins(equations: DataFrame, mean: float, penalty: float) -> DataFr
     squared_residual = F.sum(residual * residual / weight)
 
     scale = levels.agg(F.max(F.abs(total))).first()[0] or 1.0
-    state = levels.withColumns({"effect": F.lit(0.0), "residual": (total - mean * F.col("rows")) / scale})
+    unexplained = (total - mean * F.col("rows")) / scale
+    state = levels.withColumns({"effect": F.lit(0.0), "residual": unexplained})
     state = state.withColumn("direction", residual / weight)
-    norm, goal = state.agg(squared_residual, TOLERANCE * F.sum((total / scale) ** 2 / weight)).first()
+    squared_total = F.sum((total / scale) ** 2 / weight)
+    norm, goal = state.agg(squared_residual, TOLERANCE * squared_total).first()
     for _ in range(MAX_ITERATIONS):
         if not norm > goal:
             break
@@ -148,7 +151,10 @@ def _solve_by_joins(equations: DataFrame, mean: float, penalty: float) -> DataFr
         from_others = pushed.agg(F.sum(F.col("rows") * direction).alias("from_others"))
         state = materialize(join_null_safe(state, from_others, LEVEL, "left"))
         length = norm / state.agg(F.sum(direction * product)).first()[0]
-        moved = {"effect": F.col("effect") + length * direction, "residual": residual - length * product}
+        moved = {
+            "effect": F.col("effect") + length * direction,
+            "residual": residual - length * product,
+        }
         state = state.withColumns(moved).drop("from_others")
         norm, previous = state.agg(squared_residual).first()[0], norm
         state = state.withColumn("direction", residual / weight + norm / previous * direction)

@@ -54,7 +54,8 @@ def clipped_monthly_avg_amount(trips: DataFrame, deviations: float = 4.0) -> Dat
             if spread and narrowed != (kept.least, kept.greatest):
                 limits[kept.month] = narrowed
             else:
-                results.append((kept.month, history[0], kept.n, len(history) - 1, kept.mean, spread))
+                clippings = len(history) - 1
+                results.append((kept.month, history[0], kept.n, clippings, kept.mean, spread))
     schema = "month int, n long, kept long, rounds int, clipped_avg double, clipped_stddev double"
     return local_table(trips.sparkSession, sorted(results), schema)
 

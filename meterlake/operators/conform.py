@@ -74,7 +74,8 @@ def conform_types(projected: DataFrame) -> DataFrame:
 
 def with_partition_columns(trips: DataFrame) -> DataFrame:
     """Add year and month. The pickup decides them, never the file that the trip came in."""
-    return trips.withColumns({"year": F.year("pickup_datetime"), "month": F.month("pickup_datetime")})
+    pickup = F.col("pickup_datetime")
+    return trips.withColumns({"year": F.year(pickup), "month": F.month(pickup)})
 
 
 def to_processed(layouts: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:

@@ -61,7 +61,8 @@ def _moments(measures: DataFrame, pairs: Sequence[tuple[Column, Column]]) -> lis
             ),
         )
 
-    return list(measures.agg(*(of_pair(*pair).alias(f"pair_{n}") for n, pair in enumerate(pairs))).first())
+    of_pairs = (of_pair(*pair).alias(f"pair_{number}") for number, pair in enumerate(pairs))
+    return list(measures.agg(*of_pairs).first())
 
 
 def _scale(least: float | None, greatest: float | None) -> float:

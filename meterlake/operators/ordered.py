@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import root_mean_square
-from meterlake.operators.lookup import join_null_safe
+from meterlake.operators.lookup import Lookup
 from meterlake.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -40,24 +40,24 @@ def running_totals(
     For each weight ``w`` this adds ``running_w``, the sum through the row, and ``total_w``, the
     sum over its group.
     """
-    # Stored, because both uses below must see the same ranges.
+    # Stored, because every use below must see the same ranges.
     ranged = counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id())
     ranged = materialize(ranged)
-
     group = Window.partitionBy(*keys)
-    earlier_ranges = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    range_totals = ranged.groupBy(*keys, "range").agg(*(F.sum(w).alias(w) for w in weights))
-    offsets = range_totals.select(
-        *keys,
-        "range",
-        *(F.coalesce(F.sum(w).over(earlier_ranges), F.lit(0)).alias(f"offset_{w}") for w in weights),
-        *(F.sum(w).over(group).alias(f"total_{w}") for w in weights),
-    )
+    totals = _sums(weights, "total", group)
+    if ranged.rdd.getNumPartitions() <= 1:
+        running = _sums(weights, "running", group.orderBy("value"))
+        return ranged.withColumns(running | totals).drop("range")
 
+    earlier_ranges = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    range_sums = ranged.groupBy(*keys, "range").agg(*(F.sum(w).alias(w) for w in weights))
+    offsets = range_sums.withColumns(_sums(weights, "offset", earlier_ranges) | totals)
     in_range = Window.partitionBy(*keys, "range").orderBy("value")
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{w}": F.col(f"offset_{w}") + F.sum(w).over(so_far) for w in weights}
-    joined = join_null_safe(ranged, offsets, [*keys, "range"])
+    running = {
+        f"running_{w}": F.coalesce(f"offset_{w}", F.lit(0)) + F.sum(w).over(in_range)
+        for w in weights
+    }
+    joined = Lookup.of(offsets.drop(*weights)).attach(ranged, [*keys, "range"])
     return joined.withColumns(running).drop("range", *(f"offset_{w}" for w in weights))
 
 
@@ -100,3 +100,7 @@ def describe(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max(value).alias("max"),
         )
     )
+
+
+def _sums(weights: Sequence[str], prefix: str, window: WindowSpec) -> dict[str, Column]:
+    return {f"{prefix}_{weight}": F.sum(weight).over(window) for weight in weights}

@@ -54,7 +54,8 @@ def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed:
         .where(wait_for(F.lit(1)) / copies <= deadline)
     )
 
-    finish = F.sum(wait_for(copy) / (copies - copy + 1)).over(Window.partitionBy(*columns).orderBy(copy))
+    copies_so_far = Window.partitionBy(*columns).orderBy(copy)
+    finish = F.sum(wait_for(copy) / (copies - copy + 1)).over(copies_so_far)
     place = F.row_number().over(Window.partitionBy(*strata).orderBy("finish", *columns))
     return (
         contenders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))

@@ -12,7 +12,7 @@ from meterlake.operators.conform import with_partition_columns
 from meterlake.schema import PROCESSED, TRIP_VALUES
 from meterlake.session import run_together
 from meterlake.sources.catalog import declare_table
-from meterlake.sources.dataset import in_months, months_of, read_dataset, read_if_present, write_dataset
+from meterlake.sources.dataset import read_if_present, read_possible_matches, write_dataset
 from meterlake.sources.deliveries import first_editions
 from meterlake.sources.landing import Landing
 from meterlake.sources.staging import append_rows, finish_pending, staged_append
@@ -32,13 +32,14 @@ def append_new_files(landing: Landing, destination: str, table: str | None = Non
     loaded = read_if_present(spark, f"{destination}/{LOADED_FOLDER}", LOADED)
     # An edition that is loaded stays the one that counts, even once the log has forgotten it.
     unseen = first_editions(landing.log).join(loaded, "file_name", "anti")
-    taken = unseen.drop("landed_at").unionByName(loaded.drop("source_file")).distinct()
+    taken = unseen.select("delivery_id").union(loaded.select("delivery_id"))
 
     new = landing.select(taken, loaded)
     if new:
+        record = new.parts.join(landing.log, "delivery_id", "left").select(loaded.columns)
         with staged_append(spark, destination) as stage:
             write_dataset(new.trips().select(PROCESSED.names), stage)
-            new.parts.table.join(taken, "delivery_id").write.parquet(f"{stage}/{LOADED_FOLDER}")
+            record.write.parquet(f"{stage}/{LOADED_FOLDER}")
     if table:
         declare_table(spark, destination, table)
 
@@ -49,9 +50,8 @@ def merge_unseen_trips(delivered: DataFrame, destination: str) -> None:
     A trip ends up stored as often as it was before, or as often as any one ``delivery_id`` holds
     it, whichever is more. Real repeats thus survive, while merging a delivery again adds nothing.
     """
-    spark = delivered.sparkSession
-    finish_pending(spark, destination)
-    stored = read_dataset(spark, destination).where(in_months(months_of(delivered)))
+    finish_pending(delivered.sparkSession, destination)
+    stored = read_possible_matches(destination, delivered)
     offered = delivered.groupBy(*TRIP_VALUES, "delivery_id").agg(F.count("*").alias("offered"))
     shortfall = (
         offered.drop("delivery_id")
@@ -67,8 +67,11 @@ def append_each_delivery(delivered: DataFrame, destination: str) -> None:
 
     Each append skips the row groups of other deliveries, and several are staged at once.
     """
-    ids = delivered.select("delivery_id").distinct().toLocalIterator()
-    of_delivery = (delivered.where(F.col("delivery_id") == row.delivery_id) for row in ids)
-    appends = (partial(append_rows, rows.select(PROCESSED.names), destination) for rows in of_delivery)
+
+    def append_one(delivery_id: int) -> None:
+        rows = delivered.where(F.col("delivery_id") == delivery_id)
+        append_rows(rows.select(PROCESSED.names), destination)
+
     finish_pending(delivered.sparkSession, destination)
-    run_together(delivered.sparkSession, appends)
+    ids = delivered.select("delivery_id").distinct().toLocalIterator()
+    run_together(delivered.sparkSession, (partial(append_one, row.delivery_id) for row in ids))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.session import run_together
 from meterlake.sources.dataset import read_if_present
 from meterlake.sources.deliveries import first_editions
-from meterlake.sources.landing import count_parts, open_landing
+from meterlake.sources.landing import open_landing, read_part_columns
 from meterlake.sources.raw import list_raw_files
 from meterlake.sources.scratch import materialize
 from meterlake.sources.staging import finish_pending, staged_append
@@ -39,14 +39,15 @@ def ingest_once(
     """
     finish_pending(spark, raw_zone)
     landing = open_landing(spark, landing_folder, delivery_log, names)
-    taken = materialize(first_editions(landing.log).join(_history(spark, raw_zone), "file_name", "anti"))
+    history = _history(spark, raw_zone)
+    taken = materialize(first_editions(landing.log).join(history, "file_name", "anti"))
     if taken.isEmpty():
         log.info("nothing new in %s", landing_folder)
         return
 
     outputs = {
         f"{uuid.uuid4().hex}.parquet": rows.drop("source_file")
-        for rows in landing.select(taken).raw_rows()
+        for rows in landing.select(taken, needed=()).raw_tables
     }
     outputs[HISTORY_FOLDER] = taken
     with staged_append(spark, raw_zone) as stage:
@@ -56,8 +57,8 @@ def ingest_once(
 
 def taken_files(spark: SparkSession, raw_zone: str) -> DataFrame:
     """The history of a raw zone, with the ``row_count`` that is really stored for each file."""
-    parts = count_parts(spark, list_raw_files(spark, raw_zone))
-    stored = parts.groupBy("delivery_id").agg(F.sum("row_count").alias("row_count"))
+    rows = read_part_columns(spark, list_raw_files(spark, raw_zone))
+    stored = rows.groupBy("delivery_id").agg(F.count("*").alias("row_count"))
     history = _history(spark, raw_zone)
     counted = history.join(stored, "delivery_id", "left").fillna({"row_count": 0})
     return counted.select(*history.columns, "row_count")

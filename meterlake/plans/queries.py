@@ -83,7 +83,8 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, folder = feed.trips(spark, data_dir), scratch_folder(spark, "processed")
 
     def seen_through(table: str, name: str) -> DataFrame:
-        return materialize(spark.table(table).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias(name)))
+        by_month = spark.table(table).groupBy(*PARTITION_COLUMNS)
+        return materialize(by_month.agg(F.count("*").alias(name)))
 
     with catalog.scratch_table_name(spark) as table:
         write_dataset(trips.where(is_early), folder)
@@ -99,7 +100,7 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect all landed files into a raw zone, and list the deliveries taken and their rows."""
     raw_zone = scratch_folder(spark, "raw")
-    ingest.ingest_once(spark, data_dir, raw_zone, f"{data_dir}/{feed.LOG}", (*feed.TYPED, feed.TEXT))
+    ingest.ingest_once(spark, data_dir, raw_zone, f"{data_dir}/{feed.LOG}", feed.ALL_TRIPS)
     return ingest.taken_files(spark, raw_zone)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.lookup import Lookup
@@ -19,6 +18,7 @@ from meterlake.sources.dataset import (
     write_dataset,
 )
 from meterlake.sources.deliveries import current_editions
+from meterlake.sources.files import require_outside
 from meterlake.sources.landing import PART, TRACED_TRIPS, Landing
 from meterlake.sources.scratch import materialize
 from meterlake.sources.staging import append_rows, finish_pending, rewrite_months
@@ -28,7 +28,8 @@ log = logging.getLogger(__name__)
 
 def load_with_deliveries(landing: Landing, destination: str) -> None:
     """Replace a dataset with all landed trips, each with the file and delivery it came in."""
-    write_dataset(landing.all_trips(), destination)
+    require_outside(landing.spark, destination, landing.folder)
+    write_dataset(landing.select().trips(), destination)
 
 
 def replace_reissued_files(landing: Landing, destination: str) -> None:
@@ -54,7 +55,8 @@ def replace_reissued_files(landing: Landing, destination: str) -> None:
     emptied = {(row.year, row.month) for row in outdated if not row.kept}
     log.info("rewriting %d and dropping %d months of %s", len(thinned), len(emptied), destination)
     if thinned:
-        rewrite_months(current.attach(stored.where(in_months(thinned)), ["delivery_id"]), destination)
+        kept = current.attach(stored.where(in_months(thinned)), ["delivery_id"])
+        rewrite_months(kept, destination)
     clear_months(spark, destination, emptied)
 
     new = landing.select(current.table, loaded=inventory)

@@ -14,7 +14,7 @@ from meterlake.sources.deliveries import claimed_month, current_editions, editio
 
 
 def stray_trips_by_file(trips: DataFrame, log: DataFrame) -> DataFrame:
-    """The months that each delivery's trips belong to, and their offset from the month it claims."""
+    """The months that each delivery's trips belong to, and how far from the month it claims."""
     counts = trips.groupBy("delivery_id", *PARTITION_COLUMNS).agg(F.count("*").alias("trips"))
     files = log.select("delivery_id", "file_name", claimed_month())
     years_apart = F.col("year") - F.year("claimed_month")

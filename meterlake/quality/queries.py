@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.period import ANALYSIS_PERIOD
-from meterlake.quality import deliveries, raw_files, trips
+from meterlake.quality import deliveries, profile, raw_files, trips
 from meterlake.schema import CHARGES
 from meterlake.sources import feed
 from meterlake.sources.dataset import read_dataset, write_dataset
@@ -15,7 +15,7 @@ from meterlake.sources.scratch import scratch_folder
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each trip table's stored columns differ from those of the main one."""
-    layouts = find_layouts(spark, data_dir, (*feed.TYPED, feed.TEXT))
+    layouts = find_layouts(spark, data_dir, feed.ALL_TRIPS)
     return raw_files.schema_drift(spark, layouts, feed.table(spark, data_dir, feed.MAIN).schema)
 
 
@@ -26,7 +26,7 @@ def conversion_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every column of every typed delivery."""
-    return raw_files.column_profile(scan_layouts(spark, data_dir, feed.TYPED))
+    return profile.column_profile(scan_layouts(spark, data_dir, feed.TYPED))
 
 
 def stray_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

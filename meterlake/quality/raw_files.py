@@ -1,4 +1,4 @@
-"""Audits of raw files: their schemas, their values and what type conversion loses."""
+"""Audits of raw files: how their schemas drift, and what type conversion loses."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, NumericType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType
 
-from meterlake.functions.numeric import finite
 from meterlake.functions.parsing import convert
-from meterlake.functions.wallclock import to_micros
-from meterlake.operators.conform import lowercase_names, project_columns, stored_column
+from meterlake.operators.conform import project_columns, stored_column
 from meterlake.schema import PUBLISHED_FIELDS
 from meterlake.sources.raw import Layout
 from meterlake.sources.scratch import local_table
@@ -74,31 +72,13 @@ def conversion_losses(layouts: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def column_profile(layouts: Sequence[DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct values and finite range of every column, for each delivery.
-
-    Numbers compare by value whatever type they are stored in. Values are counted before they are
-    shuffled, and then spread by value, so neither a large delivery nor a common value is a burden.
-    """
-    stacked = reduce(DataFrame.unionByName, map(_comparable_values, layouts))
-    counts = stacked.groupBy(*stacked.columns).count()
-    is_null = F.col("number").isNull() & F.col("whole").isNull() & F.col("text").isNull()
-    return counts.groupBy("delivery_id", "column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_values"),
-        F.count_if(~is_null).alias("distinct_values"),
-        F.min(finite("number")).alias("min_value"),
-        F.max(finite("number")).alias("max_value"),
-    )
-
-
 def _type_names(schema: StructType) -> Mapping[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
 
 def _filled_values(spark: SparkSession, layout: Layout) -> DataFrame:
     counts = [F.count(stored_column(name)).alias(name.lower()) for name in layout.schema.names]
-    by_file = layout.scan(spark).groupBy(layout.source_file().alias("source_file")).agg(*counts)
+    by_file = layout.scan_with_source(spark).groupBy("source_file").agg(*counts)
     return by_file.unpivot("source_file", None, "column_name", "filled_values")
 
 
@@ -115,31 +95,3 @@ def _conversion_outcomes(raw: DataFrame) -> DataFrame:
     outcomes = [outcome(name, field) for name, field in PUBLISHED_FIELDS.items()]
     stacked = projected.unpivot("delivery_id", outcomes, "column_name", "outcome")
     return stacked.select("delivery_id", "column_name", "outcome.*")
-
-
-def _comparable_values(raw: DataFrame) -> DataFrame:
-    """One row per row and column, with the value as a ``number``, a ``whole`` or a ``text``."""
-
-    def comparable(field: StructField) -> Column:
-        value = stored_column(field.name)
-        number = whole = text = F.lit(None)
-        if isinstance(field.dataType, LongType):
-            # A bigint that no double equals keeps its digits, to tell it from its neighbours.
-            is_rounded = (value == 2**63 - 1) | (value.cast("double").try_cast("long") != value)
-            number, whole = value, F.when(is_rounded, value)
-        elif isinstance(field.dataType, NumericType):
-            number = value
-        elif isinstance(field.dataType, TimestampNTZType):
-            whole = to_micros(value)
-        else:
-            text = value
-        return F.struct(
-            number.cast("double").alias("number"),
-            whole.cast("long").alias("whole"),
-            text.cast("string").alias("text"),
-        ).alias(field.name)
-
-    raw = lowercase_names(raw)
-    values = [comparable(field) for field in raw.schema if field.name != "delivery_id"]
-    stacked = raw.unpivot("delivery_id", values, "column_name", "value")
-    return stacked.select("delivery_id", "column_name", "value.*")

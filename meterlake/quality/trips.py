@@ -15,6 +15,7 @@ from meterlake.operators.conform import with_partition_columns
 from meterlake.operators.lookup import Lookup
 from meterlake.period import Period
 from meterlake.schema import CHARGES, PARTITION_COLUMNS, TRIP_VALUES
+from meterlake.sources.scratch import materialize
 
 # Differences up to these sizes, in dollars, are put down to rounding.
 TOTAL_TOLERANCE = 0.005
@@ -22,17 +23,29 @@ FENCE_TOLERANCE = 0.001
 
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
-    """The trips that occur more than once, and in how many deliveries their copies came."""
-    per_delivery = trips.groupBy(*TRIP_VALUES, "delivery_id").count()
-    return (
-        per_delivery.groupBy(*TRIP_VALUES)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("files"),
-            F.min("delivery_id").alias("lowest_delivery_id"),
-        )
-        .where(F.col("copies") > 1)
+    """The trips that occur more than once, and in how many deliveries their copies came.
+
+    Counting distinct deliveries would shuffle all trips twice. The lowest and highest id settle
+    nearly every group; only the rows of the few others are looked at again.
+    """
+    delivery, lowest = F.col("delivery_id"), F.min("delivery_id").alias("lowest_delivery_id")
+    copies = F.count("*")
+    obvious_files = F.when(F.min(delivery) == F.max(delivery), 1).when(copies == 2, copies)
+    groups = trips.groupBy(*TRIP_VALUES).agg(
+        copies.alias("copies"), obvious_files.alias("files"), lowest
+    )
+    repeats = materialize(groups.where(F.col("copies") > 1))
+
+    unsettled = repeats.where(F.col("files").isNull()).select(*TRIP_VALUES)
+    if unsettled.isEmpty():
+        return repeats
+    recounted = (
+        Lookup.of(unsettled)
+        .attach(trips.select(*TRIP_VALUES, delivery), TRIP_VALUES)
+        .groupBy(*TRIP_VALUES)
+        .agg(copies.alias("copies"), F.count_distinct(delivery).alias("files"), lowest)
     )
+    return repeats.where(F.col("files").isNotNull()).unionByName(recounted)
 
 
 def reversal_matching(trips: DataFrame) -> DataFrame:
@@ -58,7 +71,8 @@ def total_amount_check(trips: DataFrame) -> DataFrame:
     total = F.col("total_amount")
     charges = [F.coalesce(name, F.lit(0.0)) for name in CHARGES]
     can_be_checked = reduce(operator.and_, map(is_finite, [total, *charges]))
-    gaps = trips.withColumn("gap", F.when(can_be_checked, F.abs(total - reduce(operator.add, charges))))
+    gap = F.abs(total - reduce(operator.add, charges))
+    gaps = trips.withColumn("gap", F.when(can_be_checked, gap))
     mismatch = F.when(F.col("gap") > TOTAL_TOLERANCE, F.col("gap"))
     return gaps.groupBy("delivery_id", "vendorid").agg(
         F.count("*").alias("trips"),

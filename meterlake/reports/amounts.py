@@ -34,7 +34,7 @@ def monthly_revenue_rollup(trips: DataFrame) -> DataFrame:
     )
     levels = F.lit(["month_vendor", "month", "vendor", "total"])
     revenue = F.sum("revenue")
-    return (
+    rollup = (
         cells.withColumn("month", F.col("cell_month"))
         .cube("month", "vendorid")
         .agg(
@@ -44,10 +44,8 @@ def monthly_revenue_rollup(trips: DataFrame) -> DataFrame:
             F.try_divide(revenue, F.sum("paid")).alias("avg_total_amount"),
             (revenue / F.size(F.collect_set("cell_month"))).alias("revenue_per_month"),
         )
-        .select(
-            "level", "month", "vendorid", "trips", "revenue", "avg_total_amount", "revenue_per_month"
-        )
     )
+    return rollup.select("level", *rollup.drop("level").columns)
 
 
 def daily_revenue_trend(trips: DataFrame, period: Period) -> DataFrame:
@@ -66,13 +64,14 @@ def daily_revenue_trend(trips: DataFrame, period: Period) -> DataFrame:
     days = Window.partitionBy(F.year("pickup_date")).orderBy("pickup_date")
     days_of_month = Window.partitionBy(F.year("pickup_date"), F.month("pickup_date"))
     week_before = F.lag("revenue", 7).over(days)
+    had_revenue = F.abs(week_before) > HALF_A_CENT
     return (
         calendar.join(daily, "pickup_date", "left")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("trips", "revenue")})
         .withColumns(
             {
                 "revenue_7d_avg": F.avg("revenue").over(days.rowsBetween(-6, 0)),
-                "week_ratio": F.when(F.abs(week_before) > HALF_A_CENT, F.col("revenue") / week_before),
+                "week_ratio": F.when(had_revenue, F.col("revenue") / week_before),
                 "month_to_date": F.sum("revenue").over(days_of_month.orderBy("pickup_date")),
             }
         )

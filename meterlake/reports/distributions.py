@@ -35,7 +35,8 @@ def describe_measures(trips: DataFrame, measures: Sequence[str] = CORE_MEASURES)
 
 def describe_amount_by_zone(trips: DataFrame) -> DataFrame:
     """Descriptive statistics of the finite amounts for each ``pulocationid``."""
-    amounts = trips.select(F.col("pulocationid").cast("long"), finite("total_amount").alias("value"))
+    zone = F.col("pulocationid").cast("long")
+    amounts = trips.select(zone, finite("total_amount").alias("value"))
     return ordered.describe(amounts, ["pulocationid"])
 
 
@@ -57,12 +58,15 @@ def duration_by_hour(trips: DataFrame) -> DataFrame:
 
 def measure_histogram(trips: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS) -> DataFrame:
     """Trips per measure and bin of fixed width. Values that have no bin share a null one."""
-    bins = {name: bin_number(value, widths[name]) for name, value in finite_measures(widths).items()}
+    measures = finite_measures(widths)
+    bins = {name: bin_number(measures[name], width) for name, width in widths.items()}
     stacked = ordered.stack_measures(trips, bins)
     return stacked.groupBy("column_name", F.col("value").alias("bin")).agg(F.count("*").alias("n"))
 
 
-def amount_duration_density(trips: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS) -> DataFrame:
+def amount_duration_density(
+    trips: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS
+) -> DataFrame:
     """A scatter plot of duration against amount, reduced to cells with their shares."""
     usable = trips.where(duration_seconds().isNotNull() & is_finite("total_amount"))
     cells = usable.groupBy(
@@ -120,5 +124,6 @@ def monthly_distribution_shift(
             F.max(F.abs(gap)).alias("distance"),
         )
     )
-    grid = local_table(trips.sparkSession, product(compared, measures), "month int, column_name string")
+    comparisons = product(compared, measures)
+    grid = local_table(trips.sparkSession, comparisons, "month int, column_name string")
     return grid.join(distances, keys, "left").fillna({"n": 0, "n_previous": 0})

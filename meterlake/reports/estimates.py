@@ -56,7 +56,8 @@ def store_daily_sketches(trips: DataFrame, folder: str) -> None:
     }
     summaries = (
         F.struct(
-            F.count(subject).alias("n"), F.hll_sketch_agg(subject, DISTINCT_SKETCH_BITS).alias("sketch")
+            F.count(subject).alias("n"),
+            F.hll_sketch_agg(subject, DISTINCT_SKETCH_BITS).alias("sketch"),
         ).alias(subject)
         for subject in hashes
     )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from meterlake.operators.sampling import sample_per_stratum
 from meterlake.schema import PARTITION_COLUMNS, PROCESSED
 
-PREVIEW_ORDER = ("pickup_datetime", "dropoff_datetime", "vendorid", "passenger_count", "total_amount")
+PREVIEW_ORDER = (
+    "pickup_datetime",
+    "dropoff_datetime",
+    "vendorid",
+    "passenger_count",
+    "total_amount",
+)
 
 
 def ordered_preview(trips: DataFrame, size: int = 10) -> DataFrame:

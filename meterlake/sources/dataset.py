@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterlake.functions.wallclock import MINUTE, from_micros, steps_since
+from meterlake.operators.conform import with_partition_columns
+from meterlake.operators.lookup import Lookup
 from meterlake.period import Period
 from meterlake.schema import PARTITION_COLUMNS, PROCESSED
 from meterlake.sources.files import FileSystem, escape_glob
@@ -45,6 +48,21 @@ def read_if_present(
     return empty_table(spark, schema)
 
 
+def read_possible_matches(folder: str, arrived: DataFrame) -> DataFrame:
+    """The stored trips that could equal an arrived one, being picked up in the same minute.
+
+    A few strays in a delivery thus don't send a whole stored month through a shuffle.
+    """
+    spark = arrived.sparkSession
+    if all(entry.is_hidden for entry in FileSystem(spark, folder).entries(folder)):
+        return empty_table(spark, PROCESSED)
+    minute = steps_since("pickup_datetime", MINUTE)
+    minutes = Lookup.of(arrived.select(minute.alias("minute")).distinct())
+    starts = minutes.table.select(from_micros(F.col("minute") * MINUTE).alias("pickup_datetime"))
+    stored = read_dataset(spark, folder).where(in_months(months_of(with_partition_columns(starts))))
+    return minutes.attach(stored.withColumn("minute", minute), ["minute"]).drop("minute")
+
+
 def balanced_by_month(rows: DataFrame) -> DataFrame:
     """Arrange rows for writing: a month of strays gets one file, and a large month many tasks."""
     return rows.hint("rebalance", *PARTITION_COLUMNS)
@@ -74,8 +92,9 @@ def clear_months(spark: SparkSession, folder: str, months: Collection[Month]) ->
         if all(entry.is_hidden for entry in fs.entries(f"{year_folder}/month={month}")):
             continue
         view = f"months_{uuid.uuid4().hex}"
-        reader = spark.read.schema("unused int, month string").options(partitionOverwriteMode="static")
-        reader.parquet(escape_glob(year_folder)).createTempView(view)
+        reader = spark.read.option("partitionOverwriteMode", "static")
+        of_year = reader.schema("unused int, month string").parquet(escape_glob(year_folder))
+        of_year.createTempView(view)
         try:
             spark.sql(f"INSERT OVERWRITE {view} PARTITION (month = '{month}') SELECT 0 WHERE false")
         finally:

@@ -19,6 +19,7 @@ LOG = "deliveries.parquet"
 
 FIRST_LOAD = (JANUARY, MAIN)
 TYPED = (JANUARY, MAIN, LATER)
+ALL_TRIPS = (JANUARY, MAIN, LATER, TEXT)
 
 
 def trips(

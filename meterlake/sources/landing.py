@@ -8,17 +8,18 @@ Files land in one of two ways:
   putting another file under the same name issues a new edition.
 
 A *part* is what one stored file holds of one delivery. Incremental jobs remember the parts that
-they have loaded, and open only the files that hold other parts.
+they have loaded, and read trips only from the files that hold other parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from meterlake.functions.wallclock import from_micros
 from meterlake.operators.conform import to_processed
@@ -26,69 +27,90 @@ from meterlake.operators.lookup import Lookup
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS
 from meterlake.sources.files import Entry, FileSystem, escape_glob
 from meterlake.sources.raw import Layout, group_by_layout, list_raw_files
-from meterlake.sources.scratch import empty_table, local_table
+from meterlake.sources.scratch import empty_table, local_table, materialize
 
-PART = StructType([StructField("source_file", StringType()), StructField("delivery_id", LongType())])
+PART = StructType().add("source_file", "string").add("delivery_id", "long")
 
 # Processed trips that remember the part they came from.
 TRACED_TRIPS = StructType([*PART, *PROCESSED])
 
+# Up to this many parts are picked by filters, which skip row groups; more are picked by a join.
+FEW_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Selection:
-    """Some parts of a landing folder, and the layouts of the files that hold them."""
+    """Some ``parts``, and their rows as stored plus the two columns that name the part."""
 
-    parts: Lookup
-    layouts: list[Layout]
-    has_log: bool
+    parts: DataFrame
+    raw_tables: list[DataFrame]
 
     def __bool__(self) -> bool:
-        return bool(self.layouts)
-
-    def raw_rows(self, needed: Sequence[str] = ()) -> list[DataFrame]:
-        """The parts' rows as stored, one table per layout, with the columns that name the part."""
-        keys = PART.names if self.has_log else ["source_file"]
-        tables = []
-        for layout in self.layouts:
-            if not self.has_log and "delivery_id" in layout.schema.names:
-                raise ValueError(f"{layout.files[0].uri} has delivery ids, but no log was given")
-            rows = layout.scan(self.parts.table.sparkSession, needed)
-            tables.append(self.parts.attach(rows.withColumn("source_file", layout.source_file()), keys))
-        return tables
+        return bool(self.raw_tables)
 
     def trips(self) -> DataFrame:
-        """The parts' rows as processed trips, with the columns that name the part."""
+        """The rows as processed trips that name their part."""
         if not self:
-            return empty_table(self.parts.table.sparkSession, TRACED_TRIPS)
-        return to_processed(self.raw_rows(list(PUBLISHED_FIELDS)), keep=PART.names)
+            return empty_table(self.parts.sparkSession, TRACED_TRIPS)
+        return to_processed(self.raw_tables, keep=PART.names)
 
 
 @dataclass(frozen=True)
 class Landing:
     """The files of a landing folder, its delivery log and the parts that link the two."""
 
+    spark: SparkSession
+    folder: str
     files: list[Entry]
     log: DataFrame
     parts: DataFrame
     has_log: bool
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.log.sparkSession
-
-    def select(self, deliveries: DataFrame, loaded: DataFrame | None = None) -> Selection:
-        """The parts of the given deliveries, except those that are already ``loaded``."""
-        parts = self.parts.join(deliveries, "delivery_id", "semi")
+    def select(
+        self,
+        deliveries: DataFrame | None = None,
+        loaded: DataFrame | None = None,
+        needed: Sequence[str] = tuple(PUBLISHED_FIELDS),
+    ) -> Selection:
+        """The parts of the given deliveries, or of all, except those already ``loaded``.
+
+        Fails if a file that holds one is corrupt or lacks a ``needed`` column.
+        """
+        parts = self.parts
+        if deliveries is not None:
+            parts = parts.join(deliveries, "delivery_id", "semi")
         if loaded is not None:
             parts = parts.join(loaded, PART.names, "anti")
-        chosen = Lookup.of(parts)
-        names = {name for (name,) in chosen.table.select("source_file").distinct().collect()}
-        files = [file for file in self.files if file.name in names]
-        return Selection(chosen, group_by_layout(self.spark, files), self.has_log)
+        few = parts.select(PART.names).take(FEW_PARTS + 1)
+        if len(few) <= FEW_PARTS:
+            return Selection(local_table(self.spark, few, PART), list(self._filtered(few, needed)))
+        many = Lookup.of(parts)
+        return Selection(many.table, list(self._joined(many, needed)))
+
+    def _filtered(self, parts: Sequence[Row], needed: Sequence[str]) -> Iterator[DataFrame]:
+        ids = defaultdict(list)
+        for part in parts:
+            ids[part.source_file].append(part.delivery_id)
+        for layout in self._layouts(ids):
+            for file in layout.files:
+                rows = Layout(layout.schema, (file,)).scan_with_source(self.spark, needed)
+                if self.has_log:
+                    yield rows.where(F.col("delivery_id").isin(ids[file.name]))
+                else:
+                    yield rows.withColumn("delivery_id", F.lit(ids[file.name][0]).cast("long"))
+
+    def _joined(self, parts: Lookup, needed: Sequence[str]) -> Iterator[DataFrame]:
+        names = {name for (name,) in parts.table.select("source_file").distinct().collect()}
+        keys = PART.names if self.has_log else ["source_file"]
+        for layout in self._layouts(names):
+            yield parts.attach(layout.scan_with_source(self.spark, needed), keys)
 
-    def all_trips(self) -> DataFrame:
-        """The trips of every part, whatever the log says about its delivery."""
-        return self.select(self.parts).trips()
+    def _layouts(self, names: Collection[str]) -> list[Layout]:
+        layouts = group_by_layout(self.spark, [file for file in self.files if file.name in names])
+        for layout in layouts:
+            if not self.has_log and "delivery_id" in layout.schema.names:
+                raise ValueError(f"{layout.files[0].uri} has delivery ids, but no log was given")
+        return layouts
 
 
 def open_landing(
@@ -97,26 +119,27 @@ def open_landing(
     """Open a landing folder, or only its named files. ``log`` is the path of its delivery log."""
     files = list_raw_files(spark, folder, names)
     if log is None:
-        listed = _log_from_listing(spark, files)
-        parts = listed.select(F.col("file_name").alias("source_file"), "delivery_id")
-        return Landing(files, listed, parts, has_log=False)
-    log_uri = FileSystem(spark, log).qualify(log)
-    files = [file for file in files if file.uri != log_uri]
-    parts = count_parts(spark, files).drop("row_count")
-    return Landing(files, spark.read.parquet(escape_glob(log)), parts, has_log=True)
+        deliveries = _log_from_listing(spark, files)
+        parts = deliveries.select(F.col("file_name").alias("source_file"), "delivery_id")
+    else:
+        log_uri = FileSystem(spark, log).qualify(log)
+        files = [file for file in files if file.uri != log_uri]
+        deliveries = spark.read.parquet(escape_glob(log))
+        parts = materialize(_parts_in(spark, files))
+    return Landing(spark, folder, files, deliveries, parts, has_log=log is not None)
+
+
+def read_part_columns(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """The file and delivery of every row. Only the id column is read, whatever the layout."""
+    if not files:
+        return empty_table(spark, PART)
+    return Layout(StructType([PART["delivery_id"]]), tuple(files)).scan_with_source(spark)
 
 
-def count_parts(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    """The parts that files hold, with their ``row_count``. Reads the id column and no other."""
-    if not files:
-        return empty_table(spark, PART).withColumn("row_count", F.lit(0).cast("long"))
-    ids = Layout(StructType([PART["delivery_id"]]), tuple(files))
-    counts = ids.scan(spark).groupBy("_metadata.file_path", "delivery_id").count()
-    complaint = F.raise_error(F.concat("file_path", F.lit(" has rows without a delivery_id")))
-    return counts.groupBy(
-        ids.source_file("file_path").alias("source_file"),
-        F.coalesce("delivery_id", complaint).alias("delivery_id"),
-    ).agg(F.sum("count").alias("row_count"))
+def _parts_in(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    complaint = F.raise_error(F.concat("source_file", F.lit(" has rows without a delivery_id")))
+    parts = read_part_columns(spark, files).distinct()
+    return parts.withColumn("delivery_id", F.coalesce("delivery_id", complaint))
 
 
 def _log_from_listing(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:

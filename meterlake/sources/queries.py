@@ -13,7 +13,7 @@ from meterlake.sources import feed, raw
 
 def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip table read under its own schema: its columns, its rows and its pickup range."""
-    return raw.describe_raw_files(spark, data_dir, (*feed.TYPED, feed.TEXT))
+    return raw.describe_raw_files(spark, data_dir, feed.ALL_TRIPS)
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,13 +48,16 @@ class Layout:
         paths = [escape_glob(file.uri) for file in self.files]
         return _strict_reader(spark).schema(self.schema).parquet(*paths)
 
-    def source_file(self, path: str = "_metadata.file_path") -> Column:
-        """For a row of ``scan``, the name of the raw file that holds it."""
-        if len(self.files) == 1:
-            return F.lit(self.files[0].name)
-        depth = sum(1 for segment in self.files[0].uri.split("/") if segment) - 1
-        encoded = F.regexp_extract(path, rf"\A(?:[^/]++/++){{{depth}}}([^/]++)", 1)
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    def scan_with_source(self, spark: SparkSession, needed: Sequence[str] = ()) -> DataFrame:
+        """The same, with the name of each row's raw file as ``source_file``."""
+        name = F.lit(self.files[0].name)
+        if len(self.files) > 1:
+            # The path is URL-encoded, and goes on below the name if the file was written in parts.
+            depth = self.files[0].uri.count("/") + 1
+            name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+            decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+            name = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(name)
+        return self.scan(spark, needed).withColumn("source_file", name)
 
 
 def list_raw_files(
@@ -123,13 +126,12 @@ def describe_raw_files(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """For each raw file with rows: how many columns and rows it has, and its range of pickups."""
+    needed = list(PUBLISHED_FIELDS)
     scans = [
-        layout.scan(spark, list(PUBLISHED_FIELDS)).withColumns(
-            {"file_name": layout.source_file(), "column_count": F.lit(len(layout.schema))}
-        )
+        layout.scan_with_source(spark, needed).withColumn("column_count", F.lit(len(layout.schema)))
         for layout in find_layouts(spark, folder, names)
     ]
-    keys = ["file_name", "column_count"]
+    keys = ["source_file", "column_count"]
     return (
         to_processed(scans, keep=keys)
         .groupBy(*keys)

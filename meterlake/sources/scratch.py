@@ -42,9 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of values that Python holds. Arrow hands it over without starting Python workers."""
-    fields = StructType.fromDDL(schema)
+    fields = _struct(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     if not records:
         return empty_table(spark, fields)
@@ -53,5 +55,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with the given columns and no rows."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,4 +1,4 @@
-WITH pickups(file_name, column_count, pickup) AS (
+WITH pickups(source_file, column_count, pickup) AS (
     SELECT 'tripdata_jan.parquet', 20, tpep_pickup_datetime FROM tripdata_jan
     UNION ALL
     SELECT 'tripdata_main.parquet', 20, tpep_pickup_datetime FROM tripdata_main
@@ -8,7 +8,7 @@ WITH pickups(file_name, column_count, pickup) AS (
     SELECT 'tripdata_text.parquet', 7, pickup_datetime FROM text_trips
 )
 SELECT
-    file_name,
+    source_file,
     column_count,
     count(*) AS row_count,
     min(pickup) AS first_pickup,

@@ -46,7 +46,11 @@ def read_monthly_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_sliding_passengers(
-    trips: DataFrame, folder: str, checkpoint: str, length: str = "1 hour", every: str = "15 minutes"
+    trips: DataFrame,
+    folder: str,
+    checkpoint: str,
+    length: str = "1 hour",
+    every: str = "15 minutes",
 ) -> None:
     """Keep the trips and mean passengers of sliding windows of pickup time up to date."""
     start = F.col("window.start")
@@ -67,7 +71,8 @@ def update_sliding_passengers(
         spark, changed = batch.rows.sparkSession, materialize(batch.rows)
         finish_pending(spark, folder)
         stored = read_if_present(spark, folder, SLIDING_PASSENGERS)
-        unchanged = stored.where(in_months(months_of(changed))).join(changed, "window_start", "anti")
+        same_months = stored.where(in_months(months_of(changed)))
+        unchanged = same_months.join(changed, "window_start", "anti")
         rewrite_months(unchanged.unionByName(changed), folder)
 
     run_available(windows, checkpoint, upsert, state_partitions=4)

@@ -10,17 +10,11 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.parsing import convert
 from meterlake.operators.bags import count_both_sides
-from meterlake.operators.conform import lowercase_names, to_processed, with_partition_columns
+from meterlake.operators.conform import lowercase_names, require_columns, with_partition_columns
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS, TRIP_VALUES
 from meterlake.session import run_together
-from meterlake.sources.dataset import (
-    in_months,
-    months_of,
-    read_dataset,
-    write_dataset,
-    write_unpartitioned,
-)
+from meterlake.sources.dataset import read_possible_matches, write_dataset, write_unpartitioned
 from meterlake.sources.deliveries import claimed_month
 from meterlake.streaming.runner import Batch, run_available
 
@@ -49,7 +43,7 @@ def load_distinct_trips(trips: DataFrame, destination: str, checkpoint: str) ->
     """
 
     def write_unseen(arrived: DataFrame, stage: str) -> None:
-        stored = read_dataset(arrived.sparkSession, destination).where(in_months(months_of(arrived)))
+        stored = read_possible_matches(destination, arrived)
         unseen = count_both_sides(arrived, stored, TRIP_VALUES).where(F.col("right_copies") == 0)
         write_dataset(with_partition_columns(unseen.select(*TRIP_VALUES)), stage)
 
@@ -80,24 +74,37 @@ def route_late_trips(
     run_available(trips, checkpoint, route)
 
 
-def load_with_quarantine(raw: DataFrame, destination: str, quarantine: str, checkpoint: str) -> None:
+def load_with_quarantine(
+    raw: DataFrame, destination: str, quarantine: str, checkpoint: str
+) -> None:
     """Append the raw rows whose values can all be converted, and quarantine the others.
 
     Null is no failure. A quarantined row keeps all its columns as they came, and ``failed_column``
     names the first that could not be read.
     """
-    raw = lowercase_names(raw)
-    failures = []
-    for name, field in PUBLISHED_FIELDS.items():
-        converted = convert(F.col(name), raw.schema[name].dataType, field.dataType)
-        failures.append(F.when(F.col(name).isNotNull() & converted.isNull(), name))
-    has_failed = F.col("failed_column").isNotNull()
+    is_readable = F.col("failed_column").isNull()
 
     def route(batch: Batch) -> None:
-        readable = to_processed([batch.rows.where(~has_failed)])
-        _append_both(batch, readable, destination, batch.rows.where(has_failed), quarantine)
+        trips = with_partition_columns(batch.rows.where(is_readable).select(*TRIP_VALUES))
+        rejected = batch.rows.where(~is_readable).select("raw.*", "failed_column")
+        _append_both(batch, trips, destination, rejected, quarantine)
 
-    run_available(raw.withColumn("failed_column", F.coalesce(*failures)), checkpoint, route)
+    run_available(_converted_or_failed(lowercase_names(raw)), checkpoint, route)
+
+
+def _converted_or_failed(raw: DataFrame) -> DataFrame:
+    """The converted values, the first ``failed_column`` and, if there is one, the ``raw`` row."""
+    require_columns(raw.columns, PUBLISHED_FIELDS, "the stream")
+    values, failures = [], []
+    for name, field in PUBLISHED_FIELDS.items():
+        value = convert(F.col(name), raw.schema[name].dataType, field.dataType)
+        values.append(value.alias(field.name))
+        failures.append(F.when(F.col("raw")[name].isNotNull() & F.col(field.name).isNull(), name))
+    return (
+        raw.select(*values, F.struct("*").alias("raw"))
+        .withColumn("failed_column", F.coalesce(*failures))
+        .withColumn("raw", F.when(F.col("failed_column").isNotNull(), F.col("raw")))
+    )
 
 
 def _append_both(

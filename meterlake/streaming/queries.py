@@ -44,7 +44,7 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the text exports that could not be converted, with the first column that failed."""
+    """The text rows that could not be converted, each with the first column that failed."""
     folder, quarantine = scratch_folder(spark, "processed"), scratch_folder(spark, "quarantine")
     raw = stream_layout(spark, f"{data_dir}/{feed.TEXT}")
     loads.load_with_quarantine(raw, folder, quarantine, _checkpoint(spark))

@@ -11,14 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from meterlake.sources import feed
 from meterlake.queries import with_shared_views
+from meterlake.sources import feed
 
 
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     """Run a statement with the standard tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in (*feed.TYPED, feed.TEXT, feed.LOG):
+        for name in (*feed.ALL_TRIPS, feed.LOG):
             path = Path(data_dir, name)
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)

@@ -50,7 +50,8 @@ LOG = [
 NUMBER_TEXTS = [
     *(None, "", " ", "1", "2", "+2", "-0", " 3\n", "\x0b4\x0c", "\x001", "2\xa0", "２", "٣_٤", "𝟗"),
     *("2.0", ".5", "5.", ".", "1E3", "1e999", "1e-999", "5d", "0x10", "NaN", "Infinity", "23,40"),
-    *("1_000", "1__0", "_1", "2_", "2 2", "2147483648", "-2147483648", "0" * 5_000 + "7", "9" * 400),
+    *("1_000", "1__0", "_1", "2_", "2 2", "2147483648", "-2147483648"),
+    *("0" * 5_000 + "7", "9" * 400),
 ]
 TIME_TEXTS = [
     *(None, "", "x", "2023-02-01 10:00:00", "2023-03-12 02:30:00", "2024-02-29 23:59:59"),
@@ -88,7 +89,8 @@ def write(folder: Path, rows: int) -> str:
         "meter_note": [None, "line\nbreak", "メモ"],
     }
     text = {"delivery_id": pa.array(draw.choices([6, 11, 98], k=rows), pa.int64())}
-    text |= {name: pa.array(draw.choices(pool, k=rows), pa.string()) for name, pool in pools.items()}
+    for name, pool in pools.items():
+        text[name] = pa.array(draw.choices(pool, k=rows), pa.string())
     pq.write_table(pa.table(text), folder / feed.TEXT)
     write_log(folder / feed.LOG, LOG)
     return str(folder)
@@ -115,13 +117,15 @@ def _trip(draw: random.Random, is_old_layout: bool = False) -> dict:
     seconds = mostly(draw.randrange(60, 3_000), [None, 0, -30.5, 0.000_001, 900, 200 * 86_400])
     charges = {name: mostly(draw.randrange(20) / 4, [None, *wild]) for name in CHARGES}
     total = sum(charge or 0 for charge in charges.values())
+    dropoff = None if seconds is None else (pickup or ordinary) + timedelta(seconds=seconds)
+    odd_vendors = [None, -(2**31), 2**32 + 1 if is_old_layout else 0]
     odd_passengers = [2.5, -0.0, *wild] if is_old_layout else []
     return {
-        "vendorid": mostly(draw.choice([1, 2]), [None, -(2**31), 2**32 + 1 if is_old_layout else 0]),
+        "vendorid": mostly(draw.choice([1, 2]), odd_vendors),
         "tpep_pickup_datetime": pickup,
-        "tpep_dropoff_datetime": None if seconds is None else (pickup or ordinary) + timedelta(0, seconds),
+        "tpep_dropoff_datetime": dropoff,
         "passenger_count": mostly(draw.choice([1, 1, 2, 5]), [None, 0, -1, 12, *odd_passengers]),
-        "trip_distance": mostly(draw.randrange(1, 90) / 10, [None, 0.0, -1.0, 200_000.0, *NOT_FINITE]),
+        "trip_distance": mostly(draw.randrange(1, 90) / 10, [None, 0.0, -1.0, 2e5, *NOT_FINITE]),
         "ratecodeid": mostly(1, [None, 2, 2**53, math.nan if is_old_layout else 99]),
         "store_and_fwd_flag": mostly("N", [None, "Y", "n", "N ", ""]),
         "pulocationid": mostly(draw.choice([77, 77, 4, 5]), [None, 0, -1, 2**31 - 1]),

@@ -75,7 +75,8 @@ def test_a_report_on_the_published_dataset_equals_the_one_on_raw_tables(spark, l
     for name in ("monthly_avg_amount", "hourly_avg_passengers", "daily_revenue_trend"):
         run(spark, f"--output {tmp_path / name} report {name} {lake['processed']}")
         expected = getattr(queries, name)(spark, lake["odd"])
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)).select(expected.columns), expected)
+        written = spark.read.parquet(str(tmp_path / name))
+        assert_same_rows(written.select(expected.columns), expected)
 
 
 def test_a_report_that_needs_raw_columns_says_so(spark, lake):

@@ -47,7 +47,8 @@ def test_frequent_amounts_are_all_found_and_nearly_counted(spark, data_dir):
     exact, n = Counter(amounts), len(amounts)
     rows = queries.approx_frequent_amounts(spark, data_dir).collect()
 
-    assert {row.total_amount for row in rows} >= {a for a in exact if exact[a] >= 0.005 * n} != set()
+    frequent = {amount for amount in exact if exact[amount] >= 0.005 * n}
+    assert frequent and frequent <= {row.total_amount for row in rows}
     for row in rows:
         assert row.n == n and exact[row.total_amount] >= 0.004 * n
         assert abs(row.trips_estimate - exact[row.total_amount]) <= 0.001 * n
@@ -55,7 +56,8 @@ def test_frequent_amounts_are_all_found_and_nearly_counted(spark, data_dir):
 
 def test_sampled_means_lie_within_their_error_bars(spark, data_dir):
     usable = select(data_dir, "FROM trips WHERE isfinite(passenger_count)")
-    found = {r.pickup_hour: r for r in queries.sampled_hourly_avg_passengers(spark, data_dir).collect()}
+    rows = queries.sampled_hourly_avg_passengers(spark, data_dir).collect()
+    found = {row.pickup_hour: row for row in rows}
 
     for hour, counts in usable.groupby("pickup_hour").passenger_count:
         drawn = found[hour].sampled_trips if hour in found else 0

@@ -76,7 +76,8 @@ def test_decimals_must_be_finite(any_mode):
 
 def test_times_must_have_the_exact_shape_and_a_real_date(any_mode):
     good = ["2023-03-12 02:30:00", "2024-02-29 23:59:59", "0001-01-01 00:00:00"]
-    bad = ["2023-02-30 00:00:00", "2023-01-01 24:00:00", "0000-01-01 00:00:00", good[0] + "\n", None]
+    bad = ["2023-02-30 00:00:00", "2023-01-01 24:00:00", "0000-01-01 00:00:00"]
+    bad += [good[0] + "\n", None]
     expected = {text: datetime.fromisoformat(text) for text in good} | dict.fromkeys(bad)
     assert_maps(any_mode, parsing.parse_timestamp, expected)
 

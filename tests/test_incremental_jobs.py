@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.plans import append, compaction, ingest, queries, reissue, summary
+from meterlake.queries import with_shared_views
 from meterlake.sources import catalog, raw, staging
 from meterlake.sources.dataset import clear_months, months_of, write_dataset
 from meterlake.sources.files import FileSystem
 from meterlake.sources.landing import open_landing
-from meterlake.queries import with_shared_views
 from tests.builders import (
     Stopped,
     data_files,
@@ -64,7 +64,8 @@ def stopping_inside_the_overwrite():
 
 
 def taken(spark, raw_zone):
-    return sorted((r.file_name, r.row_count) for r in ingest.taken_files(spark, str(raw_zone)).collect())
+    files = ingest.taken_files(spark, str(raw_zone)).collect()
+    return sorted((file.file_name, file.row_count) for file in files)
 
 
 def test_ingest_takes_each_name_once_and_unchanged(spark, landing, out):
@@ -100,6 +101,24 @@ def test_delivery_ids_and_a_log_go_together(spark, tmp_path, landing, out):
         ingest.ingest_once(spark, str(landing), str(out))
 
 
+@pytest.mark.parametrize("has_log", [True, False])
+def test_many_parts_are_selected_like_few(spark, landing, monkeypatch, has_log):
+    names = ["a b+é.parquet", "parts.parquet/part-0.parquet", "c.parquet", "old.parquet"]
+    for number, name in enumerate(names):
+        ids = {"delivery_id": [number, number + 1]} if has_log else {}
+        write_raw(landing / name, [("2023-01-05", number)] * 2, name == "old.parquet", **ids)
+    log = write_log(landing / "log.parquet", [(1, "x.parquet", 1, True), (3, "y.parquet", 1, True)])
+    own = [name.split("/")[0] for name in names]
+    landed = open_landing(spark, str(landing), log if has_log else None, own)
+    loaded = landed.parts.where(F.col("source_file") == "c.parquet")
+
+    few = landed.select(landed.log, loaded).trips()
+    monkeypatch.setattr("meterlake.sources.landing.FEW_PARTS", 0)
+
+    assert {row.total_amount for row in few.collect()} == {0, 1, 3}
+    assert_same_rows(landed.select(landed.log, loaded).trips(), few)
+
+
 def test_ingest_survives_a_stop_anywhere(spark, landing, out):
     def job(folder):
         assert all(rows > 0 for _, rows in taken(spark, folder))

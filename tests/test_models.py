@@ -200,7 +200,7 @@ def test_odd_combinations_of_ordinary_values_score_high(spark, sample_dir):
     changes = {
         "planted": planted,
         "total_amount": F.when(planted == "amount", 75.0).otherwise(F.col("total_amount")),
-        "dropoff_datetime": F.when(planted == "duration", soon).otherwise(F.col("dropoff_datetime")),
+        "dropoff_datetime": F.coalesce(F.when(planted == "duration", soon), "dropoff_datetime"),
     }
 
     scored = to_pandas(anomalies.trip_anomaly_scores(trips.withColumns(changes)))

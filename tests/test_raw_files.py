@@ -66,7 +66,7 @@ def test_many_files_need_one_scan_per_layout(spark, tmp_path):
         write_raw(tmp_path / f"é {n}+%20.parquet", [("2023-01-05", n)] * (n + 1), n % 2 == 0)
 
     assert [len(layout.files) for layout in raw.find_layouts(spark, str(tmp_path))] == [20, 20]
-    described = raw.describe_raw_files(spark, str(tmp_path)).select("file_name", "row_count")
+    described = raw.describe_raw_files(spark, str(tmp_path)).select("source_file", "row_count")
     assert dict(described.collect()) == {f"é {n}+%20.parquet": n + 1 for n in range(count)}
 
 

@@ -1,5 +1,6 @@
 """Streams across batches, restarts and failures."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -43,6 +44,13 @@ def stream(spark, tmp_path):
     return lambda *keep: stream_trips(spark, [str(tmp_path / "landing")], keep, batch_bytes=1)
 
 
+@contextmanager
+def failing_at(owner, name, call):
+    """Expect the stream to end with an error, because the given call of a function fails."""
+    with stopping_at(owner, name, call, OSError), pytest.raises(StreamingQueryException):
+        yield
+
+
 def test_layouts_join_one_dataset_and_only_new_files_are_taken(spark, tmp_path, out, checkpoint):
     write_raw(tmp_path / "old [1].parquet", [("2023-01-05", 1)] * 2, old_layout=True)
     write_raw(tmp_path / "new-a.parquet", [("2041-05-09", 2)])
@@ -55,11 +63,13 @@ def test_layouts_join_one_dataset_and_only_new_files_are_taken(spark, tmp_path,
         assert stored_amounts(spark, out) == [1, 1, 2, 3, 4]
 
 
-@pytest.mark.parametrize("stop", [(FileSystem, "touch", 3), (FileSystem, "rename", 2), (OwnFolder, "remove", 1)])
+@pytest.mark.parametrize(
+    "stop", [(FileSystem, "touch", 3), (FileSystem, "rename", 2), (OwnFolder, "remove", 1)]
+)
 def test_a_replayed_batch_is_stored_once(spark, land, stream, out, checkpoint, stop):
     land([("2023-01-05", 1), ("2022-12-05", 2)])
     land([("2023-01-05", 3)])
-    with stopping_at(*stop, error=OSError), pytest.raises(StreamingQueryException):
+    with failing_at(*stop):
         loads.load_trips(stream(), out, checkpoint)
     loads.load_trips(stream(), out, checkpoint)
     assert stored_amounts(spark, out) == [1, 2, 3]
@@ -82,14 +92,14 @@ def test_repeats_are_recognised_after_a_restart(spark, land, stream, out, checkp
     assert stored_amounts(spark, out) == [0, 1, 2, 3, 4]
 
 
-def test_every_trip_is_late_or_not_even_after_a_failure(spark, tmp_path, land, stream, out, checkpoint):
+def test_each_trip_is_routed_once_despite_a_failure(spark, tmp_path, land, stream, out, checkpoint):
     deliveries = [(1, "2023-02.parquet", 1, False), (2, "recovered.parquet", 1, True)]
     log = spark.read.parquet(write_log(tmp_path / "log.parquet", deliveries))
     late = str(tmp_path / "late")
     land([("2023-01-31 23:59:59", 1), ("2023-02-01", 2), (None, 3)], delivery_id=1)
     land([("2001-01-01", 4), ("2001-01-01", 5)], delivery_id=[2, 3])
 
-    with stopping_at(loads, "write_unpartitioned", 1, OSError), pytest.raises(StreamingQueryException):
+    with failing_at(loads, "write_unpartitioned", 1):
         loads.route_late_trips(stream("delivery_id"), log, out, late, checkpoint)
     loads.route_late_trips(stream("delivery_id"), log, out, late, checkpoint)
 
@@ -109,7 +119,7 @@ def test_late_rows_correct_the_monthly_report(spark, land, stream, out, checkpoi
     land([("2023-01-05", 1), ("2023-02-05", 5), ("2041-05-09", 9), (None, 9)])
     live_reports.update_monthly_amounts(stream(), out, checkpoint, ANALYSIS_PERIOD)
     land([("2023-01-06", 3), ("2023-03-05", 7)])
-    with stopping_at(live_reports, "overwrite_months", 1, OSError), pytest.raises(StreamingQueryException):
+    with failing_at(live_reports, "overwrite_months", 1):
         live_reports.update_monthly_amounts(stream(), out, checkpoint, ANALYSIS_PERIOD)
     live_reports.update_monthly_amounts(stream(), out, checkpoint, ANALYSIS_PERIOD)
 
@@ -125,7 +135,8 @@ def test_windows_take_late_rows_after_a_pickup_far_ahead(spark, land, stream, ou
     land([(None, 1)])
     live_reports.update_sliding_passengers(stream(), out, checkpoint)
 
-    rows = live_reports.read_sliding_passengers(spark, out).orderBy("window_start").toArrow().to_pylist()
+    windows = live_reports.read_sliding_passengers(spark, out)
+    rows = windows.orderBy("window_start").toArrow().to_pylist()
     found = [(f"{r['window_start']:%H:%M}", r["trips"], r["avg_passenger_count"]) for r in rows]
     assert found[:-4] == [
         ("01:15", 1, 3.0),
