@@ -30,7 +30,7 @@ from meterlake.functions.wallclock import from_micros
 INTEGER_TEXT = r"\A\s*+[+-]?\d++\s*+\z"
 DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-LENIENT_INTEGER_TEXT = r"\A\p{IsWhite_Space}*+([+-]?\p{Nd}[\p{Nd}_]*+)(?<!_)\p{IsWhite_Space}*+\z"
+LENIENT_INTEGER_TEXT = r"\A\p{IsWhite_Space}*+([+-]?\d[\d_]*+)(?<!_)\p{IsWhite_Space}*+\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -80,11 +80,10 @@ def coerce_long(value: Column, stored: DataType = StringType()) -> Column:
     """
     if not isinstance(stored, StringType):
         return value.try_cast("long")
-    digits, values = _decimal_digits()
-    number = F.regexp_extract(value, LENIENT_INTEGER_TEXT, 1)
-    is_lenient = value.rlike(LENIENT_INTEGER_TEXT) & ~value.contains("__")
-    in_ascii = F.translate(number, digits + "_", values)
-    return F.when(value.rlike(INTEGER_TEXT), value).when(is_lenient, in_ascii).try_cast("long")
+    in_ascii = F.translate(value, *_decimal_digits())
+    is_lenient = in_ascii.rlike(LENIENT_INTEGER_TEXT) & ~value.contains("__")
+    bare = F.replace(F.regexp_extract(in_ascii, LENIENT_INTEGER_TEXT, 1), F.lit("_"))
+    return F.when(value.rlike(INTEGER_TEXT), value).when(is_lenient, bare).try_cast("long")
 
 
 @cache

@@ -12,8 +12,14 @@ from meterlake.operators.conform import with_partition_columns
 from meterlake.schema import PROCESSED, TRIP_VALUES
 from meterlake.session import run_together
 from meterlake.sources.catalog import declare_table
-from meterlake.sources.dataset import read_if_present, read_possible_matches, write_dataset
+from meterlake.sources.dataset import (
+    has_months,
+    read_if_present,
+    read_possible_matches,
+    write_dataset,
+)
 from meterlake.sources.deliveries import first_editions
+from meterlake.sources.files import FileSystem
 from meterlake.sources.landing import Landing
 from meterlake.sources.staging import append_rows, finish_pending, staged_append
 
@@ -29,7 +35,10 @@ def append_new_files(landing: Landing, destination: str, table: str | None = Non
     """
     spark = landing.spark
     finish_pending(spark, destination)
-    loaded = read_if_present(spark, f"{destination}/{LOADED_FOLDER}", LOADED)
+    ledger = f"{destination}/{LOADED_FOLDER}"
+    if has_months(spark, destination) and not FileSystem(spark, ledger).exists(ledger):
+        raise ValueError(f"{destination} was loaded by another job; appending could double rows")
+    loaded = read_if_present(spark, ledger, LOADED)
     # An edition that is loaded stays the one that counts, even once the log has forgotten it.
     unseen = first_editions(landing.log).join(loaded, "file_name", "anti")
     taken = unseen.select("delivery_id").union(loaded.select("delivery_id"))

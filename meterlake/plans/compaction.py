@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PARTITION_COLUMNS, PROCESSED
 from meterlake.sources.dataset import in_months, partition_sizes, read_dataset
-from meterlake.sources.files import escape_glob
+from meterlake.sources.files import read_parquet
 from meterlake.sources.scratch import local_table
 from meterlake.sources.staging import OUTPUT_FILE, finish_pending, rewrite_months
 
@@ -60,6 +60,6 @@ def compact_partitions(
 
 
 def _read_all_columns(spark: SparkSession, folder: str) -> DataFrame:
-    found = spark.read.option("mergeSchema", True).parquet(escape_glob(folder)).schema
+    found = read_parquet(spark, folder, mergeSchema=True).schema
     fields = [PROCESSED[f.name] if f.name in PARTITION_COLUMNS else f for f in found]
     return read_dataset(spark, folder, StructType(fields))

@@ -28,6 +28,30 @@ PUBLISHED_FIELDS = {
 # Trips have no key. Two rows are "alike" when they agree in all of these.
 TRIP_VALUES = tuple(field.name for field in PUBLISHED_FIELDS.values())
 
+# All columns of a typed raw file, in their usual order.
+RAW_COLUMNS = (
+    "delivery_id",
+    "vendorid",
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "passenger_count",
+    "trip_distance",
+    "ratecodeid",
+    "store_and_fwd_flag",
+    "pulocationid",
+    "dolocationid",
+    "payment_type",
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "total_amount",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
 # The raw columns that should add up to total_amount.
 CHARGES = (
     "fare_amount",

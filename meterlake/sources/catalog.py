@@ -36,8 +36,8 @@ def declare_table(spark: SparkSession, folder: str, table: str = DEFAULT_TABLE)
 
 
 def recover_partitions(spark: SparkSession, table: str = DEFAULT_TABLE) -> None:
-    """Register month folders, and notice files, that were added behind the catalog's back."""
-    spark.catalog.recoverPartitions(table)
+    """Make the catalog list the month folders that exist now. No file is touched."""
+    spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": table})
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from meterlake.operators.conform import with_partition_columns
 from meterlake.operators.lookup import Lookup
 from meterlake.period import Period
 from meterlake.schema import PARTITION_COLUMNS, PROCESSED
-from meterlake.sources.files import FileSystem, escape_glob
+from meterlake.sources.files import FileSystem, escape_glob, read_parquet
 from meterlake.sources.scratch import empty_table
 
 # A partition's year and month; both are None for the trips without a pickup.
@@ -26,12 +26,16 @@ Month = tuple[int | None, int | None]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Months are hashed into this many buckets, which adaptive execution splits or merges by size.
+# Beyond 2,000 shuffle partitions Spark reports averaged sizes, and would misjudge every month.
+MONTH_BUCKETS = 199
+
 
 def read_dataset(
     spark: SparkSession, folder: str, schema: StructType | str = PROCESSED
 ) -> DataFrame:
     """Read a dataset by path. The declared schema keeps the types of an empty one."""
-    return spark.read.schema(schema).parquet(escape_glob(folder))
+    return read_parquet(spark, folder, schema=schema)
 
 
 def read_period(spark: SparkSession, folder: str, period: Period) -> DataFrame:
@@ -48,13 +52,18 @@ def read_if_present(
     return empty_table(spark, schema)
 
 
+def has_months(spark: SparkSession, folder: str) -> bool:
+    """Whether any partition was ever written to a folder."""
+    return any(not entry.is_hidden for entry in FileSystem(spark, folder).entries(folder))
+
+
 def read_possible_matches(folder: str, arrived: DataFrame) -> DataFrame:
     """The stored trips that could equal an arrived one, being picked up in the same minute.
 
     A few strays in a delivery thus don't send a whole stored month through a shuffle.
     """
     spark = arrived.sparkSession
-    if all(entry.is_hidden for entry in FileSystem(spark, folder).entries(folder)):
+    if not has_months(spark, folder):
         return empty_table(spark, PROCESSED)
     minute = steps_since("pickup_datetime", MINUTE)
     minutes = Lookup.of(arrived.select(minute.alias("minute")).distinct())
@@ -65,7 +74,7 @@ def read_possible_matches(folder: str, arrived: DataFrame) -> DataFrame:
 
 def balanced_by_month(rows: DataFrame) -> DataFrame:
     """Arrange rows for writing: a month of strays gets one file, and a large month many tasks."""
-    return rows.hint("rebalance", *PARTITION_COLUMNS)
+    return rows.hint("rebalance", MONTH_BUCKETS, *PARTITION_COLUMNS)
 
 
 def write_dataset(rows: DataFrame, folder: str) -> None:
@@ -92,8 +101,9 @@ def clear_months(spark: SparkSession, folder: str, months: Collection[Month]) ->
         if all(entry.is_hidden for entry in fs.entries(f"{year_folder}/month={month}")):
             continue
         view = f"months_{uuid.uuid4().hex}"
-        reader = spark.read.option("partitionOverwriteMode", "static")
-        of_year = reader.schema("unused int, month string").parquet(escape_glob(year_folder))
+        of_year = read_parquet(
+            spark, year_folder, schema="unused int, month string", partitionOverwriteMode="static"
+        )
         of_year.createTempView(view)
         try:
             spark.sql(f"INSERT OVERWRITE {view} PARTITION (month = '{month}') SELECT 0 WHERE false")

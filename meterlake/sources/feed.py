@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.period import ANALYSIS_PERIOD
-from meterlake.sources.files import escape_glob
+from meterlake.sources.files import read_parquet
 from meterlake.sources.landing import Landing, open_landing
 from meterlake.sources.raw import read_raw_trips
 
@@ -36,7 +36,7 @@ def period_trips(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as stored."""
-    return spark.read.parquet(escape_glob(f"{data_dir}/{name}"))
+    return read_parquet(spark, f"{data_dir}/{name}")
 
 
 def landing(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Landing:

@@ -5,7 +5,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Reader options under which a damaged or vanished file is an error, whatever the session allows.
+SKIP_NO_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 
 @dataclass(frozen=True)
@@ -30,9 +35,12 @@ class FileSystem:
     """The Hadoop file system that holds ``uri``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _path(self, uri: str) -> JavaObject:
+        return self._path_class(str(uri))
+
     def qualify(self, uri: str) -> str:
         """The absolute, normalised form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(uri)).toString()
@@ -101,5 +109,13 @@ def escape_glob(uri: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in uri)
 
 
-def _entry(status) -> Entry:
+def read_parquet(
+    spark: SparkSession, *uris: str, schema: StructType | str | None = None, **options: bool | str
+) -> DataFrame:
+    """Read exactly these paths, and all of their files."""
+    reader = spark.read.options(**SKIP_NO_FILE, **options)
+    return (reader.schema(schema) if schema else reader).parquet(*map(escape_glob, uris))
+
+
+def _entry(status: JavaObject) -> Entry:
     return Entry(status.getPath().toString(), status.isDirectory(), status.getModificationTime())

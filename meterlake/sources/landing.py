@@ -25,7 +25,7 @@ from meterlake.functions.wallclock import from_micros
 from meterlake.operators.conform import to_processed
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS
-from meterlake.sources.files import Entry, FileSystem, escape_glob
+from meterlake.sources.files import Entry, FileSystem, read_parquet
 from meterlake.sources.raw import Layout, group_by_layout, list_raw_files
 from meterlake.sources.scratch import empty_table, local_table, materialize
 
@@ -124,7 +124,7 @@ def open_landing(
     else:
         log_uri = FileSystem(spark, log).qualify(log)
         files = [file for file in files if file.uri != log_uri]
-        deliveries = spark.read.parquet(escape_glob(log))
+        deliveries = read_parquet(spark, log)
         parts = materialize(_parts_in(spark, files))
     return Landing(spark, folder, files, deliveries, parts, has_log=log is not None)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import parsing
 from meterlake.functions.trips import pickup_hour
 from meterlake.operators import conform
+from meterlake.schema import RAW_COLUMNS
 from meterlake.sources import feed, raw
 
 
@@ -18,7 +19,7 @@ def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tables as one, with all their columns and with drifting types widened."""
-    return raw.read_raw_zone(spark, data_dir, feed.TYPED)
+    return raw.read_raw_zone(spark, data_dir, feed.TYPED).select(*RAW_COLUMNS)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.operators.conform import require_columns, to_processed, union_by_name
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS
 from meterlake.session import run_together
-from meterlake.sources.files import Entry, FileSystem, escape_glob
+from meterlake.sources.files import Entry, FileSystem, read_parquet
 from meterlake.sources.scratch import empty_table, local_table
 
 # Up to this many files are opened one by one; more are sorted into layouts by one Spark job.
@@ -45,8 +45,7 @@ class Layout:
     def scan(self, spark: SparkSession, needed: Sequence[str] = ()) -> DataFrame:
         """All rows as stored. Fails, naming file and column, if a needed column is absent."""
         require_columns(self.schema.names, needed, self.files[0].uri)
-        paths = [escape_glob(file.uri) for file in self.files]
-        return _strict_reader(spark).schema(self.schema).parquet(*paths)
+        return read_parquet(spark, *(file.uri for file in self.files), schema=self.schema)
 
     def scan_with_source(self, spark: SparkSession, needed: Sequence[str] = ()) -> DataFrame:
         """The same, with the name of each row's raw file as ``source_file``."""
@@ -143,14 +142,9 @@ def describe_raw_files(
     )
 
 
-def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that skips no file, whatever the session allows."""
-    return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-
-
 def _stored_schema(spark: SparkSession, file: Entry) -> StructType:
     try:
-        return _strict_reader(spark).parquet(escape_glob(file.uri)).schema
+        return read_parquet(spark, file.uri).schema
     except (Py4JJavaError, PySparkException) as error:
         raise UnreadableFileError(f"{file.uri} is not a readable Parquet file") from error
 

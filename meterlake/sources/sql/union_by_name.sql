@@ -1 +1,6 @@
-SELECT * EXCLUDE (in_first_load) FROM raw_trips
+SELECT
+    delivery_id, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+    trip_distance, ratecodeid, store_and_fwd_flag, pulocationid, dolocationid, payment_type,
+    fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+    congestion_surcharge, airport_fee
+FROM raw_trips

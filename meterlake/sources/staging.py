@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.sources.dataset import balanced_by_month, overwrite_months, write_dataset
-from meterlake.sources.files import FileSystem, OwnFolder, escape_glob
+from meterlake.sources.files import FileSystem, OwnFolder, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ def _staged(spark: SparkSession, folder: str, kind: str) -> Iterator[str]:
 
 
 def _overwrite_from(spark: SparkSession, staged: str, folder: str) -> None:
-    rows = spark.read.parquet(escape_glob(staged))
+    rows = read_parquet(spark, staged)
     if OUTPUT_FILE in rows.columns:
         files = (rows.agg(F.max(OUTPUT_FILE)).first()[0] or 0) + 1
         overwrite_months(rows.repartitionById(files, OUTPUT_FILE).drop(OUTPUT_FILE), folder)

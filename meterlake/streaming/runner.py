@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.conform import to_processed
-from meterlake.sources.files import FileSystem, escape_glob
+from meterlake.sources.files import SKIP_NO_FILE, FileSystem, escape_glob
 from meterlake.sources.staging import finish_pending, staged_append
 
 # A backlog is worked off in batches of about this size, each committed on its own.
@@ -44,15 +44,16 @@ def stream_layout(spark: SparkSession, location: str, batch_bytes: int = BATCH_B
 
     The schema is that of the files which are there now.
     """
-    fs = FileSystem(spark, location)
+    fs, pattern = FileSystem(spark, location), location
     if fs.exists(location):
         # A stream accepts no plain file path, but it does accept a pattern that matches one.
-        parent, name = fs.qualify(location).rsplit("/", 1)
-        location = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
-    options = {"pathGlobFilter": "*.parquet", "ignoreCorruptFiles": False}
+        location = escape_glob(fs.qualify(location))
+        parent, name = location.rsplit("/", 1)
+        pattern = f"{parent}/{{{name}}}"
+    options = {"pathGlobFilter": "*.parquet", **SKIP_NO_FILE}
     schema = spark.read.options(**options).parquet(location).schema
     reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options)
-    return reader.parquet(location)
+    return reader.parquet(pattern)
 
 
 def stream_trips(

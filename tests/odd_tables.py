@@ -62,9 +62,9 @@ TIME_TEXTS = [
 ]
 
 
-def write(folder: Path, rows: int) -> str:
+def write(folder: Path, rows: int, seed: int = 7) -> str:
     """Write the five tables with about ``rows`` trips each, and return the folder."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     shared = [_trip(draw) for _ in range(rows // 6)]
 
     def typed(ids: list[int], is_old_layout: bool) -> pa.Table:

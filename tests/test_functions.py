@@ -1,6 +1,7 @@
 """Column expressions against plain Python, in a session whose time zone skips an hour."""
 
 import math
+import sys
 from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -56,6 +57,11 @@ def test_coerce_long_on_limits_and_long_texts(any_mode):
     assert_maps(any_mode, parsing.coerce_long, expected)
 
 
+def test_coerce_long_knows_the_digits_of_every_script(spark):
+    digits = filter(str.isdecimal, map(chr, range(sys.maxunicode + 1)))
+    assert_maps(spark, parsing.coerce_long, {f"-1{digit}": -10 - int(digit) for digit in digits})
+
+
 def test_coerce_long_cuts_numbers_toward_zero(any_mode):
     values = [2.7, -2.7, math.nan, math.inf, 1e30, None]
     found = evaluate(any_mode, lambda value: parsing.coerce_long(value, DoubleType()), values)

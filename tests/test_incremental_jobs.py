@@ -147,6 +147,13 @@ def test_appending_keeps_stored_files_and_updates_the_table(spark, landing, out)
         assert first_files < data_files(out)
 
 
+def test_appending_refuses_a_dataset_of_unknown_origin(spark, landing, out):
+    write_raw(landing / "jan.parquet", [("2023-01-05", 1)])
+    write_dataset(processed(spark, [("2023-01-05", 1)]), str(out))
+    with pytest.raises(ValueError, match="could double rows"):
+        append.append_new_files(open_landing(spark, str(landing)), str(out))
+
+
 def test_appending_survives_a_stop_anywhere(spark, landing, out):
     def job(folder):
         append.append_new_files(open_landing(spark, str(landing)), str(folder))
@@ -250,6 +257,17 @@ def test_compaction_keeps_every_row_and_column_through_a_stop(spark, out):
     assert len(data_files(out)) == 3 and february < data_files(out)
 
 
+def test_compaction_never_passes_over_a_damaged_file(spark, out):
+    for amount in (1, 2, 3):
+        staging.append_rows(processed(spark, [("2023-01-05", amount)]), str(out))
+    # Damage made up for the test.
+    (out / "year=2023" / "month=1" / "part-damaged.parquet").write_text("not Parquet at all")
+    files = data_files(out)
+    with pytest.raises(Exception, match="part-damaged.parquet"):
+        compaction.compact_partitions(spark, str(out))
+    assert data_files(out) == files
+
+
 def test_compaction_spreads_copies_of_one_row_evenly(spark, out):
     copies = processed(spark, [("2023-01-05", 1)] * 12_000)
     copies.repartition(12).write.partitionBy("year", "month").parquet(str(out))

@@ -108,6 +108,10 @@ def test_new_months_appear_only_after_recovery(spark, tmp_path, table):
     assert spark.table(table).count() == 2
     assert data_files(tmp_path) == files
 
+    write_dataset(processed(spark, [("2023-03-05", 3)]), str(tmp_path))
+    catalog.recover_partitions(spark, table)
+    assert spark.sql(f"SHOW PARTITIONS {table}").collect() == [("year=2023/month=3",)]
+
 
 def test_exploring_prints_a_preview_and_orders_each_report(spark, tmp_path, capsys):
     trips = [("2023-02-01 09:00", 4), ("2023-01-01 09:00", 2), ("2022-01-01 03:00", 9), (None, 9)]
