@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.models import anomalies, demand, party_size, prices, segments
 from meterlake.period import ANALYSIS_PERIOD, Period
 from meterlake.plans import analysis, append, compaction, etl, ingest, reissue, summary
+from meterlake.quality import completeness, profile, raw_files
 from meterlake.quality import deliveries as delivery_checks
-from meterlake.quality import profile, raw_files
 from meterlake.quality import trips as trip_checks
 from meterlake.reports import amounts, distributions, estimates, passengers, previews
 from meterlake.schema import CHARGES
 from meterlake.session import build_session
 from meterlake.sources import catalog, raw
 from meterlake.sources.dataset import read_dataset, read_period
+from meterlake.sources.files import require_outside
 from meterlake.sources.landing import open_landing
 from meterlake.streaming import closed_hours, live_reports, loads
 from meterlake.streaming.runner import stream_layout, stream_trips
@@ -37,7 +38,8 @@ PERIOD_REPORTS = {
     estimates.approx_measure_quantiles: (),
     previews.ordered_preview: (),
     previews.chart_sample: (),
-    delivery_checks.vendor_feed_gaps: (),
+    completeness.vendor_feed_gaps: (),
+    completeness.unusual_days: (),
     trip_checks.cleaned_monthly_avg_amount: (),
     prices.clipped_monthly_avg_amount: (),
     prices.robust_amount_fit: ("trip_distance",),
@@ -202,6 +204,7 @@ def _report(spark, name, trips, from_raw, period):
 @command("distinct-values")
 def _distinct_values(spark, raw_zone, folder, period):
     """Store daily sketches, and estimate distinct pickup times, amounts and routes."""
+    require_outside(spark, folder, raw_zone)
     trips = raw.read_raw_trips(spark, raw_zone, keep=ZONES).where(period.covers_pickup())
     estimates.store_daily_sketches(trips, folder)
     return estimates.approx_distinct_values(spark, folder)
@@ -226,6 +229,13 @@ def _check_conversion(spark, raw_zone):
     return raw_files.conversion_losses(raw.scan_layouts(spark, raw_zone))
 
 
+@command("check-deliveries")
+def _check_deliveries(spark, landing, log):
+    """Show which edition each delivery is, or why it is never loaded."""
+    landed = open_landing(spark, landing, log)
+    return delivery_checks.delivery_outcomes(landed.select().trips(), landed.log)
+
+
 @command("check-strays")
 def _check_strays(spark, landing, log):
     """Show the months that each landed file's trips belong to."""
@@ -240,6 +250,13 @@ def _check_reissues(spark, landing, log):
     return delivery_checks.reissue_diff(landed.select().trips(), landed.log)
 
 
+@command("check-restatement")
+def _check_restatement(spark, landing, log):
+    """Show how reissued files change the monthly mean amounts."""
+    landed = open_landing(spark, landing, log)
+    return delivery_checks.restated_monthly_avg_amount(landed.select().trips(), landed.log)
+
+
 @command("check-published")
 def _check_published(spark, landing, processed, log):
     """Find the months that differ from the current files."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import midnight
@@ -48,6 +48,12 @@ class Period:
         """Every day of the period, in order."""
         return [self.start + timedelta(n) for n in range((self.end - self.start).days)]
 
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        """Every day of the period as a ``pickup_date``, for reports that show empty days too."""
+        offsets = spark.range(len(self.days), numPartitions=1)
+        day = F.date_add(F.lit(self.start), F.col("id").cast("int"))
+        return offsets.select(day.alias("pickup_date"))
+
     def covers_pickup(self) -> Column:
         """True for trips picked up in the period; Parquet scans skip row groups on it."""
         pickup = F.col("pickup_datetime")

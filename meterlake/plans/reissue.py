@@ -15,6 +15,7 @@ from meterlake.sources.dataset import (
     in_months,
     overwrite_months,
     read_dataset,
+    stored_columns,
     write_dataset,
 )
 from meterlake.sources.deliveries import current_editions
@@ -70,6 +71,8 @@ def backfill_month(landing: Landing, destination: str, year: int, month: int) ->
     A month for which they hold nothing is dropped. Other months are not touched.
     """
     finish_pending(landing.spark, destination)
+    if "delivery_id" in stored_columns(landing.spark, destination):
+        raise ValueError(f"{destination} follows its deliveries; replace reissued files instead")
     current = landing.select(current_editions(landing.log)).trips()
     trips = current.where(Period(year, month, month).covers_pickup()).select(PROCESSED.names)
     if trips.isEmpty():

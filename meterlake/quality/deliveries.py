@@ -1,16 +1,42 @@
-"""Checks of trips against the delivery log, and of the completeness of the feed."""
+"""Checks of trips against the delivery log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.wallclock import SECOND, elapsed_between, steps_since
+from meterlake.functions.numeric import finite
 from meterlake.operators.bags import count_both_sides
 from meterlake.operators.conform import with_partition_columns
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PARTITION_COLUMNS, TRIP_VALUES
-from meterlake.sources.deliveries import claimed_month, current_editions, editions
+from meterlake.sources.deliveries import claimed_month, current_editions, editions, unusable_reason
+
+
+def delivery_outcomes(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """What becomes of every delivery and how many of the ``rows`` it has, so none is lost unseen.
+
+    A usable delivery is the 'only_edition', 'first_edition', 'middle_edition' or 'last_edition' of
+    its file. The others are 'incomplete', 'not_parquet', 'in_subfolder' or, if rows name an id that
+    the log lacks, 'not_logged'.
+    """
+    counts = rows.groupBy("delivery_id").agg(F.count("*").alias("row_count"))
+    is_first, is_last = (F.col("delivery_id") == F.col(e)["delivery_id"] for e in ("first", "last"))
+    edition = (
+        F.when(F.col("file_name").isNull(), "not_logged")
+        .when(is_first & is_last, "only_edition")
+        .when(is_first, "first_edition")
+        .when(is_last, "last_edition")
+        .otherwise("middle_edition")
+    )
+    described = log.join(editions(log), "file_name", "left").join(counts, "delivery_id", "full")
+    return described.select(
+        "delivery_id",
+        "file_name",
+        "landed_at",
+        F.coalesce(unusable_reason(), edition).alias("outcome"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+    )
 
 
 def stray_trips_by_file(trips: DataFrame, log: DataFrame) -> DataFrame:
@@ -31,9 +57,7 @@ def stray_trips_by_file(trips: DataFrame, log: DataFrame) -> DataFrame:
 
 def reissue_diff(trips: DataFrame, log: DataFrame) -> DataFrame:
     """The trips that occur more or less often in a file's last edition than in its first."""
-    first, last = F.col("first.delivery_id"), F.col("last.delivery_id")
-    sides = F.stack(F.lit(2), first, F.lit(False), last, F.lit(True)).alias("delivery_id", "is_new")
-    compared = Lookup.of(editions(log).where(first != last).select("file_name", sides))
+    compared = Lookup.of(_both_editions(editions(log).where(F.col("first") != F.col("last"))))
     is_new = F.col("is_new")
     return (
         compared.attach(trips, ["delivery_id"])
@@ -43,6 +67,31 @@ def reissue_diff(trips: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def restated_monthly_avg_amount(trips: DataFrame, log: DataFrame) -> DataFrame:
+    """Each month's trips and mean finite amount by the files' first editions and by their last.
+
+    Collecting takes each file once; ``change`` shows whether its reissues are worth a reload.
+    """
+    amount, is_new = finite("total_amount"), F.col("is_new")
+    sums = trips.groupBy("delivery_id", *PARTITION_COLUMNS).agg(
+        F.count("*").alias("trips"), F.sum(amount).alias("revenue"), F.count(amount).alias("paid")
+    )
+
+    def figures(prefix: str, counts: Column) -> list[Column]:
+        trip_count, revenue, paid = (
+            F.sum(F.when(counts, F.col(name)).otherwise(0)) for name in ("trips", "revenue", "paid")
+        )
+        mean = F.try_divide(revenue, paid)
+        return [trip_count.alias(f"{prefix}_trips"), mean.alias(f"{prefix}_avg")]
+
+    return (
+        sums.join(_both_editions(editions(log)), "delivery_id")
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(*figures("first", ~is_new), *figures("current", is_new))
+        .withColumn("change", F.col("current_avg") - F.col("first_avg"))
+    )
+
+
 def reconcile(published: DataFrame, delivered: DataFrame, log: DataFrame) -> DataFrame:
     """Compare published trips, row for row, with those of the current deliveries.
 
@@ -64,21 +113,7 @@ def reconcile(published: DataFrame, delivered: DataFrame, log: DataFrame) -> Dat
     )
 
 
-def vendor_feed_gaps(trips: DataFrame, longer_than_seconds: int = 3_600) -> DataFrame:
-    """The stretches between two pickups in which a vendor reported nothing for too long.
-
-    No such gap fits inside a time slot as long as the limit, so only each slot's first and last
-    pickup matter. A vendor's window thus holds one row per slot, however many trips it has.
-    """
-    slot = steps_since("pickup_datetime", longer_than_seconds * SECOND).alias("slot")
-    slots = (
-        trips.dropna(subset=["vendorid", "pickup_datetime"])
-        .groupBy("vendorid", slot)
-        .agg(F.min("pickup_datetime").alias("gap_end"), F.max("pickup_datetime").alias("last"))
-    )
-    previous = F.lag("last").over(Window.partitionBy("vendorid").orderBy("slot"))
-    return (
-        slots.select("vendorid", previous.alias("gap_start"), "gap_end")
-        .withColumn("gap_seconds", elapsed_between("gap_start", "gap_end"))
-        .where(F.col("gap_seconds") > longer_than_seconds)
-    )
+def _both_editions(files: DataFrame) -> DataFrame:
+    """Two rows for each file: its first delivery, and its last, which ``is_new``."""
+    sides = F.stack(F.lit(2), "first.delivery_id", F.lit(False), "last.delivery_id", F.lit(True))
+    return files.select("file_name", sides.alias("delivery_id", "is_new"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.period import ANALYSIS_PERIOD
-from meterlake.quality import deliveries, profile, raw_files, trips
+from meterlake.quality import completeness, deliveries, profile, raw_files, trips
 from meterlake.schema import CHARGES
 from meterlake.sources import feed
 from meterlake.sources.dataset import read_dataset, write_dataset
-from meterlake.sources.raw import find_layouts, scan_layouts
+from meterlake.sources.landing import read_part_columns
+from meterlake.sources.raw import find_layouts, list_raw_files, scan_layouts
 from meterlake.sources.scratch import scratch_folder
 
 
@@ -29,6 +30,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(scan_layouts(spark, data_dir, feed.TYPED))
 
 
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which edition each delivery is, or why it is never loaded, and how many rows it has."""
+    rows = read_part_columns(spark, list_raw_files(spark, data_dir, feed.ALL_TRIPS))
+    return deliveries.delivery_outcomes(rows, feed.table(spark, data_dir, feed.LOG))
+
+
 def stray_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that each typed delivery's trips really belong to."""
     return deliveries.stray_trips_by_file(*_delivered_and_log(spark, data_dir))
@@ -39,6 +46,13 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reissue_diff(*_delivered_and_log(spark, data_dir))
 
 
+def restated_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reissued files change the period's monthly trips and mean amounts."""
+    delivered, log = _delivered_and_log(spark, data_dir)
+    in_period = delivered.where(ANALYSIS_PERIOD.covers_pickup())
+    return deliveries.restated_monthly_avg_amount(in_period, log)
+
+
 def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first load, and find the months in which later deliveries have outdated it."""
     folder = scratch_folder(spark, "processed")
@@ -48,7 +62,12 @@ def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of more than an hour in the period in which a vendor reported no trip."""
-    return deliveries.vendor_feed_gaps(feed.period_trips(spark, data_dir))
+    return completeness.vendor_feed_gaps(feed.period_trips(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the period with far more or fewer trips than their weekday usually has."""
+    return completeness.unusual_days(feed.period_trips(spark, data_dir), ANALYSIS_PERIOD)
 
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:

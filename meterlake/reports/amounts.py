@@ -54,9 +54,6 @@ def daily_revenue_trend(trips: DataFrame, period: Period) -> DataFrame:
     ``revenue_7d_avg`` covers the day and the six before it; ``week_ratio`` compares the day with
     the same weekday a week earlier, and is null if that day had no revenue.
     """
-    calendar = trips.sparkSession.range(len(period.days), numPartitions=1).select(
-        F.date_add(F.lit(period.start), F.col("id").cast("int")).alias("pickup_date")
-    )
     daily = trips.groupBy(pickup_date()).agg(
         F.count("*").alias("trips"), F.sum(finite("total_amount")).alias("revenue")
     )
@@ -66,7 +63,8 @@ def daily_revenue_trend(trips: DataFrame, period: Period) -> DataFrame:
     week_before = F.lag("revenue", 7).over(days)
     had_revenue = F.abs(week_before) > HALF_A_CENT
     return (
-        calendar.join(daily, "pickup_date", "left")
+        period.calendar(trips.sparkSession)
+        .join(daily, "pickup_date", "left")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("trips", "revenue")})
         .withColumns(
             {

@@ -57,6 +57,18 @@ def has_months(spark: SparkSession, folder: str) -> bool:
     return any(not entry.is_hidden for entry in FileSystem(spark, folder).entries(folder))
 
 
+def stored_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns of the first data file below a folder; none if there is no such file."""
+    for entry in FileSystem(spark, folder).entries(folder):
+        if entry.is_hidden:
+            continue
+        if not entry.is_folder:
+            return read_parquet(spark, entry.uri).columns
+        if columns := stored_columns(spark, entry.uri):
+            return columns
+    return []
+
+
 def read_possible_matches(folder: str, arrived: DataFrame) -> DataFrame:
     """The stored trips that could equal an arrived one, being picked up in the same minute.
 

@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 MONTH_IN_NAME = r"(\d{4})-(0[1-9]|1[0-2])"
 
 
+def unusable_reason() -> Column:
+    """Why a delivery can't be used; null for a complete ``.parquet`` file outside subfolders."""
+    name = F.col("file_name")
+    return (
+        F.when(~F.col("is_complete"), "incomplete")
+        .when(~name.endswith(".parquet"), "not_parquet")
+        .when(name.contains("/"), "in_subfolder")
+    )
+
+
 def editions(log: DataFrame) -> DataFrame:
     """For each file name, its ``first`` and ``last`` usable delivery.
 
-    A delivery is usable if it is complete and is a ``.parquet`` file directly in the folder.
     Deliveries that landed at the same time are ordered by id.
     """
-    name, delivery = F.col("file_name"), F.struct("landed_at", "delivery_id")
-    usable = log.where(F.col("is_complete") & name.endswith(".parquet") & ~name.contains("/"))
-    return usable.groupBy(name).agg(F.min(delivery).alias("first"), F.max(delivery).alias("last"))
+    delivery = F.struct("landed_at", "delivery_id")
+    by_name = log.where(unusable_reason().isNull()).groupBy("file_name")
+    return by_name.agg(F.min(delivery).alias("first"), F.max(delivery).alias("last"))
 
 
 def first_editions(log: DataFrame) -> DataFrame:

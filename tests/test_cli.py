@@ -29,6 +29,8 @@ COMMAND_LINES = [
     "check-schemas {landing} {landing}/main.parquet",
     "check-columns {raw}",
     "check-conversion {raw}",
+    "check-deliveries {landing}",
+    "check-restatement {odd} --log {odd}/deliveries.parquet",
     "check-strays {landing}",
     "check-reissues {odd} --log {odd}/deliveries.parquet",
     "check-published {landing} {processed}",

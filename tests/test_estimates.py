@@ -1,10 +1,14 @@
 """Sketches and samples stay within their stated error of the exact answer."""
 
 from collections import Counter
+from datetime import date
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from meterlake.reports import queries
+from meterlake.functions.wallclock import midnight
+from meterlake.reports import estimates, queries
 from meterlake.schema import PROCESSED
 from tests.compare import select
 
@@ -54,6 +58,28 @@ def test_frequent_amounts_are_all_found_and_nearly_counted(spark, data_dir):
         assert abs(row.trips_estimate - exact[row.total_amount]) <= 0.001 * n
 
 
+def test_sketches_keep_their_bounds_when_they_overflow_and_merge(spark, tmp_path):
+    n, number = 400_000, F.col("id")
+    spike = F.when(number % 1_000 < 5, -1.0).when(number % 10_000 >= 9_961, -2.0)
+    trips = spark.range(n, numPartitions=40).select(
+        F.coalesce(spike, number.cast("double")).alias("total_amount"),
+        midnight(date(2023, 1, 1)).alias("pickup_datetime"),
+        F.lit(1).alias("month"),
+        (number % 700).alias("pulocationid"),
+        (number % 701).alias("dolocationid"),
+    )
+    amounts = trips.toArrow()["total_amount"].to_numpy()
+
+    (frequent,) = estimates.approx_frequent_amounts(trips).collect()
+    assert tuple(frequent) == (-1.0, pytest.approx(0.005 * n, abs=0.001 * n), n)
+    for row in estimates.approx_measure_quantiles(trips, measures=["total_amount"]).collect():
+        assert (amounts <= row.estimate).mean() == pytest.approx(row.percent / 100, abs=0.001)
+    estimates.store_daily_sketches(trips, str(tmp_path))
+    exact = {"pickup_time": 1, "total_amount": len(set(amounts)), "route": n}
+    for row in estimates.approx_distinct_values(spark, str(tmp_path)).collect():
+        assert row.distinct_estimate == pytest.approx(exact[row.subject], rel=0.05)
+
+
 def test_sampled_means_lie_within_their_error_bars(spark, data_dir):
     usable = select(data_dir, "FROM trips WHERE isfinite(passenger_count)")
     rows = queries.sampled_hourly_avg_passengers(spark, data_dir).collect()

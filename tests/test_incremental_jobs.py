@@ -221,6 +221,11 @@ def test_backfill_touches_one_month_even_with_nothing(spark, landing, out):
     assert "year=2023/month=3" not in month_folders(out)
 
 
+def test_backfill_refuses_to_strip_rows_of_their_delivery(spark, landing, out, replace):
+    with pytest.raises(ValueError, match="follows its deliveries"):
+        reissue.backfill_month(open_landing(spark, str(landing)), str(out), 2023, 1)
+
+
 def test_the_summary_follows_reissues_without_opening_other_files(spark, landing, out):
     def job(folder):
         summary.update_monthly_summary(open_landing(spark, str(landing)), str(folder))

@@ -184,6 +184,12 @@ def test_segments_are_tight_stable_and_ordered(spark, sample_dir):
     assert ((points - means[own]) ** 2).sum() <= 0.15 * (points**2).sum()
 
 
+def test_every_plausible_ride_among_odd_trips_gets_a_segment(spark, odd_dir):
+    labelled = to_pandas(queries.trip_segments(spark, odd_dir))
+    assert len(labelled) == len(select(odd_dir, RIDES)) and labelled.segment.between(1, 5).all()
+    assert labelled.groupby(list(queries.RIDE_COLUMNS)).segment.nunique().max() == 1
+
+
 def test_segments_of_few_and_constant_rides(spark):
     trips = rides(spark, {1: [(2, 10, 50), (2, 10, 5), (2, 10, 5), (2, 10, -5), (0, 10, 5)]})
     labelled = segments.trip_segments(trips).select("total_amount", "segment").collect()
