@@ -60,22 +60,11 @@ def fit_huber(
     """Fit ``target`` on the features in each ``group``, a small whole number from 0 up.
 
     A fit ends when a further step would move its fitted values by about ``tolerance`` or less.
+    The few columns needed are cached for the passes, of which there are usually about five.
     """
     points = points.select("group", "target", *features).persist()
     try:
-        fits = _start(points, features)
-        sums = _huber_sums(features, threshold)
-        for _ in range(MAX_PASSES):
-            trials = {g: fit.coefficients + fit.step for g, fit in fits.items() if not fit.is_done}
-            if not trials:
-                break
-            fitted = points.withColumn("fitted", linear_prediction(trials, features))
-            unfinished = fitted.where(F.array_contains(F.lit(list(trials)), F.col("group")))
-            for trial in unfinished.groupBy("group").agg(*sums).collect():
-                fits[trial.group].advance(trial, tolerance)
-        else:
-            log.warning("a Huber fit was still improving after %d passes", MAX_PASSES)
-        return fits
+        return _search(points, features, threshold, tolerance)
     finally:
         points.unpersist()
 
@@ -90,24 +79,44 @@ def linear_prediction(coefficients: Mapping[int, np.ndarray], features: Sequence
     return sum((slope * F.col(name) for slope, name in zip(slopes, features)), intercept)
 
 
-def _start(points: DataFrame, features: Sequence[str]) -> dict[int, HuberFit]:
-    """Count each group, and see whether its features and a constant are independent."""
+def _search(
+    points: DataFrame, features: Sequence[str], threshold: float, tolerance: float
+) -> dict[int, HuberFit]:
+    sums = _huber_sums(features, threshold)
+    from_zero = points.withColumn("fitted", F.lit(0.0)).groupBy("group")
+    results = from_zero.agg(*sums, *_feature_statistics(features)).collect()
+    zeros = np.zeros(len(features) + 1)
+    fits = {row.group: HuberFit(row.rows, _is_determined(row), zeros, zeros) for row in results}
+
+    for _ in range(MAX_PASSES):
+        for result in results:
+            fits[result.group].advance(result, tolerance)
+        trials = {g: fit.coefficients + fit.step for g, fit in fits.items() if not fit.is_done}
+        if not trials:
+            return fits
+        unfinished = points.where(F.array_contains(F.lit(list(trials)), F.col("group")))
+        fitted = unfinished.withColumn("fitted", linear_prediction(trials, features))
+        results = fitted.groupBy("group").agg(*sums).collect()
+    log.warning("a Huber fit was still improving after %d passes", MAX_PASSES)
+    return fits
+
+
+def _feature_statistics(features: Sequence[str]) -> list[Column]:
     pairs = combinations_with_replacement(features, 2)
-    groups = points.groupBy("group").agg(
+    return [
         F.count("*").alias("rows"),
         F.array(*(F.min(name) < F.max(name) for name in features)).alias("varies"),
         F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariance"),
-    )
+    ]
 
-    def is_determined(group: Row) -> bool:
-        covariance = _symmetric(group.covariance)
-        spread = np.sqrt(np.diag(covariance))
-        if not (all(group.varies) and spread.all()):
-            return False
-        return bool(np.linalg.eigvalsh(covariance / spread / spread[:, None])[0] > 1e-12)
 
-    zeros = np.zeros(len(features) + 1)
-    return {g.group: HuberFit(g.rows, is_determined(g), zeros, zeros) for g in groups.collect()}
+def _is_determined(statistics: Row) -> bool:
+    """Whether a group's features and a constant are linearly independent."""
+    covariance = _symmetric(statistics.covariance)
+    spread = np.sqrt(np.diag(covariance))
+    if not (all(statistics.varies) and spread.all()):
+        return False
+    return bool(np.linalg.eigvalsh(covariance / spread / spread[:, None])[0] > 1e-12)
 
 
 def _huber_sums(features: Sequence[str], threshold: float) -> list[Column]:

@@ -18,6 +18,9 @@ BROADCAST_BYTES = 64 * 2**20
 # When a lookup is too large to broadcast, its rows for this many most frequent keys still are.
 HOT_KEYS = 10_000
 
+# At most this many keys are written into a filter.
+FILTER_KEYS = 1_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -48,6 +51,14 @@ class Lookup:
         """Some rows and columns of the table, which can't be larger than the whole."""
         return Lookup(self.table.where(condition).select(*columns), self.is_small)
 
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """Spare an inner join on a key that is never null most of the rows that can't match.
+
+        Few keys become a filter, on which Parquet scans skip whole row groups.
+        """
+        values = [value for (value,) in self.table.select(key).take(FILTER_KEYS + 1)]
+        return rows.where(F.col(key).isin(values)) if len(values) <= FILTER_KEYS else rows
+
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Inner or left join of the rows to the table, whichever keys are hot.
 

@@ -60,7 +60,7 @@ def reissue_diff(trips: DataFrame, log: DataFrame) -> DataFrame:
     compared = Lookup.of(_both_editions(editions(log).where(F.col("first") != F.col("last"))))
     is_new = F.col("is_new")
     return (
-        compared.attach(trips, ["delivery_id"])
+        compared.attach(compared.narrow(trips, "delivery_id"), ["delivery_id"])
         .groupBy("file_name", *TRIP_VALUES)
         .agg(F.count_if(~is_new).alias("old_copies"), F.count_if(is_new).alias("new_copies"))
         .where(F.col("old_copies") != F.col("new_copies"))
@@ -98,7 +98,8 @@ def reconcile(published: DataFrame, delivered: DataFrame, log: DataFrame) -> Dat
     A month with ``missing_trips`` or ``surplus_trips`` needs a backfill.
     """
     current = Lookup.of(current_editions(log).select("delivery_id"))
-    copies = count_both_sides(published, current.attach(delivered, ["delivery_id"]), TRIP_VALUES)
+    expected = current.attach(current.narrow(delivered, "delivery_id"), ["delivery_id"])
+    copies = count_both_sides(published, expected, TRIP_VALUES)
     have, want = F.col("left_copies"), F.col("right_copies")
     paired = F.least(have, want)
     return (

@@ -36,7 +36,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(uri).getFileSystem(settings)
 
     def _path(self, uri: str) -> JavaObject:
         return self._path_class(str(uri))

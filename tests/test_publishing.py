@@ -7,7 +7,7 @@ from meterlake.plans import analysis, etl, ingest
 from meterlake.schema import PROCESSED
 from meterlake.sources import catalog
 from meterlake.sources.dataset import NULL_PARTITION, read_dataset, read_period, write_dataset
-from meterlake.sources.raw import UnreadableFileError
+from meterlake.sources.raw import FEW_FILES, UnreadableFileError
 from meterlake.sources.staging import append_rows
 from tests.builders import (
     Stopped,
@@ -130,6 +130,15 @@ def test_exploring_prints_a_preview_and_orders_each_report(spark, tmp_path, caps
     assert "pickup_datetime: timestamp_ntz" in printed and "2022-01-01 03:00:00" in printed
 
 
+def test_the_flow_runs_on_any_hadoop_file_system(spark, tmp_path, table):
+    spark.conf.set("fs.viewfs.mounttable.lake.link./fleet", tmp_path.as_uri())
+    for number in range(FEW_FILES + 1):
+        write_raw(tmp_path / "landing" / f"day {number}.parquet", [("2023-01-05", 2)])
+    folders = (f"viewfs://lake/fleet/{name}" for name in ("landing", "raw", "out"))
+    report = analysis.landing_to_report(spark, *folders, table, ANALYSIS_PERIOD)
+    assert report.collect() == [(2023, 1, FEW_FILES + 1, 2.0, 1.0)]
+
+
 @pytest.mark.parametrize("stage", ["run_etl", "declare_table"])
 def test_the_flow_restarts_without_collecting_again(spark, tmp_path, table, stage):
     landing, raw_zone, out = (tmp_path / name for name in ("landing", "raw", "out"))
