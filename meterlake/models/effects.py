@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.lookup import Lookup, join_null_safe
-from meterlake.sources.scratch import local_table, materialize
+from meterlake.sources.scratch import local_table, materialize, materialize_as_table
 
 log = logging.getLogger(__name__)
 
@@ -149,7 +149,7 @@ def _solve_by_joins(equations: DataFrame, mean: float, penalty: float) -> DataFr
         directions = Lookup.of(state.select(*LEVEL, direction).toDF(*OTHER_LEVEL, "direction"))
         pushed = directions.attach(pairs, OTHER_LEVEL).groupBy(*LEVEL)
         from_others = pushed.agg(F.sum(F.col("rows") * direction).alias("from_others"))
-        state = materialize(join_null_safe(state, from_others, LEVEL, "left"))
+        state = materialize_as_table(join_null_safe(state, from_others, LEVEL, "left"))
         length = norm / state.agg(F.sum(direction * product)).first()[0]
         moved = {
             "effect": F.col("effect") + length * direction,

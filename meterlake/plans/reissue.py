@@ -41,26 +41,16 @@ def replace_reissued_files(landing: Landing, destination: str) -> None:
     """
     spark = landing.spark
     finish_pending(spark, destination)
-    current = Lookup.of(current_editions(landing.log).select("delivery_id"))
+    columns = stored_columns(spark, destination)
+    if columns and "delivery_id" not in columns:
+        raise ValueError(f"the rows of {destination} don't name their deliveries")
     stored = read_dataset(spark, destination, TRACED_TRIPS)
     inventory = materialize(stored.select(*PART.names, *PARTITION_COLUMNS).distinct())
-
-    outdated = (
-        inventory.join(current.table.withColumn("is_current", F.lit(True)), "delivery_id", "left")
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(F.count("*").alias("parts"), F.count("is_current").alias("kept"))
-        .where(F.col("kept") < F.col("parts"))
-        .collect()
-    )
-    thinned = {(row.year, row.month) for row in outdated if row.kept}
-    emptied = {(row.year, row.month) for row in outdated if not row.kept}
-    log.info("rewriting %d and dropping %d months of %s", len(thinned), len(emptied), destination)
-    if thinned:
-        kept = current.attach(stored.where(in_months(thinned)), ["delivery_id"])
-        rewrite_months(kept, destination)
-    clear_months(spark, destination, emptied)
-
+    current = Lookup.of(landing.current_deliveries(inventory))
+    # Opened before anything is removed, so that an unreadable edition replaces nothing.
     new = landing.select(current.table, loaded=inventory)
+
+    _remove_superseded(stored, inventory, current, destination)
     if new:
         append_rows(new.trips(), destination)
 
@@ -79,3 +69,23 @@ def backfill_month(landing: Landing, destination: str, year: int, month: int) ->
         clear_months(landing.spark, destination, [(year, month)])
     else:
         overwrite_months(balanced_by_month(trips), destination)
+
+
+def _remove_superseded(
+    stored: DataFrame, inventory: DataFrame, current: Lookup, destination: str
+) -> None:
+    """Rewrite the months that keep some of their parts, and drop those that keep none."""
+    outdated = (
+        inventory.join(current.table.withColumn("is_current", F.lit(True)), "delivery_id", "left")
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(F.count("*").alias("parts"), F.count("is_current").alias("kept"))
+        .where(F.col("kept") < F.col("parts"))
+        .collect()
+    )
+    thinned = {(row.year, row.month) for row in outdated if row.kept}
+    emptied = {(row.year, row.month) for row in outdated if not row.kept}
+    log.info("rewriting %d and dropping %d months of %s", len(thinned), len(emptied), destination)
+    if thinned:
+        kept = current.attach(stored.where(in_months(thinned)), ["delivery_id"])
+        rewrite_months(kept, destination)
+    clear_months(stored.sparkSession, destination, emptied)

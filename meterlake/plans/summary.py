@@ -18,7 +18,6 @@ from meterlake.sources.dataset import (
     read_dataset,
     read_if_present,
 )
-from meterlake.sources.deliveries import current_editions
 from meterlake.sources.landing import PART, Landing
 from meterlake.sources.scratch import materialize
 from meterlake.sources.staging import finish_pending, staged_append
@@ -45,9 +44,10 @@ def update_monthly_summary(
     Months whose parts changed are written, emptied ones deleted and all others left alone.
     """
     spark = landing.spark
-    deliveries = current_editions(landing.log) if deliveries is None else deliveries
     finish_pending(spark, folder)
-    new = landing.select(deliveries, loaded=_stored_totals(spark, folder))
+    loaded = _stored_totals(spark, folder)
+    deliveries = landing.current_deliveries(loaded) if deliveries is None else deliveries
+    new = landing.select(deliveries, loaded)
     if new:
         with staged_append(spark, folder) as stage:
             _part_totals(new.trips()).write.parquet(f"{stage}/{TOTALS_FOLDER}")

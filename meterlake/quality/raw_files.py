@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from meterlake.functions.parsing import convert
-from meterlake.operators.conform import project_columns, stored_column
+from meterlake.operators.conform import project_columns, stored_column, union_by_name
 from meterlake.schema import PUBLISHED_FIELDS
 from meterlake.sources.raw import Layout
 from meterlake.sources.scratch import local_table
@@ -33,7 +32,7 @@ def schema_drift(spark: SparkSession, layouts: Sequence[Layout], expected: Struc
         ),
         "source_file string, column_name string, stored_type string, expected_type string",
     )
-    filled = reduce(DataFrame.unionByName, (_filled_values(spark, layout) for layout in layouts))
+    filled = union_by_name([_filled_values(spark, layout) for layout in layouts])
     stored_type, expected_type = F.col("stored_type"), F.col("expected_type")
     status = (
         F.when(stored_type.isNull(), "missing")
@@ -56,7 +55,7 @@ def conversion_losses(layouts: Sequence[DataFrame]) -> DataFrame:
 
     ``commonest_lost`` is the text that fails most often; ties go to the first in code point order.
     """
-    stacked = reduce(DataFrame.unionByName, map(_conversion_outcomes, layouts))
+    stacked = union_by_name([_conversion_outcomes(raw) for raw in layouts])
     counts = stacked.groupBy(*stacked.columns).count()
 
     def values(condition: Column) -> Column:

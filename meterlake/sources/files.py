@@ -74,12 +74,12 @@ class FileSystem:
 
     def move_contents(self, source: str, target: str) -> None:
         """Merge one folder into another, data before hidden bookkeeping, replacing no file."""
-        present = {entry.name for entry in self.entries(target)}
         for entry in sorted(self.entries(source), key=lambda e: e.is_hidden):
-            if entry.name not in present:
-                self.rename(entry.uri, f"{target}/{entry.name}")
+            new_uri = f"{target}/{entry.name}"
+            if not self.exists(new_uri):
+                self.rename(entry.uri, new_uri)
             elif entry.is_folder:
-                self.move_contents(entry.uri, f"{target}/{entry.name}")
+                self.move_contents(entry.uri, new_uri)
 
 
 class OwnFolder(FileSystem):

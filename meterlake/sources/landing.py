@@ -25,6 +25,7 @@ from meterlake.functions.wallclock import from_micros
 from meterlake.operators.conform import to_processed
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS
+from meterlake.sources.deliveries import current_editions
 from meterlake.sources.files import Entry, FileSystem, read_parquet
 from meterlake.sources.raw import Layout, group_by_layout, list_raw_files
 from meterlake.sources.scratch import empty_table, local_table, materialize
@@ -66,6 +67,17 @@ class Landing:
     parts: DataFrame
     has_log: bool
 
+    def current_deliveries(self, loaded: DataFrame) -> DataFrame:
+        """The ``delivery_id`` of every file's current edition, given the ``loaded`` parts.
+
+        Without a log, a loaded file that has been tidied out of the folder is still current.
+        """
+        current = current_editions(self.log).select("delivery_id")
+        if self.has_log:
+            return current
+        tidied_away = loaded.join(self.parts, "source_file", "anti")
+        return current.union(tidied_away.select("delivery_id")).distinct()
+
     def select(
         self,
         deliveries: DataFrame | None = None,

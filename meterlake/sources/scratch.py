@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.sources.files import OwnFolder
+from meterlake.sources.files import OwnFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """The same as a Parquet table, for the state of a loop.
+
+    A checkpoint keeps its plan's size estimate, which repeated joins multiply until it overflows.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(folder)
+    return read_parquet(rows.sparkSession, folder, schema=rows.schema)
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

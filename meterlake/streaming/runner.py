@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.operators.conform import to_processed
 from meterlake.sources.files import SKIP_NO_FILE, FileSystem, escape_glob
@@ -16,6 +17,8 @@ from meterlake.sources.staging import finish_pending, staged_append
 # A backlog is worked off in batches of about this size, each committed on its own.
 BATCH_BYTES = 256 * 2**30
 
+_setting_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -87,8 +90,7 @@ def run_available(
         .trigger(availableNow=True)
         .foreachBatch(lambda rows, number: handle(Batch(rows, f"{stream_id}-{number}")))
     )
-    with _shuffle_partitions(spark, state_partitions):
-        query = writer.start()
+    query = _start(spark, writer, state_partitions) if state_partitions else writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -103,13 +105,13 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return fs.entries(folder)[0].name
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A stream copies this setting when it starts, and keeps one state store per partition."""
+def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int) -> StreamingQuery:
+    """Start a stream with few state stores. It copies their number from the session, once."""
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _setting_lock:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, before)

@@ -46,3 +46,22 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Ordinary tables, and then tables full of odd values."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles spread over all partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Lower the size limits, so that small tables take the paths meant for huge ones."""
+    monkeypatch.setattr("meterlake.operators.lookup.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("meterlake.operators.lookup.FILTER_KEYS", 0)
+    monkeypatch.setattr("meterlake.operators.lookup.HOT_KEYS", 3)
+    monkeypatch.setattr("meterlake.operators.bags.COPIES_PER_CHUNK", 3)
+    monkeypatch.setattr("meterlake.sources.landing.FEW_PARTS", 0)
+    monkeypatch.setattr("meterlake.sources.raw.FEW_FILES", 0)

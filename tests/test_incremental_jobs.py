@@ -198,6 +198,26 @@ def test_a_new_edition_replaces_the_old_one_in_every_month(spark, out, replace):
     assert december < files == data_files(out)
 
 
+def test_an_unreadable_edition_replaces_nothing(spark, landing, out, replace):
+    # A transfer that broke off, made up for the test.
+    (landing / "feb.parquet").write_bytes(b"PAR1")
+    with pytest.raises(raw.UnreadableFileError):
+        replace(out)
+    assert stored_amounts(spark, out) == [1, 2, 3, 4, 5]
+
+
+def test_a_file_tidied_out_of_the_landing_folder_keeps_its_rows(spark, landing, out, replace):
+    without_january = open_landing(spark, str(landing), names=["feb.parquet"])
+    reissue.replace_reissued_files(without_january, str(out))
+    assert stored_amounts(spark, out) == [1, 2, 6, 7]
+
+
+def test_replacing_refuses_rows_that_name_no_delivery(spark, out, replace):
+    write_dataset(processed(spark, [("2023-01-05", 1)]), str(out))
+    with pytest.raises(ValueError, match="don't name their deliveries"):
+        replace(out)
+
+
 def test_replacing_survives_a_stop_anywhere(spark, out, replace):
     for folder in after_each_stop(replace, out):
         assert stored_amounts(spark, folder) == [1, 2, 6, 7]

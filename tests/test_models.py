@@ -109,6 +109,16 @@ def test_both_ways_of_solving_for_effects_agree(spark, monkeypatch, penalty):
     assert_same_rows(estimates(), in_memory)
 
 
+def test_solving_by_joins_lasts_through_many_iterations(spark, monkeypatch):
+    # Each level meets only its neighbours, so the effects take an iteration per level to spread.
+    chain = [(n // 2, (n + 1) // 2, float(n * n % 7)) for n in range(24)]
+    rows = local_table(spark, chain, "a int, b int, y double")
+    monkeypatch.setattr(effects, "ENTRIES_SOLVED_IN_MEMORY", 0)
+    model = effects.fit_effects(rows, F.col("y"), {"a": F.col("a"), "b": F.col("b")})
+    for row in model.predict(rows, "estimate").collect():
+        assert row.estimate == pytest.approx(row.y, abs=1e-7)
+
+
 def test_predicted_amounts_beat_the_median_by_far(spark, sample_dir):
     eligible = select(sample_dir, RIDES)
     scored = to_pandas(queries.amount_prediction(spark, sample_dir))

@@ -16,6 +16,23 @@ def test_query_agrees_with_sql(spark, request, tables, name):
     assert_same_rows(QUERIES[name](spark, folder), run_duckdb(folder, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "amount_outliers",
+        "ingest_once",
+        "merge_unseen_trips",
+        "monthly_distribution_shift",
+        "reissue_diff",
+        "repeated_trips",
+        "replace_reissued_files",
+        "stream_late_trips",
+    ],
+)
+def test_query_agrees_when_nothing_counts_as_small(many_tasks, nothing_is_small, odd_dir, name):
+    assert_same_rows(QUERIES[name](many_tasks, odd_dir), run_duckdb(odd_dir, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     hours_of_may = 31 * 24

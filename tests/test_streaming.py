@@ -12,7 +12,7 @@ from meterlake.sources.dataset import read_dataset
 from meterlake.sources.files import FileSystem, OwnFolder
 from meterlake.streaming import closed_hours, live_reports, loads, queries
 from meterlake.streaming.runner import stream_layout, stream_trips
-from tests.builders import stopping_at, stored_amounts, write_raw
+from tests.builders import data_files, stopping_at, stored_amounts, write_raw
 from tests.compare import select
 from tests.odd_tables import write_log
 
@@ -75,6 +75,14 @@ def test_a_replayed_batch_is_stored_once(spark, land, stream, out, checkpoint, s
     assert stored_amounts(spark, out) == [1, 2, 3]
 
 
+def test_a_batch_of_many_files_writes_one_file_to_a_small_month(spark, tmp_path, land, checkpoint):
+    for amount in range(6):
+        land([("2023-01-05", amount), ("2001-01-01", amount)])
+    trips = stream_trips(spark, [str(tmp_path / "landing")])
+    loads.load_trips(trips, str(tmp_path / "out"), checkpoint)
+    assert len(data_files(tmp_path / "out")) == 2
+
+
 def test_streams_with_their_own_checkpoints_share_a_dataset(spark, tmp_path, out):
     for amount in (1, 2):
         write_raw(tmp_path / f"{amount}.parquet", [("2023-01-05", amount)])
