@@ -15,7 +15,7 @@ from meterlake.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
-# When a lookup is too large to broadcast, its rows for this many most frequent keys still are.
+# A key is hot if it holds more than one in this many rows, so fewer keys than this can be hot.
 HOT_KEYS = 10_000
 
 # At most this many keys are written into a filter.
@@ -62,14 +62,14 @@ class Lookup:
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Inner or left join of the rows to the table, whichever keys are hot.
 
-        A small table is broadcast. Of a large one, only the entries for the most frequent keys
-        are, so no key that is shuffled can hold more than one in ``HOT_KEYS`` rows.
+        A small table is broadcast. Of a large one only the entries for the hot keys are, and the
+        rows of all other keys are joined in a shuffle.
         """
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), keys, how)
         rows = materialize(rows)
-        by_frequency = rows.groupBy(*keys).count().orderBy(F.desc("count"))
-        hot_keys = F.broadcast(materialize(by_frequency.limit(HOT_KEYS).drop("count")))
+        is_hot = F.col("count") > rows.count() / HOT_KEYS
+        hot_keys = F.broadcast(materialize(rows.groupBy(*keys).count().where(is_hot).drop("count")))
         hot_entries = F.broadcast(join_null_safe(self.table, hot_keys, keys, "semi"))
         hot, other = (join_null_safe(rows, hot_keys, keys, kind) for kind in ("semi", "anti"))
         return join_null_safe(hot, hot_entries, keys, how).unionByName(

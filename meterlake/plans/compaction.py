@@ -23,8 +23,9 @@ TARGET_FILE_BYTES = 128 * 2**20
 # A month is worth rewriting only if at most this share of its files would remain.
 WORTHWHILE_SHARE = 0.75
 
-# This many neighbouring rows go to the same file, which keeps them well compressed.
-ROWS_PER_RUN = 256
+# Neighbouring rows travel in runs of one row for each this many bytes of the target size. A run is
+# then a small share of a file, yet long enough to compress well and to fill a shuffle block.
+TARGET_BYTES_PER_RUN_ROW = 4_096
 
 
 def compact_partitions(
@@ -50,7 +51,8 @@ def compact_partitions(
     outputs = Lookup.of(local_table(spark, numbered, "year int, month int, _files int, _first int"))
 
     file_start = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 32)
-    run = file_start + F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN)
+    run_length = max(1, target_bytes // TARGET_BYTES_PER_RUN_ROW)
+    run = file_start + F.floor(F.col("_metadata.row_index") / run_length)
     stored = _read_all_columns(spark, folder).where(in_months({(m.year, m.month) for m in plan}))
     output_file = F.col("_first") + F.pmod("_run", "_files")
     dealt = outputs.attach(stored.withColumn("_run", run), PARTITION_COLUMNS).select(

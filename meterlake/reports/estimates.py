@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import finite, is_finite
 from meterlake.functions.trips import CORE_MEASURES, finite_measures, pickup_date, pickup_hour
 from meterlake.sources.dataset import read_dataset
 
-# The sketch misplaces a quantile by at most the number of values divided by this.
-QUANTILE_ACCURACY = 5_000
+# Sketches are merged in this many groups first, so that no task receives one from every other.
+MERGE_GROUPS = 512
+
+# A KLL sketch of this size holds about 25,000 values; its rank error is about 0.015% of all values.
+QUANTILE_SKETCH_SIZE = 8_192
 
 # 2**14 registers: at most 8 KB a sketch, and a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -27,19 +30,20 @@ def approx_measure_quantiles(
     measures: Sequence[str] = CORE_MEASURES,
 ) -> DataFrame:
     """Monthly quantiles of each measure's finite values, in one pass and without sorting."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = (
-        F.struct(
-            F.count(name).alias("n"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("estimates"),
-        ).alias(name)
-        for name in measures
+    values = trips.select("month", _merge_group(), *finite_measures(measures).values())
+    partial = values.groupBy("month", "merge_group").agg(
+        *(F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures)
     )
-    monthly = trips.select("month", *finite_measures(measures).values()).groupBy("month")
-    stacked = monthly.agg(*summaries).unpivot("month", list(measures), "column_name", "summary")
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "summary.estimates"))
-    return stacked.select("*", by_percent.alias("percent", "estimate")).select(
-        "month", "column_name", "percent", "summary.n", "estimate"
+    sketches = (
+        partial.unpivot("month", list(measures), "column_name", "sketch")
+        .groupBy("month", "column_name")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+    )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    by_percent = F.when(F.col("n") > 0, F.map_from_arrays(F.lit(list(percents)), quantiles))
+    return sketches.select("*", F.explode(by_percent).alias("percent", "estimate")).select(
+        "month", "column_name", "percent", "n", "estimate"
     )
 
 
@@ -95,11 +99,17 @@ def approx_frequent_amounts(
     tracked, most_reported = math.ceil(8 / tolerance), math.ceil(1 / (min_share - tolerance))
     # Adding zero turns -0.0 into 0.0, which the sketch would otherwise tell apart.
     amount = finite("total_amount") + 0.0
-    sizes = F.lit(most_reported), F.lit(max(tracked, most_reported))
-    sketch = trips.where(amount.isNotNull()).agg(
-        F.call_function("approx_top_k", amount, *sizes).alias("top"), F.count("*").alias("n")
+    size = F.lit(max(tracked, most_reported))
+    amounts = trips.where(amount.isNotNull()).select(amount.alias("amount"), _merge_group())
+    partial = amounts.groupBy("merge_group").agg(
+        F.call_function("approx_top_k_accumulate", "amount", size).alias("sketch"),
+        F.count("*").alias("n"),
     )
-    counted = sketch.select(F.inline("top").alias("total_amount", "trips_estimate"), "n")
+    merged = F.call_function("approx_top_k_combine", "sketch", size)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most_reported))
+    # Grouped by a constant, since Spark fails to combine no sketches at all.
+    whole = partial.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("n").alias("n"))
+    counted = whole.select(F.inline("top").alias("total_amount", "trips_estimate"), "n")
     return counted.where(F.col("trips_estimate") >= (min_share - tolerance / 2) * F.col("n"))
 
 
@@ -114,3 +124,8 @@ def sampled_hourly_avg_passengers(
         F.avg("passenger_count").alias("avg_passenger_count"),
         (F.stddev_samp("passenger_count") / F.sqrt(F.count("*"))).alias("standard_error"),
     )
+
+
+def _merge_group() -> Column:
+    """The group of a row's task, which is the same again when the task is retried."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

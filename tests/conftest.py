@@ -61,7 +61,7 @@ def nothing_is_small(monkeypatch):
     """Lower the size limits, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr("meterlake.operators.lookup.BROADCAST_BYTES", 0)
     monkeypatch.setattr("meterlake.operators.lookup.FILTER_KEYS", 0)
-    monkeypatch.setattr("meterlake.operators.lookup.HOT_KEYS", 3)
+    monkeypatch.setattr("meterlake.operators.lookup.HOT_KEYS", 10)
     monkeypatch.setattr("meterlake.operators.bags.COPIES_PER_CHUNK", 3)
     monkeypatch.setattr("meterlake.sources.landing.FEW_PARTS", 0)
     monkeypatch.setattr("meterlake.sources.raw.FEW_FILES", 0)

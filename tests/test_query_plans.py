@@ -47,7 +47,8 @@ def test_month_filters_prune_partitions(spark, sample_dir, tmp_path, plan_of):
         (reports.ordered_preview, 0),
         (reports.daily_avg_passengers, 1),
         (reports.measure_histogram, 1),
-        (reports.approx_measure_quantiles, 1),
+        (reports.approx_measure_quantiles, 2),
+        (reports.approx_frequent_amounts, 2),
         (quality.reversal_matching, 1),
         (quality.total_amount_check, 1),
         (quality.reissue_diff, 1),
