@@ -42,10 +42,10 @@ def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
     """
     comparisons = _comparisons()
     scored = trips.withColumns(comparisons)
-    norms = _closest_norms(_circle_norms(ordered.stack_measures(trips, comparisons)))
+    norms = _closest_norms(_circle_norms(trips, list(comparisons.values())))
     deviation = (F.col("value") - F.col("centre")) / F.col("spread")
-    for name in comparisons:
-        of_measure = norms.part(F.col("measure") == name, "wide", "close", "centre", "spread")
+    for number, name in enumerate(comparisons):
+        of_measure = norms.part(F.col("measure") == number, "wide", "close", "centre", "spread")
         compared = of_measure.attach(scored.select("*", f"{name}.*"), ["wide", "close"], "left")
         scored = compared.select(*scored.columns, deviation.alias(f"{name}_deviation"))
 
@@ -81,15 +81,16 @@ def _log_scale(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(finite(value)))
 
 
-def _circle_norms(stacked: DataFrame) -> Lookup:
-    """The ``peers``, ``centre`` and ``spread`` of every circle that occurs.
+def _circle_norms(trips: DataFrame, comparisons: list[Column]) -> Lookup:
+    """The ``peers``, ``centre`` and ``spread`` of every circle, with each measure by its number.
 
     Quartiles come from histograms. No double lies beyond step 36,000 on either side, which bounds
     the window of a circle however many trips it has.
     """
-    step = (F.rint(F.col("value.value") / RESOLUTION) * RESOLUTION).alias("value")
-    keys = F.col("column_name").alias("measure"), "value.wide", "value.close"
-    closest = stacked.groupBy(*keys, step).count().dropna(subset="value")
+    stacked = trips.select(F.posexplode(F.array(*comparisons)).alias("measure", "own"))
+    step = (F.rint(F.col("own.value") / RESOLUTION) * RESOLUTION).alias("value")
+    counts = stacked.groupBy("measure", "own.wide", "own.close", step).count()
+    closest = counts.dropna(subset="value")
     with_value = [(*own, "value") for own in CIRCLES]
     histograms = closest.groupingSets(with_value, *with_value[0]).agg(
         F.bit_count(F.grouping_id()).alias("circle"), F.sum("count").alias("count")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.operators.lookup import Lookup
-from meterlake.operators.ordered import mid_rank, running_totals, stack_measures, value_counts
+from meterlake.operators.ordered import measure_counts, mid_rank, running_totals
 from meterlake.sources.scratch import local_table
 
 # Beyond these magnitudes, sums of squares may overflow or vanish.
@@ -38,8 +38,8 @@ def pearson_pairs(measures: DataFrame) -> DataFrame:
 def with_ranks(measures: DataFrame) -> DataFrame:
     """Replace every value by its exact rank in its column; ties share the mean of their ranks."""
     names = measures.columns
-    stacked = stack_measures(measures, {name: F.col(name) for name in names})
-    running = running_totals(value_counts(stacked, ["column_name"]), ["column_name"])
+    counts = measure_counts(measures, {name: F.col(name) for name in names})
+    running = running_totals(counts.dropna(subset="value"), ["column_name"])
     ranks = Lookup.of(running.select("column_name", "value", mid_rank().alias("rank")))
     for name in names:
         of_column = ranks.part(F.col("column_name") == name, F.col("value").alias(name), "rank")

@@ -19,19 +19,21 @@ from meterlake.sources.scratch import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def stack_measures(
-    rows: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row of ``column_name`` and ``value`` for each row and measure, from a single scan."""
-    wide = rows.select(*keep, *(value.alias(name) for name, value in measures.items()))
-    return wide.unpivot(list(keep), list(measures), "column_name", "value")
-
-
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``count`` of each ``value`` other than null, in each group."""
     return rows.where(F.col("value").isNotNull()).groupBy(*keys, "value").count()
 
 
+def measure_counts(
+    rows: DataFrame, measures: Mapping[str, Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """The ``count`` of each measure's ``column_name`` and ``value``, null included, in one scan."""
+    # Counted under the measure's number, which is far cheaper to hash than its name.
+    numbered = F.posexplode(F.array(*measures.values())).alias("column_name", "value")
+    counts = rows.select(*keys, numbered).groupBy(*keys, "column_name", "value").count()
+    return counts.withColumn("column_name", F.get(F.lit(list(measures)), F.col("column_name")))
+
+
 def running_totals(
     counts: DataFrame, keys: Sequence[str], weights: Sequence[str] = ("count",)
 ) -> DataFrame:
@@ -82,14 +84,13 @@ def mid_rank() -> Column:
     return F.col("running_count") - (F.col("count") - 1) / 2
 
 
-def describe(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` in each group."""
+def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From value counts, each group's size, mean, sample deviation, extremes and quartiles."""
     value, count = F.col("value"), F.col("count")
-    counts = value_counts(rows, keys).withColumn("sum", value * count)
     mean = F.col("total_sum") / F.col("total_count")
     deviation = F.when(count == F.col("total_count"), 0.0).otherwise(value - mean)
     return (
-        running_totals(counts, keys, ["count", "sum"])
+        running_totals(counts.withColumn("sum", value * count), keys, ["count", "sum"])
         .groupBy(*keys)
         .agg(
             F.sum(count).alias("n"),

@@ -27,9 +27,9 @@ BIN_WIDTHS = {"passenger_count": 1, "total_amount": 5, "duration_seconds": 300}
 
 def describe_measures(trips: DataFrame, measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
     """Descriptive statistics of each measure's finite values; a row even if there are none."""
-    stacked = ordered.stack_measures(trips, finite_measures(measures))
+    counts = ordered.measure_counts(trips, finite_measures(measures)).dropna(subset="value")
     names = local_table(trips.sparkSession, zip(measures), "column_name string")
-    statistics = ordered.describe(stacked, ["column_name"])
+    statistics = ordered.describe(counts, ["column_name"])
     return names.join(statistics, "column_name", "left").fillna({"n": 0})
 
 
@@ -37,7 +37,7 @@ def describe_amount_by_zone(trips: DataFrame) -> DataFrame:
     """Descriptive statistics of the finite amounts for each ``pulocationid``."""
     zone = F.col("pulocationid").cast("long")
     amounts = trips.select(zone, finite("total_amount").alias("value"))
-    return ordered.describe(amounts, ["pulocationid"])
+    return ordered.describe(ordered.value_counts(amounts, ["pulocationid"]), ["pulocationid"])
 
 
 def duration_by_hour(trips: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def measure_histogram(trips: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS
     """Trips per measure and bin of fixed width. Values that have no bin share a null one."""
     measures = finite_measures(widths)
     bins = {name: bin_number(measures[name], width) for name, width in widths.items()}
-    stacked = ordered.stack_measures(trips, bins)
-    return stacked.groupBy("column_name", F.col("value").alias("bin")).agg(F.count("*").alias("n"))
+    return ordered.measure_counts(trips, bins).toDF("column_name", "bin", "n")
 
 
 def amount_duration_density(
@@ -102,13 +101,13 @@ def monthly_distribution_shift(
     A jump points to a new tariff or a change in the feed.
     """
     keys = ["month", "column_name"]
-    stacked = ordered.stack_measures(trips, finite_measures(measures), keep=["month"])
     month, count, none = F.col("month"), F.col("count"), F.lit(0).cast("long")
     # Each count serves twice: for its own month, and as the past of the month after.
     roles = F.stack(F.lit(2), month, count, none, month + 1, none, count)
     compared = range(period.first_month + 1, period.last_month + 1)
     paired = (
-        ordered.value_counts(stacked, keys)
+        ordered.measure_counts(trips, finite_measures(measures), ["month"])
+        .dropna(subset="value")
         .select("column_name", "value", roles.alias("month", "now", "before"))
         .where(month.isin(list(compared)))
         .groupBy(*keys, "value")
