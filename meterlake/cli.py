@@ -271,6 +271,12 @@ def _stream_trips(spark, processed, checkpoint, layouts):
     loads.load_trips(stream_trips(spark, layouts), processed, checkpoint)
 
 
+@command("stream-folder")
+def _stream_folder(spark, raw_zone, processed, checkpoint):
+    """Append the trips of new files from one folder that mixes layouts."""
+    loads.load_raw_folder(spark, raw_zone, processed, checkpoint)
+
+
 @command("stream-distinct")
 def _stream_distinct(spark, processed, checkpoint, layouts):
     """Append only the trips that were never seen before."""

@@ -64,7 +64,7 @@ def list_raw_files(
 ) -> list[Entry]:
     """The named files of a folder, or else all ``.parquet`` files that lie directly in it.
 
-    A folder named ``x.parquet`` counts as one file written in parts, the way Spark writes them.
+    A folder named ``x.parquet`` counts as one file, written in parts that share a schema.
     """
     fs = FileSystem(spark, folder)
     if names is not None:
@@ -108,10 +108,17 @@ def read_raw_trips(
 
     A folder without files gives an empty table.
     """
-    layouts = find_layouts(spark, folder, names)
-    if not layouts:
+    return read_trip_files(spark, list_raw_files(spark, folder, names), keep)
+
+
+def read_trip_files(
+    spark: SparkSession, files: Sequence[Entry], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The given raw files, of any layouts, as processed trips."""
+    if not files:
         return empty_table(spark, PROCESSED).select(*(F.lit(None).alias(n) for n in keep), "*")
-    return to_processed([lay.scan(spark, [*keep, *PUBLISHED_FIELDS]) for lay in layouts], keep)
+    needed = [*keep, *PUBLISHED_FIELDS]
+    return to_processed([each.scan(spark, needed) for each in group_by_layout(spark, files)], keep)
 
 
 def read_raw_zone(

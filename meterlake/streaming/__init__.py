@@ -1 +1,4 @@
-"""Streaming jobs. Each takes in the files that have landed since its last run, and then stops."""
+"""Streaming jobs. Each takes in the files that have landed since its last run, and then stops.
+
+A stream looks at each path once, so a file must get its ``.parquet`` name only when it is complete.
+"""

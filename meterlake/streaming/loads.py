@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,9 @@ from meterlake.schema import PROCESSED, PUBLISHED_FIELDS, TRIP_VALUES
 from meterlake.session import run_together
 from meterlake.sources.dataset import read_possible_matches, write_dataset, write_unpartitioned
 from meterlake.sources.deliveries import claimed_month
-from meterlake.streaming.runner import Batch, run_available
+from meterlake.sources.files import FileSystem
+from meterlake.sources.raw import read_trip_files
+from meterlake.streaming.runner import Batch, run_available, stream_paths
 
 LATE_TRIPS = (
     StructType(list(PROCESSED))
@@ -35,6 +37,25 @@ def load_trips(trips: DataFrame, destination: str, checkpoint: str) -> None:
     run_available(trips, checkpoint, append)
 
 
+def load_raw_folder(spark: SparkSession, folder: str, destination: str, checkpoint: str) -> None:
+    """Append the trips of every new file in a folder exactly once, whatever its layout.
+
+    The stream carries only paths, and each batch is read like a raw folder. A layout never seen
+    before therefore needs no new stream, and a missing column stops the stream by name.
+    """
+    fs = FileSystem(spark, folder)
+
+    def write_trips(paths: DataFrame, stage: str) -> None:
+        # Spark repeats the paths of a batch if one of them holds a glob character.
+        files = [fs.describe(path) for (path,) in sorted(set(paths.collect()))]
+        write_dataset(read_trip_files(paths.sparkSession, files), stage)
+
+    def append(batch: Batch) -> None:
+        batch.append_once(destination, partial(write_trips, batch.rows))
+
+    run_available(stream_paths(spark, folder), checkpoint, append)
+
+
 def load_distinct_trips(trips: DataFrame, destination: str, checkpoint: str) -> None:
     """Append the first copy of each trip and no other, however much later it is sent again.
 

@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,8 @@ from meterlake.sources.staging import finish_pending, staged_append
 # A backlog is worked off in batches of about this size, each committed on its own.
 BATCH_BYTES = 256 * 2**30
 
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 _setting_lock = threading.Lock()
 
 
@@ -45,7 +48,7 @@ class Batch:
 def stream_layout(spark: SparkSession, location: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of one layout from a folder, a glob pattern or a single file.
 
-    The schema is that of the files which are there now.
+    The schema is that of the files which are there now; a column that a later file lacks is null.
     """
     fs, pattern = FileSystem(spark, location), location
     if fs.exists(location):
@@ -54,9 +57,10 @@ def stream_layout(spark: SparkSession, location: str, batch_bytes: int = BATCH_B
         parent, name = location.rsplit("/", 1)
         pattern = f"{parent}/{{{name}}}"
     options = {"pathGlobFilter": "*.parquet", **SKIP_NO_FILE}
-    schema = spark.read.options(**options).parquet(location).schema
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options)
-    return reader.parquet(pattern)
+    present = spark.read.options(**options).parquet(location)
+    _require_plain_paths(present.inputFiles())
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **options)
+    return reader.schema(present.schema).parquet(pattern)
 
 
 def stream_trips(
@@ -72,6 +76,13 @@ def stream_trips(
     return to_processed([stream_layout(spark, each, batch_bytes) for each in locations], keep)
 
 
+def stream_paths(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the ``path`` of each ``.parquet`` file in a folder, without opening any."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    pattern = f"{escape_glob(folder)}/*.parquet"
+    return reader.option("maxBytesPerTrigger", batch_bytes).load(pattern).select("path")
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
@@ -97,6 +108,13 @@ def run_available(
         query.stop()
 
 
+def _require_plain_paths(encoded_paths: Sequence[str]) -> None:
+    """Spark reads the other files of a batch twice if one has a glob character in its path."""
+    risky = [path for path in map(unquote, encoded_paths) if escape_glob(path) != path]
+    if risky and len(encoded_paths) > 1:
+        raise ValueError(f"a stream can't take {risky[0]}: its path holds a glob character")
+
+
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     """An id that lives as long as the checkpoint, since a new one counts batches from 0 again."""
     fs, folder = FileSystem(spark, checkpoint), f"{checkpoint}/stream-id"

@@ -35,6 +35,7 @@ COMMAND_LINES = [
     "check-reissues {odd} --log {odd}/deliveries.parquet",
     "check-published {landing} {processed}",
     "stream-trips {new}/out {new}/checkpoint {landing}/old.parquet {landing}/main.parquet",
+    "stream-folder {raw} {new}/out {new}/checkpoint",
     "stream-distinct {new}/out {new}/checkpoint {landing}/main.parquet",
     "stream-late {odd}/deliveries.parquet {new}/a {new}/b {new}/c {odd}/tripdata_later.parquet",
     "stream-text {new}/out {new}/rejected {new}/checkpoint {odd}/tripdata_text.parquet",

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,7 @@ from meterlake.sources.dataset import read_dataset
 from meterlake.sources.files import FileSystem, OwnFolder
 from meterlake.streaming import closed_hours, live_reports, loads, queries
 from meterlake.streaming.runner import stream_layout, stream_trips
-from tests.builders import data_files, stopping_at, stored_amounts, write_raw
+from tests.builders import data_files, raw_table, stopping_at, stored_amounts, write_raw
 from tests.compare import select
 from tests.odd_tables import write_log
 
@@ -75,6 +76,30 @@ def test_a_replayed_batch_is_stored_once(spark, land, stream, out, checkpoint, s
     assert stored_amounts(spark, out) == [1, 2, 3]
 
 
+def test_a_name_that_would_double_other_files_is_refused(tmp_path, land, stream):
+    land([("2023-01-05", 1)])
+    write_raw(tmp_path / "landing" / "copy [2].parquet", [("2023-01-05", 2)])
+    with pytest.raises(ValueError, match=r"copy \[2\].parquet"):
+        stream()
+
+
+def test_a_folder_stream_takes_layouts_it_has_never_seen(spark, tmp_path, land, out, checkpoint):
+    def run():
+        loads.load_raw_folder(spark, str(tmp_path / "landing"), out, checkpoint)
+        return stored_amounts(spark, out)
+
+    land([("2023-01-05", 1)], old_layout=True)
+    assert run() == [1]
+    land([("2023-02-05", 2)])
+    write_raw(tmp_path / "landing" / "é [text] 100%.parquet", [(None, 0)], total_amount="3.")
+    write_raw(tmp_path / "landing" / "old" / "a.parquet", [("2023-01-05", 99)])
+    assert run() == run() == [1, 2, 3]
+
+    pq.write_table(raw_table([]).drop_columns("VendorID"), tmp_path / "landing" / "short.parquet")
+    with pytest.raises(StreamingQueryException, match="short.parquet has no column vendorid"):
+        run()
+
+
 def test_a_batch_of_many_files_writes_one_file_to_a_small_month(spark, tmp_path, land, checkpoint):
     for amount in range(6):
         land([("2023-01-05", amount), ("2001-01-01", amount)])
