@@ -54,7 +54,7 @@ def landing_to_report(
 
     A stage that fails raises its error. Running again collects only what is still missing.
     """
-    require_outside(spark, processed, landing_folder, raw_zone)
+    require_outside(spark, processed, *filter(None, (landing_folder, raw_zone, delivery_log)))
     ingest_once(spark, landing_folder, raw_zone, delivery_log, names)
     run_etl(spark, raw_zone, processed)
     declare_table(spark, processed, table)

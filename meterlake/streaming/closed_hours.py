@@ -19,7 +19,8 @@ from meterlake.sources.files import FileSystem
 from meterlake.sources.scratch import materialize
 from meterlake.streaming.runner import Batch, run_available
 
-# A day moves the clock once it has this share of the trips of a typical day.
+# A day moves the clock once it has this share of a typical day's trips, and of its hours with
+# trips. The second condition keeps a flood of copies of one wrongly dated trip from doing so.
 BUSY_DAY_SHARE = 0.25
 
 FINAL_FOLDER = "final"
@@ -108,9 +109,18 @@ def _close_hours(trips: DataFrame, folder: str, wait_hours: int, stage: str) ->
 def _feed_clock(arrivals: DataFrame) -> int | None:
     """The last hour with trips on the latest busy day. The typical day is the median trip's."""
     dated = arrivals.dropna(subset="hour").groupBy(F.floor(F.col("hour") / 24).alias("day"))
-    days = materialize(dated.agg(F.sum("trips").alias("trips"), F.max("hour").alias("last_hour")))
-    typical = days.agg(F.percentile("trips", 0.5, F.col("trips"))).first()[0] or 0.0
-    return days.where(F.col("trips") >= BUSY_DAY_SHARE * typical).agg(F.max("last_hour")).first()[0]
+    days = materialize(
+        dated.agg(
+            F.sum("trips").alias("trips"),
+            F.size(F.collect_set("hour")).alias("hours"),
+            F.max("hour").alias("last_hour"),
+        )
+    )
+    trips, hours = F.col("trips"), F.col("hours")
+    least = (F.percentile(measure, 0.5, trips) * BUSY_DAY_SHARE for measure in (trips, hours))
+    least_trips, least_hours = days.agg(*least).first()
+    busy = days.where((trips >= least_trips) & (hours >= least_hours))
+    return busy.agg(F.max("last_hour")).first()[0]
 
 
 def _first_open_hour(spark: SparkSession, folder: str) -> int | None:

@@ -211,6 +211,12 @@ def test_closed_hours_are_final_and_ignore_clocks_far_ahead(spark, land, stream,
     assert spark.read.parquet(f"{out}/{closed_hours.FINAL_FOLDER}").count() == 65
 
 
+def test_a_flood_of_copies_far_ahead_closes_no_hour(spark, land, stream, out, checkpoint):
+    land([(f"2023-01-01 {hour:02}:00", 1) for hour in range(24)] + [("2041-05-09", 1)] * 12)
+    closed_hours.publish_closed_hours(stream(), out, checkpoint)
+    assert {row.status for row in closed_hours.read_hours(spark, out).collect()} == {"open"}
+
+
 def test_closed_hours_account_for_every_trip(spark, data_dir):
     hours = queries.stream_closed_hours(spark, data_dir).orderBy("hour_start").toArrow().to_pandas()
     expected = select(
