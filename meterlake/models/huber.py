@@ -19,7 +19,8 @@ from meterlake.functions.numeric import clamp
 
 log = logging.getLogger(__name__)
 
-MAX_PASSES = 200
+# Far beyond need: even a group of nothing but outliers rarely takes more than a hundred.
+MAX_PASSES = 500
 
 
 @dataclass

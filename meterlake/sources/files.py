@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 # Reader options under which a damaged or vanished file is an error, whatever the session allows.
 SKIP_NO_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
+# A rename is a remote call, or on an object store a copy, so large folders are moved in parallel.
+CONCURRENT_MOVES = 32
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -74,13 +78,25 @@ class FileSystem:
 
     def move_contents(self, source: str, target: str) -> None:
         """Merge one folder into another, data before hidden bookkeeping, replacing no file."""
-        for entry in sorted(self.entries(source), key=lambda e: e.is_hidden):
+
+        def move(entry: Entry) -> None:
             new_uri = f"{target}/{entry.name}"
             if not self.exists(new_uri):
                 self.rename(entry.uri, new_uri)
             elif entry.is_folder:
                 self.move_contents(entry.uri, new_uri)
 
+        entries = self.entries(source)
+        data = [entry for entry in entries if not entry.is_hidden]
+        in_turn = [entry for entry in entries if entry.is_hidden]
+        if len(data) > CONCURRENT_MOVES:
+            with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+                list(pool.map(move, data))
+        else:
+            in_turn = data + in_turn
+        for entry in in_turn:
+            move(entry)
+
 
 class OwnFolder(FileSystem):
     """A new, uniquely named folder. These are the only paths that the library ever deletes."""

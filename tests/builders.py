@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -76,11 +77,10 @@ class Stopped(BaseException):
 @contextmanager
 def stopping_at(owner: object, name: str, call: int, error: type[BaseException] = Stopped):
     """Make the given call of a function, counted from 1, stop the job instead of running."""
-    original, calls = getattr(owner, name), []
+    original, calls = getattr(owner, name), count(1)
 
     def counted(*args, **kwargs):
-        calls.append(args)
-        if len(calls) == call:
+        if next(calls) == call:
             raise error
         return original(*args, **kwargs)
 

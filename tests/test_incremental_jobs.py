@@ -11,7 +11,7 @@ from meterlake.plans import append, compaction, ingest, queries, reissue, summar
 from meterlake.queries import with_shared_views
 from meterlake.sources import catalog, raw, staging
 from meterlake.sources.dataset import clear_months, months_of, write_dataset
-from meterlake.sources.files import FileSystem
+from meterlake.sources.files import CONCURRENT_MOVES, FileSystem
 from meterlake.sources.landing import open_landing
 from tests.builders import (
     Stopped,
@@ -316,6 +316,17 @@ def test_compacting_the_standard_tables(spark, data_dir):
     assert_same_rows(months, run_duckdb(data_dir, with_shared_views(statement)))
 
 
+def test_an_append_of_many_files_survives_a_stop_halfway(spark, out):
+    write_dataset(processed(spark, [("2023-01-05", 0)]), str(out))
+    files = 2 * CONCURRENT_MOVES
+    trips = processed(spark, [("2023-01-05", amount) for amount in range(1, files)])
+    with stopping_at(FileSystem, "rename", CONCURRENT_MOVES), pytest.raises(Stopped):
+        with staging.staged_append(spark, str(out)) as stage:
+            trips.write.option("maxRecordsPerFile", 1).partitionBy("year", "month").parquet(stage)
+    staging.finish_pending(spark, str(out))
+    assert stored_amounts(spark, out) == list(range(files))
+
+
 def test_a_change_that_fails_while_staging_leaves_no_trace(spark, out):
     with pytest.raises(RuntimeError), staging.staged_append(spark, str(out)) as stage:
         write_dataset(processed(spark, [("2023-01-05", 1)]), stage)
