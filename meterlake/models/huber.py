@@ -52,7 +52,9 @@ class HuberFit:
         scale[scale == 0] = 1.0
         scaled = np.linalg.lstsq(curvature / scale / scale[:, None], self.sums.pull / scale, 1e-14)
         self.step = scaled[0] / scale
-        self.is_done = self.step @ self.sums.pull <= self.rows * tolerance**2
+        # Huge coefficients run out of digits before their steps get as small as the tolerance.
+        is_lost = np.abs(self.step * scale).max() <= 1e-15 * np.abs(self.coefficients * scale).max()
+        self.is_done = is_lost or self.step @ self.sums.pull <= self.rows * tolerance**2
 
 
 def fit_huber(

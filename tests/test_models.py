@@ -79,6 +79,13 @@ def test_the_robust_fit_on_wild_tiny_and_dependent_months(spark):
     assert [tuple(fit) for fit in fits[3:]] == [(month, 8, None, None, None) for month in (4, 5)]
 
 
+def test_the_robust_fit_ends_when_amounts_are_too_large_to_resolve(spark, caplog):
+    huge = [(d, m, 1e30 * (3 + 2 * d + m / 7)) for d in (1, 2, 5) for m in (4, 9, 30)]
+    (fit,) = prices.robust_amount_fit(rides(spark, {1: huge})).collect()
+    assert fit[2:] == pytest.approx((3e30, 2e30, 1e30 / 7))
+    assert "still improving" not in caplog.text
+
+
 def test_mix_adjustment_matches_dense_least_squares(spark, data_dir):
     trips = select(data_dir, "FROM period_trips WHERE isfinite(total_amount)")
     factors = trips[["month", "pickup_hour", "pulocationid", "dolocationid"]].astype(str)
