@@ -42,14 +42,17 @@ class Lookup:
     def of(cls, table: DataFrame) -> Lookup:
         """Compute a table once and measure it."""
         table = materialize(table)
-        texts = [f.name for f in table.schema if isinstance(f.dataType, StringType)]
-        fixed = F.lit(8 * (len(table.columns) + 1))
-        row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-        return cls(table, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES)
+        return cls(table, _fits_a_broadcast(table))
+
+    @property
+    def side(self) -> DataFrame:
+        """The table for a join without hot keys: broadcast if it is small, and else shuffled."""
+        return F.broadcast(self.table) if self.is_small else self.table
 
     def part(self, condition: Column, *columns: Column | str) -> Lookup:
-        """Some rows and columns of the table, which can't be larger than the whole."""
-        return Lookup(self.table.where(condition).select(*columns), self.is_small)
+        """Some rows and columns of the table. A part of a large table is measured on its own."""
+        part = self.table.where(condition).select(*columns)
+        return Lookup(part, self.is_small or _fits_a_broadcast(part))
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """Spare an inner join on a key that is never null most of the rows that can't match.
@@ -59,22 +62,35 @@ class Lookup:
         values = [value for (value,) in self.table.select(key).take(FILTER_KEYS + 1)]
         return rows.where(F.col(key).isin(values)) if len(values) <= FILTER_KEYS else rows
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        counts: DataFrame | None = None,
+    ) -> DataFrame:
         """Inner or left join of the rows to the table, whichever keys are hot.
 
-        A small table is broadcast. Of a large one only the entries for the hot keys are, and the
-        rows of all other keys are joined in a shuffle.
+        A small table is broadcast. A large one is joined in one shuffle, in which the rows of a
+        hot key are dealt into slices and its entry is repeated for each slice. Pass the ``count``
+        of rows for each key as ``counts`` if it is known; otherwise the keys are read to count it.
         """
         if self.is_small:
-            return join_null_safe(rows, F.broadcast(self.table), keys, how)
-        rows = materialize(rows)
-        is_hot = F.col("count") > rows.count() / HOT_KEYS
-        hot_keys = F.broadcast(materialize(rows.groupBy(*keys).count().where(is_hot).drop("count")))
-        hot_entries = F.broadcast(join_null_safe(self.table, hot_keys, keys, "semi"))
-        hot, other = (join_null_safe(rows, hot_keys, keys, kind) for kind in ("semi", "anti"))
-        return join_null_safe(hot, hot_entries, keys, how).unionByName(
-            join_null_safe(other, self.table, keys, how)
+            return join_null_safe(rows, self.side, keys, how)
+        if counts is None:
+            counts = materialize(rows.groupBy(*keys).count())
+        slice_rows = max((counts.agg(F.sum("count")).first()[0] or 0) / HOT_KEYS, 1)
+        hot = counts.select(*keys, F.ceil(F.col("count") / slice_rows).alias("_slice"))
+        hot = F.broadcast(materialize(hot.where(F.col("_slice") > 1)))
+        slices = F.coalesce("_slice", F.lit(1))
+        # Copies of one row hash alike, so rows are dealt by the partition that they come from.
+        dealt = join_null_safe(rows, hot, keys, "left").withColumn(
+            "_slice", F.spark_partition_id() % slices
+        )
+        repeated = join_null_safe(self.table, hot, keys, "left").withColumn(
+            "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
         )
+        return join_null_safe(dealt, repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 def with_share(counts: DataFrame, within: Sequence[str], count: str, name: str) -> DataFrame:
@@ -82,3 +98,10 @@ def with_share(counts: DataFrame, within: Sequence[str], count: str, name: str)
     counts = materialize(counts)
     totals = Lookup.of(counts.groupBy(*within).agg(F.sum(count).alias(name)))
     return totals.attach(counts, within).withColumn(name, F.col(count) / F.col(name))
+
+
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    texts = [f.name for f in table.schema if isinstance(f.dataType, StringType)]
+    fixed = F.lit(8 * (len(table.columns) + 1))
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

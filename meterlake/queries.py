@@ -37,5 +37,5 @@ def with_shared_views(statement: str) -> str:
 
 def expected_sql() -> dict[str, str]:
     """The statement for each query that has one, by the query's name."""
-    files = sorted(ROOT.glob("*/sql/*.sql"))
+    files = sorted(file for package in PACKAGES for file in (ROOT / package).glob("sql/*.sql"))
     return {file.stem: with_shared_views(file.read_text(encoding="utf-8")) for file in files}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -72,6 +73,11 @@ class FileSystem:
         """Create an empty file, and the folders above it, unless it exists."""
         self._fs.createNewFile(self._path(uri))
 
+    def write(self, uri: str, content: bytes) -> None:
+        """Create a small file, which must not exist."""
+        with closing(self._fs.create(self._path(uri), False)) as stream:
+            stream.write(content)
+
     def rename(self, uri: str, new_uri: str) -> None:
         if not self._fs.rename(self._path(uri), self._path(new_uri)):
             raise OSError(f"could not move {uri} to {new_uri}")

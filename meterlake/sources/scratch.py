@@ -23,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="meterlake-")
+        local = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "meterlake")
+        local.remove_at_exit()
+        folder = local.uri
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -47,9 +49,40 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps its plan's size estimate, which repeated joins multiply until it overflows.
     """
-    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(folder)
-    return read_parquet(rows.sparkSession, folder, schema=rows.schema)
+    return ScratchTables().store(rows)
+
+
+class ScratchTables:
+    """Parquet tables between the steps of a job, which are removed when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, and read them back."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, shared_folder(spark), "table")
+        folder.remove_at_exit()
+        rows.write.parquet(f"{folder.uri}/rows")
+        table = read_parquet(spark, f"{folder.uri}/rows", schema=rows.schema)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table last until the application ends, since a result reads it."""
+        del self._folders[table]
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 def local_table(
