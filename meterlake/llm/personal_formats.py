@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -40,6 +40,15 @@ class Format:
     pattern: re.Pattern
     permute: Callable[[re.Match, Permutation], str | None]
 
+    def pseudonyms(self, text: str, permutation: Permutation) -> Iterator[tuple[int, int, str]]:
+        """The start, end and pseudonym of each valid value, even if an invalid one overlaps it."""
+        position = 0
+        while match := self.pattern.search(text, position):
+            position = match.start() + 1
+            if pseudonym := self.permute(match, permutation):
+                yield *match.span("value"), pseudonym
+                position = match.end()
+
 
 def _secret(match: re.Match, permutation: Permutation) -> str | None:
     token = match["value"]
@@ -111,7 +120,10 @@ def _phone(match: re.Match, permutation: Permutation) -> str | None:
 
 
 def _date(match: re.Match, permutation: Permutation) -> str | None:
-    """A day from 1900 to 2099 becomes another, the same one however it is written."""
+    """A day from 1900 to 2099 becomes another, the same one however it is written.
+
+    A month's name keeps its length, and "May" counts as a full name.
+    """
     month = match["month"]
     names = MONTHS if month in MONTHS else [name[:3] for name in MONTHS]
     try:

@@ -73,12 +73,7 @@ def replace_personal_data(text: str, permutation: Permutation) -> tuple[str, Cou
         edits: list[tuple[int, int, str]] = []
         unclaimed = line
         for known in FORMATS:
-            claimed = [
-                (*match.span("value"), pseudonym)
-                for match in known.pattern.finditer(unclaimed)
-                if (pseudonym := known.permute(match, permutation))
-            ]
-            if claimed:
+            if claimed := list(known.pseudonyms(unclaimed, permutation)):
                 found[known.kind] += len(claimed)
                 edits += claimed
                 unclaimed = _edited(unclaimed, [(a, b, "\0" * (b - a)) for a, b, _ in claimed])
