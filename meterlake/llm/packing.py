@@ -18,12 +18,10 @@ from meterlake.llm.tokenizer import Encoder
 ID_BYTES = 4
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 SEQUENCES = (
-    "sequence_id long, token_ids binary, cost double, "
+    "token_ids binary, cost double, "
     f"pieces array<struct<{', '.join(f'{name}: long' for name in PIECE_FIELDS)}>>"
 )
 
-# A sequence's id is its partition's number, followed by this many bits that count within it.
-SEQUENCE_BITS = 33
 SEQUENCES_PER_BATCH = 256
 
 
@@ -73,15 +71,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packed = 0
-        for rows, ids in _shards(batches, encoder.value, packing):
-            first_id = rows["partition"][0].as_py() << SEQUENCE_BITS
-            for token_ids, costs, pieces in _sequences(rows["doc_id"], ids, packing):
-                yield first_id + packed + np.arange(len(costs)), token_ids, costs, pieces
-                packed += len(costs)
+        for doc_ids, ids in _shards(batches, encoder.value, packing):
+            yield from _sequences(doc_ids, ids, packing)
 
-    partition = F.spark_partition_id().alias("partition")
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text", partition), pack, SEQUENCES)
+    sequences = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), pack, SEQUENCES)
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
@@ -130,25 +124,25 @@ def assign_pieces(lengths: np.ndarray, packing: Packing) -> np.ndarray:
 
 def _shards(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, packing: Packing
-) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Runs of documents without their texts, and the ids of each, the end id included."""
-    rows: list[pa.RecordBatch] = []
+) -> Iterator[tuple[pa.Array, Ragged]]:
+    """Runs of documents, with the token ids of each and the end id after them."""
+    docs: list[pa.Array] = []
     ids: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
 
-    def shard() -> tuple[pa.RecordBatch, Ragged]:
-        return pa.concat_batches(rows), Ragged.of_sizes(np.concatenate(ids), np.concatenate(sizes))
+    def shard() -> tuple[pa.Array, Ragged]:
+        return pa.concat_arrays(docs), Ragged.of_sizes(np.concatenate(ids), np.concatenate(sizes))
 
     for batch in batches:
         for run in text_runs(batch["text"], packing.shard_tokens // 4):
             encoded = encoder.ids(batch["text"][run])
-            rows.append(batch[run].drop_columns("text"))
+            docs.append(batch["doc_id"][run])
             ids.append(np.insert(encoded.values, encoded.offsets[1:], packing.end_id))
             sizes.append(encoded.sizes + 1)
             if sum(map(len, ids)) >= packing.shard_tokens:
                 yield shard()
-                rows, ids, sizes = [], [], []
-    if rows:
+                docs, ids, sizes = [], [], []
+    if docs:
         yield shard()
 
 
