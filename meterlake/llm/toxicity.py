@@ -41,7 +41,7 @@ BREAKS_AS_SPACES = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
 STEM_BYTES = 6
 
 # The G statistic from which a feature is more frequent in toxic text than chance explains.
-LEAST_EVIDENCE = 15.0
+LEAST_EVIDENCE = 10.0
 
 SIEVE_BITS = 20
 
@@ -93,6 +93,9 @@ class ToxicityModel:
         return toxicity(F.make_valid_utf8(text))
 
 
+NOTHING_IS_TOXIC = ToxicityModel(Vocabulary(np.zeros(0, np.int64)), np.array([0, -math.inf]))
+
+
 def train_toxicity(
     positives: DataFrame,
     unlabelled: DataFrame,
@@ -108,7 +111,7 @@ def train_toxicity(
     in the positives. Only the numbers of these features are collected, for a fit in NumPy.
 
     A null text is an empty one, and a null id is an id like any other. Repeated rows count once.
-    Without positives or unlabelled rows, or with a prior of 0, the model finds nothing toxic.
+    With a prior of 0, or too few examples for any word to stand out, nothing is found toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share from 0 to 1")
@@ -118,8 +121,10 @@ def train_toxicity(
         )
         n_positive, n_all = sample.agg(F.count_if("is_positive"), F.count("*")).first()
         if not prior or n_positive in (0, n_all):
-            return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), np.array([0, -math.inf]))
+            return NOTHING_IS_TOXIC
         vocabulary, lifts = _telling_features(sample, n_positive / n_all, max_features)
+        if not len(lifts):
+            return NOTHING_IS_TOXIC
         describe = partial(_describe_examples, vocabulary=vocabulary)
         rows = map_batches(sample, describe, "is_positive boolean, present binary, length double")
         rows = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
