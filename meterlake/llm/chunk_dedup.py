@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import SPACE, hash_slices, offsets_of, ranges, scramble
 from meterlake.llm.columns import TEXT_KEY, Carried, with_text_key
-from meterlake.llm.tasks import Columns, map_batches, text_runs
+from meterlake.llm.tasks import Columns, by_bytes, map_batches
 from meterlake.operators.lookup import join_null_safe
 from meterlake.sources.scratch import ScratchTables
 
@@ -60,7 +60,8 @@ class Chunking:
         def bounds() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             starts = np.flatnonzero(is_start)
             rows = np.searchsorted(firsts, starts, "right") - 1
-            return rows, starts, np.minimum(np.append(starts, len(data))[1:], (firsts + sizes)[rows])
+            next_starts = np.append(starts, len(data))[1:]
+            return rows, starts, np.minimum(next_starts, (firsts + sizes)[rows])
 
         _, starts, ends = bounds()
         extra = (ends - starts - 1) // self.max_bytes
@@ -119,7 +120,8 @@ def remove_repeated_passages(
         "doc_id long, text_hash long, start int, end int, digest long",
     )
     with ScratchTables() as scratch:
-        counted = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+        first = F.min("doc_id").alias("first")
+        counted = chunks.groupBy("digest").agg(F.count("*").alias("n"), first)
         repeated = scratch.store(counted.where(F.col("n") > 1).drop("n"))
         spans = _passages(chunks.join(repeated, "digest"), min_bytes)
         spans = scratch.keep(scratch.store(spans))
@@ -142,12 +144,13 @@ def remove_repeated_passages(
 
 
 def _passages(repeated: DataFrame, min_bytes: int) -> DataFrame:
-    """From chunks with copies and the ``first`` id that has them, each text's passages to remove."""
+    """From chunks with copies and the ``first`` id that has them, the passages to remove."""
     of_text = Window.partitionBy(*TEXT_KEY)
     length = F.col("end") - F.col("start")
     first_start = F.min("start").over(Window.partitionBy(*TEXT_KEY, "digest"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("start") == first_start)
-    later = repeated.repartition(*TEXT_KEY).distinct().withColumn("stays", is_first).where("not stays")
+    by_text = repeated.repartition(*TEXT_KEY).distinct()
+    later = by_text.withColumn("is_first", is_first).where(~F.col("is_first"))
     # Chunks without a gap between them have the same number of other bytes before them.
     run = F.col("end") - F.sum(length).over(of_text.orderBy("start"))
     runs = later.withColumn("run", run).groupBy(*TEXT_KEY, "run")
@@ -163,7 +166,7 @@ def _passages(repeated: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[Columns]:
-    for docs in (batch[run] for batch in batches for run in text_runs(batch["text"])):
+    for docs in by_bytes(batches):
         rows, *chunks = chunking.chunks(docs["text"])
         yield *(docs[key].take(rows) for key in TEXT_KEY), *chunks
 

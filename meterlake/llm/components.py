@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 return scratch.keep(targets).select("node", "component")
             onward = targets.select(F.col("node").alias("other"), "component")
             outdated = (pointers, targets)
-            pointers = pointers.join(onward, "other").select("node", F.col("component").alias("other"))
+            moved = pointers.join(onward, "other")
+            pointers = moved.select("node", F.col("component").alias("other"))
 
 
 def smallest_in_reach(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

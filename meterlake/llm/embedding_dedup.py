@@ -46,13 +46,12 @@ def embedding_duplicates(
     columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 1 <= probes <= 64 and block_vectors > 0):
-        raise ValueError("need 0 < min_cosine <= 1, 0 < recall < 1, 1 to 64 probes and a block size")
+        raise ValueError("need 0 < min_cosine <= 1, 0 < recall < 1, 1 to 64 probes, blocks above 0")
     usable = finite_vectors(vectors).where(F.exists("embedding", lambda component: component != 0))
     with ScratchTables() as scratch:
         usable = scratch.store(one_vector_per_id(usable))
-        distinct = scratch.store(
-            usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        )
+        first, copies = F.min("vec_id").alias("node"), F.count("*").alias("copies")
+        distinct = scratch.store(usable.groupBy("embedding").agg(first, copies))
         count, dimension = count_and_dimension(distinct)
         hashing = CrossPolytopeHash.tuned(count, dimension, min_cosine, recall, probes, seed)
         hashed = scratch.store(
@@ -64,7 +63,8 @@ def embedding_duplicates(
         )
         probed = hashed.select("node", F.posexplode("buckets").alias("probe", "bucket"))
         members = probed.select("bucket", "node", (F.col("probe") % probes == 0).alias("is_active"))
-        tiles = gather_tiles(deal_tiles(members, F.lit(1 / block_vectors), scratch).join(hashed, "node"))
+        dealt = deal_tiles(members, F.lit(1 / block_vectors), scratch)
+        tiles = gather_tiles(dealt.join(hashed, "node"))
         verify = partial(_verify_tiles, hashing=hashing, min_cosine=min_cosine)
         found = scratch.store(map_batches(tiles, verify, "node long, other long, links long"))
         nodes = (
@@ -138,7 +138,7 @@ def _verify_tiles(
 def _meeting_first(
     pairs: np.ndarray, buckets: np.ndarray, bucket: int, hashing: CrossPolytopeHash
 ) -> np.ndarray:
-    """The pairs that meet in no lower bucket, so that a link counts once however often it is found."""
+    """The pairs that meet in no lower bucket, so that a link that is found often counts once."""
     for table in range((bucket >> hashing.bits) + 1):
         if not pairs.size:
             break

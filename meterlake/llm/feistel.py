@@ -34,7 +34,8 @@ class Permutation:
     def number(self, domain: str, value: int, size: int) -> int:
         """Permute a number from 0 to ``size - 1``."""
         side = math.isqrt(size - 1) + 1
-        keyed = hashlib.shake_256(b"%d:%b:%b:%d:" % (len(self.key), self.key, domain.encode(), size))
+        prefix = b"%d:%b:%b:%d:" % (len(self.key), self.key, domain.encode(), size)
+        keyed = hashlib.shake_256(prefix)
 
         def noise(turn: int, half: int) -> int:
             sponge = keyed.copy()

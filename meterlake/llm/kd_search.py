@@ -84,13 +84,13 @@ def top_inner_products(
     tasks = max(shards, min(shards * blocks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     hits = first_hits.unionByName(search(abroad, everywhere, tasks, "shard", "block"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = hits.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 @dataclass(frozen=True)
 class Box:
-    """A node of a KD-tree: the tightest box around some points, halved at a median if they are many."""
+    """A node of a KD-tree: the tightest box around some points, halved at a median if need be."""
 
     rows: np.ndarray
     corners: np.ndarray
@@ -105,8 +105,9 @@ class Box:
         if len(rows) > leaf_points:
             middle = len(rows) // 2
             order = np.argpartition(inside[:, np.argmax(high - low)], middle)
-            halves = (cls.around(points, leaf_points, half) for half in np.split(rows[order], [middle]))
-        return cls(rows, np.concatenate([low, high]), tuple(halves))
+            sides = np.split(rows[order], [middle])
+            halves = tuple(cls.around(points, leaf_points, side) for side in sides)
+        return cls(rows, np.concatenate([low, high]), halves)
 
     def leaves(self) -> list[Box]:
         return [leaf for half in self.halves for leaf in half.leaves()] or [self]
@@ -125,8 +126,8 @@ class ShardIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The scores and ids of each query's ``k`` best points that reach its floor.
 
-        Places that stay empty score minus infinity. The most promising box is opened first, and only
-        for the queries whose k-th score so far it could reach.
+        Places that stay empty score minus infinity. The most promising box is opened first, and
+        only for the queries whose k-th score so far it could reach.
         """
         scores = np.full((len(queries), k), -np.inf)
         found = np.full((len(queries), k), NO_ID)

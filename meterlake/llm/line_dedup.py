@@ -69,9 +69,9 @@ def remove_boilerplate(
 def widespread_lines(
     sightings: DataFrame, min_sites: int, sketch_bits: int, scratch: ScratchTables
 ) -> DataFrame:
-    """From rows of ``line``, ``site`` and ``doc_id``, the lines on enough sites, with ``first_doc``.
+    """From rows of ``line``, ``site`` and ``doc_id``, the widespread lines and their ``first_doc``.
 
-    Each line's sites are counted in a HyperLogLog sketch of ``2 ** sketch_bits`` registers. Sketches
+    Each line's sites are counted in a HyperLogLog sketch of ``2 ** sketch_bits`` registers, which
     merge in the map tasks, so a line on millions of sites costs no more than a rare one. Only lines
     whose estimate lies near the threshold, and so have few sites, are counted exactly.
     """

@@ -68,9 +68,9 @@ def mix_sources(docs: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
     budget is spent, to within half a document. No document is thus drawn again before all others of
     its source were. The result depends on the seed and the data alone.
 
-    Rows have ``doc_id``, ``source``, ``n_tokens``, ``epoch``, ``block``, the ``token_offset`` in the
-    source's stream, the source's ``weight`` and the ``exponent``. Sorting by ``position``, from 0
-    to 1, interleaves the sources so that every stretch of the mixture has their weights.
+    Rows have ``doc_id``, ``source``, ``n_tokens``, ``epoch``, ``block``, the ``token_offset`` in
+    the source's stream, the source's ``weight`` and the ``exponent``. Sorting by ``position``, from
+    0 to 1, interleaves the sources so that every stretch of the mixture has their weights.
 
     A null source is a source of its own. Documents whose ``n_tokens`` is null or 0, such as empty
     texts, are never drawn; a long one is drawn whole or not at all. Rows that share an id, null
@@ -119,7 +119,7 @@ def drawn_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
 
 
 def source_weights(sized: DataFrame, mixing: Mixing) -> DataFrame:
-    """Each source's ``source_tokens``, its ``weight``, its ``source_budget`` and the ``exponent``."""
+    """Each source's ``source_tokens``, ``weight`` and ``source_budget``, and the ``exponent``."""
     totals = sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"))
     # However many sources there are, n tokens allow only the root of 2n different sizes.
     spread = totals.groupBy("source_tokens").count().toArrow().sort_by("source_tokens")
@@ -127,7 +127,8 @@ def source_weights(sized: DataFrame, mixing: Mixing) -> DataFrame:
     exponent = mixing.exponent(sizes, counts) if len(sizes) else 1.0
     weight = F.pow("source_tokens", F.lit(exponent)) / float(sizes**exponent @ counts)
     budget = weight * float(mixing.budget * (sizes @ counts))
-    return totals.withColumns({"weight": weight, "source_budget": budget, "exponent": F.lit(exponent)})
+    columns = {"weight": weight, "source_budget": budget, "exponent": F.lit(exponent)}
+    return totals.withColumns(columns)
 
 
 def _highest_with(holds: Callable[[float], bool]) -> float:

@@ -64,9 +64,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
     Each partition is packed where it lies, in its order, so nothing is shuffled and a mixture that
     the rows are sorted into survives. Sequence ids are unique, but depend on the partitioning.
 
-    A null or empty text is the end id alone, and a null id is carried as it is. Every row is packed,
-    so a repeated row is packed again. Among documents of one length the earlier is placed first.
-    Other columns are ignored, and an empty table gives no sequences.
+    A null or empty text is the end id alone, and a null id is carried as it is. Every row is
+    packed, so a repeated row is packed again. Among documents of one length the earlier is placed
+    first. Other columns are ignored, and an empty table gives no sequences.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 

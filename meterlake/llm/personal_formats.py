@@ -17,7 +17,7 @@ LETTERS = (
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
 )
 # Keeping these apart leaves a hexadecimal token hexadecimal.
-TOKEN_ALPHABETS = (DIGITS, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
+TOKEN_ALPHABETS = (DIGITS, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 
 # The octets of an IPv4 address that have one, two and three digits.
 OCTETS = (range(10), range(10, 100), range(100, 256))

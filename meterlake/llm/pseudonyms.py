@@ -51,7 +51,8 @@ def pseudonymise(docs: DataFrame, key: bytes, undo: bool = False) -> DataFrame:
             if found:
                 changed[row] = text.encode(errors="surrogateescape")
                 counts[:, row] = [found[kind] for kind in KINDS]
-        return pa.StructArray.from_arrays([pa.array(changed, pa.binary()), *counts], ["text", *COUNTS])
+        fields = [pa.array(changed, pa.binary()), *counts]
+        return pa.StructArray.from_arrays(fields, ["text", *COUNTS])
 
     counts = {name: F.col("replaced")[name] for name in COUNTS}
     results = {

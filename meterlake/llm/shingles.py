@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from meterlake.llm.arrays import (
     Ragged,
@@ -93,12 +94,12 @@ class Similarity:
             starts.append(math.ceil(starts[-1] * max(BAND_RATIO, 1 / self._ratio)))
         return np.array(starts)
 
-    def is_reached(self, overlap: np.ndarray | int, size_sum: np.ndarray | int) -> np.ndarray | bool:
+    def is_reached(self, overlap: ArrayLike, size_sum: ArrayLike) -> np.ndarray | bool:
         """Whether two sets with so many shingles in common, and in all, are similar."""
         return self._ratio.denominator * overlap >= self._ratio.numerator * (size_sum - overlap)
 
     def parts(self, sets: Ragged) -> Iterator[Parts]:
-        """The sets' parts in their own bands, and then in the band below if that may hold a partner.
+        """The sets' parts in their own bands, and in the band below if that may hold a partner.
 
         A pair is compared in the band of its smaller set. There the hash range is cut into more
         parts than similar sets have differences, so they agree entirely on some part.

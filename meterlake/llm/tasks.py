@@ -72,6 +72,11 @@ def text_runs(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return even_runs(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Recut batches so that each holds about ``BATCH_BYTES`` of a text or binary column."""
+    return (batch[run] for batch in batches for run in text_runs(batch[column]))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], least_rows: int = 1
 ) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,7 @@ def deal_tiles(members: DataFrame, block_share: Column, scratch: ScratchTables)
     own_block = F.when(active | (passives == 0), F.pmod(lot, actives)).otherwise(
         actives + F.pmod(lot, passives)
     )
-    partners = F.sequence(F.lit(0), F.when(block < actives, actives + passives).otherwise(actives) - 1)
+    partners = F.sequence(F.lit(0), actives + F.when(block < actives, passives).otherwise(0) - 1)
     return (
         members.join(layouts, "bucket")
         .withColumn("block", own_block)

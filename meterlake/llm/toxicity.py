@@ -30,7 +30,7 @@ from meterlake.llm.arrays import (
 )
 from meterlake.llm.columns import Carried
 from meterlake.llm.positive_unlabelled import Examples, fit_weights, sigmoid
-from meterlake.llm.tasks import Columns, map_batches, ship_library, text_runs
+from meterlake.llm.tasks import Columns, by_bytes, map_batches, ship_library, text_runs
 from meterlake.operators.lookup import Lookup
 from meterlake.sources.scratch import ScratchTables
 
@@ -116,9 +116,9 @@ def train_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share from 0 to 1")
     with ScratchTables() as scratch:
-        sample = scratch.store(
-            _sample(positives, max_positives, True).union(_sample(unlabelled, max_unlabelled, False))
-        )
+        confirmed = _sample(positives, max_positives, is_positive=True)
+        others = _sample(unlabelled, max_unlabelled, is_positive=False)
+        sample = scratch.store(confirmed.union(others))
         n_positive, n_all = sample.agg(F.count_if("is_positive"), F.count("*")).first()
         if not prior or n_positive in (0, n_all):
             return NOTHING_IS_TOXIC
@@ -128,9 +128,8 @@ def train_toxicity(
         describe = partial(_describe_examples, vocabulary=vocabulary)
         rows = map_batches(sample, describe, "is_positive boolean, present binary, length double")
         rows = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
-    examples = Examples(
-        Ragged.of_bytes(rows["present"].combine_chunks(), np.int32), _dense(rows["length"].to_numpy())
-    )
+    present = Ragged.of_bytes(rows["present"].combine_chunks(), np.int32)
+    examples = Examples(present, _dense(rows["length"].to_numpy()))
     # The fit starts from the share of toxic texts among those that have a feature.
     start = np.append(4 * np.minimum(prior * lifts, 1) ** 3, [0, -3])
     weights = fit_weights(examples, rows["is_positive"].to_numpy(), prior, start)
@@ -185,14 +184,14 @@ def _sample(docs: DataFrame, most: int, is_positive: bool) -> DataFrame:
     share = (2 * most + 100) / max(docs.agg(F.approx_count_distinct(lot)).first()[0], 1)
     lowest = lots.where(F.col("lot") <= share * 2.0**63).orderBy("lot").limit(most)
     chosen = docs.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0]).cast("long"))
-    texts = chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
-    return texts.select(F.lit(is_positive).alias("is_positive"), F.make_valid_utf8("text").alias("text"))
+    texts = chosen.groupBy("doc_id").agg(F.make_valid_utf8(F.max("text")).alias("text"))
+    return texts.select(F.lit(is_positive).alias("is_positive"), "text")
 
 
 def _telling_features(
     sample: DataFrame, positive_share: float, most: int
 ) -> tuple[Vocabulary, np.ndarray]:
-    """The features that positives have more often than the unlabelled, and how many times as often."""
+    """The features that positives have more often than the unlabelled, and by what factor."""
     counts = map_batches(sample, _count_features, "feature long, positive long, texts long")
     counts = counts.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("positive", "texts")))
     positive, texts = F.col("positive"), F.col("texts")
@@ -210,7 +209,7 @@ def _telling_features(
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For a run of texts, how many positives and how many texts in all have each feature."""
-    for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
+    for rows in by_bytes(batches):
         had = text_features(rows["text"]).distinct()
         is_positive = np.repeat(rows["is_positive"].to_numpy(zero_copy_only=False), had.sizes)
         features, numbers, texts = np.unique(had.values, return_inverse=True, return_counts=True)
@@ -220,7 +219,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _describe_examples(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[Columns]:
-    for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
+    for rows in by_bytes(batches):
         examples = vocabulary.examples(rows["text"])
         yield rows["is_positive"], examples.present.to_binary(), examples.dense[:, 0]
 
