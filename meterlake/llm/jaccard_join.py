@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from meterlake.llm.arrays import Ragged
 from meterlake.llm.columns import Carried
 from meterlake.llm.components import connected_components
+from meterlake.llm.jaccard_candidates import buckets, suspects
 from meterlake.llm.shingles import Similarity, bitmaps, differing_bits, overlap, shingle_sets
-from meterlake.llm.tasks import Columns, groups, map_batches, text_runs, whole_groups
+from meterlake.llm.tasks import Columns, by_bytes, groups, map_batches, whole_groups
 from meterlake.llm.tiles import TILE, deal_tiles, gather_tiles
 from meterlake.operators.lookup import Lookup
-from meterlake.sources.scratch import ScratchTables
+from meterlake.sources.scratch import ScratchTables, materialize_as_table
 
-PARTS = (
-    "node long, size int, edition long, bands int, band int, allowance int, signatures array<long>"
-)
+SETS = "node long, size int, digest binary, shingles binary"
+LINKS = "node long, other long, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -52,31 +52,18 @@ def similar_groups(
 
     That id is the ``component_id``. Words are runs without ASCII white space, with A to Z
     lower-cased. Shingles are compared by 64-bit hashes, and a pair exactly on the threshold links.
+    Sets that are connected already aren't compared, so a huge group of near copies stays cheap.
 
     A text of fewer words than a shingle has one shingle. A text that is null or has no words has
     none and links with nothing. Texts of any length are used whole. A row without an id links with
     nothing and has no component. Rows that share an id are one document, which links through each
     of its texts. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     with ScratchTables() as scratch:
-        suspects = _suspects(texts, similarity).side.withColumn("is_suspect", F.lit(True))
-        sets = scratch.store(
-            map_batches(
-                texts.join(suspects, "node", "left"),
-                partial(_describe_texts, words=similarity.words),
-                "node long, size int, digest binary, shingles binary",
-            )
-        )
-        suspected = sets.where(F.col("digest").isNotNull())
-        first = suspected.groupBy("digest").agg(
-            F.min("node").alias("node"), *(F.first(c).alias(c) for c in ("size", "shingles"))
-        )
-        distinct = scratch.store(first)
-        copies = suspected.join(distinct.select("digest", F.col("node").alias("other")), "digest")
-        links = _spanning_links(distinct.drop("digest"), similarity, blocks, scratch)
-        components = connected_components(links.unionByName(copies.select("node", "other")))
-        sizes = scratch.keep(scratch.store(sets.select("node", "size")))
+        join = _Join(docs, similarity, blocks, scratch)
+        links = join.spanning_links().drop("jaccard").unionByName(join.copies())
+        components = connected_components(links)
+        sizes = materialize_as_table(join.sets.select("node", "size"))
     return sizes.join(components, "node", "left").select(
         F.col("node").alias("doc_id"),
         F.col("size").cast("long").alias("n_shingles"),
@@ -84,6 +71,26 @@ def similar_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), blocks: Blocks = Blocks()
+) -> DataFrame:
+    """Every link, as ``doc_id``, the smaller ``other_id`` and their ``jaccard`` similarity.
+
+    Of documents with equal sets the smallest id stands for all: the others have only their link to
+    it, of similarity 1. Odd rows are treated as in ``similar_groups``, which is far cheaper where
+    groups of near copies are large.
+    """
+    with ScratchTables() as scratch:
+        join = _Join(docs, similarity, blocks, scratch)
+        links = join.all_links().unionByName(join.copies().withColumn("jaccard", F.lit(1.0)))
+        pairs = links.where(F.col("node") != F.col("other")).select(
+            F.greatest("node", "other").alias("doc_id"),
+            F.least("node", "other").alias("other_id"),
+            "jaccard",
+        )
+        return materialize_as_table(pairs.distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group of ``similar_groups``, only the document with the smallest id.
 
@@ -104,134 +111,108 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return carried.restore(kept)
 
 
-def _suspects(texts: DataFrame, similarity: Similarity) -> Lookup:
-    """The ids of all texts that may have a link, so that the others' shingles are never stored.
-
-    A text is cleared if, in each of its bands, more of its parts are unique than may differ.
-    """
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
-            yield from _part_rows(rows["node"], shingle_sets(rows["text"], similarity.words), similarity)
-
-    identified = texts.where(F.col("node").isNotNull())
-    signed = map_batches(identified, parts, PARTS).withColumn("signature", F.explode("signatures"))
-    holders = signed.groupBy("signature").agg(
-        F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("node", "band", "allowance", "bands"))
-    )
-    unique = holders.where(F.col("holders") == 1).groupBy("node", "band", "allowance", "bands").count()
-    cleared = unique.where(F.col("count") > F.col("allowance")).select("node", 1 / F.col("bands"))
-    tally = identified.select("node", F.lit(None).cast("double").alias("cleared")).union(cleared)
-    is_cleared = (F.count_if(F.isnull("cleared")) == 1) & F.sum("cleared").eqNullSafe(1.0)
-    verdicts = tally.groupBy("node").agg(is_cleared.alias("is_cleared"))
-    return Lookup.of(verdicts.where(~F.col("is_cleared")).select("node"))
-
-
-def _buckets(distinct: DataFrame, similarity: Similarity, scratch: ScratchTables) -> DataFrame:
-    """Rows of ``bucket``, ``node`` and ``size``, such that similar sets share a bucket of one band.
-
-    Ranked by rarity, the first part that two similar sets share is among each one's first
-    ``allowance + 1``. Parts with the same first holder make one bucket, so that near copies, which
-    agree on most of their parts, meet in a few buckets and not in all.
-    """
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in (batch[run] for batch in batches for run in text_runs(batch["shingles"])):
-            yield from _part_rows(rows["node"], Ragged.of_bytes(rows["shingles"], np.uint64), similarity)
-
-    signed = map_batches(distinct, parts, PARTS).withColumn("signature", F.explode("signatures"))
-    signed = signed.withColumn("parts", F.size("signatures")).drop("signatures")
-    holders = signed.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
-    shared = signed.join(scratch.store(holders.where(F.col("holders") > 1)), "signature")
-    of_set = Window.partitionBy("node", "edition", "band")
-    from_commonest = F.row_number().over(of_set.orderBy(F.desc("holders"), F.desc("signature")))
-    rare = shared.withColumn("place", from_commonest).where("place >= parts - allowance")
-    return rare.select(F.xxhash64("band", "first").alias("bucket"), "node", "size").distinct()
-
-
-def _spanning_links(
-    distinct: DataFrame, similarity: Similarity, blocks: Blocks, scratch: ScratchTables
-) -> DataFrame:
-    """Verified links between distinct sets, which connect all that any links would.
-
-    In a crowded bucket every set is first compared with one hub. Sets linked to the same hub are
-    connected already, so a huge group of near copies costs one comparison a member.
-    """
-
-    def compare(members: DataFrame) -> DataFrame:
-        dealt = deal_tiles(members, blocks.share(), scratch).join(distinct, ["node", "size"])
-        task = partial(_link_tiles, similarity=similarity)
-        return scratch.store(map_batches(gather_tiles(dealt), task, "node long, other long"))
-
-    members = scratch.store(_buckets(distinct, similarity, scratch))
-    loads = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.sum(blocks.share()).alias("load"))
-    hubs = scratch.store(loads.where(F.col("load") > 2).drop("load"))
-    alone = {"label": F.col("node")}
-    if not hubs.count():
-        return compare(members.withColumns(alone | {"is_active": F.lit(True)}))
-
-    spokes = members.join(hubs, "bucket").select(F.col("hub").alias("bucket"), "node", "size")
-    spokes = spokes.distinct().withColumns(alone | {"is_active": F.col("node") == F.col("bucket")})
-    to_hubs = compare(scratch.store(spokes))
-    labels = to_hubs.groupBy("node").agg(F.min("other").alias("label"))
-    members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    members = scratch.store(members)
-    commonest = F.max_by("label", F.struct("count", "label")).alias("core")
-    cores = scratch.store(members.groupBy("bucket", "label").count().groupBy("bucket").agg(commonest))
-    members = members.join(cores, "bucket").withColumn("is_active", F.col("label") != F.col("core"))
-    return to_hubs.unionByName(compare(scratch.store(members.drop("core"))))
+class _Join:
+    """The stored shingle sets of a corpus, and the ways to find the links between them."""
+
+    def __init__(
+        self, docs: DataFrame, similarity: Similarity, blocks: Blocks, scratch: ScratchTables
+    ) -> None:
+        self._similarity, self._share, self._scratch = similarity, blocks.share(), scratch
+        texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+        marks = Lookup.of(suspects(texts, similarity)).side.withColumn("is_suspect", F.lit(True))
+        describe = partial(_describe_texts, words=similarity.words)
+        self.sets = scratch.store(map_batches(texts.join(marks, "node", "left"), describe, SETS))
+        first = [F.min("node").alias("node"), *(F.first(n).alias(n) for n in ("size", "shingles"))]
+        by_digest = self.sets.dropna(subset="digest").groupBy("digest")
+        self._distinct = scratch.store(by_digest.agg(*first))
+        self._members = scratch.store(buckets(self._distinct, similarity, scratch))
+
+    def copies(self) -> DataFrame:
+        """A link from each suspect to the smallest id with the same set."""
+        firsts = self._distinct.select("digest", F.col("node").alias("other"))
+        return self.sets.join(firsts, "digest").select("node", "other")
+
+    def all_links(self) -> DataFrame:
+        """Every link between distinct sets, once for each bucket that they share."""
+        return self._compare(_strangers(self._members), skips_connected=False)
+
+    def spanning_links(self) -> DataFrame:
+        """Links between distinct sets that connect all that every link would.
+
+        In a crowded bucket each set is first compared with one hub. Sets linked to the same hub are
+        connected, so the largest such core of a bucket needs no comparison within itself.
+        """
+        members, store = self._members, self._scratch.store
+        hub, load = F.min("node").alias("hub"), F.sum(self._share).alias("load")
+        hubs = store(members.groupBy("bucket").agg(hub, load).where(F.col("load") > 2))
+        if not hubs.count():
+            return self._compare(_strangers(members))
+
+        spokes = members.join(hubs, "bucket").select(F.col("hub").alias("bucket"), "node", "size")
+        is_hub = F.col("node") == F.col("bucket")
+        to_hubs = self._compare(_strangers(store(spokes.distinct()), is_hub))
+
+        labels = to_hubs.groupBy("node").agg(F.min("other").alias("label"))
+        label = F.coalesce("label", "node")
+        members = store(members.join(labels, "node", "left").withColumn("label", label))
+        commonest = F.max_by("label", F.struct("count", "label")).alias("core")
+        cores = store(members.groupBy("bucket", "label").count().groupBy("bucket").agg(commonest))
+        is_outside = F.col("label") != F.col("core")
+        members = store(members.join(cores, "bucket").withColumn("is_active", is_outside))
+        return to_hubs.unionByName(self._compare(members.drop("core")))
+
+    def _compare(self, members: DataFrame, skips_connected: bool = True) -> DataFrame:
+        """The links of the active members with those of their buckets that have another label."""
+        dealt = deal_tiles(members, self._share, self._scratch)
+        tiles = gather_tiles(dealt.join(self._distinct.drop("digest"), ["node", "size"]))
+        task = partial(_link_tiles, similarity=self._similarity, skips_connected=skips_connected)
+        return self._scratch.store(map_batches(tiles, task, LINKS))
+
+
+def _strangers(members: DataFrame, is_active: Column | bool = True) -> DataFrame:
+    """Members of which none is known to be connected with another."""
+    return members.withColumns({"label": F.col("node"), "is_active": F.lit(is_active)})
 
 
 def _describe_texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[Columns]:
     """The size of every text's set, and for a suspect the set itself with a 128-bit digest."""
-    for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
+    for rows in by_bytes(batches):
         sets = shingle_sets(rows["text"], words)
         kept = sets.where(np.repeat(np.asarray(rows["is_suspect"].is_valid()), sets.sizes))
         digests = [xxhash.xxh3_128_digest(kept[i]) if n else None for i, n in enumerate(kept.sizes)]
         yield rows["node"], sets.sizes, digests, kept.to_binary()
 
 
-def _part_rows(nodes: pa.Array, sets: Ragged, similarity: Similarity) -> Iterator[Columns]:
-    """Rows of ``PARTS``. The ``edition`` tells apart different sets that have the same id."""
-    in_bands = list(similarity.parts(sets))
-    bands = np.bincount(np.concatenate([parts.sets for parts in in_bands]))
-    for parts in (parts for parts in in_bands if len(parts.sets)):
-        signatures = parts.signatures
-        yield (
-            nodes.take(parts.sets),
-            sets.sizes[parts.sets],
-            np.bitwise_xor.reduceat(signatures.values, signatures.offsets[:-1]),
-            bands[parts.sets],
-            parts.band,
-            parts.allowance,
-            pa.ListArray.from_arrays(signatures.offsets, signatures.values),
-        )
-
-
-def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
-    """Links within each tile, but none between sets that a label or earlier links connect."""
+def _link_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, skips_connected: bool
+) -> Iterator[Columns]:
     for batch in whole_groups(batches, TILE):
         nodes, labels, block = (batch[name].to_numpy() for name in ("node", "label", "block"))
-        is_active = batch["is_active"].to_numpy(zero_copy_only=False)
-        is_low, is_high = (block == batch[end].to_numpy() for end in ("low_block", "high_block"))
-        all_sets = Ragged.of_bytes(batch["shingles"], np.uint64)
-        links = []
+        is_low = (block == batch["low_block"].to_numpy()) & np.asarray(batch["is_active"])
+        is_high = block == batch["high_block"].to_numpy()
+        all_sets, links = Ragged.of_bytes(batch["shingles"], np.uint64), []
         for tile in groups(batch, TILE):
-            low, high = np.flatnonzero(is_low[tile] & is_active[tile]), np.flatnonzero(is_high[tile])
-            if not len(low) or not len(high):
-                continue
             sets, label = all_sets.take(tile), labels[tile].copy()
-            bits, size_sums = bitmaps(sets), sets.sizes[low, None] + sets.sizes[high]
-            most_overlap = (size_sums - differing_bits(bits[low], bits[high])) // 2
-            is_open = (label[low, None] != label[high]) & ((low[:, None] < high) | ~is_active[tile][high])
-            ones, others = np.nonzero(is_open & similarity.is_reached(most_overlap, size_sums))
-            for one, other in zip(low[ones].tolist(), high[others].tolist()):
-                if label[one] != label[other] and _are_similar(sets[one], sets[other], similarity):
-                    label[label == label[other]] = label[one]
-                    links.append((tile.start + other, tile.start + one))
+            for one, other in _within_bound(sets, is_low[tile], is_high[tile], similarity):
+                if label[one] == label[other]:
+                    continue
+                common, sizes = overlap(sets[one], sets[other]), len(sets[one]) + len(sets[other])
+                if similarity.is_reached(common, sizes):
+                    links.append((nodes[tile][other], nodes[tile][one], common / (sizes - common)))
+                    if skips_connected:
+                        label[label == label[other]] = label[one]
         if links:
-            yield nodes[np.array(links).T.copy()]
-
-
-def _are_similar(one: np.ndarray, other: np.ndarray, similarity: Similarity) -> bool:
-    return similarity.is_reached(overlap(one, other), len(one) + len(other))
+            yield list(map(list, zip(*links)))
+
+
+def _within_bound(
+    sets: Ragged, is_low: np.ndarray, is_high: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, int]]:
+    """The pairs of a low and a high set whose bitmaps leave room for enough overlap, each once."""
+    low, high = np.flatnonzero(is_low), np.flatnonzero(is_high)
+    if len(low) and len(high):
+        bits, size_sums = bitmaps(sets), sets.sizes[low, None] + sets.sizes[high]
+        most_overlap = (size_sums - differing_bits(bits[low], bits[high])) // 2
+        is_new = (low[:, None] < high) | ~is_low[high]
+        ones, others = np.nonzero(is_new & similarity.is_reached(most_overlap, size_sums))
+        yield from zip(low[ones].tolist(), high[others].tolist())

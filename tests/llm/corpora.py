@@ -30,7 +30,8 @@ CLASHING = (
 def prose(words: int, seed: Hashable) -> str:
     """Invented words, of which no two seeds have a long run in common."""
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices("aeioutnsrlé", k=draw.randint(2, 7))) for _ in range(words))
+    letters = (draw.choices("aeioutnsrlé", k=draw.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def reworded(text: str, every: int, seed: Hashable) -> str:
@@ -44,7 +45,7 @@ def reworded(text: str, every: int, seed: Hashable) -> str:
 def documents_table(rows: Iterable[tuple]) -> pa.Table:
     """A table of documents from ids, texts and, where given, sources."""
     records = [
-        dict(zip(DOCUMENTS.names, (doc_id, text, None, [*source, "web"][0], text and len(text) or 0)))
+        {"doc_id": doc_id, "text": text, "source": [*source, "web"][0], "n_chars": len(text or "")}
         for doc_id, text, *source in rows
     ]
     return pa.Table.from_pylist(records, DOCUMENTS)

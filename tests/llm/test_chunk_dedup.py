@@ -36,8 +36,11 @@ def test_doubling_gives_the_rolling_gear_hash():
     assert gear_hashes(data).tolist() == rolling[1:]
 
 
+PERIODIC = st.text("😀é \n", max_size=3).map(lambda period: period * 40)
+
+
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text() | st.text("😀é \n", max_size=3).map(lambda t: t * 40), min_size=1))
+@given(st.lists(st.none() | st.text() | PERIODIC, min_size=1))
 def test_chunks_tile_a_text_in_whole_characters_whatever_its_neighbours(texts):
     chunking = Chunking(reach=5, max_bytes=20)
     for text, chunks in zip(texts, chunks_of(*texts, chunking=chunking)):
@@ -57,10 +60,12 @@ def test_passages_of_over_fifty_words_go_and_clean_documents_stay(many_tasks):
 
     passages = [prose(51, ("passage", n)) for n in range(100)]
     clean = [around(prose(15, "a common phrase"), 1_000 + n) for n in range(100)]
-    texts = clean + [around(passage, n) for n, passage in enumerate(passages * 2 + passages[:1] * 150)]
+    planted = passages * 2 + passages[:1] * 150
+    texts = clean + [around(passage, n) for n, passage in enumerate(planted)]
 
     cleaned = remove_repeated_passages(documents(many_tasks, enumerate(texts)))
-    _, left, removed, spans = zip(*rows_of(cleaned, "doc_id", "text", "removed_bytes", "removed_spans"))
+    rows = rows_of(cleaned, "doc_id", "text", "removed_bytes", "removed_spans")
+    _, left, removed, spans = zip(*rows)
 
     assert list(left) == list(deduplicated_plainly(texts))
     assert list(left[:200]) == texts[:200] and min(removed[200:]) >= 128

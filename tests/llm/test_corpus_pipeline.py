@@ -70,8 +70,11 @@ def test_one_document_of_each_group_stays(after):
 def test_the_hot_source_gives_way_and_nothing_repeats(after):
     before, mixed = after["jaccard_join"], after["mixing"]
     assert ids(mixed) < ids(before) - Counter([3_000, 3_001])
-    kept = [mixed.where(part).count() / before.where(part).count() for part in ("source = 'hot'", "source like 'site%'")]
-    assert kept[0] < kept[1] and kept[1] > 0.8
+    hot, others = (
+        mixed.where(part).count() / before.where(part).count()
+        for part in ("source = 'hot'", "source LIKE 'site%'")
+    )
+    assert hot < others and others > 0.8
 
 
 def test_every_token_of_the_mixture_is_packed(after):

@@ -61,9 +61,14 @@ def test_every_pair_with_an_active_member_meets_in_one_small_tile(spark):
     for (bucket, low, high), tile in dealt.sort_values("node").groupby(list(tiles.TILE)):
         assert len(tile) <= 40
         for one, other in combinations(tile.itertuples(), 2):
-            met[bucket, one.node, other.node] += one.is_active and (low == high or one.block != other.block)
-    wanted = [(b, *pair) for b, (n, a) in buckets.items() for pair in combinations(range(n), 2) if pair[0] < a]
-    assert +met == Counter(wanted)
+            is_compared = one.is_active and (low == high or one.block != other.block)
+            met[bucket, one.node, other.node] += is_compared
+    assert +met == Counter(
+        (bucket, one, other)
+        for bucket, (size, active) in buckets.items()
+        for one in range(active)
+        for other in range(one + 1, size)
+    )
 
 
 def test_components_of_a_long_path_and_of_large_stars(many_tasks):

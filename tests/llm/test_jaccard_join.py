@@ -11,14 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterlake.llm import jaccard_join, shingles
-from meterlake.llm.jaccard_join import Blocks, drop_near_duplicates, similar_groups
+from meterlake.llm.jaccard_join import Blocks, drop_near_duplicates, similar_groups, similar_pairs
 from meterlake.llm.shingles import Similarity, shingle_sets
 from tests.llm.corpora import components_of, documents, prose, reworded, rows_of
 
 
 def plain_set(text, words):
     tokens = (text or "").encode().lower().split()
-    return {tuple(tokens[at : at + words]) for at in range(max(len(tokens) - words + 1, 1)) if tokens}
+    starts = range(max(len(tokens) - words + 1, 1) if tokens else 0)
+    return {tuple(tokens[at : at + words]) for at in starts}
 
 
 def are_similar(one, other, threshold):
@@ -26,7 +27,7 @@ def are_similar(one, other, threshold):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("abAÉé\xa0\0 \t\r\n"), min_size=1, max_size=5), st.integers(1, 5))
+@given(st.lists(st.none() | st.text("abAÉé\xa0\0 \t\r\n"), max_size=5), st.integers(1, 5))
 def test_hashed_sets_and_their_bitmaps_agree_with_plain_sets(texts, words):
     hashed = shingle_sets(pa.array(["a", *texts]), words)
     plain = [plain_set(text, words) for text in ["a", *texts]]
@@ -73,11 +74,27 @@ def test_groups_match_brute_force(many_tasks, similarity, blocks):
     assert rows_of(found) == [(n, len(sets[n]), smallest[n]) for n in smallest]
 
 
+def test_pairs_hold_every_link_between_different_texts(many_tasks):
+    texts = [reworded(prose(200, n % 2), 50 + n, n) for n in range(80)]
+    sets = [plain_set(text, 5) for text in texts]
+    expected = [
+        (b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(range(80), 2)
+        if are_similar(sets[a], sets[b], 0.8)
+    ]
+    docs = documents(many_tasks, enumerate([*texts, texts[7], texts[7]]))
+    found = rows_of(similar_pairs(docs, blocks=Blocks(6)))
+    assert len(expected) > 500 and found == [*sorted(expected), (80, 7, 1), (81, 7, 1)]
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     gather, dealt_rows = jaccard_join.gather_tiles, []
-    monkeypatch.setattr(
-        jaccard_join, "gather_tiles", lambda dealt: dealt_rows.append(dealt.count()) or gather(dealt)
-    )
+
+    def counted(dealt):
+        dealt_rows.append(dealt.count())
+        return gather(dealt)
+
+    monkeypatch.setattr(jaccard_join, "gather_tiles", counted)
     base = prose(150, 1)
     docs = documents(spark, [(n, reworded(base, 150, n)) for n in range(2_000)])
     assert rows_of(similar_groups(docs, blocks=Blocks(8)), "component_id") == [(0,)] * 2_000
@@ -86,14 +103,16 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 def test_odd_rows_and_pairs_exactly_on_the_threshold(spark):
     ten, long_text = "a b c d e f g h i j", prose(150_000, 1)
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, ten), (6, ten[:-2].upper()), (7, ten[4:])]
+    rows = [(1, None), (2, None), (3, ""), (4, " \n")]
+    rows += [(5, ten), (6, ten[:-2].upper()), (7, ten[4:])]
     rows += [(8, long_text), (9, f"{long_text} more"), (None, ten, None), (10, "É"), (11, "é")]
     rows += [(12, "x y"), (12, "x y"), (13, "p q"), (14, "x\ty"), (14, "q p"), (14, "other words")]
     size = len(plain_set(long_text, 1))
     assert rows_of(similar_groups(documents(spark, rows), Similarity(1, 0.9))) == [
         (None, 10, None),
         *[(n, 0, n) for n in (1, 2, 3, 4)],
-        *[(5, 10, 5), (6, 9, 5), (7, 8, 7), (8, size, 8), (9, size + 1, 8), (10, 1, 10), (11, 1, 11)],
+        *[(5, 10, 5), (6, 9, 5), (7, 8, 7)],
+        *[(8, size, 8), (9, size + 1, 8), (10, 1, 10), (11, 1, 11)],
         *[(n, 2, 12) for n in (12, 12, 13, 14, 14, 14)],
     ]
 

@@ -50,7 +50,8 @@ def test_draws_fill_the_budget_epoch_by_epoch_and_interleave(many_tasks):
     powers = corpus.n_tokens.sum() ** drawn.exponent[0]
     for source, own in drawn.groupby("source"):
         weight, available = powers[source] / powers.sum(), corpus.get_group(source)
-        assert own.n_tokens.sum() == pytest.approx(0.9 * weight * corpus.n_tokens.sum().sum(), abs=10)
+        budget = 0.9 * weight * corpus.n_tokens.sum().sum()
+        assert own.n_tokens.sum() == pytest.approx(budget, abs=10)
         assert list(own.token_offset + own.n_tokens) == list(own.n_tokens.cumsum())
         *whole, last = (epoch for _, epoch in own.groupby("epoch"))
         assert all(sorted(epoch.doc_id) == list(available.doc_id) for epoch in whole)

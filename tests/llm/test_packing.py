@@ -34,7 +34,8 @@ def assigned_plainly(lengths, packing):
 @given(st.lists(st.integers(1, 80), max_size=40), st.sampled_from([1, 24, 32]))
 def test_the_longest_piece_goes_to_the_cheapest_sequence_with_room(lengths, max_tokens):
     packing = Packing(max_tokens, model_width=1)
-    assert assign_pieces(np.array(lengths, int), packing).tolist() == assigned_plainly(lengths, packing)
+    found = assign_pieces(np.array(lengths, int), packing)
+    assert found.tolist() == assigned_plainly(lengths, packing)
 
 
 def test_long_documents_are_spread_so_that_costs_are_even():
@@ -44,7 +45,8 @@ def test_long_documents_are_spread_so_that_costs_are_even():
 
 
 def test_every_id_comes_back_and_nothing_is_padded(spark):
-    texts = [None, "", "a <|endoftext|> b", prose(5_000, 0), *(prose(n % 40, n) for n in range(200))]
+    texts = [None, "", "a <|endoftext|> b", prose(5_000, 0)]
+    texts += [prose(n % 40, n) for n in range(200)]
     packing = Packing(max_tokens=64, shard_tokens=500)
     sequences = pack_documents(documents(spark, enumerate(texts)), TRAINING_TOKENIZER, packing)
     pieces = sequence_pieces(sequences).toArrow().to_pandas()

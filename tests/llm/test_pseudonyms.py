@@ -54,7 +54,8 @@ def shape(text):
 def test_the_network_permutes_any_domain_and_fixes_nothing(size):
     images = [Permutation(KEY).number("test", value, size) for value in range(size)]
     assert sorted(images) == list(range(size)) and all(n != image for n, image in enumerate(images))
-    assert [Permutation(KEY, True).number("test", image, size) for image in images] == list(range(size))
+    undo = Permutation(KEY, backwards=True)
+    assert [undo.number("test", image, size) for image in images] == list(range(size))
 
 
 def test_a_key_is_long_and_is_not_printed():

@@ -18,7 +18,8 @@ NAMES = (COUNTING_TOKENIZER, TRAINING_TOKENIZER)
 
 # What tokenizers treat specially: contractions, odd white space, marks, special strings.
 TRICKY = [
-    *" \n\t\r\x00\x01\x1c\x85\xa0   　́‍",
+    *" \n\t\r\x00\x01\x1c\x85\xa0",
+    *map(chr, (0x0301, 0x1680, 0x2003, 0x200D, 0x2028, 0x3000)),
     *"aZ19.,;:!?'-éΣİ中。䷀😀",
     *("  ", "'s", "'ll", "the", " the", "<|endoftext|>", "<|startoftext|>", "x" * 15, "y" * 300),
 ]
@@ -81,4 +82,5 @@ def test_every_row_is_counted_whole(spark):
         (doc_id, len((text or "").encode()), len(expected_ids(COUNTING_TOKENIZER, text)))
         for doc_id, text, *_ in rows
     ]
-    assert rows_of(counted, "doc_id", "n_bytes", "n_tokens") == expected[-1:] + sorted(expected[:-1])
+    found = rows_of(counted, "doc_id", "n_bytes", "n_tokens")
+    assert found == expected[-1:] + sorted(expected[:-1])

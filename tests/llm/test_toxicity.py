@@ -45,7 +45,8 @@ def test_odd_rows(spark, model):
     long_text, insult = prose(200_000, 1), insulting("you", 1)
     rows = [(1, None), (2, ""), (3, "?!"), (4, long_text), (5, insulting(long_text, 1))]
     docs = documents(spark, [*rows, (6, insult), (6, insult), (None, insult, None)])
-    _, scores, predicted = zip(*rows_of(score_toxicity(docs, model), "doc_id", "score", "predicted"))
+    scored = score_toxicity(docs, model)
+    _, scores, predicted = zip(*rows_of(scored, "doc_id", "score", "predicted"))
     assert predicted == (1, 0, 0, 0, 0, 1, 1, 1)
     assert scores[1:4] == (0, 0, 0) and scores[0] == scores[-1] == scores[-2]
 
