@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +38,16 @@ def bin_number(value: Column | str, width: float) -> Column:
     return F.when((quotient >= -(2.0**63)) & (quotient < 2.0**63), F.floor(quotient))
 
 
-def root_mean_square(value: Column, weight: Column, divisor: Column) -> Column:
-    """Aggregate ``sqrt(sum(weight * value**2) / divisor)``, even where the squares overflow."""
-    plain, shrunk = (
-        F.sqrt(F.try_divide(F.sum(weight * x * x), divisor)) for x in (value, value * SHRINK)
-    )
-    return F.coalesce(finite(plain), shrunk / SHRINK)
+def without_overflow(compute: Callable[[float], Column]) -> Column:
+    """What ``compute`` gives from values times a factor; they are shrunk only if need be."""
+    return F.coalesce(finite(compute(1.0)), compute(SHRINK) / SHRINK)
+
+
+def deviation_around(value: Column, centre: Column, weight: Column, divisor: Column) -> Column:
+    """Aggregate ``sqrt(sum(weight * (value - centre)**2) / divisor)``, whatever the magnitudes."""
+
+    def at_scale(factor: float) -> Column:
+        gap = value * factor - centre * factor
+        return F.sqrt(F.try_divide(F.sum(weight * gap * gap), divisor))
+
+    return without_overflow(at_scale)

@@ -7,7 +7,6 @@ otherwise as a sequence of joins.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
@@ -16,13 +15,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.models.convergence import Progress, StalledFitError
 from meterlake.operators.lookup import Lookup, join_null_safe
 from meterlake.sources.scratch import local_table, materialize, materialize_as_table
 
-log = logging.getLogger(__name__)
-
 ENTRIES_SOLVED_IN_MEMORY = 1_000_000
-MAX_ITERATIONS = 5_000
+
+# Without rounding the search takes a step per level at most, and its residual may rise until then.
+SPARE_STEPS = 50
 
 # The search ends when the squared residual has shrunk by this factor.
 TOLERANCE = 1e-22
@@ -106,9 +106,8 @@ def _solve_in_memory(equations: DataFrame, mean: float, penalty: float) -> DataF
     effect, residual = np.zeros(len(levels)), residual / scale
     direction = residual / weight
     norm, goal = residual @ direction, TOLERANCE * np.sum((totals / scale) ** 2 / weight)
-    for _ in range(MAX_ITERATIONS):
-        if not norm > goal:
-            break
+    progress = Progress(len(levels) + SPARE_STEPS)
+    while _goes_on(norm, goal, progress):
         product = (
             weight * direction
             + np.bincount(left, shared * direction[right], len(levels))
@@ -118,8 +117,6 @@ def _solve_in_memory(equations: DataFrame, mean: float, penalty: float) -> DataF
         effect, residual = effect + length * direction, residual - length * product
         norm, previous = residual @ (residual / weight), norm
         direction = residual / weight + norm / previous * direction
-    else:
-        log.warning("the effects were still improving after %d iterations", MAX_ITERATIONS)
 
     solved = [(*level, value) for level, value in zip(levels, (effect * scale).tolist())]
     schema = "factor string, level long, rows long, total double, effect double"
@@ -142,12 +139,12 @@ def _solve_by_joins(equations: DataFrame, mean: float, penalty: float) -> DataFr
     state = levels.withColumns({"effect": F.lit(0.0), "residual": unexplained})
     state = state.withColumn("direction", residual / weight)
     squared_total = F.sum((total / scale) ** 2 / weight)
-    norm, goal = state.agg(squared_residual, TOLERANCE * squared_total).first()
-    for _ in range(MAX_ITERATIONS):
-        if not norm > goal:
-            break
+    norm, goal, size = state.agg(squared_residual, TOLERANCE * squared_total, F.count("*")).first()
+    progress = Progress(size + SPARE_STEPS)
+    partners = materialize(pairs.groupBy(*OTHER_LEVEL).count())
+    while _goes_on(norm, goal, progress):
         directions = Lookup.of(state.select(*LEVEL, direction).toDF(*OTHER_LEVEL, "direction"))
-        pushed = directions.attach(pairs, OTHER_LEVEL).groupBy(*LEVEL)
+        pushed = directions.attach(pairs, OTHER_LEVEL, counts=partners).groupBy(*LEVEL)
         from_others = pushed.agg(F.sum(F.col("rows") * direction).alias("from_others"))
         state = materialize_as_table(join_null_safe(state, from_others, LEVEL, "left"))
         length = norm / state.agg(F.sum(direction * product)).first()[0]
@@ -158,6 +155,10 @@ def _solve_by_joins(equations: DataFrame, mean: float, penalty: float) -> DataFr
         state = state.withColumns(moved).drop("from_others")
         norm, previous = state.agg(squared_residual).first()[0], norm
         state = state.withColumn("direction", residual / weight + norm / previous * direction)
-    else:
-        log.warning("the effects were still improving after %d iterations", MAX_ITERATIONS)
     return state.select(*LEVEL, "rows", "total", (F.col("effect") * scale).alias("effect"))
+
+
+def _goes_on(norm: float, goal: float, progress: Progress) -> bool:
+    if norm > goal and progress.has_stalled(norm):
+        raise StalledFitError(f"the effects are stuck at a squared residual of {progress.lowest}")
+    return norm > goal

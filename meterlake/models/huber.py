@@ -6,9 +6,8 @@ fixed, and each pass over the rows is a single aggregation that serves every gro
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import clamp
+from meterlake.models.convergence import Progress, StalledFitError
 
-log = logging.getLogger(__name__)
-
-# Far beyond need: even a group of nothing but outliers rarely takes more than a hundred.
-MAX_PASSES = 500
+# Ten refused steps raise the damping from its least to 1, where every step must lower the loss.
+PATIENCE = 30
 
 
 @dataclass
@@ -39,6 +37,7 @@ class HuberFit:
     sums: Row | None = None
     damping: float = 1.0
     is_done: bool = False
+    progress: Progress = field(default_factory=lambda: Progress(PATIENCE))
 
     def advance(self, trial: Row, tolerance: float) -> None:
         """Take or refuse the step, given the sums at its end, and choose the next one."""
@@ -54,7 +53,13 @@ class HuberFit:
         self.step = scaled[0] / scale
         # Huge coefficients run out of digits before their steps get as small as the tolerance.
         is_lost = np.abs(self.step * scale).max() <= 1e-15 * np.abs(self.coefficients * scale).max()
-        self.is_done = is_lost or self.step @ self.sums.pull <= self.rows * tolerance**2
+        gain = self.step @ self.sums.pull
+        self.is_done = is_lost or gain <= self.rows * tolerance**2
+        if not self.is_done and self.progress.has_stalled(self.sums.loss):
+            # What is left to gain may be less than the rounding in the sum of the losses.
+            self.is_done = gain <= 1e-12 * abs(self.sums.loss) < np.inf
+            if not self.is_done:
+                raise StalledFitError(f"a Huber fit is stuck at a loss of {self.sums.loss}")
 
 
 def fit_huber(
@@ -62,8 +67,9 @@ def fit_huber(
 ) -> dict[int, HuberFit]:
     """Fit ``target`` on the features in each ``group``, a small whole number from 0 up.
 
-    A fit ends when a further step would move its fitted values by about ``tolerance`` or less.
-    The few columns needed are cached for the passes, of which there are usually about five.
+    A fit ends when a further step would move its fitted values by about ``tolerance`` or less, and
+    raises an error if it gets stuck before. The few columns needed are cached for the passes, of
+    which there are usually about five.
     """
     points = points.select("group", "target", *features).persist()
     try:
@@ -91,7 +97,7 @@ def _search(
     zeros = np.zeros(len(features) + 1)
     fits = {row.group: HuberFit(row.rows, _is_determined(row), zeros, zeros) for row in results}
 
-    for _ in range(MAX_PASSES):
+    while True:
         for result in results:
             fits[result.group].advance(result, tolerance)
         trials = {g: fit.coefficients + fit.step for g, fit in fits.items() if not fit.is_done}
@@ -100,8 +106,6 @@ def _search(
         unfinished = points.where(F.array_contains(F.lit(list(trials)), F.col("group")))
         fitted = unfinished.withColumn("fitted", linear_prediction(trials, features))
         results = fitted.groupBy("group").agg(*sums).collect()
-    log.warning("a Huber fit was still improving after %d passes", MAX_PASSES)
-    return fits
 
 
 def _feature_statistics(features: Sequence[str]) -> list[Column]:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterlake.functions.numeric import clamp, finite, is_finite, root_mean_square
+from meterlake.functions.numeric import clamp, deviation_around, finite, is_finite
 from meterlake.functions.trips import duration_minutes, is_plausible_ride, pickup_hour, weekday
 from meterlake.models.effects import fit_effects
 from meterlake.models.huber import fit_huber, linear_prediction
@@ -49,8 +49,9 @@ def clipped_monthly_avg_amount(trips: DataFrame, deviations: float = 4.0) -> Dat
             history = sizes.setdefault(kept.month, [])
             history.append(kept.n)
             # The margin keeps an amount that lies exactly on the limit, despite rounding.
-            reach = deviations * spread * (1 + 1e-12)
-            narrowed = max(kept.least, kept.mean - reach), min(kept.greatest, kept.mean + reach)
+            half_reach = spread / 2 * deviations * (1 + 1e-12)
+            low, high = (2 * (kept.mean / 2 + way) for way in (-half_reach, half_reach))
+            narrowed = max(kept.least, low), min(kept.greatest, high)
             if spread and narrowed != (kept.least, kept.greatest):
                 limits[kept.month] = narrowed
             else:
@@ -156,7 +157,7 @@ def _kept_amounts(
         F.max(value).alias("greatest"),
     ).collect()
     mean = _of_month({row.month: row.mean for row in summaries})
-    spreads = dict(kept.agg(root_mean_square(value - mean, count, F.sum(count))).collect())
+    spreads = dict(kept.agg(deviation_around(value, mean, count, F.sum(count))).collect())
     return [(row, spreads[row.month] if row.least < row.greatest else 0.0) for row in summaries]
 
 

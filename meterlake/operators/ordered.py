@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlake.functions.numeric import root_mean_square
+from meterlake.functions.numeric import SHRINK, deviation_around, without_overflow
 from meterlake.operators.lookup import Lookup
 from meterlake.sources.scratch import materialize
 
@@ -75,8 +75,9 @@ def percentile(fraction: float) -> Column:
 
 
 def weighted_mean() -> Column:
-    """Aggregate value counts to the mean of the counted values."""
-    return F.sum(F.col("value") * F.col("count")) / F.sum("count")
+    """Aggregate value counts to the mean of the counted values, even where their sum overflows."""
+    value, count = F.col("value"), F.col("count")
+    return without_overflow(lambda factor: F.sum(value * factor * count) / F.sum(count))
 
 
 def mid_rank() -> Column:
@@ -87,15 +88,17 @@ def mid_rank() -> Column:
 def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From value counts, each group's size, mean, sample deviation, extremes and quartiles."""
     value, count = F.col("value"), F.col("count")
-    mean = F.col("total_sum") / F.col("total_count")
-    deviation = F.when(count == F.col("total_count"), 0.0).otherwise(value - mean)
+    sums = {1.0: "sum", SHRINK: "shrunk_sum"}
+    summed = counts.withColumns({name: value * factor * count for factor, name in sums.items()})
+    mean = without_overflow(lambda factor: F.col(f"total_{sums[factor]}") / F.col("total_count"))
+    centre = F.when(count == F.col("total_count"), value).otherwise(mean)
     return (
-        running_totals(counts.withColumn("sum", value * count), keys, ["count", "sum"])
+        running_totals(summed, keys, ["count", *sums.values()])
         .groupBy(*keys)
         .agg(
             F.sum(count).alias("n"),
             F.max(mean).alias("mean"),
-            root_mean_square(deviation, count, F.sum(count) - 1).alias("stddev"),
+            deviation_around(value, centre, count, F.sum(count) - 1).alias("stddev"),
             F.min(value).alias("min"),
             *(percentile(fraction).alias(name) for name, fraction in QUARTILES.items()),
             F.max(value).alias("max"),

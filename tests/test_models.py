@@ -3,10 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from meterlake import ANALYSIS_PERIOD
 from meterlake.models import anomalies, demand, effects, party_size, prices, queries, segments
+from meterlake.models.convergence import Progress, StalledFitError
+from meterlake.models.huber import HuberFit
 from meterlake.sources import feed
 from meterlake.sources.scratch import local_table
 from tests.builders import processed
@@ -56,6 +59,12 @@ def test_clipping_goes_on_until_nothing_is_removed(spark):
     assert on_the_limit.kept == 17
 
 
+@pytest.mark.parametrize("wild", [[1.7e308] * 2, [-1.7e308] * 2, [1.7e308, -1.7e308]])
+def test_clipping_removes_amounts_whose_sum_overflows(spark, wild):
+    trips = processed(spark, [("2023-01-05", amount) for amount in [10.0, 20.0] * 500 + wild])
+    assert prices.clipped_monthly_avg_amount(trips).collect() == [(1, 1_002, 1_000, 1, 15.0, 5.0)]
+
+
 def test_the_robust_fit_is_the_minimum(spark, data_dir):
     months = dict(list(select(data_dir, RIDES).groupby("month")))
     fits = queries.robust_amount_fit(spark, data_dir).collect()
@@ -79,11 +88,31 @@ def test_the_robust_fit_on_wild_tiny_and_dependent_months(spark):
     assert [tuple(fit) for fit in fits[3:]] == [(month, 8, None, None, None) for month in (4, 5)]
 
 
-def test_the_robust_fit_ends_when_amounts_are_too_large_to_resolve(spark, caplog):
+def test_the_robust_fit_ends_when_amounts_are_too_large_to_resolve(spark):
     huge = [(d, m, 1e30 * (3 + 2 * d + m / 7)) for d in (1, 2, 5) for m in (4, 9, 30)]
     (fit,) = prices.robust_amount_fit(rides(spark, {1: huge})).collect()
     assert fit[2:] == pytest.approx((3e30, 2e30, 1e30 / 7))
-    assert "still improving" not in caplog.text
+
+
+def test_a_search_goes_on_for_as_long_as_it_improves():
+    progress = Progress(patience=3)
+    assert not any(progress.has_stalled(-(step // 3)) for step in range(30_000))
+    assert progress.has_stalled(float("nan"))
+
+
+def test_a_robust_fit_that_is_stuck_raises():
+    fit = HuberFit(rows=9, is_determined=True, coefficients=np.zeros(1), step=np.zeros(1))
+    with pytest.raises(StalledFitError):
+        for _ in range(100):
+            fit.advance(Row(loss=5.0, pull=[1.0], inner=[1.0], outer=[0.0]), tolerance=1e-8)
+
+
+def test_effects_that_are_stuck_raise(spark, monkeypatch):
+    monkeypatch.setattr(effects, "Progress", lambda patience: Progress(2, lowest=0.0))
+    chain = [(n // 2, (n + 1) // 2, float(n * n % 7)) for n in range(24)]
+    rows = local_table(spark, chain, "a int, b int, y double")
+    with pytest.raises(StalledFitError):
+        effects.fit_effects(rows, F.col("y"), {"a": F.col("a"), "b": F.col("b")})
 
 
 def test_mix_adjustment_matches_dense_least_squares(spark, data_dir):
@@ -179,6 +208,16 @@ def test_the_forecast_stands_beside_true_counts_and_the_baseline(spark, data_dir
     assert may.forecast_trips.min() >= 0 and errors.forecast_trips <= 1.1 * errors.baseline_trips
 
 
+def test_the_trips_of_may_move_no_forecast(spark, sample_dir):
+    trips = feed.period_trips(spark, sample_dir)
+    plain, without_may, doubled = (
+        demand.hourly_demand_forecast(rows, ANALYSIS_PERIOD).drop("actual_trips")
+        for rows in (trips, trips.where("month < 5"), trips.union(trips.where("month = 5")))
+    )
+    assert_same_rows(without_may, plain)
+    assert_same_rows(doubled, plain)
+
+
 def test_the_forecast_follows_a_trend_through_storms_and_spikes():
     random, days = np.random.default_rng(5), np.arange(151)
     expected = random.uniform(200, 2_000, (7, 24))[days % 7] * (1 + days[:, None] / 1_000)
