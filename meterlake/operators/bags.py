@@ -28,13 +28,16 @@ def count_both_sides(left: DataFrame, right: DataFrame, columns: Sequence[str])
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, and drop that column.
 
-    The copies of one row are made in chunks that are spread over all tasks.
+    Copies are made where the row lies, up to one chunk of them. Only the further chunks of a row
+    that needs more are shuffled, to be made by many tasks. ``rows`` is read twice, which for the
+    result of a shuffle means its files and not its input.
     """
-    wanted, start = F.col(copies), F.col("chunk_start")
-    chunks = rows.where(wanted > 0).withColumn(
-        "chunk_start", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(COPIES_PER_CHUNK)))
-    )
-    # A fixed number of tasks, since adaptive execution would size them before the rows multiply.
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-    in_chunk = F.sequence(F.lit(1), F.least(wanted - start, F.lit(COPIES_PER_CHUNK)))
-    return spread.withColumn("copy", F.explode(in_chunk)).drop(copies, "chunk_start", "copy")
+    wanted, start, chunk = F.col(copies), F.col("chunk_start"), F.lit(COPIES_PER_CHUNK)
+    later_starts = F.sequence(chunk, F.greatest(wanted - 1, chunk), chunk)
+    later = rows.where(wanted > chunk).withColumn("chunk_start", F.explode(later_starts))
+    # The number of tasks is stated, since adaptive execution would size them before rows multiply.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = rows.where(wanted > 0).withColumn("chunk_start", F.lit(0))
+    chunks = first.union(later.repartition(tasks, *later.columns))
+    in_chunk = F.sequence(F.lit(1), F.least(wanted - start, chunk))
+    return chunks.withColumn("copy", F.explode(in_chunk)).drop(copies, "chunk_start", "copy")

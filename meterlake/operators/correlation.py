@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.ordered import measure_counts, mid_rank, running_totals
-from meterlake.sources.scratch import local_table
+from meterlake.sources.scratch import local_table, materialize
 
 # Beyond these magnitudes, sums of squares may overflow or vanish.
 SAFE_MAGNITUDES = (1e-100, 1e100)
@@ -38,13 +38,14 @@ def pearson_pairs(measures: DataFrame) -> DataFrame:
 def with_ranks(measures: DataFrame) -> DataFrame:
     """Replace every value by its exact rank in its column; ties share the mean of their ranks."""
     names = measures.columns
-    counts = measure_counts(measures, {name: F.col(name) for name in names})
+    counts = materialize(measure_counts(measures, {name: F.col(name) for name in names}))
     running = running_totals(counts.dropna(subset="value"), ["column_name"])
     ranks = Lookup.of(running.select("column_name", "value", mid_rank().alias("rank")))
     for name in names:
-        of_column = ranks.part(F.col("column_name") == name, F.col("value").alias(name), "rank")
-        measures = of_column.attach(measures, [name], "left").withColumn(name, F.col("rank"))
-        measures = measures.drop("rank")
+        is_own, value = F.col("column_name") == name, F.col("value").alias(name)
+        own_counts = counts.where(is_own).select(value, "count")
+        ranked = ranks.part(is_own, value, "rank").attach(measures, [name], "left", own_counts)
+        measures = ranked.withColumn(name, F.col("rank")).drop("rank")
     return measures
 
 

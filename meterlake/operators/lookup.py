@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,6 +22,10 @@ HOT_KEYS = 10_000
 # At most this many keys are written into a filter.
 FILTER_KEYS = 1_000
 
+# A Bloom filter has at most this many words of 64 bits, so it always fits a broadcast.
+BLOOM_WORDS = 2**21
+BLOOM_BITS_PER_KEY = 3
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -44,6 +49,11 @@ class Lookup:
         table = materialize(table)
         return cls(table, _fits_a_broadcast(table))
 
+    @classmethod
+    def of_collected(cls, spark: SparkSession, table: pa.Table) -> Lookup:
+        """A table that Python holds, which takes no job to measure."""
+        return cls(spark.createDataFrame(table), table.nbytes <= BROADCAST_BYTES)
+
     @property
     def side(self) -> DataFrame:
         """The table for a join without hot keys: broadcast if it is small, and else shuffled."""
@@ -93,6 +103,23 @@ class Lookup:
         return join_null_safe(dealt, repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among the ``wanted`` ones, and a few more, without a shuffle of rows.
+
+    This is a Bloom filter of bounded size. It lets about one other row in a thousand pass for two
+    million wanted keys, and one in twenty for twenty million.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6 * BLOOM_BITS_PER_KEY), F.lit(BLOOM_WORDS))
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    # A semi join would be pushed into each branch of a union, with a filter of its own.
+    return rows.join(bloom, is_set).drop("_word", "_bits")
+
+
 def with_share(counts: DataFrame, within: Sequence[str], count: str, name: str) -> DataFrame:
     """Add each row's share of its group's total count, without moving a group into one task."""
     counts = materialize(counts)

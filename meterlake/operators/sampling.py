@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.lookup import Lookup
 
-# About one row in this many is shuffled, however large a stratum is.
-BUCKETS_PER_CANDIDATE = 16
+# Buckets are measured on a part of the rows that leaves about this many in each.
+MEASURED_PER_BUCKET = 30
 
 
 def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -21,6 +21,8 @@ def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed:
     the seed, and the first ``size`` to finish are drawn. Of ``c`` copies the first finishes after
     an exponential time divided by ``c``, the next after a further one divided by ``c - 1``, and so
     on. Repeated rows thus get their fair chance although few of their copies are ever spelled out.
+
+    Of a stratum's ``n`` rows only some multiple of ``sqrt(n * size)`` are shuffled.
     """
     if size < 1:
         raise ValueError("a sample needs a size of at least 1")
@@ -35,20 +37,19 @@ def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed:
     candidates = size + 10 * math.sqrt(size) + 100
     # Hash functions skip nulls, so the places of the nulls are hashed as well.
     row_hash = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
-    bucket = F.pmod("row_hash", F.lit(int(candidates * BUCKETS_PER_CANDIDATE)))
-    hashed = rows.withColumn("row_hash", row_hash).withColumn("bucket", bucket)
-
-    # A row has at most as many copies as its bucket has rows, which rules most rows out early.
-    share = candidates / F.sum("bucket_rows").over(Window.partitionBy(*strata))
-    buckets = (
-        hashed.groupBy(*strata, "bucket")
-        .agg(F.count("*").alias("bucket_rows"))
-        .withColumn("deadline", F.coalesce(-F.log1p(-share), F.lit(math.inf)))
+    n = F.col("count")
+    buckets = F.ceil(F.sqrt(n * candidates))
+    plans = rows.groupBy(*strata).count().select(
+        *strata,
+        F.coalesce(-F.log1p(-candidates / n), F.lit(math.inf)).alias("deadline"),
+        buckets.alias("buckets"),
+        F.least(MEASURED_PER_BUCKET * buckets / n, F.lit(1.0)).alias("measured_share"),
+        F.least(n / buckets, F.lit(MEASURED_PER_BUCKET)).alias("usual"),
     )
+    hashed = Lookup.of(plans).attach(rows, strata).withColumn("row_hash", row_hash)
     contenders = (
-        Lookup.of(buckets)
-        .attach(hashed, [*strata, "bucket"])
-        .where(wait_for(F.lit(1)) / F.col("bucket_rows") <= deadline)
+        _with_most_copies(hashed, strata)
+        .where(wait_for(F.lit(1)) / F.col("most_copies") <= deadline)
         .groupBy(*columns, "row_hash", "deadline")
         .agg(F.count("*").alias("copies"))
         .where(wait_for(F.lit(1)) / copies <= deadline)
@@ -65,3 +66,20 @@ def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed:
         .where(F.col("place") <= size)
         .select(*columns)
     )
+
+
+def _with_most_copies(hashed: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Bound each row's copies by the size of its hash bucket, which rules most rows out early.
+
+    Where buckets are measured on a random part of the rows, the bound has so wide a margin that it
+    fails less than once in 1e12 times. Which part that is therefore has no say in the result.
+    """
+    keys, share, usual = [*strata, "bucket"], F.col("measured_share"), F.col("usual")
+    ordinary = usual + 3 * F.sqrt(usual) + 1
+    bucketed = hashed.withColumn("bucket", F.pmod("row_hash", "buckets"))
+    part = bucketed.where(F.rand(0) < share)
+    measured = part.groupBy(*keys, "usual").agg(F.count("*").alias("seen"))
+    crowded = Lookup.of(measured.where(F.col("seen") > ordinary).drop("usual"))
+    seen = F.coalesce("seen", ordinary)
+    most = (seen + 8 * F.sqrt(seen * (1 - share)) + 30 * F.sqrt(1 - share)) / share
+    return crowded.attach(bucketed, keys, "left").withColumn("most_copies", most)

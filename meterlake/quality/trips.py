@@ -12,10 +12,9 @@ from meterlake.functions.numeric import finite, is_finite
 from meterlake.functions.trips import rejection_reason
 from meterlake.operators import ordered
 from meterlake.operators.conform import with_partition_columns
-from meterlake.operators.lookup import Lookup
+from meterlake.operators.lookup import Lookup, possible_matches
 from meterlake.period import Period
 from meterlake.schema import CHARGES, PARTITION_COLUMNS, TRIP_VALUES
-from meterlake.sources.scratch import materialize
 
 # Differences up to these sizes, in dollars, are put down to rounding.
 TOTAL_TOLERANCE = 0.005
@@ -25,38 +24,30 @@ FENCE_TOLERANCE = 0.001
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The trips that occur more than once, and in how many deliveries their copies came.
 
-    Counting distinct deliveries would shuffle all trips twice. The lowest and highest id settle
-    nearly every group; only the rows of the few others are looked at again.
+    The trips are read once. Both aggregations combine in the map tasks, so a trip with a billion
+    copies costs no more than any other.
     """
-    delivery, lowest = F.col("delivery_id"), F.min("delivery_id").alias("lowest_delivery_id")
-    copies = F.count("*")
-    obvious_files = F.when(F.min(delivery) == F.max(delivery), 1).when(copies == 2, copies)
-    groups = trips.groupBy(*TRIP_VALUES).agg(
-        copies.alias("copies"), obvious_files.alias("files"), lowest
+    by_delivery = trips.groupBy(*TRIP_VALUES, "delivery_id").count()
+    groups = by_delivery.groupBy(*TRIP_VALUES).agg(
+        F.sum("count").alias("copies"),
+        F.count("delivery_id").alias("files"),
+        F.min("delivery_id").alias("lowest_delivery_id"),
     )
-    repeats = materialize(groups.where(F.col("copies") > 1))
-
-    unsettled = repeats.where(F.col("files").isNull()).select(*TRIP_VALUES)
-    if unsettled.isEmpty():
-        return repeats
-    recounted = (
-        Lookup.of(unsettled)
-        .attach(trips.select(*TRIP_VALUES, delivery), TRIP_VALUES)
-        .groupBy(*TRIP_VALUES)
-        .agg(copies.alias("copies"), F.count_distinct(delivery).alias("files"), lowest)
-    )
-    return repeats.where(F.col("files").isNotNull()).unionByName(recounted)
+    return groups.where(F.col("copies") > 1)
 
 
 def reversal_matching(trips: DataFrame) -> DataFrame:
     """Match negative amounts with charges of the same vendor, times and size.
 
-    One charge answers one reversal. Both are counted per group, so no pairs are ever formed.
+    One charge answers one reversal. Both are counted per group, so no pairs are ever formed. Few
+    trips are reversed, so a Bloom filter of the reversals keeps the others out of the shuffle.
     """
     amount, charges, reversals = F.col("total_amount"), F.col("charges"), F.col("reversals")
+    keys = ["vendorid", "pickup_datetime", "dropoff_datetime", "amount"]
+    paid = trips.where(is_finite(amount) & (amount != 0)).withColumn("amount", F.abs(amount))
     return (
-        trips.where(is_finite(amount) & (amount != 0))
-        .groupBy("vendorid", "pickup_datetime", "dropoff_datetime", F.abs(amount).alias("amount"))
+        possible_matches(paid, paid.where(amount < 0), keys)
+        .groupBy(*keys)
         .agg(F.count_if(amount > 0).alias("charges"), F.count_if(amount < 0).alias("reversals"))
         .where(reversals > 0)
         .withColumn("unmatched_reversals", F.greatest(reversals - charges, F.lit(0)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -44,6 +46,26 @@ def write_raw(path: Path, trips: list[Trip], old_layout: bool = False, **extra)
         os.utime(path, (replaced_at + 60, replaced_at + 60))
 
 
+def damage_pages(path: Path) -> None:
+    """Garble a file's data but not its footer, size or time. The damage is made up for the test."""
+    before, content = path.stat(), path.read_bytes()
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + b"\xff" * (footer_start - 4) + content[footer_start:])
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
     """Hand a table to Spark with its times kept as wall-clock times."""
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))

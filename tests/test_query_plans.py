@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from meterlake import ANALYSIS_PERIOD
+from meterlake.operators.correlation import with_ranks
 from meterlake.quality import queries as quality
+from meterlake.quality import trips as trip_checks
 from meterlake.reports import queries as reports
 from meterlake.sources import feed, scratch
 from meterlake.sources import queries as sources
 from meterlake.sources.dataset import in_months, read_dataset, read_period, write_dataset
-from tests.builders import data_files
+from meterlake.sources.files import FileSystem
+from tests.builders import data_files, jobs_run_by
 
 
 @pytest.fixture
@@ -49,7 +52,8 @@ def test_month_filters_prune_partitions(spark, sample_dir, tmp_path, plan_of):
         (reports.measure_histogram, 1),
         (reports.approx_measure_quantiles, 2),
         (reports.approx_frequent_amounts, 2),
-        (quality.reversal_matching, 1),
+        (quality.reversal_matching, 2),
+        (quality.repeated_trips, 2),
         (quality.total_amount_check, 1),
         (quality.reissue_diff, 1),
         (quality.amount_outliers, 0),
@@ -61,6 +65,17 @@ def test_trips_stay_in_the_jvm_and_are_rarely_shuffled(spark, sample_dir, plan_o
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_repeated_trips_scans_each_layout_once_and_stores_nothing(spark, sample_dir, plan_of):
+    trips = feed.trips(spark, sample_dir, keep=["delivery_id"])
+    assert jobs_run_by(spark, lambda: trip_checks.repeated_trips(trips)) == 0
+    assert len(re.findall(r"\(\d+\) Scan", plan_of(trip_checks.repeated_trips(trips)))) == 2
+
+
+def test_large_lookups_join_the_scan_and_no_copy(spark, nothing_is_small, sample_dir, plan_of):
+    measures = feed.trips(spark, sample_dir).select("passenger_count", "total_amount")
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(with_ranks(measures)))) == 2
+
+
 def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(setting)
@@ -84,3 +99,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_scratch_tables_go_with_their_job_unless_they_are_kept(spark):
+    with scratch.ScratchTables() as tables:
+        passing, kept = tables.store(spark.range(2)), tables.keep(tables.store(spark.range(3)))
+    (uri, *_), rows = passing.inputFiles(), kept.count()
+    assert rows == 3 and not FileSystem(spark, uri).exists(uri)
