@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.period import ANALYSIS_PERIOD
-from meterlake.reports import amounts, distributions, estimates, passengers, previews
+from meterlake.reports import amounts, distributions, estimates, passengers, previews, routes
 from meterlake.sources import feed
 from meterlake.sources.scratch import scratch_folder
 
@@ -55,6 +55,11 @@ def passengers_on_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.passengers_on_board(feed.trips(spark, data_dir), ANALYSIS_PERIOD)
 
 
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period's demand, return traffic, mean amount and median duration for every route."""
+    return routes.zone_pair_flows(feed.period_trips(spark, data_dir, keep=routes.ROUTE))
+
+
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of passengers, amount and duration, with exact quartiles."""
     return distributions.describe_measures(feed.trips(spark, data_dir))

@@ -27,6 +27,7 @@ def test_query_agrees_with_sql(spark, request, tables, name):
         "repeated_trips",
         "replace_reissued_files",
         "stream_late_trips",
+        "zone_pair_flows",
     ],
 )
 def test_query_agrees_when_nothing_counts_as_small(many_tasks, nothing_is_small, odd_dir, name):
