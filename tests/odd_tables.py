@@ -71,7 +71,7 @@ def write(folder: Path, rows: int, seed: int = 7) -> str:
         own = [_trip(draw, is_old_layout) for _ in range(rows // 2)]
         trips = own + shared + shared[:1] * (rows // 3)
         records = [{"delivery_id": draw.choice(ids), **trip} for trip in trips]
-        return pa.Table.from_pylist(records, _schema(is_old_layout))
+        return pa.Table.from_pylist(records, stored_schema(is_old_layout))
 
     pq.write_table(typed([1, 9, 99], True), folder / feed.JANUARY)
     pq.write_table(typed([1, 2, 3, 6], False), folder / feed.MAIN, row_group_size=200)
@@ -136,7 +136,7 @@ def _trip(draw: random.Random, is_old_layout: bool = False) -> dict:
     }
 
 
-def _schema(is_old_layout: bool) -> pa.Schema:
+def stored_schema(is_old_layout: bool) -> pa.Schema:
     code, count = (pa.int64(), pa.float64()) if is_old_layout else (pa.int32(), pa.int64())
     return pa.schema(
         {
