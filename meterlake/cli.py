@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, demand, party_size, prices, segments
 from meterlake.period import ANALYSIS_PERIOD, Period
-from meterlake.plans import analysis, append, compaction, etl, ingest, reissue, summary
+from meterlake.plans import analysis, append, compaction, etl, ingest, reissue, summary, widening
 from meterlake.quality import completeness, profile, raw_files
 from meterlake.quality import deliveries as delivery_checks
 from meterlake.quality import trips as trip_checks
-from meterlake.reports import amounts, distributions, estimates, passengers, previews
+from meterlake.reports import amounts, distributions, estimates, passengers, previews, routes
 from meterlake.schema import CHARGES
 from meterlake.session import build_session
 from meterlake.sources import catalog, raw
 from meterlake.sources.dataset import read_dataset, read_period
-from meterlake.sources.files import require_outside
+from meterlake.sources.files import FileSystem, require_outside
 from meterlake.sources.landing import open_landing
 from meterlake.streaming import closed_hours, live_reports, loads
-from meterlake.streaming.runner import stream_layout, stream_trips
+from meterlake.streaming.runner import stream_files
 
 ZONES = ("pulocationid", "dolocationid")
 
@@ -38,6 +38,7 @@ PERIOD_REPORTS = {
     estimates.approx_measure_quantiles: (),
     previews.ordered_preview: (),
     previews.chart_sample: (),
+    routes.zone_pair_flows: ZONES,
     completeness.vendor_feed_gaps: (),
     completeness.unusual_days: (),
     trip_checks.cleaned_monthly_avg_amount: (),
@@ -80,8 +81,8 @@ ARGUMENTS = {
     "late": {"help": "the folder for late trips"},
     "folder": {"help": "the folder that holds the stored result"},
     "checkpoint": {"help": "the folder in which this stream remembers its progress"},
-    "layouts": {"nargs": "+", "help": "a folder, pattern or file for each stored layout"},
-    "layout": {"help": "a folder, pattern or file of one stored layout"},
+    "sources": {"nargs": "+", "help": "folders, patterns or files, of any layouts"},
+    "columns": {"nargs": "+", "help": "the raw columns to publish from now on"},
     "delivery_log": {"help": "the delivery log"},
     "like": {"help": "a file with the expected schema"},
     "year": {"type": int},
@@ -90,7 +91,8 @@ ARGUMENTS = {
     "trips": {"help": "the processed dataset, or with --from-raw a folder of raw files"},
     "--from-raw": {"action": "store_true", "help": "read raw files, which have all columns"},
     "--log": {"help": "the delivery log; without it each file is one delivery"},
-    "--table": {"default": catalog.DEFAULT_TABLE, "help": "default: %(default)s"},
+    "--table": {"help": f"the external table; default: {catalog.DEFAULT_TABLE}"},
+    "--with-source": {"action": "store_true", "help": "also publish each trip's file name"},
     "--period": {"type": Period.parse, "default": ANALYSIS_PERIOD, "help": "default: %(default)s"},
     "--target-mb": {"type": int, "default": 128, "help": "default: %(default)s"},
     "--wait-hours": {"type": int, "default": 24, "help": "default: %(default)s"},
@@ -108,6 +110,7 @@ def command(name: str) -> Callable[[Command], Command]:
 @command("run")
 def _run(spark, landing, raw_zone, processed, table, period, log):
     """Collect, transform and publish, then report the monthly means."""
+    table = table or catalog.DEFAULT_TABLE
     return analysis.landing_to_report(spark, landing, raw_zone, processed, table, period, log)
 
 
@@ -124,21 +127,21 @@ def _history(spark, raw_zone):
 
 
 @command("etl")
-def _etl(spark, raw_zone, processed):
+def _etl(spark, raw_zone, processed, table, with_source):
     """Replace the processed dataset with the rows of the raw files."""
-    etl.run_etl(spark, raw_zone, processed)
+    etl.run_etl(spark, raw_zone, processed, table=table, with_source=with_source)
 
 
 @command("validate")
-def _validate(spark, raw_zone, processed, quarantine, period):
+def _validate(spark, raw_zone, processed, quarantine, period, table):
     """Like etl, but send unsound trips to a quarantine."""
-    etl.validate_and_quarantine(spark, raw_zone, processed, quarantine, period)
+    etl.validate_and_quarantine(spark, raw_zone, processed, quarantine, period, table=table)
 
 
 @command("table")
 def _table(spark, processed, table):
     """Declare the external table if absent, and register its partitions."""
-    catalog.declare_table(spark, processed, table)
+    catalog.declare_table(spark, processed, table or catalog.DEFAULT_TABLE)
 
 
 @command("explore")
@@ -153,22 +156,28 @@ def _append(spark, landing, processed, table, log):
     append.append_new_files(open_landing(spark, landing, log), processed, table)
 
 
+@command("add-columns")
+def _add_columns(spark, landing, processed, columns, table, log):
+    """Like append, but publish more raw columns from now on."""
+    widening.add_published_columns(open_landing(spark, landing, log), processed, columns, table)
+
+
 @command("replace")
-def _replace(spark, landing, processed, log):
+def _replace(spark, landing, processed, table, log):
     """Add new files and replace reissued ones."""
-    reissue.replace_reissued_files(open_landing(spark, landing, log), processed)
+    reissue.replace_reissued_files(open_landing(spark, landing, log), processed, table)
 
 
 @command("backfill")
-def _backfill(spark, landing, processed, year, month, log):
+def _backfill(spark, landing, processed, year, month, table, log):
     """Rebuild one month from the current files."""
-    reissue.backfill_month(open_landing(spark, landing, log), processed, year, month)
+    reissue.backfill_month(open_landing(spark, landing, log), processed, year, month, table)
 
 
 @command("merge")
-def _merge(spark, landing, processed, log):
+def _merge(spark, landing, processed, table, log):
     """Add the trips of overlapping deliveries that the dataset lacks."""
-    append.merge_unseen_trips(open_landing(spark, landing, log).select().trips(), processed)
+    append.merge_unseen_trips(open_landing(spark, landing, log).select().trips(), processed, table)
 
 
 @command("summary")
@@ -179,9 +188,9 @@ def _summary(spark, landing, folder, log):
 
 
 @command("compact")
-def _compact(spark, processed, target_mb):
+def _compact(spark, processed, target_mb, table):
     """Merge the small files of each month."""
-    compaction.compact_partitions(spark, processed, target_mb * 2**20)
+    compaction.compact_partitions(spark, processed, target_mb * 2**20, table)
 
 
 @command("report")
@@ -266,54 +275,49 @@ def _check_published(spark, landing, processed, log):
 
 
 @command("stream-trips")
-def _stream_trips(spark, processed, checkpoint, layouts):
+def _stream_trips(spark, processed, checkpoint, sources, table):
     """Append the trips of newly landed files."""
-    loads.load_trips(stream_trips(spark, layouts), processed, checkpoint)
-
-
-@command("stream-folder")
-def _stream_folder(spark, raw_zone, processed, checkpoint):
-    """Append the trips of new files from one folder that mixes layouts."""
-    loads.load_raw_folder(spark, raw_zone, processed, checkpoint)
+    loads.load_trips(stream_files(spark, sources), processed, checkpoint, table)
 
 
 @command("stream-distinct")
-def _stream_distinct(spark, processed, checkpoint, layouts):
+def _stream_distinct(spark, processed, checkpoint, sources, table):
     """Append only the trips that were never seen before."""
-    loads.load_distinct_trips(stream_trips(spark, layouts), processed, checkpoint)
+    loads.load_distinct_trips(stream_files(spark, sources), processed, checkpoint, table)
 
 
 @command("stream-late")
-def _stream_late(spark, delivery_log, processed, late, checkpoint, layouts):
+def _stream_late(spark, delivery_log, processed, late, checkpoint, sources, table):
     """Append new trips, but set aside those from before their file's month."""
-    trips = stream_trips(spark, layouts, keep=["delivery_id"])
-    loads.route_late_trips(trips, spark.read.parquet(delivery_log), processed, late, checkpoint)
+    files, log = stream_files(spark, sources), spark.read.parquet(delivery_log)
+    loads.route_late_trips(files, log, processed, late, checkpoint, table)
 
 
 @command("stream-text")
-def _stream_text(spark, processed, quarantine, checkpoint, layout):
+def _stream_text(spark, processed, quarantine, checkpoint, sources, table):
     """Append new text exports, and quarantine the rows that can't be read."""
-    loads.load_with_quarantine(stream_layout(spark, layout), processed, quarantine, checkpoint)
+    files = stream_files(spark, sources)
+    loads.load_with_quarantine(files, processed, quarantine, checkpoint, table)
 
 
 @command("stream-monthly")
-def _stream_monthly(spark, folder, checkpoint, layouts, period):
+def _stream_monthly(spark, folder, checkpoint, sources, period):
     """Update the monthly mean amounts."""
-    live_reports.update_monthly_amounts(stream_trips(spark, layouts), folder, checkpoint, period)
+    live_reports.update_monthly_amounts(stream_files(spark, sources), folder, checkpoint, period)
     return live_reports.read_monthly_amounts(spark, folder)
 
 
 @command("stream-sliding")
-def _stream_sliding(spark, folder, checkpoint, layouts):
+def _stream_sliding(spark, folder, checkpoint, sources):
     """Update the trips and passengers of the last hour, every quarter hour."""
-    live_reports.update_sliding_passengers(stream_trips(spark, layouts), folder, checkpoint)
+    live_reports.update_sliding_passengers(stream_files(spark, sources), folder, checkpoint)
     return live_reports.read_sliding_passengers(spark, folder)
 
 
 @command("stream-hours")
-def _stream_hours(spark, folder, checkpoint, layouts, wait_hours):
+def _stream_hours(spark, folder, checkpoint, sources, wait_hours):
     """Publish the hours whose wait for late rows is over."""
-    closed_hours.publish_closed_hours(stream_trips(spark, layouts), folder, checkpoint, wait_hours)
+    closed_hours.publish_closed_hours(stream_files(spark, sources), folder, checkpoint, wait_hours)
     return closed_hours.read_hours(spark, folder)
 
 
@@ -336,6 +340,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a parsed command, and write or print its result if it has one."""
     function = COMMANDS[options.command]
+    if "table" in options and options.table is None:
+        options.table = _default_table_over(spark, options.processed)
     result = function(spark, *(getattr(options, name) for name in _parameters(function)))
     if result is not None and options.output:
         result.write.parquet(options.output)
@@ -352,6 +358,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_command(spark, options)
 
 
+def _default_table_over(spark: SparkSession, folder: str) -> str | None:
+    """The default table if it shows this folder, so that a load updates it without being told."""
+    location = catalog.table_location(spark, catalog.DEFAULT_TABLE)
+    return catalog.DEFAULT_TABLE if location == FileSystem(spark, folder).qualify(folder) else None
+
+
 def _parameters(function: Callable) -> list[str]:
     """The names of a function's parameters after the first."""
     return list(inspect.signature(function).parameters)[1:]

@@ -15,12 +15,13 @@ from pyspark.sql.types import (
     LongType,
     NumericType,
     StringType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
 from meterlake.functions.parsing import convert
-from meterlake.schema import PUBLISHED_FIELDS
+from meterlake.schema import PROCESSED, PUBLISHED_FIELDS
 
 # The type that holds all values of a family of types; text holds everything else.
 WIDEST_TYPES = (
@@ -88,6 +89,22 @@ def to_processed(layouts: Sequence[DataFrame], keep: Sequence[str] = ()) -> Data
     return with_partition_columns(conformed.withColumnsRenamed(published_names))
 
 
+def added_columns(published: StructType) -> list[str]:
+    """The raw columns that a dataset publishes beside the seven processed ones."""
+    return [name for name in published.names if name not in PROCESSED.names]
+
+
+def as_published(trips: DataFrame, published: StructType) -> DataFrame:
+    """Exactly the columns that a dataset publishes, in their types; what doesn't fit is null."""
+    stored = trips.schema
+    return trips.select(
+        *(
+            convert(stored_column(f.name), stored[f.name].dataType, f.dataType).alias(f.name)
+            for f in published
+        )
+    )
+
+
 def union_by_name(inputs: Sequence[DataFrame]) -> DataFrame:
     """All rows of all inputs, with columns matched by name and drifting types widened.
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.bags import repeat_rows
-from meterlake.operators.conform import with_partition_columns
-from meterlake.schema import PROCESSED, TRIP_VALUES
+from meterlake.operators.conform import added_columns, as_published, with_partition_columns
+from meterlake.schema import PROCESSED, PUBLISHED_FIELDS, TRIP_VALUES
 from meterlake.session import run_together
-from meterlake.sources.catalog import declare_table
+from meterlake.sources.catalog import keep_current
 from meterlake.sources.dataset import (
     has_months,
+    published_schema,
     read_if_present,
     read_possible_matches,
     write_dataset,
@@ -33,28 +34,32 @@ def append_new_files(landing: Landing, destination: str, table: str | None = Non
     Stray rows join the month they belong to; overwriting that month would wipe it. The record of
     what was loaded lies inside the dataset and is committed together with the rows.
     """
-    spark = landing.spark
-    finish_pending(spark, destination)
-    ledger = f"{destination}/{LOADED_FOLDER}"
-    if has_months(spark, destination) and not FileSystem(spark, ledger).exists(ledger):
-        raise ValueError(f"{destination} was loaded by another job; appending could double rows")
-    loaded = read_if_present(spark, ledger, LOADED)
+    spark, landing = landing.spark, landing.for_job(destination)
+    loaded, published = loaded_parts(spark, destination), published_schema(spark, destination)
     # An edition that is loaded stays the one that counts, even once the log has forgotten it.
     unseen = first_editions(landing.log).join(loaded, "file_name", "anti")
     taken = unseen.select("delivery_id").union(loaded.select("delivery_id"))
 
-    new = landing.select(taken, loaded)
+    added = added_columns(published)
+    new = landing.select(taken, loaded, needed=[*PUBLISHED_FIELDS, *added])
     if new:
         record = new.parts.join(landing.log, "delivery_id", "left").select(loaded.columns)
         with staged_append(spark, destination) as stage:
-            write_dataset(new.trips().select(PROCESSED.names), stage)
-            record.write.parquet(f"{stage}/{LOADED_FOLDER}")
-    if table:
-        declare_table(spark, destination, table)
+            write_dataset(as_published(new.trips(added), published), stage)
+            record.coalesce(1).write.parquet(f"{stage}/{LOADED_FOLDER}")
+    keep_current(spark, destination, table)
+
+
+def loaded_parts(spark: SparkSession, destination: str) -> DataFrame:
+    """The parts that were appended to a dataset. Fails if its rows came from another job."""
+    ledger = f"{destination}/{LOADED_FOLDER}"
+    if has_months(spark, destination) and not FileSystem(spark, ledger).exists(ledger):
+        raise ValueError(f"{destination} was loaded by another job; appending could double rows")
+    return read_if_present(spark, ledger, LOADED)
 
 
-def merge_unseen_trips(delivered: DataFrame, destination: str) -> None:
-    """Merge overlapping deliveries into a dataset that has no keys.
+def merge_unseen_trips(delivered: DataFrame, destination: str, table: str | None = None) -> None:
+    """Merge overlapping deliveries into a dataset that has no keys, and update the table.
 
     A trip ends up stored as often as it was before, or as often as any one ``delivery_id`` holds
     it, whichever is more. Real repeats thus survive, while merging a delivery again adds nothing.
@@ -69,6 +74,7 @@ def merge_unseen_trips(delivered: DataFrame, destination: str) -> None:
         .agg((F.max("offered") - F.count_if(F.col("offered").isNull())).alias("missing"))
     )
     append_rows(with_partition_columns(repeat_rows(shortfall, "missing")), destination)
+    keep_current(delivered.sparkSession, destination, table)
 
 
 def append_each_delivery(delivered: DataFrame, destination: str) -> None:

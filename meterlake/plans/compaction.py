@@ -3,62 +3,76 @@
 from __future__ import annotations
 
 import logging
+import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PARTITION_COLUMNS, PROCESSED
+from meterlake.sources.catalog import keep_current
 from meterlake.sources.dataset import in_months, partition_sizes, read_dataset
 from meterlake.sources.files import read_parquet
 from meterlake.sources.scratch import local_table
-from meterlake.sources.staging import OUTPUT_FILE, finish_pending, rewrite_months
+from meterlake.sources.staging import finish_pending, staged_change
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# A month is worth rewriting only if at most this share of its files would remain.
-WORTHWHILE_SHARE = 0.75
-
 # Neighbouring rows travel in runs of one row for each this many bytes of the target size. A run is
 # then a small share of a file, yet long enough to compress well and to fill a shuffle block.
 TARGET_BYTES_PER_RUN_ROW = 4_096
 
 
 def compact_partitions(
-    spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    table: str | None = None,
 ) -> None:
-    """Rewrite fragmented months as files of about ``target_bytes``, one task for each file.
+    """Merge each month's small files into files of about ``target_bytes``, one task for each file.
 
-    Rows are dealt to the files by where they are stored, not by value, so even a month that
-    repeats a single row comes out even. Every column that the dataset has is kept.
+    A file is small below half the target, so any two small files are worth merging. Larger files
+    are neither read nor rewritten. Every column that the dataset has is kept.
     """
     if target_bytes < 1:
         raise ValueError("the target file size must be positive")
     finish_pending(spark, folder)
+    small_bytes = math.ceil(target_bytes / 2)
+    fragmented = partition_sizes(spark, folder, small_bytes).where(F.col("files") > 1)
     wanted = F.ceil(F.col("bytes") / target_bytes)
-    fragmented = partition_sizes(spark, folder).where(wanted <= F.col("files") * WORTHWHILE_SHARE)
     plan = fragmented.select(*PARTITION_COLUMNS, wanted.alias("files")).collect()
     log.info("compacting %d months of %s", len(plan), folder)
-    if not plan:
-        return
+    if plan:
+        months = {(month.year, month.month) for month in plan}
+        is_small = F.col("_metadata.file_size") < small_bytes
+        small = _read_all_columns(spark, folder).where(in_months(months) & is_small)
+        with staged_change(spark, folder, months, kept_bytes=small_bytes) as stage:
+            _dealt(small, plan, target_bytes).write.partitionBy(*PARTITION_COLUMNS).parquet(stage)
+    keep_current(spark, folder, table)
+
 
-    first_files = accumulate((month.files for month in plan), initial=0)
-    numbered = [(*month, first) for month, first in zip(plan, first_files)]
-    outputs = Lookup.of(local_table(spark, numbered, "year int, month int, _files int, _first int"))
+def _dealt(stored: DataFrame, plan: list[Row], target_bytes: int) -> DataFrame:
+    """One partition for each planned file.
+
+    Rows are dealt by where they are stored, not by value, so even a month that repeats a single
+    row comes out even.
+    """
+    *firsts, total = accumulate((month.files for month in plan), initial=0)
+    numbered = [(*month, first) for month, first in zip(plan, firsts)]
+    schema = "year int, month int, _files int, _first int"
+    outputs = Lookup.of(local_table(stored.sparkSession, numbered, schema))
 
     file_start = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 32)
     run_length = max(1, target_bytes // TARGET_BYTES_PER_RUN_ROW)
     run = file_start + F.floor(F.col("_metadata.row_index") / run_length)
-    stored = _read_all_columns(spark, folder).where(in_months({(m.year, m.month) for m in plan}))
-    output_file = F.col("_first") + F.pmod("_run", "_files")
-    dealt = outputs.attach(stored.withColumn("_run", run), PARTITION_COLUMNS).select(
-        *stored.columns, output_file.cast("int").alias(OUTPUT_FILE)
-    )
-    rewrite_months(dealt, folder)
+    output_file = (F.col("_first") + F.pmod("_run", "_files")).cast("int")
+    dealt = outputs.attach(stored.withColumn("_run", run), PARTITION_COLUMNS)
+    dealt = dealt.withColumn("_file", output_file).drop("_run", "_files", "_first")
+    return dealt.repartitionById(total, "_file").drop("_file")
 
 
 def _read_all_columns(spark: SparkSession, folder: str) -> DataFrame:

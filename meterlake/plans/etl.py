@@ -14,27 +14,36 @@ from meterlake.functions.trips import rejection_reason
 from meterlake.period import Period
 from meterlake.schema import PROCESSED
 from meterlake.session import run_together
+from meterlake.sources.catalog import keep_current
 from meterlake.sources.dataset import write_dataset, write_unpartitioned
 from meterlake.sources.files import require_outside
-from meterlake.sources.raw import read_raw_trips
+from meterlake.sources.raw import SOURCE_FILE, read_raw_trips
 
 log = logging.getLogger(__name__)
 
 QUARANTINED = StructType([*PROCESSED, StructField("reason", StringType())])
+WITH_SOURCE = StructType([StructField(SOURCE_FILE, StringType()), *PROCESSED])
 
 
 def run_etl(
-    spark: SparkSession, raw_folder: str, destination: str, names: Sequence[str] | None = None
+    spark: SparkSession,
+    raw_folder: str,
+    destination: str,
+    names: Sequence[str] | None = None,
+    table: str | None = None,
+    with_source: bool = False,
 ) -> None:
-    """Replace the dataset at ``destination`` with one processed row per raw row.
+    """Replace the dataset at ``destination`` with one processed row per raw row; update the table.
 
     Nothing is cleaned. The files may be of any layout, typed or all text. A corrupt footer or a
-    missing column stops the job before the destination is touched.
+    missing column stops the job before the destination is touched. ``with_source`` also publishes
+    the name of each trip's raw file, as ``source_file``.
     """
     require_outside(spark, destination, raw_folder)
-    trips = read_raw_trips(spark, raw_folder, names)
+    trips = read_raw_trips(spark, raw_folder, names, [SOURCE_FILE] if with_source else [])
     log.info("publishing %s to %s", raw_folder, destination)
     write_dataset(trips, destination)
+    keep_current(spark, destination, table)
 
 
 def validate_and_quarantine(
@@ -44,6 +53,7 @@ def validate_and_quarantine(
     quarantine: str,
     period: Period,
     names: Sequence[str] | None = None,
+    table: str | None = None,
 ) -> None:
     """Replace ``clean`` with the sound trips, and ``quarantine`` with the rest and their reason."""
     require_outside(spark, clean, raw_folder, quarantine)
@@ -55,3 +65,4 @@ def validate_and_quarantine(
         partial(write_unpartitioned, judged.where(~is_sound), quarantine),
     ]
     run_together(spark, writes)
+    keep_current(spark, clean, table)

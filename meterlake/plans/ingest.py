@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,16 +12,20 @@ from pyspark.sql import functions as F
 from meterlake.session import run_together
 from meterlake.sources.dataset import read_if_present
 from meterlake.sources.deliveries import first_editions
-from meterlake.sources.landing import open_landing, read_part_columns
-from meterlake.sources.raw import list_raw_files
+from meterlake.sources.files import FileSystem, OwnFolder, in_parallel
+from meterlake.sources.landing import PART, Selection, open_landing, read_part_columns
+from meterlake.sources.raw import list_raw_files, place_raw_file
 from meterlake.sources.scratch import materialize
-from meterlake.sources.staging import finish_pending, staged_append
+from meterlake.sources.staging import staged_append
 
 log = logging.getLogger(__name__)
 
 HISTORY_FOLDER = "_ledger/taken"
 HISTORY = "file_name string, delivery_id long, landed_at timestamp_ntz"
 
+# The parts whose rows are in the raw zone.
+STORED_FOLDER = "_ledger/stored"
+
 
 def ingest_once(
     spark: SparkSession,
@@ -31,27 +34,31 @@ def ingest_once(
     delivery_log: str | None = None,
     names: Sequence[str] | None = None,
 ) -> None:
-    """Copy the first usable delivery of every file name not taken before into the raw zone.
+    """Copy the first usable delivery of every file name into the raw zone, under that name.
 
-    Rows keep their columns and types and carry their ``delivery_id``. A run adds one ``.parquet``
-    entry per layout. The history is written in the same staged change as the rows and appears
+    Rows keep their columns and types and carry their ``delivery_id``. A log may list a delivery
+    before its rows can be seen, so the job remembers the parts that it has stored, and a later run
+    adds the others. These records are written in the same staged change as the rows and appear
     after them, so a rerun adds nothing and a stop loses nothing.
     """
-    finish_pending(spark, raw_zone)
-    landing = open_landing(spark, landing_folder, delivery_log, names)
-    history = _history(spark, raw_zone)
-    taken = materialize(first_editions(landing.log).join(history, "file_name", "anti"))
-    if taken.isEmpty():
+    landing = open_landing(spark, landing_folder, delivery_log, names).for_job(raw_zone)
+    fs, history = FileSystem(spark, raw_zone), _history(spark, raw_zone)
+    if fs.exists(f"{raw_zone}/{HISTORY_FOLDER}") and not fs.exists(f"{raw_zone}/{STORED_FOLDER}"):
+        raise ValueError(f"{raw_zone} has no record of its parts; collecting could double rows")
+    newly_taken = materialize(first_editions(landing.log).join(history, "file_name", "anti"))
+    taken = history.unionByName(newly_taken)
+    stored = read_if_present(spark, f"{raw_zone}/{STORED_FOLDER}", PART)
+    new = landing.select(taken, stored, needed=())
+    if not new and newly_taken.isEmpty():
         log.info("nothing new in %s", landing_folder)
         return
 
-    outputs = {
-        f"{uuid.uuid4().hex}.parquet": rows.drop("source_file")
-        for rows in landing.select(taken, needed=()).raw_tables
-    }
-    outputs[HISTORY_FOLDER] = taken
     with staged_append(spark, raw_zone) as stage:
-        writes = (partial(rows.write.parquet, f"{stage}/{name}") for name, rows in outputs.items())
+        writes = [
+            partial(_store_by_name, new, taken, stage),
+            partial(new.parts.coalesce(1).write.parquet, f"{stage}/{STORED_FOLDER}"),
+            partial(newly_taken.write.parquet, f"{stage}/{HISTORY_FOLDER}"),
+        ]
         run_together(spark, writes)
 
 
@@ -64,5 +71,26 @@ def taken_files(spark: SparkSession, raw_zone: str) -> DataFrame:
     return counted.select(*history.columns, "row_count")
 
 
+def _store_by_name(new: Selection, taken: DataFrame, stage: str) -> None:
+    """Write each layout in one job, with a folder per delivery, and then name the folders."""
+    spark = taken.sparkSession
+    unnamed = OwnFolder(spark, stage, "_unnamed")
+    layouts = {f"{unnamed.uri}/{number}": rows for number, rows in enumerate(new.raw_tables)}
+
+    def write(folder: str, rows: DataFrame) -> None:
+        by_delivery = rows.drop("source_file").withColumn("_delivery", F.col("delivery_id"))
+        by_delivery.write.partitionBy("_delivery").parquet(folder)
+
+    def name(delivery: tuple[int, str]) -> None:
+        for folder in layouts:
+            if unnamed.exists(pieces := f"{folder}/_delivery={delivery[0]}"):
+                place_raw_file(unnamed, pieces, stage, delivery[1])
+
+    run_together(spark, (partial(write, *layout) for layout in layouts.items()))
+    deliveries = taken.join(new.parts, "delivery_id", "semi").select("delivery_id", "file_name")
+    in_parallel(name, deliveries.collect())
+    unnamed.remove()
+
+
 def _history(spark: SparkSession, raw_zone: str) -> DataFrame:
     return read_if_present(spark, f"{raw_zone}/{HISTORY_FOLDER}", HISTORY)

@@ -5,21 +5,26 @@ Each runs its job into a new scratch folder and returns what the job left there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import midnight
+from meterlake.operators.conform import union_by_name
 from meterlake.operators.lookup import join_null_safe
 from meterlake.period import ANALYSIS_PERIOD
-from meterlake.plans import analysis, append, compaction, etl, ingest, reissue, summary
+from meterlake.plans import analysis, append, compaction, etl, ingest, reissue, summary, widening
 from meterlake.schema import PARTITION_COLUMNS, TRIP_VALUES
+from meterlake.session import run_together
 from meterlake.sources import catalog, feed
 from meterlake.sources.dataset import partition_sizes, read_dataset, read_period, write_dataset
-from meterlake.sources.landing import TRACED_TRIPS
+from meterlake.sources.landing import TRACED_TRIPS, hand_over
 from meterlake.sources.scratch import materialize, scratch_folder
 from meterlake.sources.staging import append_rows
+from meterlake.streaming.loads import load_trips
+from meterlake.streaming.runner import stream_files
 
 
 def trips_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load after the later files have replaced the editions that they supersede."""
     folder = scratch_folder(spark, "processed")
     reissue.load_with_deliveries(feed.landing(spark, data_dir, feed.FIRST_LOAD), folder)
-    reissue.replace_reissued_files(feed.landing(spark, data_dir, [feed.LATER]), folder)
+    reissue.replace_reissued_files(feed.landing(spark, data_dir, feed.TYPED), folder)
     return read_dataset(spark, folder, TRACED_TRIPS).drop("source_file")
 
 
@@ -152,11 +157,11 @@ def merge_unseen_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary of the first load, updated from the later files alone."""
+    """The stored summary of the first load, updated once the later files lie beside it."""
     folder = scratch_folder(spark, "summary")
-    first_load = feed.landing(spark, data_dir, feed.FIRST_LOAD)
+    first_load = feed.landing(spark, data_dir, feed.FIRST_LOAD).for_job(folder)
     summary.update_monthly_summary(first_load, folder, deliveries=first_load.parts)
-    summary.update_monthly_summary(feed.landing(spark, data_dir, [feed.LATER]), folder)
+    summary.update_monthly_summary(feed.landing(spark, data_dir, feed.TYPED), folder)
     return summary.read_monthly_summary(spark, folder)
 
 
@@ -186,6 +191,52 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, clean).unionByName(rejected, allowMissingColumns=True)
 
 
+def trace_trips_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect all deliveries, then publish each trip with its file's name from the raw zone."""
+    raw_zone, folder = scratch_folder(spark, "raw"), scratch_folder(spark, "processed")
+    ingest.ingest_once(spark, data_dir, raw_zone, f"{data_dir}/{feed.LOG}", feed.ALL_TRIPS)
+    etl.run_etl(spark, raw_zone, folder, with_source=True)
+    return read_dataset(spark, folder, etl.WITH_SOURCE)
+
+
+def add_published_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after January was published in seven columns, and the rest with its distances."""
+    folder = scratch_folder(spark, "processed")
+    with catalog.scratch_table_name(spark) as table:
+        append.append_new_files(hand_over(spark, data_dir, [feed.JANUARY]), folder, table)
+        landing = hand_over(spark, data_dir, feed.FIRST_LOAD)
+        widening.add_published_columns(landing, folder, ["trip_distance"], table)
+        return materialize(spark.table(table))
+
+
+def keep_table_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that SQL sees straight after each kind of load has added to January's dataset."""
+    files = partial(hand_over, spark, data_dir)
+    new_edition = files({feed.MAIN: feed.JANUARY})
+    stream = stream_files(spark, [f"{data_dir}/{feed.MAIN}"])
+    loads = {
+        "overwrite": partial(etl.run_etl, spark, data_dir, names=[feed.MAIN]),
+        "reissue": partial(reissue.replace_reissued_files, new_edition),
+        "backfill": partial(reissue.backfill_month, files(feed.FIRST_LOAD), year=2023, month=3),
+        "stream": partial(load_trips, stream, checkpoint=scratch_folder(spark, "stream")),
+        "merge": partial(append.merge_unseen_trips, new_edition.select().trips()),
+    }
+
+    def registered_after(kind: str, load: Callable[..., None]) -> DataFrame:
+        folder = scratch_folder(spark, "processed")
+        with catalog.scratch_table_name(spark) as table:
+            if kind == "reissue":
+                reissue.load_with_deliveries(files([feed.JANUARY]), folder, table)
+            else:
+                etl.run_etl(spark, data_dir, folder, [feed.JANUARY], table)
+            load(folder, table=table)
+            months = catalog.registered_months(spark, table)
+            return materialize(months.select(F.lit(kind).alias("load_kind"), "*"))
+
+    trials = (partial(registered_after, kind, load) for kind, load in loads.items())
+    return union_by_name(run_together(spark, trials))
+
+
 def _publish(spark: SparkSession, data_dir: str, names: Sequence[str] = feed.FIRST_LOAD) -> str:
     folder = scratch_folder(spark, "processed")
     etl.run_etl(spark, data_dir, folder, names)

@@ -4,88 +4,96 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from meterlake.operators.conform import added_columns, as_published
 from meterlake.operators.lookup import Lookup
 from meterlake.period import Period
-from meterlake.schema import PARTITION_COLUMNS, PROCESSED
+from meterlake.schema import PARTITION_COLUMNS, PROCESSED, PUBLISHED_FIELDS
+from meterlake.sources.catalog import keep_current
 from meterlake.sources.dataset import (
-    balanced_by_month,
-    clear_months,
     in_months,
-    overwrite_months,
+    months_of,
+    published_schema,
     read_dataset,
     stored_columns,
     write_dataset,
 )
 from meterlake.sources.deliveries import current_editions
-from meterlake.sources.files import require_outside
+from meterlake.sources.files import FileSystem, require_outside
 from meterlake.sources.landing import PART, TRACED_TRIPS, Landing
-from meterlake.sources.scratch import materialize
-from meterlake.sources.staging import append_rows, finish_pending, rewrite_months
+from meterlake.sources.scratch import empty_table
+from meterlake.sources.staging import staged_append, staged_change
 
 log = logging.getLogger(__name__)
 
+# Which parts have rows in which months. Each change adds a numbered folder with the whole list.
+INVENTORY_FOLDER = "_ledger/inventory"
+INVENTORY = StructType([*PART, *(PROCESSED[name] for name in PARTITION_COLUMNS)])
 
-def load_with_deliveries(landing: Landing, destination: str) -> None:
+
+def load_with_deliveries(landing: Landing, destination: str, table: str | None = None) -> None:
     """Replace a dataset with all landed trips, each with the file and delivery it came in."""
     require_outside(landing.spark, destination, landing.folder)
     write_dataset(landing.select().trips(), destination)
+    keep_current(landing.spark, destination, table)
 
 
-def replace_reissued_files(landing: Landing, destination: str) -> None:
+def replace_reissued_files(landing: Landing, destination: str, table: str | None = None) -> None:
     """Make a dataset whose rows name their delivery hold the current editions and nothing else.
 
-    Only months that lose rows are rewritten; the others are appended to or left alone. What is
-    left to do is worked out from the dataset itself, so a rerun goes on where a job stopped.
+    Only months that lose rows are read and rewritten; the others are appended to or left alone.
+    The rows that stay and the new ones are staged as one change, so an edition that can't be read
+    to its end replaces nothing.
     """
-    spark = landing.spark
-    finish_pending(spark, destination)
-    columns = stored_columns(spark, destination)
-    if columns and "delivery_id" not in columns:
-        raise ValueError(f"the rows of {destination} don't name their deliveries")
-    stored = read_dataset(spark, destination, TRACED_TRIPS)
-    inventory = materialize(stored.select(*PART.names, *PARTITION_COLUMNS).distinct())
+    spark, landing = landing.spark, landing.for_job(destination)
+    inventory, version = _inventory(spark, destination)
     current = Lookup.of(landing.current_deliveries(inventory))
-    # Opened before anything is removed, so that an unreadable edition replaces nothing.
     new = landing.select(current.table, loaded=inventory)
-
-    _remove_superseded(stored, inventory, current, destination)
-    if new:
-        append_rows(new.trips(), destination)
-
-
-def backfill_month(landing: Landing, destination: str, year: int, month: int) -> None:
+    outdated = months_of(inventory.join(current.side, "delivery_id", "anti"))
+    if new or outdated:
+        log.info("rewriting or dropping %d months of %s", len(outdated), destination)
+        stored = read_dataset(spark, destination, TRACED_TRIPS).where(in_months(outdated))
+        with staged_change(spark, destination, outdated) as stage:
+            write_dataset(current.attach(stored, ["delivery_id"]).unionByName(new.trips()), stage)
+            _write_inventory(stage, version + 1, stage, inventory.where(~in_months(outdated)))
+    keep_current(spark, destination, table)
+
+
+def backfill_month(
+    landing: Landing, destination: str, year: int, month: int, table: str | None = None
+) -> None:
     """Rebuild one month from the current editions of all files, since any may hold its trips.
 
     A month for which they hold nothing is dropped. Other months are not touched.
     """
-    finish_pending(landing.spark, destination)
-    if "delivery_id" in stored_columns(landing.spark, destination):
-        raise ValueError(f"{destination} follows its deliveries; replace reissued files instead")
-    current = landing.select(current_editions(landing.log)).trips()
-    trips = current.where(Period(year, month, month).covers_pickup()).select(PROCESSED.names)
-    if trips.isEmpty():
-        clear_months(landing.spark, destination, [(year, month)])
-    else:
-        overwrite_months(balanced_by_month(trips), destination)
-
-
-def _remove_superseded(
-    stored: DataFrame, inventory: DataFrame, current: Lookup, destination: str
-) -> None:
-    """Rewrite the months that keep some of their parts, and drop those that keep none."""
-    outdated = (
-        inventory.join(current.table.withColumn("is_current", F.lit(True)), "delivery_id", "left")
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(F.count("*").alias("parts"), F.count("is_current").alias("kept"))
-        .where(F.col("kept") < F.col("parts"))
-        .collect()
-    )
-    thinned = {(row.year, row.month) for row in outdated if row.kept}
-    emptied = {(row.year, row.month) for row in outdated if not row.kept}
-    log.info("rewriting %d and dropping %d months of %s", len(thinned), len(emptied), destination)
-    if thinned:
-        kept = current.attach(stored.where(in_months(thinned)), ["delivery_id"])
-        rewrite_months(kept, destination)
-    clear_months(stored.sparkSession, destination, emptied)
+    spark, landing = landing.spark, landing.for_job(destination)
+    if set(PART.names) & set(stored_columns(spark, destination)):
+        raise ValueError(f"{destination} follows its deliveries; reload it or replace files")
+    published = published_schema(spark, destination)
+    added = added_columns(published)
+    current = landing.select(current_editions(landing.log), needed=[*PUBLISHED_FIELDS, *added])
+    trips = current.trips(added).where(Period(year, month, month).covers_pickup())
+    with staged_change(spark, destination, [(year, month)]) as stage:
+        write_dataset(as_published(trips, published), stage)
+    keep_current(spark, destination, table)
+
+
+def _inventory(spark: SparkSession, destination: str) -> tuple[DataFrame, int]:
+    """The latest inventory and its number. A dataset without one is scanned for it, once."""
+    versions = FileSystem(spark, destination).entries(f"{destination}/{INVENTORY_FOLDER}")
+    latest = max((int(version.name) for version in versions), default=0)
+    if not versions:
+        columns = stored_columns(spark, destination)
+        if columns and "delivery_id" not in columns:
+            raise ValueError(f"the rows of {destination} don't name their deliveries")
+        with staged_append(spark, destination) as stage:
+            _write_inventory(stage, latest, destination, empty_table(spark, INVENTORY))
+    return read_dataset(spark, f"{destination}/{INVENTORY_FOLDER}/{latest}", INVENTORY), latest
+
+
+def _write_inventory(stage: str, version: int, scanned: str, known: DataFrame) -> None:
+    """Stage the list of what the ``scanned`` folder holds, beside what is ``known`` already."""
+    found = read_dataset(known.sparkSession, scanned, INVENTORY)
+    known.unionByName(found).distinct().write.parquet(f"{stage}/{INVENTORY_FOLDER}/{version}")

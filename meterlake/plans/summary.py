@@ -20,7 +20,7 @@ from meterlake.sources.dataset import (
 )
 from meterlake.sources.landing import PART, Landing
 from meterlake.sources.scratch import materialize
-from meterlake.sources.staging import finish_pending, staged_append
+from meterlake.sources.staging import staged_append
 
 MEASURES = ("total_amount", "passenger_count")
 
@@ -43,8 +43,7 @@ def update_monthly_summary(
 
     Months whose parts changed are written, emptied ones deleted and all others left alone.
     """
-    spark = landing.spark
-    finish_pending(spark, folder)
+    spark, landing = landing.spark, landing.for_job(folder)
     loaded = _stored_totals(spark, folder)
     deliveries = landing.current_deliveries(loaded) if deliveries is None else deliveries
     new = landing.select(deliveries, loaded)

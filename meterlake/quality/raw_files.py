@@ -18,21 +18,24 @@ from meterlake.sources.scratch import local_table
 def schema_drift(spark: SparkSession, layouts: Sequence[Layout], expected: StructType) -> DataFrame:
     """For each raw file and column: is it 'missing', 'extra', 'retyped' or the 'same' as expected?
 
-    ``filled_values`` counts the values other than null, to show how much a difference matters.
+    ``filled_values`` counts the values other than null, to show how much a difference matters. A
+    file whose pieces differ in layout has its columns listed for each.
     """
     expected_types = _type_names(expected)
     stored_types = [_type_names(layout.schema) for layout in layouts]
     columns = local_table(
         spark,
         (
-            (file.name, name, stored.get(name), expected_types.get(name))
-            for layout, stored in zip(layouts, stored_types)
-            for file in layout.files
+            (number, file, name, stored.get(name), expected_types.get(name))
+            for number, stored in enumerate(stored_types)
+            for file in {file.name for file in layouts[number].files}
             for name in {**expected_types, **stored}
         ),
-        "source_file string, column_name string, stored_type string, expected_type string",
+        "layout int, source_file string, column_name string, "
+        "stored_type string, expected_type string",
     )
-    filled = union_by_name([_filled_values(spark, layout) for layout in layouts])
+    counted = (_filled_values(spark, layout) for layout in layouts)
+    filled = union_by_name([rows.withColumn("layout", F.lit(n)) for n, rows in enumerate(counted)])
     stored_type, expected_type = F.col("stored_type"), F.col("expected_type")
     status = (
         F.when(stored_type.isNull(), "missing")
@@ -40,7 +43,7 @@ def schema_drift(spark: SparkSession, layouts: Sequence[Layout], expected: Struc
         .when(stored_type != expected_type, "retyped")
         .otherwise("same")
     )
-    return columns.join(filled, ["source_file", "column_name"], "left").select(
+    return columns.join(filled, ["layout", "source_file", "column_name"], "left").select(
         F.regexp_replace("source_file", r"\.parquet\z", "").alias("table_name"),
         "column_name",
         stored_type,

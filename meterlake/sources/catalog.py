@@ -6,9 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterlake.schema import PARTITION_COLUMNS, PROCESSED
+from meterlake.operators.lookup import join_null_safe
+from meterlake.schema import PARTITION_COLUMNS
+from meterlake.sources.dataset import published_schema
 from meterlake.sources.files import FileSystem
 from meterlake.sources.scratch import scratch_folder
 
@@ -18,28 +22,57 @@ DEFAULT_TABLE = "yellow_taxi"
 def declare_table(spark: SparkSession, folder: str, table: str = DEFAULT_TABLE) -> None:
     """Create the external table over a processed folder if absent, and register its partitions.
 
-    The columns come from the schema that the files are written with, so the two can't disagree.
+    The columns come from the dataset's published schema, and those that the table lacks are added.
     Dropping the table leaves the files in place. A table of that name over another folder is an
     error, since its readers would never see the published rows.
     """
-    location = FileSystem(spark, folder).qualify(folder)
+    location, schema = FileSystem(spark, folder).qualify(folder), published_schema(spark, folder)
     spark.sql(
-        f"CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:name) ({PROCESSED.toDDL()}) "
+        f"CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) "
         f"USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION :location",
         {"name": table, "location": location},
     )
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table}).collect()
-    declared = next((row.data_type for row in details if row.col_name == "Location"), None)
-    if declared is None or FileSystem(spark, declared).qualify(declared) != location:
+    if (declared := table_location(spark, table)) != location:
         raise ValueError(f"table {table} exists over {declared}, not over {location}")
+    known = spark.table(table).columns
+    if added := StructType([field for field in schema if field.name not in known]):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", {"name": table})
     recover_partitions(spark, table)
 
 
+def keep_current(spark: SparkSession, folder: str, table: str | None) -> None:
+    """End a load by making its table, if it has one, show exactly the months that have rows.
+
+    Loads do this even when they find nothing new, since the run before may have stopped just here.
+    """
+    FileSystem(spark, folder).make_folder(folder)
+    if table:
+        declare_table(spark, folder, table)
+
+
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder that a table reads; None if there is no such table, or it is a view."""
+    if not spark.catalog.tableExists(table):
+        return None
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table}).collect()
+    declared = next((row.data_type for row in details if row.col_name == "Location"), None)
+    return declared and FileSystem(spark, declared).qualify(declared)
+
+
 def recover_partitions(spark: SparkSession, table: str = DEFAULT_TABLE) -> None:
     """Make the catalog list the month folders that exist now. No file is touched."""
     spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": table})
 
 
+def registered_months(spark: SparkSession, table: str = DEFAULT_TABLE) -> DataFrame:
+    """Every partition that the catalog lists, with the ``trips`` that SQL finds in it."""
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": table})
+    values = (F.regexp_extract("partition", f"{name}=([^/]+)", 1) for name in PARTITION_COLUMNS)
+    months = listed.select(*(value.try_cast("int") for value in values)).toDF(*PARTITION_COLUMNS)
+    counts = spark.table(table).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("trips"))
+    return join_null_safe(months, counts, PARTITION_COLUMNS, "left").fillna({"trips": 0})
+
+
 @contextmanager
 def scratch_table_name(spark: SparkSession, table: str = DEFAULT_TABLE) -> Iterator[str]:
     """Yield a table name in a new database that is dropped afterwards, to keep trials apart."""

@@ -6,8 +6,11 @@ write, so the session's default has no say in how much is replaced.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from meterlake.operators.conform import with_partition_columns
 from meterlake.operators.lookup import Lookup
 from meterlake.period import Period
 from meterlake.schema import PARTITION_COLUMNS, PROCESSED
+from meterlake.session import run_together
 from meterlake.sources.files import FileSystem, escape_glob, read_parquet
 from meterlake.sources.scratch import empty_table
 
@@ -30,12 +34,28 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Beyond 2,000 shuffle partitions Spark reports averaged sizes, and would misjudge every month.
 MONTH_BUCKETS = 199
 
+STATIC_OVERWRITE = {"partitionOverwriteMode": "static"}
+
+# Holds a file for each time that columns were added, named for their new number.
+COLUMNS_FOLDER = "_ledger/columns"
+
+
+def published_schema(spark: SparkSession, folder: str) -> StructType:
+    """The processed columns, with those that were added to this dataset since it was started."""
+    fs = FileSystem(spark, folder)
+    versions = fs.entries(f"{folder}/{COLUMNS_FOLDER}")
+    return StructType.fromJson(json.loads(fs.read(versions[-1].uri))) if versions else PROCESSED
+
 
 def read_dataset(
-    spark: SparkSession, folder: str, schema: StructType | str = PROCESSED
+    spark: SparkSession, folder: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read a dataset by path. The declared schema keeps the types of an empty one."""
-    return read_parquet(spark, folder, schema=schema)
+    """Read a dataset by path, by default with its published columns.
+
+    The declared schema keeps the types of an empty dataset, and reads a column as null from the
+    files that were written before it was added.
+    """
+    return read_parquet(spark, folder, schema=schema or published_schema(spark, folder))
 
 
 def read_period(spark: SparkSession, folder: str, period: Period) -> DataFrame:
@@ -104,23 +124,31 @@ def overwrite_months(arranged: DataFrame, folder: str) -> None:
     _overwriter(arranged, "dynamic").parquet(folder)
 
 
+def month_folder(month: Month) -> str:
+    """The path of a partition within its dataset."""
+    values = (NULL_PARTITION if value is None else int(value) for value in month)
+    return "year={}/month={}".format(*values)
+
+
 def clear_months(spark: SparkSession, folder: str, months: Collection[Month]) -> None:
     """Overwrite partitions with nothing, which only SQL can express; their folders go."""
-    fs = FileSystem(spark, folder)
-    for values in months:
-        year, month = (NULL_PARTITION if value is None else int(value) for value in values)
-        year_folder = f"{folder}/year={year}"
-        if all(entry.is_hidden for entry in fs.entries(f"{year_folder}/month={month}")):
-            continue
-        view = f"months_{uuid.uuid4().hex}"
-        of_year = read_parquet(
-            spark, year_folder, schema="unused int, month string", partitionOverwriteMode="static"
-        )
-        of_year.createTempView(view)
-        try:
-            spark.sql(f"INSERT OVERWRITE {view} PARTITION (month = '{month}') SELECT 0 WHERE false")
-        finally:
-            spark.catalog.dropTempView(view)
+    fs, by_year = FileSystem(spark, folder), defaultdict(list)
+    for path in map(month_folder, months):
+        if not all(entry.is_hidden for entry in fs.entries(f"{folder}/{path}")):
+            year, _, month = path.partition("/month=")
+            by_year[year].append(month)
+
+    def clear(year: str, months: list[str]) -> None:
+        view, schema = f"months_{uuid.uuid4().hex}", "unused int, month string"
+        for month in months:
+            rows = read_parquet(spark, f"{folder}/{year}", schema=schema, **STATIC_OVERWRITE)
+            rows.createTempView(view)
+            try:
+                spark.sql(f"INSERT OVERWRITE {view} PARTITION (month = '{month}') SELECT 0 LIMIT 0")
+            finally:
+                spark.catalog.dropTempView(view)
+
+    run_together(spark, (partial(clear, *of_year) for of_year in by_year.items()))
 
 
 def months_of(rows: DataFrame) -> set[Month]:
@@ -129,15 +157,19 @@ def months_of(rows: DataFrame) -> set[Month]:
 
 
 def in_months(months: Collection[Month]) -> Column:
-    """A partition filter that keeps the given months."""
-    dated = [year * 12 + month for year, month in months if year is not None]
-    chosen = (F.col("year") * 12 + F.col("month")).isin(dated)
-    return chosen | F.col("year").isNull() if (None, None) in months else chosen
+    """A partition filter that keeps the given months. It is never null, so it can be negated."""
+    numbers = [0 if year is None else year * 100 + month for year, month in months]
+    return F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0)).isin(numbers)
 
 
-def partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` for each month, from the listing alone."""
+def partition_sizes(spark: SparkSession, folder: str, below_bytes: int | None = None) -> DataFrame:
+    """The number of data ``files`` and their ``bytes`` for each month, from the listing alone.
+
+    With ``below_bytes``, only smaller files count.
+    """
     listing = spark.read.format("binaryFile").load(escape_glob(folder))
+    if below_bytes is not None:
+        listing = listing.where(F.col("length") < below_bytes)
     values = (F.regexp_extract("path", r"/year=([^/]+)/month=([^/]+)/[^/]+\z", n) for n in (1, 2))
     month = [value.try_cast("int").alias(name) for value, name in zip(values, PARTITION_COLUMNS)]
     return listing.groupBy(*month).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
+from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,14 @@ from pyspark.sql.types import StructType
 # Reader options under which a damaged or vanished file is an error, whatever the session allows.
 SKIP_NO_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
-# A rename is a remote call, or on an object store a copy, so large folders are moved in parallel.
-CONCURRENT_MOVES = 32
+# A call to a file system mostly waits for a remote answer, so many are made side by side.
+CONCURRENT_CALLS = 32
+
+# Where Spark notes in a Parquet footer the types that it wrote.
+SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -25,6 +33,7 @@ class Entry:
     uri: str
     is_folder: bool
     modified_millis: int
+    size: int
 
     @property
     def name(self) -> str:
@@ -40,9 +49,10 @@ class FileSystem:
     """The Hadoop file system that holds ``uri``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(uri).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(uri).getFileSystem(self._settings)
 
     def _path(self, uri: str) -> JavaObject:
         return self._path_class(str(uri))
@@ -65,6 +75,25 @@ class FileSystem:
             return []
         return sorted(map(_entry, self._fs.listStatus(self._path(folder))), key=lambda e: e.name)
 
+    def data_files(self, entry: Entry) -> list[Entry]:
+        """A file itself, or the files below a folder that Spark's readers would take."""
+        if not entry.is_folder:
+            return [entry]
+        visible = (child for child in self.entries(entry.uri) if not child.is_hidden)
+        return [file for child in visible for file in self.data_files(child)]
+
+    def read(self, uri: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(uri))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def parquet_columns(self, uri: str) -> str:
+        """The columns in a Parquet file's footer, as a text that is equal for equal schemas."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._settings, self._path(uri)).getFileMetaData()
+        noted = footer.getKeyValueMetaData().get(SPARK_SCHEMA_KEY)
+        return f"{footer.getSchema().toString()} {noted}"
+
     def make_folder(self, uri: str) -> None:
         if not self._fs.mkdirs(self._path(uri)):
             raise OSError(f"could not create {uri}")
@@ -74,8 +103,8 @@ class FileSystem:
         self._fs.createNewFile(self._path(uri))
 
     def write(self, uri: str, content: bytes) -> None:
-        """Create a small file, which must not exist."""
-        with closing(self._fs.create(self._path(uri), False)) as stream:
+        """Write a small file, and create the folders above it."""
+        with closing(self._fs.create(self._path(uri))) as stream:
             stream.write(content)
 
     def rename(self, uri: str, new_uri: str) -> None:
@@ -95,9 +124,8 @@ class FileSystem:
         entries = self.entries(source)
         data = [entry for entry in entries if not entry.is_hidden]
         in_turn = [entry for entry in entries if entry.is_hidden]
-        if len(data) > CONCURRENT_MOVES:
-            with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-                list(pool.map(move, data))
+        if len(data) > CONCURRENT_CALLS:
+            in_parallel(move, data)
         else:
             in_turn = data + in_turn
         for entry in in_turn:
@@ -119,6 +147,14 @@ class OwnFolder(FileSystem):
         self._fs.deleteOnExit(self._path(self.uri))
 
 
+def in_parallel(call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Make a call to a file system for each item, and return the results in order."""
+    if len(items) < 2:
+        return list(map(call, items))
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
 def require_outside(spark: SparkSession, replaced: str, *kept: str) -> None:
     """Refuse to replace a folder that is, or holds, one that has to survive."""
     prefix = FileSystem(spark, replaced).qualify(replaced).rstrip("/") + "/"
@@ -141,4 +177,5 @@ def read_parquet(
 
 
 def _entry(status: JavaObject) -> Entry:
-    return Entry(status.getPath().toString(), status.isDirectory(), status.getModificationTime())
+    uri = status.getPath().toString()
+    return Entry(uri, status.isDirectory(), status.getModificationTime(), status.getLen())

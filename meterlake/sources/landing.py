@@ -7,17 +7,17 @@ Files land in one of two ways:
 * Without one. Each file is then one complete delivery that landed when it was last modified, and
   putting another file under the same name issues a new edition.
 
-A *part* is what one stored file holds of one delivery. Incremental jobs remember the parts that
-they have loaded, and read trips only from the files that hold other parts.
+A *part* is what one stored file holds of one delivery. Incremental jobs remember which parts each
+file holds and which of them they have loaded, so they open only the files that are new.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,18 +25,22 @@ from meterlake.functions.wallclock import from_micros
 from meterlake.operators.conform import to_processed
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS
+from meterlake.sources.dataset import read_dataset
 from meterlake.sources.deliveries import current_editions
-from meterlake.sources.files import Entry, FileSystem, read_parquet
-from meterlake.sources.raw import Layout, group_by_layout, list_raw_files
+from meterlake.sources.files import FileSystem, read_parquet
+from meterlake.sources.raw import Layout, RawFile, group_by_layout, list_raw_files
 from meterlake.sources.scratch import empty_table, local_table, materialize
+from meterlake.sources.staging import finish_pending, staged_append
 
 PART = StructType().add("source_file", "string").add("delivery_id", "long")
 
 # Processed trips that remember the part they came from.
 TRACED_TRIPS = StructType([*PART, *PROCESSED])
 
-# Up to this many parts are picked by filters, which skip row groups; more are picked by a join.
-FEW_PARTS = 32
+# A file with the same name, size and modification time is taken to be unchanged.
+LISTING = StructType().add("source_file", "string").add("size", "long").add("millis", "long")
+INDEX_FOLDER = "_ledger/landed"
+INDEX = StructType([*LISTING, PART["delivery_id"]])
 
 
 @dataclass(frozen=True)
@@ -49,11 +53,12 @@ class Selection:
     def __bool__(self) -> bool:
         return bool(self.raw_tables)
 
-    def trips(self) -> DataFrame:
-        """The rows as processed trips that name their part."""
+    def trips(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The rows as processed trips that name their part, with the raw columns in ``keep``."""
         if not self:
-            return empty_table(self.parts.sparkSession, TRACED_TRIPS)
-        return to_processed(self.raw_tables, keep=PART.names)
+            nulls = (F.lit(None).alias(name) for name in keep)
+            return empty_table(self.parts.sparkSession, TRACED_TRIPS).select("*", *nulls)
+        return to_processed(self.raw_tables, [*PART.names, *keep])
 
 
 @dataclass(frozen=True)
@@ -62,10 +67,28 @@ class Landing:
 
     spark: SparkSession
     folder: str
-    files: list[Entry]
+    files: list[RawFile]
     log: DataFrame
-    parts: DataFrame
     has_log: bool
+    ignores_ids: bool = False
+    index_in: str | None = None
+
+    def for_job(self, destination: str) -> Landing:
+        """The landing folder as seen by a job that keeps its records in ``destination``.
+
+        A change that an earlier run left staged there is finished first.
+        """
+        finish_pending(self.spark, destination)
+        return self if self.index_in == destination else replace(self, index_in=destination)
+
+    @cached_property
+    def parts(self) -> DataFrame:
+        """The ``source_file`` and ``delivery_id`` of every part."""
+        if not self.has_log:
+            return self.log.select(F.col("file_name").alias("source_file"), "delivery_id")
+        if self.index_in is None:
+            return materialize(_parts_in(self.spark, self.files))
+        return _indexed_parts(self.spark, self.files, self.index_in)
 
     def current_deliveries(self, loaded: DataFrame) -> DataFrame:
         """The ``delivery_id`` of every file's current edition, given the ``loaded`` parts.
@@ -86,43 +109,26 @@ class Landing:
     ) -> Selection:
         """The parts of the given deliveries, or of all, except those already ``loaded``.
 
-        Fails if a file that holds one is corrupt or lacks a ``needed`` column.
+        There is one raw table for each layout. Fails if a file that holds a selected part is
+        corrupt or lacks a ``needed`` column.
         """
         parts = self.parts
         if deliveries is not None:
             parts = parts.join(deliveries, "delivery_id", "semi")
         if loaded is not None:
             parts = parts.join(loaded, PART.names, "anti")
-        few = parts.select(PART.names).take(FEW_PARTS + 1)
-        if len(few) <= FEW_PARTS:
-            return Selection(local_table(self.spark, few, PART), list(self._filtered(few, needed)))
-        many = Lookup.of(parts)
-        return Selection(many.table, list(self._joined(many, needed)))
-
-    def _filtered(self, parts: Sequence[Row], needed: Sequence[str]) -> Iterator[DataFrame]:
-        ids = defaultdict(list)
-        for part in parts:
-            ids[part.source_file].append(part.delivery_id)
-        for layout in self._layouts(ids):
-            for file in layout.files:
-                rows = Layout(layout.schema, (file,)).scan_with_source(self.spark, needed)
-                if self.has_log:
-                    yield rows.where(F.col("delivery_id").isin(ids[file.name]))
-                else:
-                    yield rows.withColumn("delivery_id", F.lit(ids[file.name][0]).cast("long"))
-
-    def _joined(self, parts: Lookup, needed: Sequence[str]) -> Iterator[DataFrame]:
-        names = {name for (name,) in parts.table.select("source_file").distinct().collect()}
-        keys = PART.names if self.has_log else ["source_file"]
-        for layout in self._layouts(names):
-            yield parts.attach(layout.scan_with_source(self.spark, needed), keys)
-
-    def _layouts(self, names: Collection[str]) -> list[Layout]:
+        listed = parts.select(PART.names).toArrow()
+        chosen, names = Lookup.of_collected(self.spark, listed), set(listed[0].to_pylist())
         layouts = group_by_layout(self.spark, [file for file in self.files if file.name in names])
-        for layout in layouts:
-            if not self.has_log and "delivery_id" in layout.schema.names:
-                raise ValueError(f"{layout.files[0].uri} has delivery ids, but no log was given")
-        return layouts
+        return Selection(chosen.table, [self._rows(chosen, layout, needed) for layout in layouts])
+
+    def _rows(self, parts: Lookup, layout: Layout, needed: Sequence[str]) -> DataFrame:
+        rows = layout.scan_with_source(self.spark, needed)
+        if self.has_log:
+            return parts.attach(parts.narrow(rows, "delivery_id"), PART.names)
+        if "delivery_id" in layout.schema.names and not self.ignores_ids:
+            raise ValueError(f"{layout.files[0]} has delivery ids, but no log was given")
+        return parts.attach(rows.drop("delivery_id"), ["source_file"])
 
 
 def open_landing(
@@ -131,33 +137,65 @@ def open_landing(
     """Open a landing folder, or only its named files. ``log`` is the path of its delivery log."""
     files = list_raw_files(spark, folder, names)
     if log is None:
-        deliveries = _log_from_listing(spark, files)
-        parts = deliveries.select(F.col("file_name").alias("source_file"), "delivery_id")
-    else:
-        log_uri = FileSystem(spark, log).qualify(log)
-        files = [file for file in files if file.uri != log_uri]
-        deliveries = read_parquet(spark, log)
-        parts = materialize(_parts_in(spark, files))
-    return Landing(spark, folder, files, deliveries, parts, has_log=log is not None)
+        return Landing(spark, folder, files, _log_from_listing(spark, files), has_log=False)
+    log_uri = FileSystem(spark, log).qualify(log)
+    files = [file for file in files if file.uri != log_uri]
+    return Landing(spark, folder, files, read_parquet(spark, log), has_log=True)
+
 
+def hand_over(
+    spark: SparkSession, folder: str, names: Sequence[str] | Mapping[str, str]
+) -> Landing:
+    """The named files of a folder as one delivery each, whatever ids their rows carry.
+
+    A mapping gives each stored file the name that it counts under, which is how a corrected file
+    becomes the new edition of another.
+    """
+    files = list_raw_files(spark, folder, list(names))
+    if isinstance(names, Mapping):
+        files = [replace(file, name=names[file.stored_name]) for file in files]
+    if len({file.name for file in files}) < len(files):
+        raise ValueError("two files can't count under the same name")
+    return Landing(spark, folder, files, _log_from_listing(spark, files), False, ignores_ids=True)
 
-def read_part_columns(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+
+def read_part_columns(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
     """The file and delivery of every row. Only the id column is read, whatever the layout."""
     if not files:
         return empty_table(spark, PART)
     return Layout(StructType([PART["delivery_id"]]), tuple(files)).scan_with_source(spark)
 
 
-def _parts_in(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+def _parts_in(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
     complaint = F.raise_error(F.concat("source_file", F.lit(" has rows without a delivery_id")))
     parts = read_part_columns(spark, files).distinct()
     return parts.withColumn("delivery_id", F.coalesce("delivery_id", complaint))
 
 
-def _log_from_listing(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    listing = [(file.name, file.modified_millis) for file in files]
-    return local_table(spark, listing, "file_name string, millis long").select(
-        F.xxhash64("file_name", "millis").alias("delivery_id"),
+def _indexed_parts(spark: SparkSession, files: Sequence[RawFile], destination: str) -> DataFrame:
+    """The parts of the files by a stored index, to which the files that it lacks are added."""
+    folder, listing, unseen = f"{destination}/{INDEX_FOLDER}", _listing(spark, files), files
+    is_new = not FileSystem(spark, folder).exists(folder)
+    if not is_new:
+        lacking = listing.join(read_dataset(spark, folder, INDEX), LISTING.names, "anti")
+        names = {row.source_file for row in lacking.collect()}
+        unseen = [file for file in files if file.name in names]
+    if unseen or is_new:
+        found = _listing(spark, unseen).join(_parts_in(spark, unseen), "source_file", "left")
+        with staged_append(spark, destination) as stage:
+            found.hint("rebalance").write.parquet(f"{stage}/{INDEX_FOLDER}")
+    index = read_dataset(spark, folder, INDEX).dropna(subset="delivery_id")
+    return index.join(listing, LISTING.names, "semi").select(PART.names)
+
+
+def _listing(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
+    return local_table(spark, ((f.name, f.size, f.modified_millis) for f in files), LISTING)
+
+
+def _log_from_listing(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
+    listing = [(file.name, file.stored_name, file.modified_millis) for file in files]
+    return local_table(spark, listing, "file_name string, stored_name string, millis long").select(
+        F.xxhash64("stored_name", "millis").alias("delivery_id"),
         "file_name",
         from_micros(F.col("millis") * 1000).alias("landed_at"),
         F.lit(True).alias("is_complete"),

@@ -8,78 +8,167 @@ number of layouts and not with the number of files.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.operators.conform import require_columns, to_processed, union_by_name
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS
 from meterlake.session import run_together
-from meterlake.sources.files import Entry, FileSystem, read_parquet
+from meterlake.sources.files import Entry, FileSystem, in_parallel, read_parquet
 from meterlake.sources.scratch import empty_table, local_table
 
-# Up to this many files are opened one by one; more are sorted into layouts by one Spark job.
-FEW_FILES = 32
+# Ask for this column to get the name of each row's raw file.
+SOURCE_FILE = "source_file"
+
+# Spark puts one such id into the names of all files of a write, which share a schema.
+WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
+# A name that Spark would hide or that a path can't hold gets a stand-in, and is noted inside it.
+STORABLE_NAME = re.compile(r"(?![._])[^\x00-\x1f:]*")
+MAX_NAME_BYTES = 240
+STAND_IN_PREFIX, NAME_NOTE = "renamed-", "_delivered_as"
 
 
 class UnreadableFileError(OSError):
     """A raw file is not valid Parquet."""
 
 
+@dataclass(frozen=True)
+class RawFile:
+    """A Parquet file, or a folder of ``pieces`` that counts as one, under its delivered name."""
+
+    name: str
+    uri: str
+    pieces: tuple[Entry, ...]
+
+    @classmethod
+    def of(cls, file: Entry) -> RawFile:
+        return cls(file.name, file.uri, (file,))
+
+    @property
+    def modified_millis(self) -> int:
+        return max(piece.modified_millis for piece in self.pieces)
+
+    @property
+    def size(self) -> int:
+        return sum(piece.size for piece in self.pieces)
+
+    @property
+    def stored_name(self) -> str:
+        return self.uri.rsplit("/", 1)[-1]
+
+    def __str__(self) -> str:
+        return self.uri + ("" if self.name == self.stored_name else f", delivered as {self.name}")
+
+    def writes(self) -> list[RawFile]:
+        """The same file in parts, one for each write that added pieces to it."""
+        by_id = defaultdict(list)
+        for piece in self.pieces:
+            by_id[tuple(WRITE_ID.findall(piece.name))].append(piece)
+        return [replace(self, pieces=tuple(pieces)) for pieces in by_id.values()]
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Files of one folder that share a stored schema."""
+    """Files that share a stored schema."""
 
     schema: StructType
-    files: tuple[Entry, ...]
+    files: tuple[RawFile, ...]
 
     def scan(self, spark: SparkSession, needed: Sequence[str] = ()) -> DataFrame:
         """All rows as stored. Fails, naming file and column, if a needed column is absent."""
-        require_columns(self.schema.names, needed, self.files[0].uri)
-        return read_parquet(spark, *(file.uri for file in self.files), schema=self.schema)
+        require_columns(self.schema.names, needed, str(self.files[0]))
+        uris = (piece.uri for file in self.files for piece in file.pieces)
+        return read_parquet(spark, *uris, schema=self.schema)
 
     def scan_with_source(self, spark: SparkSession, needed: Sequence[str] = ()) -> DataFrame:
-        """The same, with the name of each row's raw file as ``source_file``."""
-        name = F.lit(self.files[0].name)
-        if len(self.files) > 1:
-            # The path is URL-encoded, and goes on below the name if the file was written in parts.
-            depth = self.files[0].uri.count("/") + 1
-            name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-            decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-            name = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(name)
-        return self.scan(spark, needed).withColumn("source_file", name)
+        """The same with each row's ``source_file``. The files must lie in one folder."""
+        return self.scan(spark, needed).withColumn(SOURCE_FILE, self._source_name())
+
+    def _source_name(self) -> Column:
+        if len(self.files) == 1:
+            return F.lit(self.files[0].name)
+        # The path is URL-encoded, and goes on below the name if the file was written in pieces.
+        depth = self.files[0].uri.count("/") + 1
+        name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        name = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(name)
+        renamed = {f.stored_name: f.name for f in self.files if f.stored_name != f.name}
+        if not renamed:
+            return name
+        return F.coalesce(F.create_map(*map(F.lit, chain(*renamed.items())))[name], name)
 
 
 def list_raw_files(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
-) -> list[Entry]:
+) -> list[RawFile]:
     """The named files of a folder, or else all ``.parquet`` files that lie directly in it.
 
-    A folder named ``x.parquet`` counts as one file, written in parts that share a schema.
+    A folder named ``x.parquet`` counts as one file.
     """
     fs = FileSystem(spark, folder)
     if names is not None:
-        return [fs.describe(f"{folder}/{name}") for name in dict.fromkeys(names)]
-    if not fs.describe(folder).is_folder:
+        entries = [fs.describe(f"{folder}/{name}") for name in dict.fromkeys(names)]
+    elif fs.describe(folder).is_folder:
+        entries = [e for e in fs.entries(folder) if e.name.endswith(".parquet") and not e.is_hidden]
+    else:
         raise NotADirectoryError(folder)
-    return [e for e in fs.entries(folder) if e.name.endswith(".parquet") and not e.is_hidden]
 
+    def open_folder(entry: Entry) -> RawFile:
+        note, pieces = f"{entry.uri}/{NAME_NOTE}", tuple(fs.data_files(entry))
+        if not pieces:
+            raise UnreadableFileError(f"{entry.uri} holds no Parquet file")
+        is_stand_in = entry.name.startswith(STAND_IN_PREFIX) and fs.exists(note)
+        return RawFile(fs.read(note).decode() if is_stand_in else entry.name, entry.uri, pieces)
+
+    files = [RawFile.of(entry) for entry in entries if not entry.is_folder]
+    return files + in_parallel(open_folder, [entry for entry in entries if entry.is_folder])
+
+
+def place_raw_file(fs: FileSystem, pieces: str, folder: str, name: str) -> None:
+    """Move a folder's pieces into a raw folder, as part of the file with the given name."""
+    stored_name = name
+    if not STORABLE_NAME.fullmatch(name) or len(name.encode()) > MAX_NAME_BYTES:
+        stored_name = f"{STAND_IN_PREFIX}{hashlib.sha256(name.encode()).hexdigest()[:32]}.parquet"
+        fs.write(f"{folder}/{stored_name}/{NAME_NOTE}", name.encode())
+    fs.make_folder(f"{folder}/{stored_name}")
+    fs.move_contents(pieces, f"{folder}/{stored_name}")
 
-def group_by_layout(spark: SparkSession, files: Sequence[Entry]) -> list[Layout]:
-    """Group files by the schema in their footers. Fails on a corrupt file, naming it."""
-    alike = _group_by_footer(spark, files) if len(files) > FEW_FILES else [[f] for f in files]
-    schemas = run_together(spark, (partial(_stored_schema, spark, group[0]) for group in alike))
-    layouts = defaultdict(list)
-    for schema, group in zip(schemas, alike):
+
+def group_by_layout(spark: SparkSession, files: Sequence[RawFile]) -> list[Layout]:
+    """Group files by the schema in their footers. Fails on a corrupt file, naming it.
+
+    Footers are read through the session's file systems, one for each write. Spark then works out
+    the schema of each distinct footer, so the number of jobs is that of the layouts.
+    """
+    writes = [write for file in files for write in file.writes()]
+    folders = {write.uri.rsplit("/", 1)[0] for write in writes}
+    systems = {folder: FileSystem(spark, f"{folder}/") for folder in folders}
+
+    def footer(write: RawFile) -> str:
+        try:
+            return systems[write.uri.rsplit("/", 1)[0]].parquet_columns(write.pieces[0].uri)
+        except (Py4JJavaError, PySparkException) as error:
+            raise UnreadableFileError(f"{write} is not a readable Parquet file") from error
+
+    def schema_of(write: RawFile) -> StructType:
+        return read_parquet(spark, write.pieces[0].uri).schema
+
+    alike, layouts = defaultdict(list), defaultdict(list)
+    for write, columns in zip(writes, in_parallel(footer, writes)):
+        alike[columns].append(write)
+    schemas = run_together(spark, (partial(schema_of, group[0]) for group in alike.values()))
+    for schema, group in zip(schemas, alike.values()):
         layouts[schema].extend(group)
     return [Layout(schema, tuple(group)) for schema, group in layouts.items()]
 
@@ -106,19 +195,21 @@ def read_raw_trips(
 ) -> DataFrame:
     """A raw folder as processed trips, after the raw columns named in ``keep``.
 
-    A folder without files gives an empty table.
+    ``keep`` may also name ``source_file``. A folder without files gives an empty table.
     """
     return read_trip_files(spark, list_raw_files(spark, folder, names), keep)
 
 
 def read_trip_files(
-    spark: SparkSession, files: Sequence[Entry], keep: Sequence[str] = ()
+    spark: SparkSession, files: Sequence[RawFile], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The given raw files, of any layouts, as processed trips."""
     if not files:
-        return empty_table(spark, PROCESSED).select(*(F.lit(None).alias(n) for n in keep), "*")
-    needed = [*keep, *PUBLISHED_FIELDS]
-    return to_processed([each.scan(spark, needed) for each in group_by_layout(spark, files)], keep)
+        nulls = (F.lit(None).cast("string" if n == SOURCE_FILE else "void").alias(n) for n in keep)
+        return empty_table(spark, PROCESSED).select(*nulls, "*")
+    needed = [name for name in (*keep, *PUBLISHED_FIELDS) if name != SOURCE_FILE]
+    scan = Layout.scan_with_source if SOURCE_FILE in keep else Layout.scan
+    return to_processed([scan(each, spark, needed) for each in group_by_layout(spark, files)], keep)
 
 
 def read_raw_zone(
@@ -131,52 +222,20 @@ def read_raw_zone(
 def describe_raw_files(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """For each raw file with rows: how many columns and rows it has, and its range of pickups."""
-    needed = list(PUBLISHED_FIELDS)
-    scans = [
-        layout.scan_with_source(spark, needed).withColumn("column_count", F.lit(len(layout.schema)))
-        for layout in find_layouts(spark, folder, names)
-    ]
-    keys = ["source_file", "column_count"]
-    return (
-        to_processed(scans, keep=keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-        )
+    """For each raw file: how many columns and rows it has, and its range of pickups."""
+    layouts = find_layouts(spark, folder, names)
+    widths = {
+        file.name: len(layout.schema)
+        for layout in sorted(layouts, key=lambda layout: len(layout.schema))
+        for file in layout.files
+    }
+    scans = [layout.scan_with_source(spark, list(PUBLISHED_FIELDS)) for layout in layouts]
+    keep = [SOURCE_FILE]
+    trips = to_processed(scans, keep) if scans else read_trip_files(spark, [], keep)
+    contents = trips.groupBy(SOURCE_FILE).agg(
+        F.count("*").alias("row_count"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
     )
-
-
-def _stored_schema(spark: SparkSession, file: Entry) -> StructType:
-    try:
-        return read_parquet(spark, file.uri).schema
-    except (Py4JJavaError, PySparkException) as error:
-        raise UnreadableFileError(f"{file.uri} is not a readable Parquet file") from error
-
-
-def _group_by_footer(spark: SparkSession, files: Sequence[Entry]) -> list[list[Entry]]:
-    """Read all footers on the executors and group the files whose columns agree.
-
-    A file that Arrow can't open forms a group of its own, which leaves the verdict to Spark.
-    """
-
-    def columns_digest(uri: str) -> bytes | None:
-        try:
-            columns = pq.read_metadata(uri.removeprefix("file:").replace("s3a://", "s3://")).schema
-        except (OSError, pa.ArrowException):
-            return None
-        described = repr([(c.path, c.physical_type, str(c.logical_type)) for c in columns])
-        return hashlib.sha256(described.encode()).digest()
-
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = pa.array(map(columns_digest, batch["uri"].to_pylist()), pa.binary())
-            yield pa.record_batch({"number": batch["number"], "digest": digests})
-
-    paths = local_table(spark, enumerate(file.uri for file in files), "number int, uri string")
-    groups = defaultdict(list)
-    for number, digest in paths.mapInArrow(read_footers, "number int, digest binary").collect():
-        groups[digest or number].append(files[number])
-    return list(groups.values())
+    listed = local_table(spark, widths.items(), "source_file string, column_count int")
+    return listed.join(contents, SOURCE_FILE, "left").fillna({"row_count": 0})

@@ -1,17 +1,14 @@
-WITH pickups(source_file, column_count, pickup) AS (
-    SELECT 'tripdata_jan.parquet', 20, tpep_pickup_datetime FROM tripdata_jan
+WITH files(source_file, column_count, row_count, first_pickup, last_pickup) AS (
+    SELECT 'tripdata_jan.parquet', 20, count(*), min(tpep_pickup_datetime), max(tpep_pickup_datetime)
+    FROM tripdata_jan
     UNION ALL
-    SELECT 'tripdata_main.parquet', 20, tpep_pickup_datetime FROM tripdata_main
+    SELECT 'tripdata_main.parquet', 20, count(*), min(tpep_pickup_datetime), max(tpep_pickup_datetime)
+    FROM tripdata_main
     UNION ALL
-    SELECT 'tripdata_later.parquet', 20, tpep_pickup_datetime FROM tripdata_later
+    SELECT 'tripdata_later.parquet', 20, count(*), min(tpep_pickup_datetime), max(tpep_pickup_datetime)
+    FROM tripdata_later
     UNION ALL
-    SELECT 'tripdata_text.parquet', 7, pickup_datetime FROM text_trips
+    SELECT 'tripdata_text.parquet', 7, count(*), min(pickup_datetime), max(pickup_datetime)
+    FROM text_trips
 )
-SELECT
-    source_file,
-    column_count,
-    count(*) AS row_count,
-    min(pickup) AS first_pickup,
-    max(pickup) AS last_pickup
-FROM pickups
-GROUP BY ALL
+SELECT * FROM files

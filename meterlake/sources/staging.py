@@ -10,23 +10,24 @@ One application at a time may write to a dataset.
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterlake.sources.dataset import balanced_by_month, overwrite_months, write_dataset
-from meterlake.sources.files import FileSystem, OwnFolder, read_parquet
+from meterlake.sources.dataset import Month, clear_months, month_folder, write_dataset
+from meterlake.sources.files import FileSystem, OwnFolder, in_parallel
 
 log = logging.getLogger(__name__)
 
-# Rows passed to rewrite_months may say in this column which output file, from 0, they go to.
-OUTPUT_FILE = "output_file"
+# The marks of a change, in the order that it gets them.
+READY, CLEARED, APPLIED = "ready", "cleared", "applied"
 
-APPEND, REWRITE = "append", "rewrite"
+# Beside a change's files, this says which months they replace.
+REPLACES = "replaces.json"
 
 _locks: dict[str, threading.RLock] = {}
 
@@ -36,62 +37,70 @@ def staged_append(spark: SparkSession, folder: str) -> AbstractContextManager[st
 
     Rows and the record of where they came from can thus never get out of step.
     """
-    return _staged(spark, folder, APPEND)
+    return staged_change(spark, folder, ())
 
 
-def append_rows(rows: DataFrame, folder: str) -> None:
-    """Add rows to their months, leaving the stored files untouched."""
-    with staged_append(rows.sparkSession, folder) as stage:
-        write_dataset(rows, stage)
-
-
-def rewrite_months(rows: DataFrame, folder: str) -> None:
-    """Replace months with rows that were read from those very months.
+@contextmanager
+def staged_change(
+    spark: SparkSession, folder: str, replaced: Collection[Month], kept_bytes: int | None = None
+) -> Iterator[str]:
+    """The same, but the stored files of the ``replaced`` months go, as part of that change.
 
-    Spark removes a month before it moves the new files in. The staged copy is what saves the rows
-    if the job stops between the two.
+    Files of ``kept_bytes`` or more stay. The new files are written once, in their final form, and
+    may be made from the rows that they replace: nothing goes before all of them are complete.
     """
-    with _staged(rows.sparkSession, folder, REWRITE) as stage:
-        rows.write.parquet(stage)
-
-
-def finish_pending(spark: SparkSession, folder: str) -> None:
-    """Apply the changes that a stopped job had staged completely; create a new dataset's folder."""
-    fs = FileSystem(spark, folder)
-    fs.make_folder(folder)
-    with _lock(fs.qualify(folder)):
-        for change in fs.entries(f"{folder}/_staging"):
-            if fs.exists(f"{change.uri}/ready"):
-                log.info("applying %s to %s", change.name, folder)
-                if change.name.startswith(APPEND):
-                    fs.move_contents(f"{change.uri}/files", folder)
-                else:
-                    _overwrite_from(spark, f"{change.uri}/files", folder)
-                fs.rename(f"{change.uri}/ready", f"{change.uri}/applied")
-
-
-@contextmanager
-def _staged(spark: SparkSession, folder: str, kind: str) -> Iterator[str]:
-    change = OwnFolder(spark, f"{folder}/_staging", kind)
+    change = OwnFolder(spark, f"{folder}/_staging", "change")
     try:
         yield f"{change.uri}/files"
     except Exception:
         change.remove()
         raise
+    if replaced:
+        plan = {"months": list(replaced), "kept_bytes": kept_bytes}
+        change.write(f"{change.uri}/{REPLACES}", json.dumps(plan).encode())
     with _lock(change.qualify(folder)):
         finish_pending(spark, folder)
-        change.touch(f"{change.uri}/ready")
+        change.touch(f"{change.uri}/{READY}")
         finish_pending(spark, folder)
         change.remove()
 
 
-def _overwrite_from(spark: SparkSession, staged: str, folder: str) -> None:
-    rows = read_parquet(spark, staged)
-    if OUTPUT_FILE in rows.columns:
-        files = (rows.agg(F.max(OUTPUT_FILE)).first()[0] or 0) + 1
-        overwrite_months(rows.repartitionById(files, OUTPUT_FILE).drop(OUTPUT_FILE), folder)
-    else:
-        overwrite_months(balanced_by_month(rows), folder)
+def append_rows(rows: DataFrame, folder: str) -> None:
+    """Add rows to their months, leaving the stored files untouched."""
+    with staged_append(rows.sparkSession, folder) as stage:
+        write_dataset(rows, stage)
+
+
+def finish_pending(spark: SparkSession, folder: str) -> None:
+    """Apply the changes that a stopped job had staged completely; create a new dataset's folder."""
+    fs = FileSystem(spark, folder)
+    fs.make_folder(folder)
+    with _lock(fs.qualify(folder)):
+        for change in (entry.uri for entry in fs.entries(f"{folder}/_staging")):
+            if fs.exists(f"{change}/{READY}"):
+                log.info("applying %s", change)
+                if fs.exists(f"{change}/{REPLACES}"):
+                    _make_room(spark, fs, change, folder)
+                fs.rename(f"{change}/{READY}", f"{change}/{CLEARED}")
+            if fs.exists(f"{change}/{CLEARED}"):
+                fs.move_contents(f"{change}/files", folder)
+                fs.rename(f"{change}/{CLEARED}", f"{change}/{APPLIED}")
+
+
+def _make_room(spark: SparkSession, fs: FileSystem, change: str, folder: str) -> None:
+    """Clear the replaced months. Files that stay wait among the new ones, and return with them."""
+    plan = json.loads(fs.read(f"{change}/{REPLACES}"))
+    months, kept_bytes = [tuple(month) for month in plan["months"]], plan["kept_bytes"]
+    kept = [
+        f"{month}/{file.name}"
+        for month in map(month_folder, months if kept_bytes else ())
+        for file in fs.entries(f"{folder}/{month}")
+        if file.size >= kept_bytes and not file.is_hidden
+    ]
+    for month in {path.rsplit("/", 1)[0] for path in kept}:
+        fs.make_folder(f"{change}/files/{month}")
+    in_parallel(lambda path: fs.rename(f"{folder}/{path}", f"{change}/files/{path}"), kept)
+    clear_months(spark, folder, months)
 
 
 def _lock(folder: str) -> threading.RLock:

@@ -1,53 +1,73 @@
 """Publishing each hour once, as final, after a bounded wait for late rows.
 
 Spark's watermark follows the latest pickup seen, so one meter with its clock in 2041 would close
-every hour for good; and it drops late rows without saying which hours they belonged to. This job
-therefore takes the time from the bulk of the traffic, and keeps count of what came too late.
+every hour for good; it moves with every batch, so the batch size would decide what is late; and it
+drops late rows without saying which hours they belonged to. Here batches only count what arrives.
+Once a run has taken all that has landed, the clock moves on delivery by delivery, by the bulk of
+the traffic, and the rows that came too late are counted.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import HOUR, from_micros, steps_since
+from meterlake.operators.conform import to_processed
 from meterlake.operators.lookup import join_null_safe
-from meterlake.sources.dataset import read_dataset, read_if_present
+from meterlake.schema import PUBLISHED_FIELDS
+from meterlake.sources.dataset import read_if_present
 from meterlake.sources.files import FileSystem
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import local_table
+from meterlake.sources.staging import finish_pending, staged_append
 from meterlake.streaming.runner import Batch, run_available
 
-# A day moves the clock once it has this share of a typical day's trips, and of its hours with
-# trips. The second condition keeps a flood of copies of one wrongly dated trip from doing so.
-BUSY_DAY_SHARE = 0.25
+# A day's traffic is the number of trips that so many of its hours reach. Copies of one trip fill a
+# single hour, so they add nothing however many they are.
+SUSTAINED_HOURS = 6
+
+# A day is busy with this share of the highest traffic so far, which wrong clocks don't reach.
+BUSY_DAY_SHARE = 0.05
 
 FINAL_FOLDER = "final"
 FINAL = "hour_start timestamp_ntz, trips long, avg_passenger_count double"
 
-# What each batch brought for each hour, with hours counted from 1970.
+# What each batch brought of each delivery for each hour, with hours counted from 1970.
 ARRIVALS_FOLDER = "_ledger/arrivals"
-ARRIVALS = "hour long, trips long, passengers double, counted long, is_late boolean"
+ARRIVALS = "batch string, delivery_id long, hour long, trips long, passengers double, counted long"
+
+# The first hour that was still open when these arrivals had their turn; null if none was closed.
+TURNS_FOLDER = "_ledger/turns"
+TURNS = "batch string, delivery_id long, open_from long"
+ARRIVAL = ["batch", "delivery_id"]
 
 # Holds an empty file for every move of the boundary, named for the first hour still open.
 BOUNDARY_FOLDER = "_ledger/first-open-hour"
 
 
 def publish_closed_hours(
-    trips: DataFrame, folder: str, checkpoint: str, wait_hours: int = 24
+    files: DataFrame, folder: str, checkpoint: str, wait_hours: int = 24
 ) -> None:
     """Append to ``folder/final`` the hours that ended ``wait_hours`` before the feed's clock.
 
-    A published hour never changes. Streams of several layouts may feed one folder in turn.
+    A published hour never changes. The deliveries that a run finds waiting take their turns in the
+    order of their median pickups, however they are split over files and batches. Rows without a
+    ``delivery_id`` count as one delivery.
     """
     if wait_hours < 0:
         raise ValueError("the wait can't be negative")
 
-    def advance(batch: Batch) -> None:
-        batch.append_once(folder, partial(_close_hours, batch.rows, folder, wait_hours))
+    def count(batch: Batch) -> None:
+        batch.append_once(folder, partial(_stage_arrivals, batch))
 
-    run_available(trips.select("pickup_datetime", "passenger_count"), checkpoint, advance)
+    run_available(files, checkpoint, count)
+    _close_hours(files.sparkSession, folder, wait_hours)
 
 
 def read_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,71 +76,101 @@ def read_hours(spark: SparkSession, folder: str) -> DataFrame:
     ``status`` is 'final' for a closed hour, which shows its published figures, 'open' for one that
     is still waiting, and 'undated' for the row of trips without a pickup.
     """
-    hour, is_late = F.col("hour"), F.col("is_late")
-    is_closed = _is_before(_first_open_hour(spark, folder))
+    hour, is_closed = F.col("hour"), _is_before(F.lit(_first_open_hour(spark, folder)))
     status = F.when(hour.isNull(), "undated").when(is_closed, "final").otherwise("open")
     arrived = (
-        read_if_present(spark, f"{folder}/{ARRIVALS_FOLDER}", ARRIVALS)
-        .groupBy(from_micros(hour * HOUR).alias("hour_start"), status.alias("status"))
-        .agg(
-            F.sum(F.when(~is_closed, F.col("trips"))).alias("waiting_trips"),
-            _mean_passengers().alias("waiting_mean"),
-            F.sum(F.when(is_late, F.col("trips")).otherwise(0)).alias("late_trips"),
-        )
+        _ledger(spark, folder)[0]
+        .groupBy(_hour_start(), status.alias("status"))
+        .agg(F.sum("trips").alias("arrived"), _mean_passengers().alias("waiting_mean"))
     )
     published = read_if_present(spark, f"{folder}/{FINAL_FOLDER}", FINAL)
-    mean = F.when(F.col("status") == "final", F.col("avg_passenger_count"))
+    is_final = F.col("status") == "final"
+    trips = F.when(is_final, F.coalesce("trips", F.lit(0))).otherwise(F.col("arrived"))
+    mean = F.when(is_final, F.col("avg_passenger_count")).otherwise(F.col("waiting_mean"))
     return join_null_safe(arrived, published, ["hour_start"], "left").select(
         "hour_start",
         "status",
-        F.coalesce("trips", "waiting_trips", F.lit(0)).alias("trips"),
-        mean.otherwise(F.col("waiting_mean")).alias("avg_passenger_count"),
-        "late_trips",
+        trips.alias("trips"),
+        mean.alias("avg_passenger_count"),
+        (F.col("arrived") - trips).alias("late_trips"),
     )
 
 
-def _close_hours(trips: DataFrame, folder: str, wait_hours: int, stage: str) -> None:
-    """Stage a batch's arrivals, the hours that it closes and the new boundary."""
-    spark = trips.sparkSession
-    was_open_from = _first_open_hour(spark, folder)
-    hourly = trips.groupBy(steps_since("pickup_datetime", HOUR).alias("hour")).agg(
+class FeedClock:
+    """Tells the time from the trips of each hour so far. The calendar bounds its size."""
+
+    def __init__(self) -> None:
+        self._hours_by_day: dict[int, np.ndarray] = defaultdict(partial(np.zeros, 24, np.int64))
+
+    def count(self, arrivals: Iterable[Row]) -> None:
+        for arrival in arrivals:
+            self._hours_by_day[arrival.hour // 24][arrival.hour % 24] += arrival.trips
+
+    def now(self) -> int | None:
+        """The last hour with trips of the latest busy day that follows a busy day."""
+        days = np.array(list(self._hours_by_day), int)
+        counts = np.array(list(self._hours_by_day.values())).reshape(-1, 24)
+        traffic = np.sort(counts)[:, -SUSTAINED_HOURS]
+        busy = days[(traffic > 0) & (traffic >= BUSY_DAY_SHARE * traffic.max(initial=0))]
+        day = max(np.intersect1d(busy, busy + 1).tolist(), default=None)
+        return None if day is None else 24 * day + int(np.flatnonzero(self._hours_by_day[day])[-1])
+
+
+def _stage_arrivals(batch: Batch, stage: str) -> None:
+    scans = (layout.scan(batch.spark, list(PUBLISHED_FIELDS)) for layout in batch.layouts())
+    with_ids = [
+        raw if "delivery_id" in raw.columns else raw.withColumn("delivery_id", F.lit(0))
+        for raw in scans
+    ]
+    delivery = F.coalesce(F.col("delivery_id").cast("long"), F.lit(0)).alias("delivery_id")
+    hour = steps_since("pickup_datetime", HOUR).alias("hour")
+    hourly = to_processed(with_ids, ["delivery_id"]).groupBy(delivery, hour).agg(
         F.count("*").alias("trips"),
         F.sum("passenger_count").alias("passengers"),
         F.count("passenger_count").alias("counted"),
     )
-    was_closed = _is_before(was_open_from)
-    hourly.withColumn("is_late", was_closed).write.parquet(f"{stage}/{ARRIVALS_FOLDER}")
-
-    arrivals = read_dataset(spark, f"{stage}/{ARRIVALS_FOLDER}", ARRIVALS).unionByName(
-        read_if_present(spark, f"{folder}/{ARRIVALS_FOLDER}", ARRIVALS)
-    )
-    clock = _feed_clock(arrivals)
-    if clock is None or (was_open_from is not None and clock - wait_hours <= was_open_from):
+    hourly.withColumn("batch", F.lit(batch.key)).write.parquet(f"{stage}/{ARRIVALS_FOLDER}")
+
+
+def _close_hours(spark: SparkSession, folder: str, wait_hours: int) -> None:
+    """Give the waiting deliveries their turns, and publish the hours that these close."""
+    finish_pending(spark, folder)
+    arrivals, turns = _ledger(spark, folder)
+    dated = arrivals.dropna(subset="hour")
+    waiting = dated.join(turns, ARRIVAL, "anti")
+    median = F.percentile("hour", 0.5, F.col("trips")).alias("median")
+    ordered = waiting.join(waiting.groupBy("delivery_id").agg(median), "delivery_id")
+    in_turn = ordered.orderBy("median", "delivery_id").toLocalIterator()
+
+    clock, new_turns = FeedClock(), []
+    earlier = dated.join(turns, ARRIVAL, "semi").groupBy("hour").agg(F.sum("trips").alias("trips"))
+    clock.count(earlier.toLocalIterator())
+    was_open_from = open_from = _first_open_hour(spark, folder)
+    for delivery, rows in groupby(in_turn, lambda row: row.delivery_id):
+        clock.count(hours := list(rows))
+        new_turns += [(batch, delivery, open_from) for batch in {row.batch for row in hours}]
+        if (now := clock.now()) is not None and (open_from is None or now - wait_hours > open_from):
+            open_from = now - wait_hours
+    if not new_turns:
         return
-    open_from = clock - wait_hours
-    closing = arrivals.where(_is_before(open_from) & ~was_closed)
-    final = closing.groupBy(from_micros(F.col("hour") * HOUR).alias("hour_start")).agg(
-        F.sum("trips").alias("trips"), _mean_passengers().alias("avg_passenger_count")
-    )
-    final.write.parquet(f"{stage}/{FINAL_FOLDER}")
-    FileSystem(spark, stage).touch(f"{stage}/{BOUNDARY_FOLDER}/{open_from}")
-
-
-def _feed_clock(arrivals: DataFrame) -> int | None:
-    """The last hour with trips on the latest busy day. The typical day is the median trip's."""
-    dated = arrivals.dropna(subset="hour").groupBy(F.floor(F.col("hour") / 24).alias("day"))
-    days = materialize(
-        dated.agg(
-            F.sum("trips").alias("trips"),
-            F.size(F.collect_set("hour")).alias("hours"),
-            F.max("hour").alias("last_hour"),
-        )
-    )
-    trips, hours = F.col("trips"), F.col("hours")
-    least = (F.percentile(measure, 0.5, trips) * BUSY_DAY_SHARE for measure in (trips, hours))
-    least_trips, least_hours = days.agg(*least).first()
-    busy = days.where((trips >= least_trips) & (hours >= least_hours))
-    return busy.agg(F.max("last_hour")).first()[0]
+
+    taken = local_table(spark, new_turns, TURNS).coalesce(1)
+    with staged_append(spark, folder) as stage:
+        taken.write.parquet(f"{stage}/{TURNS_FOLDER}")
+        if open_from != was_open_from:
+            on_time = dated.join(turns.union(taken), ARRIVAL).where(~_is_before(F.col("open_from")))
+            is_closed, was_closed = (_is_before(F.lit(hour)) for hour in (open_from, was_open_from))
+            closing = on_time.where(is_closed & ~was_closed)
+            final = closing.groupBy(_hour_start()).agg(
+                F.sum("trips").alias("trips"), _mean_passengers().alias("avg_passenger_count")
+            )
+            final.write.parquet(f"{stage}/{FINAL_FOLDER}")
+            FileSystem(spark, stage).touch(f"{stage}/{BOUNDARY_FOLDER}/{open_from}")
+
+
+def _ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    arrivals = read_if_present(spark, f"{folder}/{ARRIVALS_FOLDER}", ARRIVALS)
+    return arrivals, read_if_present(spark, f"{folder}/{TURNS_FOLDER}", TURNS)
 
 
 def _first_open_hour(spark: SparkSession, folder: str) -> int | None:
@@ -128,8 +178,12 @@ def _first_open_hour(spark: SparkSession, folder: str) -> int | None:
     return max((int(move.name) for move in moves), default=None)
 
 
-def _is_before(first_open_hour: int | None) -> Column:
-    return F.coalesce(F.col("hour") < F.lit(first_open_hour), F.lit(False))
+def _is_before(first_open_hour: Column) -> Column:
+    return F.coalesce(F.col("hour") < first_open_hour, F.lit(False))
+
+
+def _hour_start() -> Column:
+    return from_micros(F.col("hour") * HOUR).alias("hour_start")
 
 
 def _mean_passengers() -> Column:

@@ -1,83 +1,104 @@
 """Stored reports that streams keep current, with late rows correcting what was reported before.
 
-There is deliberately no watermark, because a row counts however late it is. The state holds one
-row per month or window, so it grows with the calendar and not with the trips, which are summed up
-in the scanning tasks before any of them reach it.
+There is deliberately no watermark, because a row counts however late it is. A report is stored as
+sums and counts, which are all the state there is: one row per month or window, so it grows with the
+calendar and not with the trips. Each batch adds its own sums to the months that it reaches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.wallclock import from_micros, steps_since
 from meterlake.period import Period
 from meterlake.schema import PARTITION_COLUMNS
-from meterlake.sources.dataset import in_months, months_of, overwrite_months, read_if_present
+from meterlake.sources.dataset import in_months, months_of, read_if_present, write_dataset
 from meterlake.sources.scratch import materialize
-from meterlake.sources.staging import finish_pending, rewrite_months
+from meterlake.sources.staging import staged_change
 from meterlake.streaming.runner import Batch, run_available
 
-MONTHLY_AMOUNTS = "trips long, avg_total_amount double, year int, month int"
-SLIDING_PASSENGERS = (
-    "window_start timestamp_ntz, window_end timestamp_ntz, trips long, "
-    "avg_passenger_count double, year int, month int"
-)
+SUMS = ("trips", "total", "counted")
+MONTHLY_AMOUNTS = "trips long, total double, counted long, year int, month int"
+SLIDING_PASSENGERS = f"window_start timestamp_ntz, window_end timestamp_ntz, {MONTHLY_AMOUNTS}"
 
 
-def update_monthly_amounts(trips: DataFrame, folder: str, checkpoint: str, period: Period) -> None:
-    """Keep the trips and mean amount of each month of the period up to date.
+def update_monthly_amounts(files: DataFrame, folder: str, checkpoint: str, period: Period) -> None:
+    """Keep the trips and mean amount of each month of the period up to date."""
 
-    A month is a partition of one row, so the upsert is an overwrite of the months that changed.
-    """
-    monthly = (
-        trips.where(period.covers_pickup())
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(F.count("*").alias("trips"), F.avg("total_amount").alias("avg_total_amount"))
-    )
-    run_available(
-        monthly, checkpoint, lambda batch: overwrite_months(batch.rows, folder), state_partitions=1
-    )
+    def update(batch: Batch) -> None:
+        by_month = batch.trips().where(period.covers_pickup()).groupBy(*PARTITION_COLUMNS)
+        _add_once(batch, by_month.agg(*_sums("total_amount")), folder, PARTITION_COLUMNS)
+
+    run_available(files, checkpoint, update)
 
 
 def read_monthly_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The report that ``update_monthly_amounts`` keeps."""
     report = read_if_present(spark, folder, MONTHLY_AMOUNTS)
-    return report.select(*PARTITION_COLUMNS, "trips", "avg_total_amount")
+    return report.select(*PARTITION_COLUMNS, "trips", _mean("avg_total_amount"))
 
 
 def update_sliding_passengers(
-    trips: DataFrame,
+    files: DataFrame,
     folder: str,
     checkpoint: str,
-    length: str = "1 hour",
-    every: str = "15 minutes",
+    length: timedelta = timedelta(hours=1),
+    every: timedelta = timedelta(minutes=15),
 ) -> None:
-    """Keep the trips and mean passengers of sliding windows of pickup time up to date."""
-    start = F.col("window.start")
-    windows = (
-        trips.groupBy(F.window("pickup_datetime", length, every))
-        .agg(F.count("*").alias("trips"), F.avg("passenger_count").alias("avg_passenger_count"))
-        .select(
-            start.alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "trips",
-            "avg_passenger_count",
-            F.year(start).alias("year"),
-            F.month(start).alias("month"),
-        )
-    )
+    """Keep the trips and mean passengers of sliding windows of pickup time up to date.
 
-    def upsert(batch: Batch) -> None:
-        spark, changed = batch.rows.sparkSession, materialize(batch.rows)
-        finish_pending(spark, folder)
-        stored = read_if_present(spark, folder, SLIDING_PASSENGERS)
-        same_months = stored.where(in_months(months_of(changed)))
-        unchanged = same_months.join(changed, "window_start", "anti")
-        rewrite_months(unchanged.unionByName(changed), folder)
+    Trips are summed for each step, and only these sums are repeated for the windows that overlap.
+    """
+    if not timedelta(0) < every <= length or length % every:
+        raise ValueError("a window must last a whole number of steps")
+    step, steps = every // timedelta(microseconds=1), length // every
+    bounds = {
+        "window_start": from_micros(F.col("first_step") * step),
+        "window_end": from_micros((F.col("first_step") + steps) * step),
+    }
+    months = {"year": F.year("window_start"), "month": F.month("window_start")}
+
+    def update(batch: Batch) -> None:
+        dated = batch.trips().dropna(subset="pickup_datetime")
+        windows = (
+            dated.groupBy(steps_since("pickup_datetime", step).alias("step"))
+            .agg(*_sums("passenger_count"))
+            .withColumn("first_step", F.explode(F.sequence(F.col("step") - steps + 1, "step")))
+            .withColumns(bounds)
+            .withColumns(months)
+        )
+        _add_once(batch, windows, folder, [*bounds, *months])
 
-    run_available(windows, checkpoint, upsert, state_partitions=4)
+    run_available(files, checkpoint, update)
 
 
 def read_sliding_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """The windows that ``update_sliding_passengers`` keeps."""
-    return read_if_present(spark, folder, SLIDING_PASSENGERS).drop(*PARTITION_COLUMNS)
+    windows = read_if_present(spark, folder, SLIDING_PASSENGERS)
+    return windows.select("window_start", "window_end", "trips", _mean("avg_passenger_count"))
+
+
+def _add_once(batch: Batch, sums: DataFrame, folder: str, keys: Sequence[str]) -> None:
+    """Add a batch's sums to the stored ones, in the same staged change as its receipt."""
+    if batch.has_reached(folder):
+        return
+    sums = materialize(sums.select(*keys, *SUMS))
+    months = months_of(sums)
+    stored = read_if_present(batch.spark, folder, sums.schema).where(in_months(months))
+    merged = sums.unionByName(stored).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in SUMS))
+    with staged_change(batch.spark, folder, months) as stage:
+        write_dataset(merged, stage)
+        batch.sign(stage)
+
+
+def _sums(measure: str) -> list[Column]:
+    values = (F.count("*"), F.sum(measure), F.count(measure))
+    return [value.alias(name) for value, name in zip(values, SUMS)]
+
+
+def _mean(name: str) -> Column:
+    return F.try_divide("total", "counted").alias(name)

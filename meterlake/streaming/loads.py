@@ -1,24 +1,37 @@
-"""Streams that append trips to the processed dataset. None drops a row for being late."""
+"""Streams that append trips to the processed dataset. None drops a row for being late.
+
+Each takes a stream of ``files``, works off what has landed, updates the table and stops.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.functions.parsing import convert
 from meterlake.operators.bags import count_both_sides
-from meterlake.operators.conform import lowercase_names, require_columns, with_partition_columns
+from meterlake.operators.conform import (
+    added_columns,
+    as_published,
+    lowercase_names,
+    union_by_name,
+    with_partition_columns,
+)
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS, TRIP_VALUES
 from meterlake.session import run_together
-from meterlake.sources.dataset import read_possible_matches, write_dataset, write_unpartitioned
+from meterlake.sources.catalog import keep_current
+from meterlake.sources.dataset import (
+    published_schema,
+    read_possible_matches,
+    write_dataset,
+    write_unpartitioned,
+)
 from meterlake.sources.deliveries import claimed_month
-from meterlake.sources.files import FileSystem
-from meterlake.sources.raw import read_trip_files
-from meterlake.streaming.runner import Batch, run_available, stream_paths
+from meterlake.streaming.runner import Batch, run_available
 
 LATE_TRIPS = (
     StructType(list(PROCESSED))
@@ -28,35 +41,23 @@ LATE_TRIPS = (
 )
 
 
-def load_trips(trips: DataFrame, destination: str, checkpoint: str) -> None:
-    """Append every streamed trip to the dataset exactly once."""
-
-    def append(batch: Batch) -> None:
-        batch.append_once(destination, partial(write_dataset, batch.rows))
-
-    run_available(trips, checkpoint, append)
-
-
-def load_raw_folder(spark: SparkSession, folder: str, destination: str, checkpoint: str) -> None:
-    """Append the trips of every new file in a folder exactly once, whatever its layout.
-
-    The stream carries only paths, and each batch is read like a raw folder. A layout never seen
-    before therefore needs no new stream, and a missing column stops the stream by name.
-    """
-    fs = FileSystem(spark, folder)
-
-    def write_trips(paths: DataFrame, stage: str) -> None:
-        # Spark repeats the paths of a batch if one of them holds a glob character.
-        files = [fs.describe(path) for (path,) in sorted(set(paths.collect()))]
-        write_dataset(read_trip_files(paths.sparkSession, files), stage)
+def load_trips(
+    files: DataFrame, destination: str, checkpoint: str, table: str | None = None
+) -> None:
+    """Append every streamed trip exactly once, with all columns that the dataset publishes."""
+    published = published_schema(files.sparkSession, destination)
 
     def append(batch: Batch) -> None:
-        batch.append_once(destination, partial(write_trips, batch.rows))
+        trips = as_published(batch.trips(added_columns(published)), published)
+        batch.append_once(destination, partial(write_dataset, trips))
 
-    run_available(stream_paths(spark, folder), checkpoint, append)
+    run_available(files, checkpoint, append)
+    keep_current(files.sparkSession, destination, table)
 
 
-def load_distinct_trips(trips: DataFrame, destination: str, checkpoint: str) -> None:
+def load_distinct_trips(
+    files: DataFrame, destination: str, checkpoint: str, table: str | None = None
+) -> None:
     """Append the first copy of each trip and no other, however much later it is sent again.
 
     A state store would have to hold every trip ever seen. The dataset already does, so each batch
@@ -69,13 +70,19 @@ def load_distinct_trips(trips: DataFrame, destination: str, checkpoint: str) ->
         write_dataset(with_partition_columns(unseen.select(*TRIP_VALUES)), stage)
 
     def append(batch: Batch) -> None:
-        batch.append_once(destination, partial(write_unseen, batch.rows))
+        batch.append_once(destination, partial(write_unseen, batch.trips()))
 
-    run_available(trips, checkpoint, append)
+    run_available(files, checkpoint, append)
+    keep_current(files.sparkSession, destination, table)
 
 
 def route_late_trips(
-    trips: DataFrame, log: DataFrame, destination: str, late_folder: str, checkpoint: str
+    files: DataFrame,
+    log: DataFrame,
+    destination: str,
+    late_folder: str,
+    checkpoint: str,
+    table: str | None = None,
 ) -> None:
     """Set aside the trips picked up before their file's month, and append all others.
 
@@ -84,19 +91,20 @@ def route_late_trips(
     """
     days_late = F.datediff("claimed_month", F.col("pickup_datetime").cast("date"))
     is_late = F.coalesce(days_late > 0, F.lit(False))
-    files = Lookup.of(log.select("delivery_id", "file_name", claimed_month()))
+    months = Lookup.of(log.select("delivery_id", "file_name", claimed_month()))
 
     def route(batch: Batch) -> None:
-        dated = files.attach(batch.rows, ["delivery_id"], "left")
+        dated = months.attach(batch.trips(["delivery_id"]), ["delivery_id"], "left")
         late = dated.where(is_late).withColumn("days_late", days_late).drop("claimed_month")
         on_time = dated.where(~is_late).select(PROCESSED.names)
         _append_both(batch, on_time, destination, late, late_folder)
 
-    run_available(trips, checkpoint, route)
+    run_available(files, checkpoint, route)
+    keep_current(files.sparkSession, destination, table)
 
 
 def load_with_quarantine(
-    raw: DataFrame, destination: str, quarantine: str, checkpoint: str
+    files: DataFrame, destination: str, quarantine: str, checkpoint: str, table: str | None = None
 ) -> None:
     """Append the raw rows whose values can all be converted, and quarantine the others.
 
@@ -106,16 +114,19 @@ def load_with_quarantine(
     is_readable = F.col("failed_column").isNull()
 
     def route(batch: Batch) -> None:
-        trips = with_partition_columns(batch.rows.where(is_readable).select(*TRIP_VALUES))
-        rejected = batch.rows.where(~is_readable).select("raw.*", "failed_column")
-        _append_both(batch, trips, destination, rejected, quarantine)
+        scans = (layout.scan(batch.spark, list(PUBLISHED_FIELDS)) for layout in batch.layouts())
+        judged = [_converted_or_failed(lowercase_names(raw)) for raw in scans]
+        trips = union_by_name([rows.where(is_readable).select(*TRIP_VALUES) for rows in judged])
+        rejected = [rows.where(~is_readable).select("raw.*", "failed_column") for rows in judged]
+        trips = with_partition_columns(trips)
+        _append_both(batch, trips, destination, union_by_name(rejected), quarantine)
 
-    run_available(_converted_or_failed(lowercase_names(raw)), checkpoint, route)
+    run_available(files, checkpoint, route)
+    keep_current(files.sparkSession, destination, table)
 
 
 def _converted_or_failed(raw: DataFrame) -> DataFrame:
     """The converted values, the first ``failed_column`` and, if there is one, the ``raw`` row."""
-    require_columns(raw.columns, PUBLISHED_FIELDS, "the stream")
     values, failures = [], []
     for name, field in PUBLISHED_FIELDS.items():
         value = convert(F.col(name), raw.schema[name].dataType, field.dataType)
@@ -136,4 +147,4 @@ def _append_both(
         partial(batch.append_once, destination, partial(write_dataset, trips)),
         partial(batch.append_once, side_folder, partial(write_unpartitioned, others)),
     ]
-    run_together(trips.sparkSession, appends)
+    run_together(batch.spark, appends)

@@ -15,29 +15,28 @@ from meterlake.sources import feed
 from meterlake.sources.dataset import read_dataset
 from meterlake.sources.scratch import scratch_folder
 from meterlake.streaming import closed_hours, live_reports, loads
-from meterlake.streaming.runner import stream_layout, stream_trips
+from meterlake.streaming.runner import stream_files
 
 
 def stream_trips_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job as a stream; gives the same rows as the batch job."""
     folder = scratch_folder(spark, "processed")
-    loads.load_trips(_trips(spark, data_dir), folder, _checkpoint(spark))
+    loads.load_trips(_files(spark, data_dir), folder, _checkpoint(spark))
     return read_dataset(spark, folder)
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each trip in the typed tables."""
     folder = scratch_folder(spark, "processed")
-    loads.load_distinct_trips(_trips(spark, data_dir, feed.TYPED), folder, _checkpoint(spark))
+    loads.load_distinct_trips(_files(spark, data_dir, feed.TYPED), folder, _checkpoint(spark))
     return read_dataset(spark, folder)
 
 
 def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that came in a later month's file, and by how many days they missed that month."""
     folder, late = scratch_folder(spark, "processed"), scratch_folder(spark, "late")
-    trips = _trips(spark, data_dir, feed.TYPED, keep=["delivery_id"])
-    log = feed.table(spark, data_dir, feed.LOG)
-    loads.route_late_trips(trips, log, folder, late, _checkpoint(spark))
+    files, log = _files(spark, data_dir, feed.TYPED), feed.table(spark, data_dir, feed.LOG)
+    loads.route_late_trips(files, log, folder, late, _checkpoint(spark))
     return read_dataset(spark, late, loads.LATE_TRIPS).select(
         "delivery_id", "file_name", "pickup_datetime", "total_amount", "days_late"
     )
@@ -46,45 +45,35 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text rows that could not be converted, each with the first column that failed."""
     folder, quarantine = scratch_folder(spark, "processed"), scratch_folder(spark, "quarantine")
-    raw = stream_layout(spark, f"{data_dir}/{feed.TEXT}")
-    loads.load_with_quarantine(raw, folder, quarantine, _checkpoint(spark))
+    files, raw = _files(spark, data_dir, [feed.TEXT]), feed.table(spark, data_dir, feed.TEXT)
+    loads.load_with_quarantine(files, folder, quarantine, _checkpoint(spark))
     rejected = read_dataset(spark, quarantine, f"{raw.schema.toDDL()}, failed_column string")
     return rejected.select("delivery_id", *PUBLISHED_FIELDS, "failed_column")
 
 
 def stream_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's monthly mean amounts, kept current by a stream."""
-    folder, trips = scratch_folder(spark, "report"), _trips(spark, data_dir)
-    live_reports.update_monthly_amounts(trips, folder, _checkpoint(spark), ANALYSIS_PERIOD)
+    folder, files = scratch_folder(spark, "report"), _files(spark, data_dir)
+    live_reports.update_monthly_amounts(files, folder, _checkpoint(spark), ANALYSIS_PERIOD)
     return live_reports.read_monthly_amounts(spark, folder)
 
 
 def stream_sliding_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean passengers in windows of one hour that start every quarter hour."""
     folder = scratch_folder(spark, "report")
-    live_reports.update_sliding_passengers(_trips(spark, data_dir), folder, _checkpoint(spark))
+    live_reports.update_sliding_passengers(_files(spark, data_dir), folder, _checkpoint(spark))
     return live_reports.read_sliding_passengers(spark, folder)
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour as published after a day's wait, and the trips that came too late for it.
-
-    The January table is streamed first and the main one after it, the order they landed in.
-    """
+    """Each hour as published after a day's wait, and the trips that came too late for it."""
     folder = scratch_folder(spark, "hours")
-    for name in feed.FIRST_LOAD:
-        trips = _trips(spark, data_dir, [name])
-        closed_hours.publish_closed_hours(trips, folder, _checkpoint(spark))
+    closed_hours.publish_closed_hours(_files(spark, data_dir), folder, _checkpoint(spark))
     return closed_hours.read_hours(spark, folder)
 
 
-def _trips(
-    spark: SparkSession,
-    data_dir: str,
-    names: Sequence[str] = feed.FIRST_LOAD,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    return stream_trips(spark, [f"{data_dir}/{name}" for name in names], keep)
+def _files(spark: SparkSession, data_dir: str, names: Sequence[str] = feed.FIRST_LOAD) -> DataFrame:
+    return stream_files(spark, [f"{data_dir}/{name}" for name in names])
 
 
 def _checkpoint(spark: SparkSession) -> str:

@@ -1,118 +1,108 @@
-"""File streams of raw trips, and running them so that every batch takes effect exactly once."""
+"""File streams of raw trips, and running them so that every batch takes effect exactly once.
+
+A stream carries the paths of new files, and each batch reads them as the batch jobs would: every
+layout under its own stored schema. A stream can therefore start on an empty folder and take layouts
+that it has never seen, and a file that lacks a column stops it by name.
+"""
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterlake.operators.conform import to_processed
-from meterlake.sources.files import SKIP_NO_FILE, FileSystem, escape_glob
+from meterlake.sources.files import SKIP_NO_FILE, Entry, FileSystem, escape_glob
+from meterlake.sources.raw import Layout, RawFile, group_by_layout, read_trip_files
 from meterlake.sources.staging import finish_pending, staged_append
 
-# A backlog is worked off in batches of about this size, each committed on its own.
+# A backlog is worked off in batches of about this size. No result depends on it.
 BATCH_BYTES = 256 * 2**30
 
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-_setting_lock = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of a micro-batch, and a key that is the same whenever it is replayed."""
+    """The files of a micro-batch, and a key that is the same whenever it is replayed."""
 
-    rows: DataFrame
+    spark: SparkSession
+    files: list[RawFile]
     key: str
 
+    def layouts(self) -> list[Layout]:
+        return group_by_layout(self.spark, self.files)
+
+    def trips(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The batch's rows as processed trips, after the raw columns named in ``keep``."""
+        return read_trip_files(self.spark, self.files, keep)
+
+    def has_reached(self, folder: str) -> bool:
+        """Whether a folder holds this batch's receipt, once its staged changes are applied."""
+        finish_pending(self.spark, folder)
+        return FileSystem(self.spark, folder).exists(self._receipt(folder))
+
+    def sign(self, stage: str) -> None:
+        """Add this batch's receipt to a staged change."""
+        FileSystem(self.spark, stage).touch(self._receipt(stage))
+
     def append_once(self, folder: str, write: Callable[[str], None]) -> None:
         """Add to a folder what ``write`` puts into the path it is given, unless this batch has.
 
         Spark's file sink would also write exactly once, but it claims its folder: no other stream
         could add to it, and no batch job could backfill or compact it.
         """
-        spark, receipt = self.rows.sparkSession, f"_ledger/batches/{self.key}"
-        fs = FileSystem(spark, folder)
-        finish_pending(spark, folder)
-        if not fs.exists(f"{folder}/{receipt}"):
-            with staged_append(spark, folder) as stage:
+        if not self.has_reached(folder):
+            with staged_append(self.spark, folder) as stage:
                 write(stage)
-                fs.touch(f"{stage}/{receipt}")
+                self.sign(stage)
 
+    def _receipt(self, folder: str) -> str:
+        return f"{folder}/_ledger/batches/{self.key}"
 
-def stream_layout(spark: SparkSession, location: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream the Parquet files of one layout from a folder, a glob pattern or a single file.
 
-    The schema is that of the files which are there now; a column that a later file lacks is null.
-    """
-    fs, pattern = FileSystem(spark, location), location
-    if fs.exists(location):
-        # A stream accepts no plain file path, but it does accept a pattern that matches one.
-        location = escape_glob(fs.qualify(location))
-        parent, name = location.rsplit("/", 1)
-        pattern = f"{parent}/{{{name}}}"
-    options = {"pathGlobFilter": "*.parquet", **SKIP_NO_FILE}
-    present = spark.read.options(**options).parquet(location)
-    _require_plain_paths(present.inputFiles())
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **options)
-    return reader.schema(present.schema).parquet(pattern)
-
-
-def stream_trips(
-    spark: SparkSession,
-    locations: Sequence[str],
-    keep: Sequence[str] = (),
-    batch_bytes: int = BATCH_BYTES,
+def stream_files(
+    spark: SparkSession, locations: Sequence[str], batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """One stream of processed trips from several locations, each with a layout of its own.
+    """Stream the ``.parquet`` files of some folders, glob patterns or single files, unopened.
 
     A checkpoint is tied to this list of locations and to its order.
     """
-    return to_processed([stream_layout(spark, each, batch_bytes) for each in locations], keep)
-
-
-def stream_paths(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream the ``path`` of each ``.parquet`` file in a folder, without opening any."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
-    pattern = f"{escape_glob(folder)}/*.parquet"
-    return reader.option("maxBytesPerTrigger", batch_bytes).load(pattern).select("path")
-
+    reader.options(maxBytesPerTrigger=batch_bytes, pathGlobFilter="*.parquet", **SKIP_NO_FILE)
+    files = reduce(DataFrame.union, (reader.load(_pattern(spark, each)) for each in locations))
+    return files.selectExpr("path", "unix_millis(modificationTime) AS millis", "length")
 
-def run_available(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[Batch], None],
-    state_partitions: int | None = None,
-) -> None:
-    """Pass all that is new since the checkpoint to ``handle``, batch by batch, and then stop.
 
-    For an aggregating stream give ``state_partitions``; batches then hold the groups that changed.
-    """
-    spark = stream.sparkSession
+def run_available(files: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> None:
+    """Pass the files that are new since the checkpoint to ``handle``, batch by batch, and stop."""
+    spark = files.sparkSession
     stream_id = _stream_id(spark, checkpoint)
-    writer = (
-        stream.writeStream.outputMode("update" if state_partitions else "append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .foreachBatch(lambda rows, number: handle(Batch(rows, f"{stream_id}-{number}")))
-    )
-    query = _start(spark, writer, state_partitions) if state_partitions else writer.start()
+
+    def take(listed: DataFrame, number: int) -> None:
+        # Spark repeats the paths of a batch if one of them holds a glob character.
+        entries = [Entry(uri, False, *sizes) for uri, *sizes in sorted(set(listed.collect()))]
+        handle(Batch(spark, [RawFile.of(entry) for entry in entries], f"{stream_id}-{number}"))
+
+    writer = files.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query = writer.foreachBatch(take).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _require_plain_paths(encoded_paths: Sequence[str]) -> None:
-    """Spark reads the other files of a batch twice if one has a glob character in its path."""
-    risky = [path for path in map(unquote, encoded_paths) if escape_glob(path) != path]
-    if risky and len(encoded_paths) > 1:
-        raise ValueError(f"a stream can't take {risky[0]}: its path holds a glob character")
+def _pattern(spark: SparkSession, location: str) -> str:
+    fs = FileSystem(spark, location)
+    if not fs.exists(location):
+        return location
+    parent, name = escape_glob(fs.qualify(location)).rsplit("/", 1)
+    if fs.describe(location).is_folder:
+        return f"{parent}/{name}/*.parquet"
+    # A stream accepts no plain file path, but it does accept a pattern that matches one.
+    return f"{parent}/{{{name}}}"
 
 
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -121,15 +111,3 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     if not fs.entries(folder):
         fs.touch(f"{folder}/{uuid.uuid4().hex}")
     return fs.entries(folder)[0].name
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int) -> StreamingQuery:
-    """Start a stream with few state stores. It copies their number from the session, once."""
-    setting = "spark.sql.shuffle.partitions"
-    with _setting_lock:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(setting, before)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterlake import build_session
+from meterlake.sources import catalog
 from tests import odd_tables
 
 
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -48,6 +51,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def table(spark):
+    """The name of a table that doesn't exist yet, and is gone after the test."""
+    with catalog.scratch_table_name(spark) as name:
+        yield name
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small shuffles spread over all partitions, as large ones are."""
@@ -63,5 +73,3 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr("meterlake.operators.lookup.FILTER_KEYS", 0)
     monkeypatch.setattr("meterlake.operators.lookup.HOT_KEYS", 10)
     monkeypatch.setattr("meterlake.operators.bags.COPIES_PER_CHUNK", 3)
-    monkeypatch.setattr("meterlake.sources.landing.FEW_PARTS", 0)
-    monkeypatch.setattr("meterlake.sources.raw.FEW_FILES", 0)

@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake import ANALYSIS_PERIOD
-from meterlake.plans import append, ingest, reissue, summary
+from meterlake.plans import analysis, append, ingest, reissue, summary
 from meterlake.queries import expected_sql
 from meterlake.sources import feed
 from meterlake.sources.dataset import read_dataset, write_dataset
 from meterlake.sources.landing import TRACED_TRIPS, open_landing
-from meterlake.streaming import live_reports, loads
-from meterlake.streaming.runner import stream_trips
+from meterlake.streaming import closed_hours, live_reports, loads, queries
+from meterlake.streaming.runner import stream_files
 from tests.compare import assert_same_rows, run_duckdb
 from tests.odd_tables import LOG, write_log
 
@@ -42,13 +42,13 @@ def landings(spark, odd_dir, growing_logs):
 def trickle(spark, odd_dir, tmp_path):
     """Stream the named tables in three batches, each with every third row."""
 
-    def stream(names):
+    def stream(names, data_dir=odd_dir):
         for name in names:
-            rows = pq.read_table(Path(odd_dir, name))
+            rows = pq.read_table(Path(data_dir, name))
             (tmp_path / name).mkdir()
             for batch in range(3):
                 pq.write_table(rows[batch::3], tmp_path / name / f"{batch}.parquet")
-        return stream_trips(spark, [str(tmp_path / name) for name in names], batch_bytes=1)
+        return stream_files(spark, [str(tmp_path / name) for name in names], batch_bytes=1)
 
     return stream
 
@@ -59,6 +59,19 @@ def test_ingest(spark, odd_dir, growing_logs, out, assert_equals_query):
     assert_equals_query(ingest.taken_files(spark, out), "ingest_once")
 
 
+def test_ingest_when_the_log_runs_ahead_of_the_files(spark, odd_dir, out, assert_equals_query):
+    for names in ([], feed.FIRST_LOAD, feed.ALL_TRIPS, feed.ALL_TRIPS):
+        ingest.ingest_once(spark, odd_dir, out, f"{odd_dir}/{feed.LOG}", names)
+    assert_equals_query(ingest.taken_files(spark, out), "ingest_once")
+
+
+def test_the_flow_when_the_log_runs_ahead(spark, odd_dir, out, table, assert_equals_query):
+    settings = (odd_dir, f"{out}-raw", out, table, ANALYSIS_PERIOD, f"{odd_dir}/{feed.LOG}")
+    for names in ([feed.JANUARY], feed.TYPED):
+        report = analysis.landing_to_report(spark, *settings, names)
+    assert_equals_query(report, "landing_to_report")
+
+
 def test_append(spark, landings, out, assert_equals_query):
     for landing in landings:
         append.append_new_files(landing, out)
@@ -103,3 +116,13 @@ def test_sliding_stream(spark, tmp_path, trickle, out, assert_equals_query):
     live_reports.update_sliding_passengers(trickle(feed.FIRST_LOAD), out, checkpoint)
     windows = live_reports.read_sliding_passengers(spark, out)
     assert_equals_query(windows, "stream_sliding_passengers")
+
+
+def test_closed_hours_stream(spark, sample_dir, tmp_path, trickle, out):
+    files = trickle(feed.FIRST_LOAD, sample_dir)
+    closed_hours.publish_closed_hours(files, out, str(tmp_path / "checkpoint"))
+    hours = closed_hours.read_hours(spark, out)
+    assert_same_rows(hours, queries.stream_closed_hours(spark, sample_dir))
+    late = hours.where("late_trips > 0 AND year(hour_start) = 2023").selectExpr("month(hour_start)")
+    assert {month for (month,) in late.collect()} == {1, 2, 3, 4}
+    assert hours.selectExpr("sum(late_trips) / sum(trips)").first()[0] < 0.01

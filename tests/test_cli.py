@@ -19,6 +19,7 @@ COMMAND_LINES = [
     "table {processed} --table {table}",
     "explore {processed}",
     "append {landing} {new} --table {table}_appended",
+    "add-columns {landing} {new} trip_distance tip_amount",
     "replace {landing} {new}",
     "backfill {landing} {new} 2023 2",
     "merge {landing} {new}",
@@ -35,7 +36,7 @@ COMMAND_LINES = [
     "check-reissues {odd} --log {odd}/deliveries.parquet",
     "check-published {landing} {processed}",
     "stream-trips {new}/out {new}/checkpoint {landing}/old.parquet {landing}/main.parquet",
-    "stream-folder {raw} {new}/out {new}/checkpoint",
+    "stream-trips {new}/out {new}/checkpoint {raw}",
     "stream-distinct {new}/out {new}/checkpoint {landing}/main.parquet",
     "stream-late {odd}/deliveries.parquet {new}/a {new}/b {new}/c {odd}/tripdata_later.parquet",
     "stream-text {new}/out {new}/rejected {new}/checkpoint {odd}/tripdata_text.parquet",
@@ -82,6 +83,15 @@ def test_a_report_on_the_published_dataset_equals_the_one_on_raw_tables(spark, l
         assert_same_rows(written.select(expected.columns), expected)
 
 
+def test_a_load_updates_the_default_table_if_that_shows_its_folder(spark, lake, tmp_path):
+    run(spark, f"table {tmp_path}")
+    try:
+        run(spark, f"merge {lake['landing']} {tmp_path}")
+        assert_same_rows(spark.table(catalog.DEFAULT_TABLE), spark.read.parquet(str(tmp_path)))
+    finally:
+        spark.sql(f"DROP TABLE {catalog.DEFAULT_TABLE}")
+
+
 def test_a_report_that_needs_raw_columns_says_so(spark, lake):
     with pytest.raises(SystemExit, match="trip_distance"):
         run(spark, f"report trip_segments {lake['processed']}")

@@ -4,17 +4,23 @@ import shutil
 from itertools import count
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.plans import append, compaction, ingest, queries, reissue, summary
+from meterlake.operators.conform import MissingColumnError
+from meterlake.plans import append, compaction, etl, ingest, queries, reissue, summary, widening
+from meterlake.quality.raw_files import schema_drift
 from meterlake.queries import with_shared_views
 from meterlake.sources import catalog, raw, staging
-from meterlake.sources.dataset import clear_months, months_of, write_dataset
-from meterlake.sources.files import CONCURRENT_MOVES, FileSystem
+from meterlake.sources.dataset import clear_months, read_dataset, write_dataset
+from meterlake.sources.files import CONCURRENT_CALLS, FileSystem
 from meterlake.sources.landing import open_landing
+from meterlake.streaming.loads import load_trips
+from meterlake.streaming.runner import stream_files
 from tests.builders import (
     Stopped,
+    damage_pages,
     data_files,
     month_folders,
     processed,
@@ -56,11 +62,11 @@ def after_each_stop(job, start):
 def stopping_inside_the_overwrite():
     """Stop at the worst moment: the old months are gone, and the new ones aren't there yet."""
 
-    def half_done(rows, folder):
-        clear_months(rows.sparkSession, folder, months_of(rows))
+    def half_done(*months_of_folder):
+        clear_months(*months_of_folder)
         raise Stopped
 
-    return mock.patch.object(staging, "overwrite_months", half_done)
+    return mock.patch.object(staging, "clear_months", half_done)
 
 
 def taken(spark, raw_zone):
@@ -82,6 +88,55 @@ def test_ingest_takes_each_name_once_and_unchanged(spark, landing, out):
         assert taken(spark, out) == [("a.parquet", 2), ("b.parquet", 1), ("c.parquet", 0)]
 
 
+@pytest.mark.parametrize("files", [2, 33])
+def test_the_raw_zone_keeps_the_delivered_names(spark, landing, out, files):
+    names = {f"Fahrten é {n} [neu].parquet" for n in range(files)}
+    for name in names:
+        write_raw(landing / name, [("2023-01-05", 1)])
+    ingest.ingest_once(spark, str(landing), str(out))
+    assert {entry.name for entry in out.glob("*.parquet")} == names
+
+
+@pytest.mark.parametrize("name", ["May 2023.parquet", "_12:30.parquet"])
+def test_checks_of_the_raw_zone_name_the_delivered_file(spark, tmp_path, landing, out, name):
+    landing.mkdir()
+    rows = raw_table([("2023-01-05", 1)], delivery_id=1)
+    pq.write_table(rows.drop_columns("total_amount"), landing / "bulk.parquet")
+    log = write_log(tmp_path / "log.parquet", [(1, name, 1, True)])
+    ingest.ingest_once(spark, str(landing), str(out), log)
+
+    expected = spark.createDataFrame(rows).schema
+    drift = schema_drift(spark, raw.find_layouts(spark, str(out)), expected)
+    (missing,) = drift.where("status = 'missing'").collect()
+    assert missing[:2] == (name.removesuffix(".parquet"), "total_amount")
+    with pytest.raises(MissingColumnError, match=f"{name} has no column total_amount"):
+        etl.run_etl(spark, str(out), str(tmp_path / "processed"))
+
+
+@pytest.mark.parametrize("job", ["ingest", "append", "replace", "summary"])
+def test_with_a_log_no_file_is_read_again(spark, tmp_path, landing, out, job):
+    deliveries = [(1, "a.parquet", 1, True), (2, "b.parquet", 2, True)]
+    log = write_log(tmp_path / "log.parquet", deliveries)
+
+    def rows_after_a_run():
+        landed = open_landing(spark, str(landing), log)
+        if job == "ingest":
+            ingest.ingest_once(spark, str(landing), str(out), log)
+            return sum(rows for _, rows in taken(spark, out))
+        if job == "summary":
+            summary.update_monthly_summary(landed, str(out))
+            return summary.read_monthly_summary(spark, str(out)).first().trips
+        load = append.append_new_files if job == "append" else reissue.replace_reissued_files
+        load(landed, str(out))
+        return len(stored_amounts(spark, out))
+
+    write_raw(landing / "a.parquet", [("2023-01-05", 1)], delivery_id=1)
+    assert rows_after_a_run() == 1
+    damage_pages(landing / "a.parquet")
+    write_raw(landing / "b.parquet", [("2023-01-06", 2)], delivery_id=2)
+    assert rows_after_a_run() == rows_after_a_run() == 2
+
+
 def test_a_failed_delivery_does_not_block_a_later_one(spark, landing, out):
     write_raw(landing / "bulk.parquet", [("2023-01-05", 1)] * 3, delivery_id=[8, 7, 7])
     attempts = [(8, "a.parquet", 1, False), (7, "a.parquet", 2, True)]
@@ -102,7 +157,7 @@ def test_delivery_ids_and_a_log_go_together(spark, tmp_path, landing, out):
 
 
 @pytest.mark.parametrize("has_log", [True, False])
-def test_many_parts_are_selected_like_few(spark, landing, monkeypatch, has_log):
+def test_many_parts_are_selected_like_few(spark, landing, request, has_log):
     names = ["a b+é.parquet", "parts.parquet/part-0.parquet", "c.parquet", "old.parquet"]
     for number, name in enumerate(names):
         ids = {"delivery_id": [number, number + 1]} if has_log else {}
@@ -113,7 +168,7 @@ def test_many_parts_are_selected_like_few(spark, landing, monkeypatch, has_log):
     loaded = landed.parts.where(F.col("source_file") == "c.parquet")
 
     few = landed.select(landed.log, loaded).trips()
-    monkeypatch.setattr("meterlake.sources.landing.FEW_PARTS", 0)
+    request.getfixturevalue("nothing_is_small")
 
     assert {row.total_amount for row in few.collect()} == {0, 1, 3}
     assert_same_rows(landed.select(landed.log, loaded).trips(), few)
@@ -206,6 +261,22 @@ def test_an_unreadable_edition_replaces_nothing(spark, landing, out, replace):
     assert stored_amounts(spark, out) == [1, 2, 3, 4, 5]
 
 
+def test_an_edition_with_a_damaged_page_replaces_nothing(spark, landing, out, replace):
+    files = data_files(out)
+    damage_pages(landing / "feb.parquet")
+    with pytest.raises(Exception, match="feb.parquet"):
+        replace(out)
+    assert data_files(out) == files and stored_amounts(spark, out) == [1, 2, 3, 4, 5]
+
+
+def test_replacing_reads_no_month_that_keeps_its_rows(spark, out, replace):
+    (december,) = out.glob("year=2022/month=12/*.parquet")
+    damage_pages(december)
+    replace(out)
+    rows = read_dataset(spark, str(out)).where("year = 2023").collect()
+    assert sorted(row.total_amount for row in rows) == [1, 6, 7]
+
+
 def test_a_file_tidied_out_of_the_landing_folder_keeps_its_rows(spark, landing, out, replace):
     without_january = open_landing(spark, str(landing), names=["feb.parquet"])
     reissue.replace_reissued_files(without_january, str(out))
@@ -282,6 +353,21 @@ def test_compaction_keeps_every_row_and_column_through_a_stop(spark, out):
     assert len(data_files(out)) == 3 and february < data_files(out)
 
 
+def test_compaction_merges_small_files_and_leaves_a_large_one_alone(spark, out):
+    write_dataset(processed(spark, [("2023-01-05", n**0.5) for n in range(20_000)]), str(out))
+    (large,) = data_files(out)
+    for amount in (-1, -2, -3):
+        staging.append_rows(processed(spark, [("2023-01-05", amount)]), str(out))
+    target, amounts = (out / large).stat().st_size // 8, stored_amounts(spark, out)
+
+    def job(folder):
+        compaction.compact_partitions(spark, str(folder), target)
+
+    for folder in after_each_stop(job, out):
+        assert len(data_files(folder)) == 2 and large in data_files(folder)
+        assert stored_amounts(spark, folder) == amounts
+
+
 def test_compaction_never_passes_over_a_damaged_file(spark, out):
     for amount in (1, 2, 3):
         staging.append_rows(processed(spark, [("2023-01-05", amount)]), str(out))
@@ -318,9 +404,9 @@ def test_compacting_the_standard_tables(spark, data_dir):
 
 def test_an_append_of_many_files_survives_a_stop_halfway(spark, out):
     write_dataset(processed(spark, [("2023-01-05", 0)]), str(out))
-    files = 2 * CONCURRENT_MOVES
+    files = 2 * CONCURRENT_CALLS
     trips = processed(spark, [("2023-01-05", amount) for amount in range(1, files)])
-    with stopping_at(FileSystem, "rename", CONCURRENT_MOVES), pytest.raises(Stopped):
+    with stopping_at(FileSystem, "rename", CONCURRENT_CALLS), pytest.raises(Stopped):
         with staging.staged_append(spark, str(out)) as stage:
             trips.write.option("maxRecordsPerFile", 1).partitionBy("year", "month").parquet(stage)
     staging.finish_pending(spark, str(out))
@@ -332,3 +418,87 @@ def test_a_change_that_fails_while_staging_leaves_no_trace(spark, out):
         write_dataset(processed(spark, [("2023-01-05", 1)]), stage)
         raise RuntimeError
     assert not list(out.rglob("*.parquet"))
+
+
+def test_a_rewritten_month_is_written_once(spark, out):
+    write_dataset(processed(spark, [("2023-01-05", 1), ("2023-02-05", 2)]), str(out))
+    with staging.staged_change(spark, str(out), [(2023, 1), (2023, 2)]) as stage:
+        write_dataset(read_dataset(spark, str(out)).where("month = 1"), stage)
+        (staged,) = out.glob("_staging/*/files/*/*/*.parquet")
+    assert data_files(out) == {f"year=2023/month=1/{staged.name}"}
+
+
+# The months that have rows when a February file has replaced or joined one of January and March.
+MONTHS_AFTER = dict(etl=[2], replace=[2], backfill=[3], merge=[1, 2, 3], stream=[1, 2, 3])
+
+
+@pytest.mark.parametrize("kind", MONTHS_AFTER)
+def test_every_load_makes_the_table_current_even_after_a_stop(spark, landing, out, table, kind):
+    write_raw(landing / "a.parquet", [("2023-01-05", 1), ("2023-03-05", 3)])
+    if kind == "replace":
+        reissue.load_with_deliveries(open_landing(spark, str(landing)), str(out), table)
+    else:
+        etl.run_etl(spark, str(landing), str(out), table=table)
+    write_raw(landing / "a.parquet", [("2023-02-05", 2)])
+    landed, files = open_landing(spark, str(landing)), stream_files(spark, [str(landing)])
+    load = {
+        "etl": lambda: etl.run_etl(spark, str(landing), str(out), table=table),
+        "replace": lambda: reissue.replace_reissued_files(landed, str(out), table),
+        "backfill": lambda: reissue.backfill_month(landed, str(out), 2023, 1, table),
+        "merge": lambda: append.merge_unseen_trips(landed.select().trips(), str(out), table),
+        "stream": lambda: load_trips(files, str(out), f"{out}-checkpoint", table),
+    }[kind]
+
+    with stopping_at(catalog, "declare_table", 1), pytest.raises(Stopped):
+        load()
+    load()
+
+    registered = sorted(catalog.registered_months(spark, table).collect())
+    assert registered == [(2023, month, 1) for month in MONTHS_AFTER[kind]]
+    assert_same_rows(spark.table(table), read_dataset(spark, str(out)))
+
+
+@pytest.fixture
+def widen(spark, landing, out):
+    """The job that adds the tip, with one file loaded without it and another waiting."""
+
+    def job(folder, table=None):
+        landed = open_landing(spark, str(landing))
+        widening.add_published_columns(landed, str(folder), ["Tip", "total_amount"], table)
+
+    write_raw(landing / "jan.parquet", [("2023-01-05", 1)], tip=9)
+    append.append_new_files(open_landing(spark, str(landing)), str(out))
+    write_raw(landing / "feb.parquet", [("2023-01-31", 2), ("2023-02-05", 3)], tip=0.5)
+    return job
+
+
+def tips(rows):
+    return sorted(map(tuple, rows.select("total_amount", "tip").collect()))
+
+
+def test_all_readers_see_an_added_column_and_later_loads_fill_it(spark, landing, out, table, widen):
+    catalog.declare_table(spark, str(out), table)
+    files = data_files(out)
+    for _ in range(2):
+        widen(out, table)
+        for rows in (spark.table(table), spark.read.parquet(str(out))):
+            assert_same_rows(rows, read_dataset(spark, str(out)))
+        assert tips(spark.table(table)) == [(1, None), (2, 0.5), (3, 0.5)]
+        assert files < data_files(out)
+
+    write_raw(landing / "mar.parquet", [("2023-03-05", 4)], TIP=" 1.5")
+    append.append_new_files(open_landing(spark, str(landing)), str(out))
+    reissue.backfill_month(open_landing(spark, str(landing)), str(out), 2023, 2)
+    compaction.compact_partitions(spark, str(out), table=table)
+    assert tips(spark.table(table)) == [(1, None), (2, 0.5), (3, 0.5), (4, 1.5)]
+
+
+def test_adding_a_column_survives_a_stop_anywhere(spark, out, widen):
+    for folder in after_each_stop(widen, out):
+        assert tips(read_dataset(spark, str(folder))) == [(1, None), (2, 0.5), (3, 0.5)]
+
+
+def test_a_column_that_no_file_has_is_not_added(spark, landing, out, widen):
+    with pytest.raises(MissingColumnError, match="no column toll"):
+        widening.add_published_columns(open_landing(spark, str(landing)), str(out), ["toll"])
+    assert len(read_dataset(spark, str(out)).columns) == 7

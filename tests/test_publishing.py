@@ -7,7 +7,7 @@ from meterlake.plans import analysis, etl, ingest
 from meterlake.schema import PROCESSED
 from meterlake.sources import catalog
 from meterlake.sources.dataset import NULL_PARTITION, read_dataset, read_period, write_dataset
-from meterlake.sources.raw import FEW_FILES, UnreadableFileError
+from meterlake.sources.raw import UnreadableFileError
 from meterlake.sources.staging import append_rows
 from tests.builders import (
     Stopped,
@@ -21,12 +21,6 @@ from tests.builders import (
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture
-def table(spark):
-    with catalog.scratch_table_name(spark) as name:
-        yield name
-
-
 def test_the_pickup_decides_the_partition_and_a_reload_leaves_nothing_behind(spark, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out [1]"
     write_raw(raw / "2023-01.parquet", [("2023-01-05", 1), ("2022-12-31", 2), (None, 3)])
@@ -132,11 +126,11 @@ def test_exploring_prints_a_preview_and_orders_each_report(spark, tmp_path, caps
 
 def test_the_flow_runs_on_any_hadoop_file_system(spark, tmp_path, table):
     spark.conf.set("fs.viewfs.mounttable.lake.link./fleet", tmp_path.as_uri())
-    for number in range(FEW_FILES + 1):
+    for number in range(33):
         write_raw(tmp_path / "landing" / f"day {number}.parquet", [("2023-01-05", 2)])
     folders = (f"viewfs://lake/fleet/{name}" for name in ("landing", "raw", "out"))
     report = analysis.landing_to_report(spark, *folders, table, ANALYSIS_PERIOD)
-    assert report.collect() == [(2023, 1, FEW_FILES + 1, 2.0, 1.0)]
+    assert report.collect() == [(2023, 1, 33, 2.0, 1.0)]
 
 
 @pytest.mark.parametrize("stage", ["run_etl", "declare_table"])

@@ -7,7 +7,7 @@ import pytest
 from meterlake.operators.conform import MissingColumnError, union_by_name
 from meterlake.schema import PROCESSED
 from meterlake.sources import raw
-from tests.builders import raw_table, write_raw
+from tests.builders import jobs_run_by, raw_table, write_raw
 
 
 def amounts(trips):
@@ -45,7 +45,7 @@ def test_a_missing_column_is_named_with_its_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kept_bytes", [0, 300])
-@pytest.mark.parametrize("good_files", [1, raw.FEW_FILES + 1])
+@pytest.mark.parametrize("good_files", [1, 33])
 def test_a_corrupt_file_is_named(spark, tmp_path, good_files, kept_bytes):
     for number in range(good_files):
         write_raw(tmp_path / f"{number}.parquet", [("2023-01-05", 1)])
@@ -61,7 +61,7 @@ def test_a_missing_folder_is_no_empty_folder(spark, tmp_path):
 
 
 def test_many_files_need_one_scan_per_layout(spark, tmp_path):
-    count = raw.FEW_FILES + 8
+    count = 40
     for n in range(count):
         write_raw(tmp_path / f"é {n}+%20.parquet", [("2023-01-05", n)] * (n + 1), n % 2 == 0)
 
@@ -70,6 +70,21 @@ def test_many_files_need_one_scan_per_layout(spark, tmp_path):
     assert dict(described.collect()) == {f"é {n}+%20.parquet": n + 1 for n in range(count)}
 
 
+@pytest.mark.parametrize("piece", ["", "/part-0.parquet"])
+@pytest.mark.parametrize("count", [2, 40])
+def test_layouts_take_a_job_each_however_many_files_have_them(spark, tmp_path, count, piece):
+    for n in range(count):
+        write_raw(tmp_path / f"{n}.parquet{piece}", [("2023-01-05", n)], old_layout=n % 2 == 0)
+    assert jobs_run_by(spark, lambda: raw.find_layouts(spark, str(tmp_path))) == 2
+
+
+def test_an_empty_file_is_described_too(spark, tmp_path):
+    assert not raw.describe_raw_files(spark, str(tmp_path)).collect()
+    write_raw(tmp_path / "empty.parquet", [])
+    (described,) = raw.describe_raw_files(spark, str(tmp_path)).collect()
+    assert described == ("empty.parquet", 5, 0, None, None)
+
+
 def test_union_widens_types_and_fills_absent_columns(spark):
     inputs = [
         spark.sql("SELECT 1 AS a, 2L AS b, 3 AS c"),

@@ -12,8 +12,8 @@ from meterlake.sources import feed
 from meterlake.sources.dataset import read_dataset
 from meterlake.sources.files import FileSystem, OwnFolder
 from meterlake.streaming import closed_hours, live_reports, loads, queries
-from meterlake.streaming.runner import stream_layout, stream_trips
-from tests.builders import data_files, raw_table, stopping_at, stored_amounts, write_raw
+from meterlake.streaming.runner import stream_files
+from tests.builders import Stopped, data_files, raw_table, stopping_at, stored_amounts, write_raw
 from tests.compare import select
 from tests.odd_tables import write_log
 
@@ -42,7 +42,12 @@ def land(tmp_path):
 @pytest.fixture
 def stream(spark, tmp_path):
     """Open the landing folder anew, with one file in each batch."""
-    return lambda *keep: stream_trips(spark, [str(tmp_path / "landing")], keep, batch_bytes=1)
+    return lambda: stream_files(spark, [str(tmp_path / "landing")], batch_bytes=1)
+
+
+def at(*hours):
+    """A trip at each of these hours from the start of 2023."""
+    return [(str(datetime(2023, 1, 1) + timedelta(hours=hour)), 1) for hour in hours]
 
 
 @contextmanager
@@ -56,11 +61,11 @@ def test_layouts_join_one_dataset_and_only_new_files_are_taken(spark, tmp_path,
     write_raw(tmp_path / "old [1].parquet", [("2023-01-05", 1)] * 2, old_layout=True)
     write_raw(tmp_path / "new-a.parquet", [("2041-05-09", 2)])
     layouts = [str(tmp_path / "old [1].parquet"), str(tmp_path / "new-*")]
-    loads.load_trips(stream_trips(spark, layouts), out, checkpoint)
+    loads.load_trips(stream_files(spark, layouts), out, checkpoint)
     write_raw(tmp_path / "new-b.parquet", [("2023-01-05", 3), (None, 4)])
     write_raw(tmp_path / "new-c.parquet.tmp", [("2023-01-05", 99)])
     for _ in range(2):
-        loads.load_trips(stream_trips(spark, layouts), out, checkpoint)
+        loads.load_trips(stream_files(spark, layouts), out, checkpoint)
         assert stored_amounts(spark, out) == [1, 1, 2, 3, 4]
 
 
@@ -76,16 +81,25 @@ def test_a_replayed_batch_is_stored_once(spark, land, stream, out, checkpoint, s
     assert stored_amounts(spark, out) == [1, 2, 3]
 
 
-def test_a_name_that_would_double_other_files_is_refused(tmp_path, land, stream):
+def test_a_glob_character_in_a_name_doubles_no_file(spark, tmp_path, land, out, checkpoint):
     land([("2023-01-05", 1)])
     write_raw(tmp_path / "landing" / "copy [2].parquet", [("2023-01-05", 2)])
-    with pytest.raises(ValueError, match=r"copy \[2\].parquet"):
-        stream()
+    loads.load_trips(stream_files(spark, [str(tmp_path / "landing")]), out, checkpoint)
+    assert stored_amounts(spark, out) == [1, 2]
+
+
+def test_a_stream_may_start_on_an_empty_folder(spark, tmp_path, land, stream, out, checkpoint):
+    (tmp_path / "landing").mkdir()
+    loads.load_trips(stream(), out, checkpoint)
+    assert stored_amounts(spark, out) == []
+    land([("2023-01-05", 1)])
+    loads.load_trips(stream(), out, checkpoint)
+    assert stored_amounts(spark, out) == [1]
 
 
 def test_a_folder_stream_takes_layouts_it_has_never_seen(spark, tmp_path, land, out, checkpoint):
     def run():
-        loads.load_raw_folder(spark, str(tmp_path / "landing"), out, checkpoint)
+        loads.load_trips(stream_files(spark, [str(tmp_path / "landing")]), out, checkpoint)
         return stored_amounts(spark, out)
 
     land([("2023-01-05", 1)], old_layout=True)
@@ -103,7 +117,7 @@ def test_a_folder_stream_takes_layouts_it_has_never_seen(spark, tmp_path, land,
 def test_a_batch_of_many_files_writes_one_file_to_a_small_month(spark, tmp_path, land, checkpoint):
     for amount in range(6):
         land([("2023-01-05", amount), ("2001-01-01", amount)])
-    trips = stream_trips(spark, [str(tmp_path / "landing")])
+    trips = stream_files(spark, [str(tmp_path / "landing")])
     loads.load_trips(trips, str(tmp_path / "out"), checkpoint)
     assert len(data_files(tmp_path / "out")) == 2
 
@@ -111,7 +125,7 @@ def test_a_batch_of_many_files_writes_one_file_to_a_small_month(spark, tmp_path,
 def test_streams_with_their_own_checkpoints_share_a_dataset(spark, tmp_path, out):
     for amount in (1, 2):
         write_raw(tmp_path / f"{amount}.parquet", [("2023-01-05", amount)])
-        trips = stream_trips(spark, [str(tmp_path / f"{amount}.parquet")])
+        trips = stream_files(spark, [str(tmp_path / f"{amount}.parquet")])
         loads.load_trips(trips, out, str(tmp_path / f"checkpoint-{amount}"))
     assert stored_amounts(spark, out) == [1, 2]
 
@@ -133,8 +147,8 @@ def test_each_trip_is_routed_once_despite_a_failure(spark, tmp_path, land, strea
     land([("2001-01-01", 4), ("2001-01-01", 5)], delivery_id=[2, 3])
 
     with failing_at(loads, "write_unpartitioned", 1):
-        loads.route_late_trips(stream("delivery_id"), log, out, late, checkpoint)
-    loads.route_late_trips(stream("delivery_id"), log, out, late, checkpoint)
+        loads.route_late_trips(stream(), log, out, late, checkpoint)
+    loads.route_late_trips(stream(), log, out, late, checkpoint)
 
     assert stored_amounts(spark, out) == [2, 3, 4, 5]
     assert [(r.total_amount, r.days_late) for r in spark.read.parquet(late).collect()] == [(1, 1)]
@@ -143,16 +157,20 @@ def test_each_trip_is_routed_once_despite_a_failure(spark, tmp_path, land, strea
 def test_every_text_row_is_loaded_or_quarantined(spark, odd_dir, tmp_path, out, checkpoint):
     quarantine, source = str(tmp_path / "quarantine"), f"{odd_dir}/{feed.TEXT}"
     for _ in range(2):
-        loads.load_with_quarantine(stream_layout(spark, source), out, quarantine, checkpoint)
+        loads.load_with_quarantine(stream_files(spark, [source]), out, quarantine, checkpoint)
     loaded, rejected = read_dataset(spark, out).count(), spark.read.parquet(quarantine).count()
     assert loaded and rejected and loaded + rejected == spark.read.parquet(source).count()
 
 
-def test_late_rows_correct_the_monthly_report(spark, land, stream, out, checkpoint):
+@pytest.mark.parametrize(
+    "stop",
+    [(live_reports, "write_dataset", 1), (FileSystem, "rename", 1), (OwnFolder, "remove", 1)],
+)
+def test_late_rows_correct_the_monthly_report(spark, land, stream, out, checkpoint, stop):
     land([("2023-01-05", 1), ("2023-02-05", 5), ("2041-05-09", 9), (None, 9)])
     live_reports.update_monthly_amounts(stream(), out, checkpoint, ANALYSIS_PERIOD)
     land([("2023-01-06", 3), ("2023-03-05", 7)])
-    with failing_at(live_reports, "overwrite_months", 1):
+    with failing_at(*stop):
         live_reports.update_monthly_amounts(stream(), out, checkpoint, ANALYSIS_PERIOD)
     live_reports.update_monthly_amounts(stream(), out, checkpoint, ANALYSIS_PERIOD)
 
@@ -182,9 +200,6 @@ def test_windows_take_late_rows_after_a_pickup_far_ahead(spark, land, stream, ou
 
 
 def test_closed_hours_are_final_and_ignore_clocks_far_ahead(spark, land, stream, out, checkpoint):
-    def at(*hours):
-        return [(str(datetime(2023, 1, 1) + timedelta(hours=hour)), 1) for hour in hours]
-
     def run():
         closed_hours.publish_closed_hours(stream(), out, checkpoint, wait_hours=5)
         rows = closed_hours.read_hours(spark, out).orderBy("hour_start").collect()
@@ -217,6 +232,32 @@ def test_a_flood_of_copies_far_ahead_closes_no_hour(spark, land, stream, out, ch
     assert {row.status for row in closed_hours.read_hours(spark, out).collect()} == {"open"}
 
 
+def test_a_flood_of_copies_in_the_past_stops_no_clock(spark, land, stream, out, checkpoint):
+    land(at(*range(720)) + at(30) * 800)
+    closed_hours.publish_closed_hours(stream(), out, checkpoint)
+    assert closed_hours.read_hours(spark, out).where("status = 'open'").count() == 25
+
+
+@pytest.mark.parametrize("far_ahead", [at(160_000), at(*range(160_008, 160_032))])
+def test_wrong_dates_at_the_start_make_nobody_late(spark, land, stream, out, checkpoint, far_ahead):
+    for trips in (at(0, 1, 2) + far_ahead, at(*range(3, 243))):
+        land(trips)
+        closed_hours.publish_closed_hours(stream(), out, checkpoint)
+    hours = closed_hours.read_hours(spark, out)
+    # The last day has only three hours so far, which leaves the clock at hour 239.
+    assert hours.selectExpr("sum(late_trips)", "count_if(status = 'final')").first() == (0, 215)
+
+
+def test_hours_close_on_the_next_run_after_a_stop(spark, land, stream, out, checkpoint):
+    land(at(*range(72)), delivery_id=9)
+    land(at(0, *range(72, 120)), delivery_id=4)
+    with stopping_at(closed_hours, "staged_append", 1), pytest.raises(Stopped):
+        closed_hours.publish_closed_hours(stream(), out, checkpoint)
+    closed_hours.publish_closed_hours(stream(), out, checkpoint)
+    hours = closed_hours.read_hours(spark, out)
+    assert hours.selectExpr("sum(late_trips)", "count_if(status = 'final')").first() == (1, 95)
+
+
 def test_closed_hours_account_for_every_trip(spark, data_dir):
     hours = queries.stream_closed_hours(spark, data_dir).orderBy("hour_start").toArrow().to_pandas()
     expected = select(
