@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,9 @@ from pyspark.sql.types import StructType
 from meterlake.sources.files import OwnFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_setting_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +46,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, for a plan that uses them more than once."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with _releasing_shuffle_files(rows.sparkSession):
+        # A DataFrame reads that setting when it is made, so a new one is needed.
+        return rows.select("*").checkpoint()
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
@@ -69,7 +76,8 @@ class ScratchTables:
         spark = rows.sparkSession
         folder = OwnFolder(spark, shared_folder(spark), "table")
         folder.remove_at_exit()
-        rows.write.parquet(f"{folder.uri}/rows")
+        with _releasing_shuffle_files(spark):
+            rows.write.parquet(f"{folder.uri}/rows")
         table = read_parquet(spark, f"{folder.uri}/rows", schema=rows.schema)
         self._folders[table] = folder
         return table
@@ -102,5 +110,24 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files when it ends, since its result is stored.
+
+    They would otherwise fill the executors' disks until the next garbage collection. Of steps that
+    run side by side, the first sets and restores the setting.
+    """
+    if not _setting_lock.acquire(blocking=False):
+        yield
+        return
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    try:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        _setting_lock.release()
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
