@@ -82,10 +82,10 @@ def widespread_lines(
     margin = math.ceil(DOUBTFUL_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     candidates = scratch.store(spread.where(F.col("sites") >= min_sites - margin))
     is_sure = F.col("sites") >= min_sites + margin
-    recounted = (
-        sightings.join(candidates.where(~is_sure), "line")
-        .groupBy("line", "first_doc")
-        .agg(F.count_distinct("site").alias("sites"))
-    )
+    doubtful = sightings.join(candidates.where(~is_sure), "line")
+    # Grouping by the join's own key would keep adaptive execution from splitting a hot line.
+    pairs = doubtful.select(F.struct("line", "first_doc", "site").alias("pair")).distinct()
+    by_line = pairs.select("pair.*").groupBy("line", "first_doc")
+    recounted = by_line.agg(F.count("site").alias("sites"))
     counted = candidates.where(is_sure).unionByName(recounted)
     return counted.where(F.col("sites") >= min_sites).select("line", "first_doc")
