@@ -45,8 +45,8 @@ def suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
     rows_and_bands = identified.select("node").unionByName(cleared, allowMissingColumns=True)
     has_one_text = F.count_if(F.isnull("bands")) == 1
     is_cleared = has_one_text & F.count("bands").eqNullSafe(F.max("bands"))
-    verdicts = rows_and_bands.groupBy("node").agg(is_cleared.alias("is_cleared"))
-    return verdicts.where(~F.col("is_cleared")).select("node")
+    outcomes = rows_and_bands.groupBy("node").agg(is_cleared.alias("is_cleared"))
+    return outcomes.where(~F.col("is_cleared")).select("node")
 
 
 def buckets(sets: DataFrame, similarity: Similarity, scratch: ScratchTables) -> DataFrame:

@@ -17,6 +17,7 @@ from meterlake.llm.mixing import mix_sources
 from meterlake.llm.packing import pack_documents, sequence_pieces
 from meterlake.llm.pseudonyms import COUNTS, pseudonymise
 from meterlake.llm.shingles import Similarity
+from meterlake.llm.tasks import on_all_cores
 from meterlake.llm.token_counts import count_tokens
 from meterlake.llm.toxicity import ToxicityModel, score_toxicity, train_on_labels
 from meterlake.sources.files import read_parquet
@@ -55,8 +56,8 @@ def repeat_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    sequences = pack_documents(table(spark, data_dir, "documents"), TRAINING_TOKENIZER)
-    return sequence_pieces(sequences).drop("token_ids")
+    docs = on_all_cores(table(spark, data_dir, "documents"))
+    return sequence_pieces(pack_documents(docs, TRAINING_TOKENIZER)).drop("token_ids")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +74,13 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mixture as large as the corpus, at 95% of the entropy of equal sources."""
-    return mix_sources(count_tokens(table(spark, data_dir, "documents"), TRAINING_TOKENIZER))
+    docs = on_all_cores(table(spark, data_dir, "documents"))
+    return mix_sources(count_tokens(docs, TRAINING_TOKENIZER))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows a context."""
-    counted = count_tokens(table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
+    counted = count_tokens(on_all_cores(table(spark, data_dir, "documents")), COUNTING_TOKENIZER)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 

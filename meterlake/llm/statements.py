@@ -50,12 +50,15 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), shingles AS (
-    SELECT doc_id, unnest(list_distinct(list_transform(
-        range(1, greatest(len(words) - 2, 1) + 1), lambda i: array_to_string(words[i:i + 2], ' ')
-    ))) AS shingle
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
     FROM worded
-    WHERE len(words) > 0
+), shingles AS (
+    SELECT DISTINCT
+        doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 2, 1)
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
 ), shared AS (

@@ -46,6 +46,12 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out stored documents that lie in fewer splits than there are cores, for heavy work."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, "doc_id") if stored.rdd.getNumPartitions() < cores else stored
+
+
 def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     """Turn each partition's batches into rows, which ``task`` yields as sequences of columns."""
     ship_library(rows.sparkSession)
