@@ -21,6 +21,7 @@ from meterlake.llm.mixing import Mixing, drawn_documents, mix_sources
 from meterlake.llm.packing import pack_documents, sequence_pieces
 from meterlake.llm.queries import TRAINING_TOKENIZER, table, toxicity_model
 from meterlake.llm.shingles import Similarity
+from meterlake.llm.tasks import on_all_cores
 from meterlake.llm.token_counts import count_tokens
 from meterlake.sources.scratch import ScratchTables
 
@@ -55,13 +56,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources' shares of the tokens, and interleave them. Null and empty texts go."""
-    counted = count_tokens(docs.select("doc_id", "source", "text"), TRAINING_TOKENIZER)
+    counted = count_tokens(on_all_cores(docs), TRAINING_TOKENIZER)
     return drawn_documents(docs, mix_sources(counted, MIXING))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 1,024 tokens; one row for each piece, with its token ids."""
-    return sequence_pieces(pack_documents(docs, TRAINING_TOKENIZER))
+    return sequence_pieces(pack_documents(on_all_cores(docs), TRAINING_TOKENIZER))
 
 
 STAGES = [
