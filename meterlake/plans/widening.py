@@ -28,8 +28,9 @@ def add_published_columns(
     """Add raw columns to a dataset that is loaded by appending, and append the new files with them.
 
     Stored files aren't touched; their rows read as null in the new columns, by path and through the
-    table. A column gets the widest type that the landed files store it in, and every later append
-    fills it. Running this again adds no column and no row.
+    table. A column gets the widest type that the landed files store it in, and later appends,
+    backfills and plain streams fill it. Running this again adds no column and no row. A full reload
+    starts again with the seven processed columns.
     """
     spark, landing = landing.spark, landing.for_job(destination)
     loaded_parts(spark, destination)

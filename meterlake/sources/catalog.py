@@ -44,6 +44,7 @@ def keep_current(spark: SparkSession, folder: str, table: str | None) -> None:
     """End a load by making its table, if it has one, show exactly the months that have rows.
 
     Loads do this even when they find nothing new, since the run before may have stopped just here.
+    One that has never found anything leaves an empty dataset.
     """
     FileSystem(spark, folder).make_folder(folder)
     if table:

@@ -38,9 +38,8 @@ PART = StructType().add("source_file", "string").add("delivery_id", "long")
 TRACED_TRIPS = StructType([*PART, *PROCESSED])
 
 # A file with the same name, size and modification time is taken to be unchanged.
-LISTING = StructType().add("source_file", "string").add("size", "long").add("millis", "long")
 INDEX_FOLDER = "_ledger/landed"
-INDEX = StructType([*LISTING, PART["delivery_id"]])
+INDEX = "source_file string, size long, millis long, delivery_ids array<long>"
 
 
 @dataclass(frozen=True)
@@ -174,22 +173,20 @@ def _parts_in(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
 
 def _indexed_parts(spark: SparkSession, files: Sequence[RawFile], destination: str) -> DataFrame:
     """The parts of the files by a stored index, to which the files that it lacks are added."""
-    folder, listing, unseen = f"{destination}/{INDEX_FOLDER}", _listing(spark, files), files
-    is_new = not FileSystem(spark, folder).exists(folder)
-    if not is_new:
-        lacking = listing.join(read_dataset(spark, folder, INDEX), LISTING.names, "anti")
-        names = {row.source_file for row in lacking.collect()}
-        unseen = [file for file in files if file.name in names]
-    if unseen or is_new:
-        found = _listing(spark, unseen).join(_parts_in(spark, unseen), "source_file", "left")
+    folder, index = f"{destination}/{INDEX_FOLDER}", {}
+    if FileSystem(spark, folder).exists(folder):
+        index = {row[:3]: row.delivery_ids for row in read_dataset(spark, folder, INDEX).collect()}
+    keys = {file.name: (file.name, file.size, file.modified_millis) for file in files}
+    if unseen := [file for file in files if keys[file.name] not in index]:
+        found = {keys[file.name]: [] for file in unseen}
+        for part in _parts_in(spark, unseen).collect():
+            found[keys[part.source_file]].append(part.delivery_id)
+        entries = local_table(spark, ((*key, ids) for key, ids in found.items()), INDEX)
         with staged_append(spark, destination) as stage:
-            found.hint("rebalance").write.parquet(f"{stage}/{INDEX_FOLDER}")
-    index = read_dataset(spark, folder, INDEX).dropna(subset="delivery_id")
-    return index.join(listing, LISTING.names, "semi").select(PART.names)
-
-
-def _listing(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
-    return local_table(spark, ((f.name, f.size, f.modified_millis) for f in files), LISTING)
+            entries.coalesce(1).write.parquet(f"{stage}/{INDEX_FOLDER}")
+        index |= found
+    parts = ((name, delivery) for name, key in keys.items() for delivery in index[key])
+    return local_table(spark, parts, PART)
 
 
 def _log_from_listing(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -152,12 +153,12 @@ def group_by_layout(spark: SparkSession, files: Sequence[RawFile]) -> list[Layou
     the schema of each distinct footer, so the number of jobs is that of the layouts.
     """
     writes = [write for file in files for write in file.writes()]
-    folders = {write.uri.rsplit("/", 1)[0] for write in writes}
-    systems = {folder: FileSystem(spark, f"{folder}/") for folder in folders}
+    stores = {urlsplit(write.uri)[:2]: write.uri for write in writes}
+    systems = {store: FileSystem(spark, uri) for store, uri in stores.items()}
 
     def footer(write: RawFile) -> str:
         try:
-            return systems[write.uri.rsplit("/", 1)[0]].parquet_columns(write.pieces[0].uri)
+            return systems[urlsplit(write.uri)[:2]].parquet_columns(write.pieces[0].uri)
         except (Py4JJavaError, PySparkException) as error:
             raise UnreadableFileError(f"{write} is not a readable Parquet file") from error
 

@@ -84,7 +84,8 @@ def run_available(files: DataFrame, checkpoint: str, handle: Callable[[Batch], N
     def take(listed: DataFrame, number: int) -> None:
         # Spark repeats the paths of a batch if one of them holds a glob character.
         entries = [Entry(uri, False, *sizes) for uri, *sizes in sorted(set(listed.collect()))]
-        handle(Batch(spark, [RawFile.of(entry) for entry in entries], f"{stream_id}-{number}"))
+        if entries:
+            handle(Batch(spark, list(map(RawFile.of, entries)), f"{stream_id}-{number}"))
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.foreachBatch(take).start()
