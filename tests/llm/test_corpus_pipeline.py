@@ -30,7 +30,8 @@ def after(spark, tmp_path_factory):
     """What each stage returned, as read back from Parquet."""
     rows = []
     for n in range(600):
-        text = insulting(prose(60, n), n) if n in TOXIC else prose(60, n)
+        # With four insults, every toxic text shares words with the few that are confirmed.
+        text = insulting(insulting(prose(60, n), n), n + 1) if n in TOXIC else prose(60, n)
         rows.append((n, f"{text}\n{FOOTER}", f"site {n % 13}" if n % 2 else "hot"))
     rows += [(1_000 + n, REPRINT, f"site {n}") for n in range(12)]
     rows += [(2_000, STORY), (2_000, STORY), (2_001, STORY), (2_002, reworded(STORY, 100, 1))]
