@@ -12,11 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import SPACE, hash_slices, offsets_of, ranges, scramble
-from meterlake.llm.columns import TEXT_KEY, Carried, with_text_key
+from meterlake.llm.columns import TEXT_KEY, Carried, computed_once, with_text_key
 from meterlake.llm.tasks import Columns, by_bytes, map_batches
 from meterlake.operators.lookup import join_null_safe
 from meterlake.sources.scratch import ScratchTables
@@ -127,20 +127,24 @@ def remove_repeated_passages(
         spans = scratch.keep(scratch.store(spans))
 
     removed = F.col("removed_spans")
-    staying = F.zip_with(
-        F.array_prepend(removed["end"], 0),
-        F.array_append(removed["start"], F.octet_length("bytes")),
-        lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"),
-    )
+    staying = computed_once(F.col("text").cast("binary"), _between_spans)
     results = {
-        "text": F.when(F.isnull(removed), F.col("text")).otherwise(F.array_join(staying, "")),
+        "text": F.when(F.isnull(removed), F.col("text")).otherwise(staying),
         "removed_bytes": F.coalesce("removed_bytes", F.lit(0)),
         "removed_spans": F.coalesce(removed, F.array()),
     }
     carried = Carried(docs, "doc_id", "text")
     marked = join_null_safe(with_text_key(carried.rows), spans, TEXT_KEY, "left")
-    cleaned = marked.withColumn("bytes", F.col("text").cast("binary")).withColumns(results)
-    return carried.restore(cleaned, "removed_bytes", "removed_spans")
+    return carried.restore(marked.withColumns(results), "removed_bytes", "removed_spans")
+
+
+def _between_spans(content: Column) -> Column:
+    pieces = F.zip_with(
+        F.array_prepend("removed_spans.end", 0),
+        F.array_append("removed_spans.start", F.octet_length(content)),
+        lambda start, end: F.substring(content, start + 1, end - start).cast("string"),
+    )
+    return F.array_join(pieces, "")
 
 
 def _passages(repeated: DataFrame, min_bytes: int) -> DataFrame:

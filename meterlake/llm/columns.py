@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tells documents apart even where ids are null or repeat, and spreads copies of one text evenly.
@@ -14,6 +16,14 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_hash", F.xxhash64("text"))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a value that is read for each element of an array.
+
+    A column wouldn't do: a filter on the result inlines it, and computes it anew for each element.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 class Carried:
     """A table whose columns, but for the ``used`` ones, travel under names that can't clash."""
 

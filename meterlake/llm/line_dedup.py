@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.columns import TEXT_KEY, Carried, with_text_key
+from meterlake.llm.columns import TEXT_KEY, Carried, computed_once, with_text_key
 from meterlake.operators.lookup import join_null_safe
 from meterlake.sources.scratch import ScratchTables
 
@@ -53,17 +53,15 @@ def remove_boilerplate(
         cuts = going.groupBy(*TEXT_KEY).agg(F.collect_set("number").alias("going"))
         cuts = scratch.keep(scratch.store(cuts))
 
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "going")
-    rejoined = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    rejoined = computed_once(lines, _staying_text)
     results = {
         "text": F.when(F.isnull("going"), F.col("text")).otherwise(rejoined),
-        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
+        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.array_size("going"), F.lit(0)).cast("long"),
     }
     carried = Carried(docs, "doc_id", "text")
     marked = join_null_safe(with_text_key(carried.rows), cuts, TEXT_KEY, "left")
-    cleaned = marked.withColumn("lines", lines).withColumns(results)
-    return carried.restore(cleaned, "n_lines", "n_removed")
+    return carried.restore(marked.withColumns(results), "n_lines", "n_removed")
 
 
 def widespread_lines(
@@ -89,3 +87,8 @@ def widespread_lines(
     recounted = by_line.agg(F.count("site").alias("sites"))
     counted = candidates.where(is_sure).unionByName(recounted)
     return counted.where(F.col("sites") >= min_sites).select("line", "first_doc")
+
+
+def _staying_text(lines: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "going")
+    return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
