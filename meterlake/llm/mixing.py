@@ -111,11 +111,15 @@ def mix_sources(docs: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
 
 
 def drawn_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
-    """The documents of a mixture in its order, each as often as it was drawn."""
-    carried = Carried(docs, "doc_id", "source")
-    places = Lookup.of(draws.select("doc_id", "source", "position"))
-    drawn = join_null_safe(carried.rows, places.side, ["doc_id", "source"])
-    return carried.restore(drawn.orderBy("position", "doc_id"))
+    """The documents of a mixture, each as often as it was drawn.
+
+    Every partition is in the mixture's order, so each of its stretches has the weights. An order
+    across partitions would shuffle all texts a second time.
+    """
+    carried, keys = Carried(docs, "doc_id", "source"), ["doc_id", "source"]
+    # The join's shuffle is what brings sources together that are stored apart.
+    drawn = join_null_safe(carried.rows, draws.select(*keys, "position").hint("merge"), keys)
+    return carried.restore(drawn.sortWithinPartitions("position", "doc_id"))
 
 
 def source_weights(sized: DataFrame, mixing: Mixing) -> DataFrame:
