@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ LEAF_POINTS = 128
 # So many neighbouring queries walk a tree together, so that a leaf is scored by a matrix product.
 WALKING_QUERIES = 64
 
-# Up to this squared length, every partial sum of a product of two vectors is exact in a double.
-EXACT_SQUARED_LENGTH = 2.0**53
+# A double holds every whole number below this.
+EXACT_IN_DOUBLE = 2.0**53
 
-NO_ID = np.iinfo(np.int64).max
+LONG = np.iinfo(np.int64)
+NO_ID = LONG.max
 HITS = "query_id long, vec_id long, score long"
 
 
@@ -45,9 +47,10 @@ def top_inner_products(
     skip the boxes that can't reach that score, and return only vectors that do.
 
     Rows with a null id, a null vector, or a component that is null or not finite take no part, and
-    neither do vectors too long for exact scores (``|scale * x|`` above 9e7). Shorter vectors are
-    filled up with zeros. A repeated query is answered once; a repeated vector is found as often as
-    it is there. Other columns are ignored, and an empty table gives an empty result.
+    neither do those with a ``scale * x`` beyond 64 bits. A score beyond 64 bits counts as the
+    nearest long. Shorter vectors are filled up with zeros. A repeated query is answered once; a
+    repeated vector is found as often as it is there. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if min(k, scale, task_components) < 1:
         raise ValueError("k, scale and task_components must be positive")
@@ -109,6 +112,11 @@ class Box:
             halves = tuple(cls.around(points, leaf_points, side) for side in sides)
         return cls(rows, np.concatenate([low, high]), halves)
 
+    @cached_property
+    def extent(self) -> float:
+        """The greatest absolute value of any component within the box."""
+        return np.abs(self.corners).max()
+
     def leaves(self) -> list[Box]:
         return [leaf for half in self.halves for leaf in half.leaves()] or [self]
 
@@ -129,12 +137,13 @@ class ShardIndex:
         Places that stay empty score minus infinity. The most promising box is opened first, and
         only for the queries whose k-th score so far it could reach.
         """
-        scores = np.full((len(queries), k), -np.inf)
+        lengths = np.abs(queries).sum(axis=1)
+        fits_double = lengths.max() * self._root.extent < EXACT_IN_DOUBLE
+        scores = np.full((len(queries), k), -np.inf, float if fits_double else object)
         found = np.full((len(queries), k), NO_ID)
-        floors = floors.copy()
+        floors = _just_below(floors)
         # The best corner of a box is its low end where a query is negative, and else its high end.
         signed = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
-        rounding = 1e-12 * (np.abs(signed).sum(axis=1) * np.abs(self._root.corners).max())
         waiting = [(0.0, 0, self._root, np.full(len(queries), np.inf))]
         while waiting:
             _, _, box, bounds = heapq.heappop(waiting)
@@ -142,11 +151,14 @@ class ShardIndex:
             if not len(hopeful):
                 continue
             for half in box.halves:
-                bounds = signed @ half.corners + rounding
+                rounding = 1e-12 * half.extent * lengths
+                bounds = np.maximum(signed @ half.corners + rounding, LONG.min)
                 heapq.heappush(waiting, (-bounds[hopeful].max(), half.rows[0], half, bounds))
             if box.halves:
                 continue
-            ids, products = self._ids[box.rows], queries[hopeful] @ self._points[box.rows].T
+            multiply = np.matmul if lengths.max() * box.extent < EXACT_IN_DOUBLE else _long_products
+            ids, points = self._ids[box.rows], self._points[box.rows]
+            products = multiply(queries[hopeful], points.T)
             self.scored += products.size
             counts = (products >= floors[hopeful, None]) & (ids != own_ids[hopeful, None])
             gains = counts.any(axis=1)
@@ -157,30 +169,41 @@ class ShardIndex:
                 top = np.lexsort((pooled_ids, -pooled))[:, :k]
                 scores[rows] = np.take_along_axis(pooled, top, axis=1)
                 found[rows] = np.take_along_axis(pooled_ids, top, axis=1)
-                floors[rows] = np.maximum(floors[rows], scores[rows, -1])
+                floors[rows] = np.maximum(floors[rows], _just_below(scores[rows, -1]))
         return scores, found
 
 
 def _search_shard(sent: pa.Table, held: pa.Table, k: int, scale: int, dimension: int) -> pa.Table:
     (sent, queries), (held, points) = (_quantised(side, scale, dimension) for side in (sent, held))
     query_ids, floors = sent["vec_id"].to_numpy(), sent["floor"].to_numpy()
-    scores, found = np.full((len(sent), k), -np.inf), np.full((len(sent), k), NO_ID)
+    scores, found = np.full((len(sent), k), -np.inf, object), np.full((len(sent), k), NO_ID)
     if len(sent) and len(held):
         index = ShardIndex(held["vec_id"].to_numpy(), points)
         for group in Box.around(queries, WALKING_QUERIES).leaves():
             rows = group.rows
             scores[rows], found[rows] = index.best(query_ids[rows], queries[rows], floors[rows], k)
-    is_hit = np.isfinite(scores)
+    is_hit = scores > -np.inf
     columns = [np.repeat(query_ids, is_hit.sum(axis=1)), found[is_hit], scores[is_hit].astype(int)]
     return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _quantised(vectors: pa.Table, scale: int, dimension: int) -> tuple[pa.Table, np.ndarray]:
-    """The vectors that can be scored exactly, and their whole numbers."""
+    """The vectors whose whole numbers fit a long, and these numbers."""
     with np.errstate(over="ignore"):
         points = np.floor(scale * as_matrix(vectors["embedding"], dimension))
-        is_exact = np.square(points).sum(axis=1) < EXACT_SQUARED_LENGTH
-    return vectors.filter(is_exact), points[is_exact]
+    fits = ((points >= LONG.min) & (points < -float(LONG.min))).all(axis=1)
+    return vectors.filter(fits), points[fits]
+
+
+def _long_products(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """A matrix product in Python's integers, for the rare sums that a double would round."""
+    rows, columns = (side.astype(np.int64).astype(object) for side in (rows, columns))
+    return np.clip(rows @ columns, LONG.min, LONG.max)
+
+
+def _just_below(scores: np.ndarray) -> np.ndarray:
+    """Doubles that don't exceed the scores, even where these were rounded up."""
+    return np.nextafter(scores.astype(float), -np.inf)
 
 
 def _lot(purpose: str, lots: int) -> Column:

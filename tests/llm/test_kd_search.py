@@ -40,6 +40,22 @@ def test_odd_vectors_take_no_part_and_few_are_all_returned(spark):
     ]
 
 
+def test_scores_that_a_double_would_round_are_ranked_exactly(spark):
+    points = [[2**30, n % 7 - 3, n % 11] for n in range(300)]
+    points += [[1, 2, 3], [2**40, 0, 1], [2**41, 0, 1], [-(2**62), 1, 0]]
+    vectors = embeddings(spark, [(n, [x / 1024 for x in point]) for n, point in enumerate(points)])
+
+    def score(one, other):
+        exact = sum(x * y for x, y in zip(points[one], points[other]))
+        return min(max(exact, -(2**63)), 2**63 - 1)
+
+    expected = []
+    for query in range(290, len(points)):
+        others = sorted((-score(query, row), row) for row in range(len(points)) if row != query)
+        expected += [(query, rank, row, -low) for rank, (low, row) in enumerate(others[:10], 1)]
+    assert rows_of(top_inner_products(vectors.where("vec_id >= 290"), vectors)) == expected
+
+
 def test_boxes_are_tight_and_halved_at_the_median():
     points = np.random.default_rng(2).normal(size=(1_000, 4))
     leaves = Box.around(points, 16).leaves()
