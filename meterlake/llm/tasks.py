@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterlake.llm.columns import Carried
 from meterlake.sources.files import FileSystem
 from meterlake.sources.scratch import scratch_folder
 
@@ -47,9 +49,17 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def on_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal out stored documents that lie in fewer splits than there are cores, for heavy work."""
+    """Deal out stored documents that lie in fewer splits than there are cores, for heavy work.
+
+    Each partition keeps the stored order, whatever order its shuffle blocks arrive in. A mixture
+    thus stays interleaved, and a task that is run again packs the very same sequences.
+    """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, "doc_id") if stored.rdd.getNumPartitions() < cores else stored
+    if stored.rdd.getNumPartitions() >= cores:
+        return stored
+    carried = Carried(stored, "doc_id")
+    numbered = carried.rows.withColumn("place", F.monotonically_increasing_id())
+    return carried.restore(numbered.repartition(cores, "doc_id").sortWithinPartitions("place"))
 
 
 def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:

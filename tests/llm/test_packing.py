@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from meterlake.llm.packing import Packing, assign_pieces, pack_documents, sequence_pieces
 from meterlake.llm.queries import TRAINING_TOKENIZER
+from meterlake.llm.tasks import on_all_cores
 from tests.llm.corpora import documents, prose, rows_of
 from tests.llm.test_token_counts import expected_ids
 
@@ -69,3 +70,16 @@ def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     docs = documents(spark, [(1, "one"), (1, "one"), (None, "two"), (None, None, None)])
     pieces = sequence_pieces(pack_documents(docs.coalesce(1), TRAINING_TOKENIZER))
     assert rows_of(pieces, "doc_id", "length") == [(None, 1), (None, 2), (1, 2), (1, 2)]
+
+
+def test_dealt_out_documents_keep_their_stored_order(spark, tmp_path, capsys):
+    stored = documents(spark, [(-n, "text") for n in range(200)]).coalesce(1)
+    stored.write.parquet(str(tmp_path / "docs"))
+    dealt = on_all_cores(spark.read.parquet(str(tmp_path / "docs")))
+    assert dealt.columns == stored.columns
+
+    placed = dealt.selectExpr("spark_partition_id() AS part", "doc_id")
+    placed.explain("formatted")
+    plan = capsys.readouterr().out
+    assert ") Sort" in plan and "ReadSchema: struct<doc_id:bigint>" in plan
+    assert placed.toArrow().to_pandas().groupby("part").doc_id.is_monotonic_decreasing.all()
