@@ -14,7 +14,7 @@ from meterlake.llm.arrays import Ragged
 from meterlake.llm.components import connected_components, smallest_in_reach
 from meterlake.llm.cross_polytope import CrossPolytopeHash
 from meterlake.llm.tasks import Columns, groups, map_batches, whole_groups
-from meterlake.llm.tiles import TILE, deal_tiles, gather_tiles
+from meterlake.llm.tiles import TILE, deal_tiles, gather_tiles, merge_buckets
 from meterlake.llm.vectors import as_matrix, count_and_dimension, finite_vectors, one_vector_per_id
 from meterlake.sources.scratch import ScratchTables
 
@@ -38,7 +38,8 @@ def embedding_duplicates(
 
     Equal vectors are hashed and compared once. Each has a home bucket in every table, and probes
     ``probes`` buckets, the home included. Only where a probe meets another vector's home do the
-    vectors themselves travel, in tiles of at most two blocks of about ``block_vectors``.
+    vectors themselves travel, in tiles of at most two blocks of about ``block_vectors``. Near
+    copies share most of their buckets, so these are merged first.
 
     A vector that is null, empty or zero, or has a component that is null or not finite, links with
     nothing. Shorter vectors are filled up with zeros. Rows that share an id are one vector, the
@@ -49,9 +50,10 @@ def embedding_duplicates(
         raise ValueError("need 0 < min_cosine <= 1, 0 < recall < 1, 1 to 64 probes, blocks above 0")
     usable = finite_vectors(vectors).where(F.exists("embedding", lambda component: component != 0))
     with ScratchTables() as scratch:
-        usable = scratch.store(one_vector_per_id(usable))
+        digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in "ab"))
+        usable = scratch.store(one_vector_per_id(usable).withColumn("digest", digest))
         first, copies = F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        distinct = scratch.store(usable.groupBy("embedding").agg(first, copies))
+        distinct = scratch.store(usable.groupBy("digest", "embedding").agg(first, copies))
         count, dimension = count_and_dimension(distinct)
         hashing = CrossPolytopeHash.tuned(count, dimension, min_cosine, recall, probes, seed)
         hashed = scratch.store(
@@ -61,23 +63,21 @@ def embedding_duplicates(
                 "node long, copies long, vector binary, buckets array<long>",
             )
         )
-        probed = hashed.select("node", F.posexplode("buckets").alias("probe", "bucket"))
-        members = probed.select("bucket", "node", (F.col("probe") % probes == 0).alias("is_active"))
-        dealt = deal_tiles(members, F.lit(1 / block_vectors), scratch)
-        tiles = gather_tiles(dealt.join(hashed, "node"))
-        verify = partial(_verify_tiles, hashing=hashing, min_cosine=min_cosine)
+        tiles = _tiles(hashed, probes, block_vectors, scratch)
+        verify = partial(_verify_tiles, min_cosine=min_cosine)
         found = scratch.store(map_batches(tiles, verify, "node long, other long, links long"))
         nodes = (
             distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(connected_components(found), "node", "left")
             .select(
-                "embedding",
+                "digest",
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "node").alias("component_id"),
             )
         )
         nodes = scratch.store(nodes.where(F.col("n_links") > 0))
-        linked = scratch.keep(scratch.store(usable.join(nodes, "embedding").drop("embedding")))
+        linked = usable.join(nodes, "digest").drop("digest", "embedding")
+        linked = scratch.keep(scratch.store(linked))
 
     ids = vectors.select(F.col("vec_id").cast("long")).distinct()
     component = F.coalesce("component_id", "vec_id")
@@ -106,19 +106,32 @@ def _hash_vectors(
         )
 
 
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], hashing: CrossPolytopeHash, min_cosine: float
-) -> Iterator[Columns]:
+def _tiles(hashed: DataFrame, probes: int, block_vectors: int, scratch: ScratchTables) -> DataFrame:
+    """The vectors that meet others, tile by tile.
+
+    Each has its ``meetings``: twice the number of each of its buckets, plus 1 where it is active.
+    """
+    probed = hashed.select("node", F.posexplode("buckets").alias("probe", "bucket"))
+    members = probed.select("bucket", "node", (F.col("probe") % probes == 0).alias("is_active"))
+    members = merge_buckets(members, block_vectors, scratch)
+    meeting = 2 * F.col("bucket") + F.col("is_active").cast("long")
+    meetings = members.groupBy("node").agg(F.collect_list(meeting).alias("meetings"))
+    dealt = deal_tiles(members, F.lit(1 / block_vectors), scratch)
+    return gather_tiles(dealt.join(hashed.drop("buckets").join(meetings, "node"), "node"))
+
+
+def _verify_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[Columns]:
     """For each vector with links in a tile, the first vector that they reach, and their number."""
     for batch in whole_groups(batches, TILE):
         nodes, copies, bucket, block = (
             batch[name].to_numpy() for name in ("node", "copies", "bucket", "block")
         )
-        is_home = batch["is_active"].to_numpy(zero_copy_only=False)
+        is_active = batch["is_active"].to_numpy(zero_copy_only=False)
         is_low, is_high = (block == batch[end].to_numpy() for end in ("low_block", "high_block"))
         vectors = Ragged.of_bytes(batch["vector"], np.float64).values.reshape(len(batch), -1)
         squares = np.square(vectors).sum(axis=1)
-        buckets = batch["buckets"].flatten().to_numpy().reshape(len(batch), hashing.tables, -1)
+        listed = batch["meetings"]
+        meetings = Ragged.of_sizes(listed.flatten().to_numpy(), listed.value_lengths().to_numpy())
         links, reached = np.zeros(len(batch), np.int64), nodes.copy()
         for tile in groups(batch, TILE):
             low, high = (np.flatnonzero(side[tile]) + tile.start for side in (is_low, is_high))
@@ -127,22 +140,26 @@ def _verify_tiles(
             if not len(one):
                 continue
             pairs = np.stack([low[one], high[other]])
-            pairs = pairs[:, is_home[pairs].any(axis=0)]
-            pairs = _meeting_first(pairs, buckets, bucket[tile.start], hashing)
+            pairs = pairs[:, is_active[pairs].any(axis=0)]
+            pairs = _meeting_first(pairs, meetings, bucket[tile.start])
             np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
             roots = smallest_in_reach(tile.stop - tile.start, *(pairs - tile.start))
             reached[tile] = nodes[tile][roots]
         yield nodes[links > 0], reached[links > 0], links[links > 0]
 
 
-def _meeting_first(
-    pairs: np.ndarray, buckets: np.ndarray, bucket: int, hashing: CrossPolytopeHash
-) -> np.ndarray:
+def _meeting_first(pairs: np.ndarray, meetings: Ragged, bucket: int) -> np.ndarray:
     """The pairs that meet in no lower bucket, so that a link that is found often counts once."""
-    for table in range((bucket >> hashing.bits) + 1):
-        if not pairs.size:
-            break
-        probed = buckets[pairs, table]
-        homes = probed[::-1, :, :1]
-        pairs = pairs[:, ~((probed == homes) & (homes < bucket)).any(axis=(0, 2))]
-    return pairs
+    rows, ends = np.unique(pairs, return_inverse=True)
+    theirs = meetings.take(rows)
+    earlier = theirs.where(theirs.values < 2 * bucket)
+    buckets, places = np.unique(earlier.values >> 1, return_inverse=True)
+    owners, is_active, words = earlier.owners, earlier.values & 1, len(rows) // 64 + 1
+    # One bit for each row. A passive member of a bucket meets its active ones, an active one all.
+    company = np.zeros((2, len(buckets), words), np.int64)
+    np.bitwise_or.at(company[0], (places, owners // 64), is_active << owners % 64)
+    np.bitwise_or.at(company[1], (places, owners // 64), 1 << owners % 64)
+    has_met = np.zeros((len(rows), words), np.int64)
+    np.bitwise_or.at(has_met, owners, company[is_active, places])
+    one, other = ends.reshape(pairs.shape)
+    return pairs[:, (has_met[one, other // 64] >> other % 64) & 1 == 0]

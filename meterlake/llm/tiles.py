@@ -14,6 +14,39 @@ from meterlake.sources.scratch import ScratchTables
 TILE = ("bucket", "low_block", "high_block")
 
 
+def merge_buckets(members: DataFrame, block_size: int, scratch: ScratchTables) -> DataFrame:
+    """Unite buckets that hold much the same members, so that a group of near copies meets once.
+
+    ``members`` has ``bucket``, ``node`` and ``is_active``, and is evaluated twice. Buckets with the
+    same smallest member are united if their tiles then take fewer rows. The union has the lowest of
+    their numbers and only active members, so every pair that met before still does. Buckets with
+    nothing to compare are left out.
+    """
+    size, actives = F.col("size"), F.col("actives")
+
+    def tile_rows(actives: Column) -> Column:
+        return size + actives / block_size * (2 * size - actives)
+
+    sized = members.groupBy("bucket").agg(
+        F.min("node").alias("hub"),
+        F.count("*").alias("size"),
+        F.count_if("is_active").alias("actives"),
+    )
+    shared = scratch.store(sized.where((size > 1) & (actives > 0)))
+    meeting = scratch.store(members.join(shared.select("bucket", "hub"), "bucket"))
+    apart = shared.groupBy("hub").agg(
+        F.sum(tile_rows(actives)).alias("rows_apart"), F.min("bucket").alias("union")
+    )
+    together = meeting.groupBy("hub").agg(F.count_distinct("node").alias("size"))
+    cheaper = apart.join(together, "hub").where(tile_rows(size) < F.col("rows_apart"))
+    moved = meeting.join(scratch.store(cheaper.select("hub", "union")), "hub", "left").select(
+        F.coalesce("union", "bucket").alias("bucket"),
+        "node",
+        (F.col("is_active") | F.isnotnull("union")).alias("is_active"),
+    )
+    return scratch.store(moved.distinct())
+
+
 def deal_tiles(members: DataFrame, block_share: Column, scratch: ScratchTables) -> DataFrame:
     """Repeat members so that each active one shares exactly one tile with each other of its bucket.
 

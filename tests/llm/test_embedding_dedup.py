@@ -5,8 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from meterlake.llm import embedding_dedup
 from meterlake.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_rows
 from meterlake.llm.embedding_dedup import embedding_duplicates
+from meterlake.llm.tiles import merge_buckets
+from meterlake.sources.scratch import ScratchTables, local_table
 from tests.llm.corpora import components_of, embeddings, rows_of
 
 
@@ -59,6 +62,30 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert list(links[:2_000]) == list(links[2_000:]) and links.max() == 1
 
 
+def test_near_copies_travel_once_and_not_for_every_bucket_they_share(spark, monkeypatch):
+    gather, dealt_rows = embedding_dedup.gather_tiles, []
+
+    def counted(dealt):
+        dealt_rows.append(dealt.count())
+        return gather(dealt)
+
+    monkeypatch.setattr(embedding_dedup, "gather_tiles", counted)
+    random = np.random.default_rng(4)
+    points = turned(np.repeat(unit_rows(random.normal(size=(100, 64))), 5, axis=0), 0.995, random)
+    found = embedding_duplicates(embeddings(spark, enumerate(points.tolist())))
+    assert rows_of(found) == [(n, 4, n - n % 5, n % 5 == 0) for n in range(500)]
+    assert sum(dealt_rows) < 8 * 500
+
+
+def test_buckets_are_merged_only_where_that_saves_rows(spark):
+    alike = [(bucket, node, node == 1) for bucket in (1, 2, 3) for node in (1, 2)]
+    unlike = [(bucket, node, True) for bucket in (4, 5) for node in (3, 10 * bucket, 11 * bucket)]
+    idle = [(6, 1, True), (7, 1, False), (7, 3, False)]
+    members = local_table(spark, alike + unlike + idle, "bucket long, node long, is_active boolean")
+    with ScratchTables() as scratch:
+        assert rows_of(merge_buckets(members, 2, scratch)) == [(1, 1, True), (1, 2, True), *unlike]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]] * 2
     rows = [(1, [1e300, 0.0]), (2, [1e-300]), (2, [1e-300]), (3, [-1.0]), (3, [2.0, 0.1])]
