@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import clamp
 from meterlake.models.convergence import Progress, StalledFitError
+from meterlake.sources.scratch import cached
 
 # Ten refused steps raise the damping from its least to 1, where every step must lower the loss.
 PATIENCE = 30
@@ -69,13 +70,12 @@ def fit_huber(
 
     A fit ends when a further step would move its fitted values by about ``tolerance`` or less, and
     raises an error if it gets stuck before. The few columns needed are cached for the passes, of
-    which there are usually about five.
+    which there are usually about five, unless the caller has cached the points already.
     """
-    points = points.select("group", "target", *features).persist()
-    try:
+    if points.is_cached:
         return _search(points, features, threshold, tolerance)
-    finally:
-        points.unpersist()
+    with cached(points.select("group", "target", *features)) as needed:
+        return _search(needed, features, threshold, tolerance)
 
 
 def linear_prediction(coefficients: Mapping[int, np.ndarray], features: Sequence[str]) -> Column:

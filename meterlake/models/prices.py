@@ -16,7 +16,7 @@ from meterlake.models.effects import fit_effects
 from meterlake.models.huber import fit_huber, linear_prediction
 from meterlake.operators.ordered import value_counts, weighted_mean
 from meterlake.period import Period
-from meterlake.sources.scratch import local_table, materialize
+from meterlake.sources.scratch import cached, local_table, materialize
 
 METERED = ("trip_distance", "minutes")
 
@@ -111,27 +111,34 @@ def predict_amounts(training: DataFrame, scored: DataFrame) -> DataFrame:
     """
     tariff = _position("ratecodeid", RATE_CODES) * (len(PAYMENT_TYPES) + 1)
     tariff += _position("payment_type", PAYMENT_TYPES)
-    fits = fit_huber(_rides(training, tariff), METERED, PREDICTION_THRESHOLD, tolerance=0.02)
-    commonest = max(fits.values(), key=lambda fit: fit.rows, default=None)
-    lines = dict.fromkeys(range(TARIFFS), commonest.coefficients if commonest else np.zeros(3))
-    for group, fit in fits.items():
-        if fit.rows >= MIN_TARIFF_TRIPS and fit.is_determined:
-            lines[group] = fit.coefficients
-    metered = linear_prediction(lines, METERED)
-
-    miss = clamp(F.col("target") - metered, -2 * PREDICTION_THRESHOLD, 2 * PREDICTION_THRESHOLD)
+    hour = pickup_hour() + F.when(weekday() > 5, 24).otherwise(0)
+    known, asked = (_rides(trips, tariff).withColumn("slot", hour) for trips in (training, scored))
     factors = {
         "origin": F.col("pulocationid"),
         "destination": F.col("dolocationid"),
-        "hour": pickup_hour() + F.when(weekday() > 5, 24).otherwise(0),
+        "hour": F.col("slot"),
     }
-    surcharges = fit_effects(_rides(training, tariff), miss, factors, SURCHARGE_PENALTY)
+    with cached(known.select("group", "target", *METERED, *factors.values())) as rides:
+        metered = _metered_price(rides)
+        miss = clamp(F.col("target") - metered, -2 * PREDICTION_THRESHOLD, 2 * PREDICTION_THRESHOLD)
+        surcharges = fit_effects(rides, miss, factors, SURCHARGE_PENALTY)
     estimate = F.greatest(finite(metered + F.col("surcharge")), F.lit(0.0))
-    return surcharges.predict(_rides(scored, tariff), "surcharge").select(
+    return surcharges.predict(asked, "surcharge").select(
         *scored.columns, estimate.alias("predicted_amount")
     )
 
 
+def _metered_price(rides: DataFrame) -> Column:
+    """A ride's price by the line that these rides give its tariff."""
+    fits = fit_huber(rides, METERED, PREDICTION_THRESHOLD, tolerance=0.02)
+    commonest = max(fits.values(), key=lambda fit: fit.rows, default=None)
+    lines = dict.fromkeys(range(TARIFFS), commonest.coefficients if commonest else np.zeros(3))
+    for group, fit in fits.items():
+        if fit.rows >= MIN_TARIFF_TRIPS and fit.is_determined:
+            lines[group] = fit.coefficients
+    return linear_prediction(lines, METERED)
+
+
 def _rides(trips: DataFrame, group: Column) -> DataFrame:
     columns = {"group": group, "target": F.col("total_amount"), "minutes": duration_minutes()}
     return trips.where(is_plausible_ride()).withColumns(columns)

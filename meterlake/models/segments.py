@@ -2,7 +2,7 @@
 
 Plain k-means needs dozens of passes over the trips. Here one pass reduces them to the cells of a
 fine grid, on which several starts are cheap to try; passes over all trips then only polish the
-best of those.
+best of those. The trips are read once, and four numbers of each are cached for the passes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import clamp
 from meterlake.functions.trips import duration_minutes, is_plausible_ride
+from meterlake.sources.scratch import cached
 
 # In standard deviations. The grid has at most 65**3 cells; its outer ones reach to infinity.
 CELL_WIDTH = 0.125
@@ -32,20 +33,28 @@ def trip_segments(trips: DataFrame, segments: int = 5, seed: int = 0) -> DataFra
     rides = trips.where(is_plausible_ride())
     logs = [F.log("total_amount"), F.log("trip_distance"), F.log(duration_minutes())]
     names = [f"feature_{n}" for n in range(len(logs))]
-    points = rides.withColumns(dict(zip(names, _standardised(rides, logs))))
+    logged = rides.withColumns(dict(zip(names, logs)))
+    with cached(logged.select("total_amount", *names)) as needed:
+        features = dict(zip(names, _standardised(needed, list(map(F.col, names)))))
+        centres = _centres(needed.withColumns(features), names, segments, seed)
+    if not len(centres):
+        return rides.withColumn("segment", F.lit(1))
+    segment = _nearest(centres, names) + 1
+    return logged.withColumns(features).withColumn("segment", segment).drop(*names)
+
 
+def _centres(points: DataFrame, names: Sequence[str], segments: int, seed: int) -> np.ndarray:
+    """The best start on the grid, polished on all points. Without points there is no centre."""
     cell = (F.floor(clamp(name, -GRID_REACH, GRID_REACH) / CELL_WIDTH) for name in names)
     grid = points.groupBy(*cell).agg(F.count("*"), *map(F.avg, names)).toArrow()
     if not grid.num_rows:
-        return rides.withColumn("segment", F.lit(1))
+        return np.empty((0, len(names)))
     cells = np.column_stack(grid.columns)
     cells = cells[np.lexsort(cells[:, : len(names)].T), len(names) :]
     random = np.random.default_rng(seed)
     tries = [_k_means(cells[:, 1:], cells[:, 0], segments, random) for _ in range(STARTS)]
     _, centres = min(tries, key=lambda tried: tried[0])
-
-    segment = _nearest(_polished(points, names, centres), names) + 1
-    return points.withColumn("segment", segment).drop(*names)
+    return _polished(points, names, centres)
 
 
 def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:

@@ -59,6 +59,16 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return ScratchTables().store(rows)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several passes. What a lost executor held is read again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class ScratchTables:
     """Parquet tables between the steps of a job, which are removed when its ``with`` block ends."""
 

@@ -5,6 +5,7 @@ Each takes a stream of ``files``, works off what has landed, updates the table a
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,6 @@ from meterlake.operators.conform import (
 )
 from meterlake.operators.lookup import Lookup
 from meterlake.schema import PROCESSED, PUBLISHED_FIELDS, TRIP_VALUES
-from meterlake.session import run_together
 from meterlake.sources.catalog import keep_current
 from meterlake.sources.dataset import (
     published_schema,
@@ -31,6 +31,7 @@ from meterlake.sources.dataset import (
     write_unpartitioned,
 )
 from meterlake.sources.deliveries import claimed_month
+from meterlake.sources.scratch import cached
 from meterlake.streaming.runner import Batch, run_available
 
 LATE_TRIPS = (
@@ -97,7 +98,8 @@ def route_late_trips(
         dated = months.attach(batch.trips(["delivery_id"]), ["delivery_id"], "left")
         late = dated.where(is_late).withColumn("days_late", days_late).drop("claimed_month")
         on_time = dated.where(~is_late).select(PROCESSED.names)
-        _append_both(batch, on_time, destination, late, late_folder)
+        with cached(dated):
+            _append_both(batch, on_time, destination, late, late_folder)
 
     run_available(files, checkpoint, route)
     keep_current(files.sparkSession, destination, table)
@@ -119,7 +121,10 @@ def load_with_quarantine(
         trips = union_by_name([rows.where(is_readable).select(*TRIP_VALUES) for rows in judged])
         rejected = [rows.where(~is_readable).select("raw.*", "failed_column") for rows in judged]
         trips = with_partition_columns(trips)
-        _append_both(batch, trips, destination, union_by_name(rejected), quarantine)
+        with ExitStack() as caches:
+            for rows in judged:
+                caches.enter_context(cached(rows))
+            _append_both(batch, trips, destination, union_by_name(rejected), quarantine)
 
     run_available(files, checkpoint, route)
     keep_current(files.sparkSession, destination, table)
@@ -143,8 +148,5 @@ def _append_both(
     batch: Batch, trips: DataFrame, destination: str, others: DataFrame, side_folder: str
 ) -> None:
     """Each output keeps its own receipt, so a stop between the two is made good on the replay."""
-    appends = [
-        partial(batch.append_once, destination, partial(write_dataset, trips)),
-        partial(batch.append_once, side_folder, partial(write_unpartitioned, others)),
-    ]
-    run_together(batch.spark, appends)
+    batch.append_once(destination, partial(write_dataset, trips))
+    batch.append_once(side_folder, partial(write_unpartitioned, others))
