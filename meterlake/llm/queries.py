@@ -5,6 +5,8 @@ The tables are ``documents``, ``embeddings`` and ``labels``, each as ``<name>.pa
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the key in the session's settings."""
-    key = spark.conf.get(KEY_SETTING, EXAMPLE_KEY).encode()
-    replaced = pseudonymise(table(spark, data_dir, "documents"), key)
+    key = spark.conf.get(KEY_SETTING, EXAMPLE_KEY)
+    if key == EXAMPLE_KEY:
+        warnings.warn(f"anyone can undo these pseudonyms until {KEY_SETTING} is set", stacklevel=2)
+    replaced = pseudonymise(table(spark, data_dir, "documents"), key.encode())
     return replaced.select("doc_id", "text", "n_replaced", *COUNTS)
 
 
