@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import Ragged, offsets_of, ranges
 from meterlake.llm.tasks import Columns, map_batches, text_runs
-from meterlake.llm.tokenizer import Encoder
+from meterlake.llm.tokenizer import load_encoder
 
 ID_BYTES = 4
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -68,10 +68,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
     packed, so a repeated row is packed again. Among documents of one length the earlier is placed
     first. Other columns are ignored, and an empty table gives no sequences.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
+    encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for doc_ids, ids in _shards(batches, encoder.value, packing):
+        for doc_ids, ids in _shards(batches, encoder.value.ids, packing):
             yield from _sequences(doc_ids, ids, packing)
 
     sequences = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), pack, SEQUENCES)
@@ -123,7 +123,7 @@ def assign_pieces(lengths: np.ndarray, packing: Packing) -> np.ndarray:
 
 
 def _shards(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, packing: Packing
+    batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], Ragged], packing: Packing
 ) -> Iterator[tuple[pa.Array, Ragged]]:
     """Runs of documents, with the token ids of each and the end id after them."""
     docs: list[pa.Array] = []
@@ -135,7 +135,7 @@ def _shards(
 
     for batch in batches:
         for run in text_runs(batch["text"], packing.shard_tokens // 4):
-            encoded = encoder.ids(batch["text"][run])
+            encoded = encode(batch["text"][run])
             docs.append(batch["doc_id"][run])
             ids.append(np.insert(encoded.values, encoded.offsets[1:], packing.end_id))
             sizes.append(encoded.sizes + 1)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.columns import Carried
 from meterlake.llm.tasks import BATCH_BYTES, ship_library, text_runs
-from meterlake.llm.tokenizer import Encoder
+from meterlake.llm.tokenizer import load_encoder
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the size of each whole text in UTF-8 and in tokens.
 
-    ``tokenizer`` is a ``tokenizers`` file, by its path or its name in ``$TOKENIZER_DIR``. No begin
-    or end token is counted, and a special token's string inside a text counts as that token.
+    ``tokenizer`` is a ``tokenizers`` file or a SentencePiece ``.model``, by its path or its name in
+    ``$TOKENIZER_DIR``. No begin or end token is counted. A special token's string inside a text
+    counts as that token with the former, and as ordinary text with the latter.
 
     An Arrow function encodes batches of about ``batch_bytes`` and hands back lengths only. A text
     longer than a batch is split where no token can span the cut, so its count stays exact.
@@ -25,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES
     rows stay and no other column matters. An empty table gives an empty result.
     """
     ship_library(docs.sparkSession)
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer, batch_bytes))
+    encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer, batch_bytes))
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:

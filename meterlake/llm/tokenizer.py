@@ -26,6 +26,7 @@ from meterlake.llm.arrays import (
     scramble,
     translate,
 )
+from meterlake.llm.sentence_pieces import PieceEncoder
 from meterlake.llm.tasks import BATCH_BYTES, even_runs
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -56,6 +57,13 @@ def tokenizer_path(name: str) -> Path:
     return Path(os.environ.get(FOLDER_VARIABLE, ""), name)
 
 
+def load_encoder(name: str, batch_bytes: int = BATCH_BYTES) -> Encoder | PieceEncoder:
+    """The encoder for a SentencePiece ``.model``, or else for a ``tokenizers`` file."""
+    if (path := tokenizer_path(name)).suffix == ".model":
+        return PieceEncoder(path, batch_bytes)
+    return Encoder(name, batch_bytes)
+
+
 def safe_boundaries(data: np.ndarray) -> np.ndarray:
     """Mark the positions in UTF-8 text, its end included, at which a new token must start.
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from meterlake.llm import tokenizer
@@ -14,7 +15,8 @@ from meterlake.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from meterlake.llm.token_counts import count_tokens
 from tests.llm.corpora import documents, prose, rows_of
 
-NAMES = (COUNTING_TOKENIZER, TRAINING_TOKENIZER)
+PIECE_MODEL = "piece_bpe_32k.model"
+NAMES = (COUNTING_TOKENIZER, TRAINING_TOKENIZER, PIECE_MODEL)
 
 # What tokenizers treat specially: contractions, odd white space, marks, special strings.
 TRICKY = [
@@ -22,15 +24,20 @@ TRICKY = [
     *map(chr, (0x0301, 0x1680, 0x2003, 0x200D, 0x2028, 0x3000)),
     *"aZ19.,;:!?'-éΣİ中。䷀😀",
     *("  ", "'s", "'ll", "the", " the", "<|endoftext|>", "<|startoftext|>", "x" * 15, "y" * 300),
+    *("<s>", "▁"),
 ]
 
 
 @cache
 def library(name):
+    if name == PIECE_MODEL:
+        return SentencePieceProcessor(model_file=str(tokenizer.tokenizer_path(name)))
     return Tokenizer.from_file(str(tokenizer.tokenizer_path(name)))
 
 
 def expected_ids(name, text):
+    if name == PIECE_MODEL:
+        return library(name).encode(text or "")
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
@@ -43,7 +50,7 @@ def assert_encodes_like_the_library(encoder, name, texts):
 
 @pytest.fixture(scope="module", params=NAMES)
 def named_encoder(request):
-    return tokenizer.Encoder(request.param, batch_bytes=16), request.param
+    return tokenizer.load_encoder(request.param, batch_bytes=16), request.param
 
 
 @settings(deadline=None, max_examples=300)
@@ -74,12 +81,25 @@ def test_a_tokenizer_that_cutting_would_disturb_gets_whole_texts(tmp_path):
     assert_encodes_like_the_library(tokenizer.Encoder(path), path, ["One, two.", "", "a1 b"])
 
 
-def test_every_row_is_counted_whole(spark):
+def test_a_piece_model_gets_a_long_text_in_short_parts(monkeypatch):
+    encode, sizes = SentencePieceProcessor.encode, []
+
+    def measured(model, text):
+        sizes.append(len(text))
+        return encode(model, text)
+
+    monkeypatch.setattr(SentencePieceProcessor, "encode", measured)
+    tokenizer.load_encoder(PIECE_MODEL, batch_bytes=200).lengths(pa.array([prose(5_000, 1)]))
+    assert max(sizes) < 400
+
+
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PIECE_MODEL])
+def test_every_row_is_counted_whole(spark, name):
     texts = [None, "", " \n ", "Héllo <|endoftext|>", prose(40_000, 1), "é" * 9_000]
     rows = [*enumerate(texts), (3, texts[3]), (None, "No id", None)]
-    counted = count_tokens(documents(spark, rows), COUNTING_TOKENIZER, batch_bytes=4_096)
+    counted = count_tokens(documents(spark, rows), name, batch_bytes=4_096)
     expected = [
-        (doc_id, len((text or "").encode()), len(expected_ids(COUNTING_TOKENIZER, text)))
+        (doc_id, len((text or "").encode()), len(expected_ids(name, text)))
         for doc_id, text, *_ in rows
     ]
     found = rows_of(counted, "doc_id", "n_bytes", "n_tokens")
