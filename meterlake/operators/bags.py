@@ -1,18 +1,47 @@
 """Comparing and repeating rows that have no key.
 
-Alike rows are reduced to a count before they are shuffled, so a row that occurs a billion times
+Alike rows are reduced to counts before they meet in one task, so a row that occurs a billion times
 costs no more than any other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.sources.files import input_bytes
+
 COPIES_PER_CHUNK = 100_000
 
+# Rows that are nearly all distinct take many times their size in Parquet once they are grouped.
+FILE_BYTES_PER_TASK = 16 * 2**20
+
+
+def grouping_tasks(rows: DataFrame) -> int:
+    """How many tasks it takes to group whole rows, so that more input makes no task larger.
+
+    Adaptive execution merges the partitions of a grouping, but never splits them. Rows that come
+    from no file have no known size, and get the session's number of shuffle partitions.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if not size:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(size / FILE_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def partial_counts(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each distinct row with its ``count``, once for every input partition that holds it.
+
+    Unlike a grouping's own first step, this never holds a whole input partition in memory. Copies
+    of one row hash alike, so they are dealt out by the partition that they come from.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    dealt = marked.repartition(tasks, *marked.columns)
+    return dealt.groupBy(*marked.columns).count().drop("_origin")
+
 
 def count_both_sides(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row with its ``left_copies`` and ``right_copies``, in one shuffle."""

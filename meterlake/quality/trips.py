@@ -5,12 +5,13 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import finite, is_finite
 from meterlake.functions.trips import rejection_reason
 from meterlake.operators import ordered
+from meterlake.operators.bags import grouping_tasks, partial_counts
 from meterlake.operators.conform import with_partition_columns
 from meterlake.operators.lookup import Lookup, possible_matches
 from meterlake.period import Period
@@ -24,16 +25,24 @@ FENCE_TOLERANCE = 0.001
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The trips that occur more than once, and in how many deliveries their copies came.
 
-    The trips are read once. Both aggregations combine in the map tasks, so a trip with a billion
-    copies costs no more than any other.
+    The trips are read once, and grouped in as many tasks as their files' size calls for. A trip's
+    copies meet only as counts, so one with a billion copies overloads no task.
     """
-    by_delivery = trips.groupBy(*TRIP_VALUES, "delivery_id").count()
-    groups = by_delivery.groupBy(*TRIP_VALUES).agg(
+    tasks, hashed = grouping_tasks(trips), F.xxhash64(*TRIP_VALUES)
+    counts = partial_counts(trips.select(*TRIP_VALUES, "delivery_id"), tasks)
+    # A trip that is alone with its hash has no copy. The few others are compared by their values.
+    suspects = (
+        counts.repartition(tasks, hashed)
+        .withColumn("hash", hashed)
+        .withColumn("hashed_alike", F.sum("count").over(Window.partitionBy("hash")))
+        .where(F.col("hashed_alike") > 1)
+    )
+    groups = suspects.groupBy("hash", *TRIP_VALUES).agg(
         F.sum("count").alias("copies"),
-        F.count("delivery_id").alias("files"),
+        F.count_distinct("delivery_id").alias("files"),
         F.min("delivery_id").alias("lowest_delivery_id"),
     )
-    return groups.where(F.col("copies") > 1)
+    return groups.where(F.col("copies") > 1).drop("hash")
 
 
 def reversal_matching(trips: DataFrame) -> DataFrame:

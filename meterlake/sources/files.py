@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -147,6 +148,18 @@ class OwnFolder(FileSystem):
         self._fs.deleteOnExit(self._path(self.uri))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are read from, found without a job; 0 if there are none."""
+    uris = rows.inputFiles()
+    stores = {urlsplit(uri)[:2]: unquote(uri) for uri in uris}
+    systems = {store: FileSystem(rows.sparkSession, uri) for store, uri in stores.items()}
+
+    def size(uri: str) -> int:
+        return systems[urlsplit(uri)[:2]].describe(unquote(uri)).size
+
+    return sum(in_parallel(size, uris))
+
+
 def in_parallel(call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Make a call to a file system for each item, and return the results in order."""
     if len(items) < 2:
