@@ -39,8 +39,10 @@ def partial_counts(rows: DataFrame, tasks: int) -> DataFrame:
     of one row hash alike, so they are dealt out by the partition that they come from.
     """
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    dealt = marked.repartition(tasks, *marked.columns)
-    return dealt.groupBy(*marked.columns).count().drop("_origin")
+    # Dealt out by the columns themselves, rows with a constant column would be shuffled again.
+    hashed = F.xxhash64(*marked.columns)
+    dealt = marked.repartition(tasks, hashed).select(*rows.columns, hashed.alias("_hash"))
+    return dealt.groupBy(*dealt.columns).count().drop("_hash")
 
 
 def count_both_sides(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:

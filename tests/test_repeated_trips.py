@@ -1,6 +1,7 @@
 """Repeats are found exactly, in tasks that stay small however many trips there are."""
 
 import math
+import re
 import struct
 
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def test_more_trips_make_no_task_larger(many_tasks, tmp_path, monkeypatch):
     assert largest_task(8 * few) < 1.5 * largest_task(few)
 
 
+def test_trips_are_only_grouped_in_tasks_sized_by_their_files(spark, tmp_path, monkeypatch, capsys):
+    file, tasks = tmp_path / "trips.parquet", 3 * spark.sparkContext.defaultParallelism
+    write_raw(file, [("2023-02-01", 1.0)], delivery_id=1)
+    monkeypatch.setattr(bags, "FILE_BYTES_PER_TASK", file.stat().st_size / (tasks - 0.5))
+    repeated_trips(read_raw_trips(spark, str(tmp_path), keep=["delivery_id"])).explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan) == [str(tasks)] * 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[-1]
+
+
 def test_the_copies_of_one_row_are_counted_by_many_tasks(spark):
     copies = spark.range(32_000, numPartitions=32).select(F.lit(1).alias("key"))
     counts = bags.partial_counts(copies, 8).withColumn("task", F.spark_partition_id()).toPandas()
